@@ -1,0 +1,30 @@
+"""Physical choices that are made only after a look at the size of the input."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 8 << 20
+SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate; for a table it comes from the sizes of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Broadcast a stored lookup table if its files are small; else leave the join to a shuffle."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a stored input of a few files out to all cores, ahead of costly work on each row.
+
+    A large input has enough splits of its own and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) > cores * SMALL_INPUT_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, *keys)

@@ -1,0 +1,65 @@
+"""Checking what the source lists against what has landed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factlake.operators.joins import join_null_safe
+from factlake.operators.ranking import first_per_group
+from factlake.plans.documents.flatten import filing_rows
+from factlake.plans.ingest.versions import current_facts
+from factlake.sources.feeds import PROFILE_FEED, documents
+from factlake.sources.merges import insert_unseen
+from factlake.sources.scratch import materialize
+from factlake.sources.warehouse import Table, Warehouse
+
+LOAD_REQUESTS = Table("control", "load_requests", key=("accession_number",))
+
+_SAME_FACT = ["cik", "taxonomy", "raw_tag", "unit", "accn", "start_date", "end_date"]
+
+
+def unlanded_filings(filings: DataFrame, facts: DataFrame) -> DataFrame:
+    """The first listing of each filing that has no landed fact under any issuer."""
+    listed = filings.where("accession_number IS NOT NULL")
+    first = first_per_group(listed, ["accession_number"], ["fetched_at", "payload_id", "position"])
+    landed = facts.selectExpr("accn AS accession_number").distinct()
+    return first.join(landed, "accession_number", "left_anti").selectExpr(
+        "accession_number", "cik", "form", "filing_date", "fetched_at AS first_seen_at"
+    )
+
+
+def request_unlanded_filings(warehouse: Warehouse, payloads: DataFrame, facts: DataFrame) -> int:
+    """Write one load request per unlanded filing that has none yet, and return how many."""
+    wanted = unlanded_filings(filing_rows(documents(payloads, PROFILE_FEED)), facts)
+    with warehouse.publishing() as draft:
+        return insert_unseen(draft, LOAD_REQUESTS, wanted)
+
+
+def reconcile_frames(frames: DataFrame, facts: DataFrame) -> DataFrame:
+    """Say of each distinct frame entry whether the landed facts lack it, equal it or differ.
+
+    Entries meet one row per landed fact key and one per landed value, never each other's product.
+    """
+    entries = materialize(frames.select(*_SAME_FACT, "frame", "value").distinct())
+    listed = join_null_safe(facts, entries.select(_SAME_FACT), _SAME_FACT, "left_semi")
+    values = materialize(current_facts(listed).select(*_SAME_FACT, "value").distinct())
+    greatest = values.groupBy(_SAME_FACT).agg(F.max("value").alias("greatest_value"))
+    equal = values.withColumn("is_equal", F.lit(True))
+
+    matched = join_null_safe(entries, greatest, _SAME_FACT, "left")
+    return join_null_safe(matched, equal, [*_SAME_FACT, "value"], "left").selectExpr(
+        "taxonomy",
+        "raw_tag",
+        "unit",
+        "frame",
+        "cik",
+        "accn",
+        "start_date",
+        "end_date",
+        "value AS frame_value",
+        "if(is_equal, value, greatest_value) AS landed_value",
+        """CASE WHEN is_equal THEN 'equal'
+                WHEN greatest_value IS NULL THEN 'missing'
+                ELSE 'different' END AS status""",
+    )

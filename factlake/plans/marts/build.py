@@ -1,0 +1,107 @@
+"""Full builds of the marts. Tables and test results are published together, or not at all."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factlake.operators.joins import union_all
+from factlake.operators.together import run_together
+from factlake.plans.ingest.bronze import bronze_tables, ingest_universe
+from factlake.plans.ingest.universe import seed_universe
+from factlake.plans.marts import financials, staging
+from factlake.plans.marts.models import Models
+from factlake.plans.marts.tables import (
+    ANNUAL_MART,
+    CONCEPT_MAP,
+    DIM_COMPANY,
+    FCT_FINANCIALS,
+    MODEL_TEST_RESULTS,
+    PUBLICATION_CHECKS,
+)
+from factlake.plans.quality.checks import publication_checks, run_model_tests
+from factlake.sources.tables import NamedTables
+from factlake.sources.warehouse import Draft, Release, Warehouse
+
+# Each staging view, the landed table under it and the step in between.
+STAGING_VIEWS = {
+    "stg_companyfacts": ("company_facts", staging.stage_facts),
+    "stg_submissions": ("submissions", staging.stage_profiles),
+    "stg_ticker_map": ("ticker_map", staging.stage_directory),
+}
+
+
+def model_relations(release: Release, landed: NamedTables) -> dict[str, DataFrame]:
+    """All models by name: the staging views over the landed tables, and the stored tables."""
+    views = {name: stage(landed[source]) for name, (source, stage) in STAGING_VIEWS.items()}
+    stored = (CONCEPT_MAP, DIM_COMPANY, FCT_FINANCIALS, ANNUAL_MART)
+    return views | {table.name: release.read(table) for table in stored}
+
+
+def write_marts(draft: Draft, landed: NamedTables) -> dict[str, DataFrame]:
+    """Write the mart tables in dependency order, each from the ones written before."""
+    draft.warehouse.create_namespaces("staging", "marts")
+    models = Models(landed)
+    run_together(
+        draft.warehouse.spark,
+        lambda: draft.replace(CONCEPT_MAP, landed["concept_map"]),
+        lambda: draft.replace(DIM_COMPANY, models.dimension()),
+    )
+    dimension = draft.read(DIM_COMPANY)
+    draft.replace(FCT_FINANCIALS, financials.fact_table(models.authoritative(), dimension))
+    metrics = financials.annual_metrics(draft.read(FCT_FINANCIALS))
+    draft.replace(ANNUAL_MART, financials.annual_mart(metrics, dimension))
+    return model_relations(draft, landed)
+
+
+def build_marts(warehouse: Warehouse, landed: NamedTables) -> dict[str, DataFrame]:
+    """Build and test all models, and make each a session view under its name.
+
+    Failing tests are recorded in ``quality.model_tests`` and withhold no rows.
+    """
+    with warehouse.publishing() as draft:
+        relations = write_marts(draft, landed)
+        draft.replace(MODEL_TEST_RESULTS, run_model_tests(relations))
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(name)
+    return relations
+
+
+def refresh_and_check(warehouse: Warehouse, landed: NamedTables, as_of_year: int) -> DataFrame:
+    """The scheduled rebuild. Returns its publication checks, which are stored in its release."""
+    with warehouse.publishing() as draft:
+        relations = write_marts(draft, landed)
+        draft.replace(PUBLICATION_CHECKS, publication_checks(relations, landed, as_of_year))
+    return draft.read(PUBLICATION_CHECKS)
+
+
+def run_all_stages(
+    warehouse: Warehouse, requests: DataFrame, inputs: NamedTables, strict: bool = False
+) -> dict[str, DataFrame]:
+    """Seed the universe, ingest it and build the marts, each stage from what the last published.
+
+    Every stage may be repeated, so a stopped run is resumed by starting it again.
+    """
+    seed_universe(warehouse, requests, inputs["ticker_payloads"])
+    ingest_universe(warehouse, inputs, strict)
+    landed = bronze_tables(warehouse.latest()) | {"concept_map": inputs["concept_map"]}
+    return build_marts(warehouse, landed)
+
+
+def describe_models(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Each model's kind, rows, issuers and latest fiscal year; null where it lacks the column."""
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        issuers = "count(DISTINCT cik)" if "cik" in rows.columns else "NULL"
+        latest = "coalesce(max(fiscal_year), 0)" if "fiscal_year" in rows.columns else "NULL"
+        return rows.agg(
+            F.lit(name).alias("model"),
+            F.lit("view" if name in STAGING_VIEWS else "table").alias("kind"),
+            F.expr("count(*) AS row_count"),
+            F.expr(f"cast({issuers} AS bigint) AS issuers"),
+            F.expr(f"cast({latest} AS int) AS latest_fiscal_year"),
+        )
+
+    return union_all(describe(name, rows) for name, rows in relations.items())

@@ -1,0 +1,58 @@
+"""Small operations on whatever file system a path names, through Spark's Hadoop client."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on any file system that the session can reach."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def last_match(self) -> str | None:
+        """Read as a glob: the name of the last path that matches it."""
+        matches = self._system.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> bool:
+        """Make the file appear with all its text at once; false if it is there already."""
+        unfinished = self._path.suffix(f".{uuid4().hex}.unfinished")
+        stream = self._system.create(unfinished, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        return not self.exists() and self._system.rename(unfinished, self._path)
+
+    def make_temporary_child(self, prefix: str) -> str:
+        """Create a folder of our own in this one. It is removed when the application ends."""
+        child = Location(self._spark, f"{self.qualified()}/{prefix}-{uuid4().hex}")
+        child.make_folder()
+        child._system.deleteOnExit(child._path)
+        return child.qualified()

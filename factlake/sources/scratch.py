@@ -1,0 +1,69 @@
+"""Scratch space that outlives any executor, and intermediate results kept in it."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from factlake.errors import ConfigurationError
+from factlake.sources.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_own_folders: dict[str, str] = {}
+_own_folders_lock = Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines share. Only a single machine may do without the setting."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path in this application's own part of the shared folder."""
+    shared = shared_folder(spark)
+    with _own_folders_lock:
+        if shared not in _own_folders:
+            _own_folders[shared] = Location(spark, shared).make_temporary_child("factlake")
+    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from a Parquet copy in the shared folder.
+
+    This cuts the lineage, survives the loss of executors, and gives the optimizer a true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and evaluate aggregates over the rows in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the writes in a block. Lost blocks are recomputed from the lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
