@@ -19,6 +19,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    return name in _files()
+
+
 def definition(name: str) -> str:
     """One statement that computes ``name`` from the input tables alone."""
     text = _files()[name].read_text(encoding="utf-8")

@@ -1,10 +1,11 @@
-"""Graph traversals as repeated joins. Each pass is stored, so lost executors cost one pass at most."""
+"""Graph traversals as repeated joins. Each pass is stored, so a lost executor costs one pass."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factlake.operators.joins import lookup_join
 from factlake.sources.scratch import materialize, materialize_measuring
 
 JUMPS_PER_PASS = 4
@@ -21,7 +22,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         onward = paths.selectExpr("node AS root", "root AS next_root", "hops AS next_hops")
         moving = paths.where("moved")
         for _ in range(JUMPS_PER_PASS):
-            moving = moving.join(onward, "root", "left").selectExpr(
+            moving = lookup_join(moving, onward, ["root"], "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "hops + coalesce(next_hops, 0) AS hops",
@@ -55,5 +56,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _moved_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.selectExpr(f"node AS {column}", "root"), column, "left")
+    joined = lookup_join(rows, roots.selectExpr(f"node AS {column}", "root"), [column], "left")
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")

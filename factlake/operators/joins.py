@@ -26,6 +26,18 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold many, to a lookup with one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which
+    a lookup that was just aggregated by the same keys does not. Null-safe keys give it a shuffle
+    of its own. Null keys still match nothing, and a small lookup is still broadcast.
+    """
+    return join_null_safe(rows, lookup.dropna(subset=list(keys)), keys, how)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -45,7 +57,7 @@ def tiled_join(
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(rows: DataFrame, tile: str) -> DataFrame:
-        placed = rows.join(crowded, key, "left").selectExpr(*rows.columns, f"{tile} AS _tile")
-        return placed.repartition(tasks, key, "_tile")
+        counted = lookup_join(rows, crowded, [key], "left")
+        return counted.selectExpr(*rows.columns, f"{tile} _tile").repartition(tasks, key, "_tile")
 
     return tiled(left, own_tile).join(tiled(right, every_tile), [key, "_tile"]).drop("_tile")

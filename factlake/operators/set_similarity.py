@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.errors import InvalidArgumentError
-from factlake.operators.joins import tiled_join
+from factlake.operators.joins import lookup_join, tiled_join
 from factlake.sources.scratch import materialize
 
 # A set's token pairs grow with the square of its size, so larger sets meet on single tokens.
@@ -65,7 +65,7 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     )
     frequencies = uses.groupBy("token").agg(F.count("*").alias("frequency"))
     return (
-        uses.join(frequencies, "token")
+        lookup_join(uses, frequencies, ["token"])
         .groupBy("set_id", "copies")
         .agg(F.expr("sort_array(collect_list(struct(frequency, token))).token AS tokens"))
     )
@@ -95,7 +95,7 @@ def _candidates(sets: DataFrame, threshold: Fraction, large_set: int) -> DataFra
     )
 
     def side(name: str) -> DataFrame:
-        return keys.selectExpr("key", f"set_id set_{name}", f"size size_{name}", f"room room_{name}")
+        return keys.toDF(f"set_{name}", f"size_{name}", "key", f"room_{name}")
 
     enough_room = f"least(room_a, room_b) * {above + below}L >= (size_a + size_b) * {above}L"
     meetings = tiled_join(side("a"), side("b"), "key").where(f"set_a < set_b AND {enough_room}")

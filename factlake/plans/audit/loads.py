@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factlake.functions.keys import fact_id
 from factlake.operators.changes import side_by_side
-from factlake.operators.joins import union_all
+from factlake.operators.joins import lookup_join, union_all
 from factlake.plans.ingest.facts import run_cursors, with_admission
 from factlake.plans.ingest.versions import (
     FACT_CONTENT,
@@ -42,7 +42,7 @@ def changes_per_load(facts: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The facts that were added or corrected between two snapshots of the bronze table."""
+    """The facts of ``new`` that an ``old`` snapshot of the bronze table lacks or has otherwise."""
     columns = ("fact_id", "cik", "raw_tag", "accn", *FACT_CONTENT)
     corrected = " OR ".join(f"NOT old.{name} <=> new.{name}" for name in FACT_CONTENT)
     return (
@@ -86,7 +86,7 @@ def filings_lost_to_cursor(fetched: DataFrame, landed: DataFrame) -> DataFrame:
         )
     )
     known_issuers = landed.selectExpr("cik", "false AS new_issuer").distinct()
-    return filings.join(known_issuers, "cik", "left").fillna(True, ["new_issuer"])
+    return lookup_join(filings, known_issuers, ["cik"], "left").fillna(True, ["new_issuer"])
 
 
 def repeated_grains(facts: DataFrame, submissions: DataFrame, ticker_map: DataFrame) -> DataFrame:
@@ -116,18 +116,16 @@ def volume_anomalies(facts: DataFrame, history: int = 12, threshold: float = 3.0
     A taxonomy that is absent from a load counts 0 there. After the first aggregation, all steps
     work on one row per load and taxonomy.
     """
-    counts = facts.groupBy("loaded_at", "taxonomy").agg(F.count("*").alias("row_count"))
-    numbered = materialize(
-        counts.selectExpr("*", "dense_rank() OVER (ORDER BY loaded_at) AS load_no").selectExpr(
-            "*", "max(load_no) OVER () AS loads"
-        )
-    )
+    counts = materialize(facts.groupBy("loaded_at", "taxonomy").agg(F.expr("count(*) row_count")))
+    loads = counts.select("loaded_at").distinct()
+    load_numbers = F.sequence(F.lit(1), loads.agg(F.count("*")).scalar())
     every_load = (
-        numbered.select("taxonomy", "loads")
+        counts.select("taxonomy")
         .distinct()
-        .selectExpr("taxonomy", "explode(sequence(1, loads)) AS load_no")
-        .join(numbered.select("load_no", "loaded_at").distinct(), "load_no")
-        .join(numbered.select("load_no", "taxonomy", "row_count"), ["load_no", "taxonomy"], "left")
+        .withColumn("load_numbers", load_numbers)
+        .selectExpr("taxonomy", "explode(load_numbers) AS load_no")
+        .join(loads.selectExpr("*", "row_number() OVER (ORDER BY loaded_at) load_no"), "load_no")
+        .join(counts, ["loaded_at", "taxonomy"], "left")
         .fillna(0, ["row_count"])
     )
     before = (

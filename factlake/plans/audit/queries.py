@@ -29,7 +29,8 @@ def bronze_snapshot_diff(
     compact_landed_facts(warehouse, landed.where(F.col("loaded_at") < moment(cut_off)))
     old_version = warehouse.latest().version
     compact_landed_facts(warehouse, landed)
-    return loads.snapshot_changes(warehouse.release(old_version).read(FACTS), warehouse.read(FACTS))
+    old, new = warehouse.release(old_version), warehouse.latest()
+    return loads.snapshot_changes(old.read(FACTS), new.written_since(old, FACTS))
 
 
 def cursor_missed_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 1000
 
 
 def tag_reach(facts: DataFrame) -> DataFrame:
-    """Estimated issuers and filings per tag, by fiscal year and, from the same sketches, overall."""
+    """Estimated issuers and filings per tag and fiscal year and, by merging those, per tag."""
     yearly = facts.groupBy("taxonomy", "raw_tag", "fy").agg(
         F.expr("count(*) AS landed_rows"),
         F.expr(f"{_sketch('cik')} AS issuers"),

@@ -7,7 +7,8 @@ WITH versions AS (
 ),
 compared AS (
     SELECT v.loaded_at, v.landed_rows, e.fact_id IS NULL AS is_new,
-        (v.value, v.fy, v.form, v.filed) IS DISTINCT FROM (e.value, e.fy, e.form, e.filed) AS differs,
+        (v.value, v.fy, v.form, v.filed) IS DISTINCT FROM (e.value, e.fy, e.form, e.filed)
+            AS differs,
         v.fy IS DISTINCT FROM e.fy AS moved
     FROM versions AS v
     ASOF LEFT JOIN versions AS e ON e.fact_id = v.fact_id AND e.loaded_at < v.loaded_at

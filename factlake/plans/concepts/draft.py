@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factlake.errors import InvalidInputError, MissingInputError
 from factlake.operators.changes import side_by_side
 from factlake.operators.together import run_together
 from factlake.plans.marts.metrics import CONCEPTS
+from factlake.sources.files import Location
 from factlake.sources.scratch import materialize
 from factlake.sources.warehouse import Table, Warehouse
 
@@ -80,6 +82,17 @@ def load_draft(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return checked
 
 
+def read_concept_map(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file as a concept map to build with. A single refused line fails it."""
+    if not Location(spark, path).is_file():
+        raise MissingInputError(f"concept map {path} not found")
+    lines = spark.read.text(path, wholetext=True).selectExpr(r"posexplode(split(value, '\r?\n'))")
+    checked = materialize(check_lines(lines.selectExpr("pos + 1L AS line_no", "col AS line_text")))
+    if refused := checked.where("verdict != 'ok'").orderBy("line_no").first():
+        raise InvalidInputError(f"{path}, line {refused.line_no}: {refused.verdict}")
+    return accepted_lines(checked)
+
+
 def compare_maps(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each tag of either map as added, removed, changed or same. Notes do not count."""
     meaning = ("raw_tag", "taxonomy", "standard_concept AS concept", "sign")

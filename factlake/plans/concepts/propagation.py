@@ -23,7 +23,7 @@ _READING = ("cik", "unit", "start_date", "end_date", "value")
 
 
 def propagate_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
-    """Every tag that links lead to, with its nearest mapped tag, that one's concept and the hops."""
+    """Every tag that links lead to, with its nearest mapped tag, its concept and the hops."""
     tags, readings = run_together(
         facts.sparkSession,
         lambda: materialize(facts.groupBy(TAG).agg(F.count_distinct("cik").alias("issuers"))),

@@ -40,7 +40,8 @@ def concept_for_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """By year and industry, the share of annual filers that have a value for each concept."""
     tables = InputTables(spark, data_dir)
-    return usage.coverage(tables["company_facts"], tables["concept_map"], Models(tables).dimension())
+    dimension = Models(tables).dimension()
+    return usage.coverage(tables["company_facts"], tables["concept_map"], dimension)
 
 
 def tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

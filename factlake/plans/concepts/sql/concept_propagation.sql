@@ -15,7 +15,8 @@ links AS (
     WHERE agreeing >= 2 AND agreeing * 20 >= least(one.issuers, two.issuers)
 ),
 walks(tag, standard_concept, source_tag, hops) AS (
-    SELECT tag, standard_concept, raw_tag, 0 FROM reach JOIN concept_map ON tag = [taxonomy, raw_tag]
+    SELECT tag, standard_concept, raw_tag, 0
+    FROM reach JOIN concept_map ON tag = [taxonomy, raw_tag]
     UNION
     SELECT other, standard_concept, source_tag, hops + 1
     FROM walks JOIN links USING (tag)

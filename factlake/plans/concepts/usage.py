@@ -106,7 +106,8 @@ def change_impact(facts: DataFrame, old_map: DataFrame, new_map: DataFrame) -> D
         )
     )
     mapped = current_facts(facts.join(maps, TAG, "left_semi")).join(maps, TAG)
-    winners = first_per_group(in_a_period(normalize(mapped, "is_new")), [*GRAIN, "is_new"], AUTHORITY)
+    candidates = in_a_period(normalize(mapped, "is_new"))
+    winners = first_per_group(candidates, [*GRAIN, "is_new"], AUTHORITY)
     sides = {
         f"{side}_{name}": F.expr(f"max(if({test}, {column}, NULL)) AS {side}_{name}")
         for name, column in (("tag", "raw_tag"), ("unit", "unit"), ("value", "value"))

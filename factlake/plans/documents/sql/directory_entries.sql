@@ -1,5 +1,7 @@
 -- Every entry of every valid directory page, and whether its run is the newest valid one.
-WITH pages AS (SELECT *, fetched_at = max(fetched_at) OVER () AS is_newest FROM {directory_documents}),
+WITH pages AS (
+    SELECT *, fetched_at = max(fetched_at) OVER () AS is_newest FROM {directory_documents}
+),
 entries AS (
     SELECT fetched_at, is_newest, unnest(json_keys(body)) AS ordinal, unnest(body -> '$.*') AS entry
     FROM pages

@@ -16,7 +16,7 @@ FLOWS = ("revenue", "net_income")
 
 
 def quarters(chosen: DataFrame) -> DataFrame:
-    """One row per company and fiscal quarter in dollars, the fourth's flows found by subtraction."""
+    """One row of dollar values per company and quarter; the fourth's flows are the year's rest."""
     quarter = f"int(array_position(array{QUARTER_PERIODS}, fiscal_period)) AS quarter"
     numbered = chosen.where("unit = 'USD'").selectExpr("*", quarter).where("quarter > 0")
 

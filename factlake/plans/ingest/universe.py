@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factlake.errors import MissingInputError
 from factlake.functions.keys import padded_cik
 from factlake.functions.text import typed_items
+from factlake.operators.joins import lookup_join
 from factlake.operators.ranking import first_per_group
 from factlake.operators.together import run_together
 from factlake.plans.documents.quarantine import accepted
@@ -21,21 +22,26 @@ REFUSALS = Table("universe", "refused", file_format="json")
 
 
 def resolve_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
-    """Look up every requested ticker, ignoring case. A request stands or falls as a whole."""
+    """Look up every requested ticker, ignoring case. A request stands or falls as a whole.
+
+    A request comes as a single row, so its items always fit in one task again.
+    """
     listings = first_per_group(
         directory.withColumn("ticker", F.upper("ticker")),
         ["ticker"],
         ["entry_no DESC", "cik DESC", "title DESC"],
     )
-    looked_up = materialize(
-        requests.select("request_id", F.posexplode(typed_items("tickers")).alias("position", "item"))
-        .withColumn("ticker", F.upper("item"))
-        .join(listings, "ticker", "left")
-        .withColumn("cik_padded", padded_cik(F.col("cik")))
-        .select("request_id", "position", "ticker", "cik", "cik_padded", "title")
+    items = F.posexplode(typed_items("tickers")).alias("position", "item")
+    requested = requests.select("request_id", items).withColumn("ticker", F.upper("item"))
+    return lookup_join(requested, listings, ["ticker"], "left").select(
+        "request_id",
+        "position",
+        "ticker",
+        "cik",
+        padded_cik(F.col("cik")).alias("cik_padded"),
+        "title",
+        F.expr("every(cik IS NOT NULL) OVER (PARTITION BY request_id) AS accepted"),
     )
-    verdicts = looked_up.groupBy("request_id").agg(F.expr("every(cik IS NOT NULL) AS accepted"))
-    return looked_up.join(verdicts, "request_id")
 
 
 def seed_universe(warehouse: Warehouse, requests: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def seed_universe(warehouse: Warehouse, requests: DataFrame, payloads: DataFrame
     becomes one message that names all of its unknown tickers.
     """
     with warehouse.publishing() as draft, accepted(draft, payloads, DIRECTORY_FEED) as pages:
-        resolved = resolve_requests(requests, newest_entries(pages))
+        resolved = materialize(resolve_requests(requests, newest_entries(pages)))
         issuers = _in_request_order("struct(ticker, cik, cik_padded, title)").alias("issuers")
         unknown = F.array_join(F.array_distinct(_in_request_order("ticker")), ", ")
         message = F.concat(F.lit("unknown tickers: "), unknown).alias("message")
@@ -67,5 +73,5 @@ def universe_ciks(release: Release) -> DataFrame:
 
 
 def _in_request_order(item: str) -> Column:
-    """Aggregate a request's items to a list. It came as one row, so it fits in one again."""
+    """Aggregate: a request's items as a list."""
     return F.expr(f"sort_array(collect_list(struct(position, {item} AS item))).item")

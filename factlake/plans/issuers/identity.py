@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factlake.functions.text import letters_and_digits, trigrams
 from factlake.operators.graph import connected_components, follow_to_roots
+from factlake.operators.joins import lookup_join
 from factlake.operators.set_similarity import similar_pairs
 from factlake.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def lineages(ticker_map: DataFrame) -> DataFrame:
     """
     holdings = materialize(ticker_map.selectExpr("cik", "upper(ticker) AS ticker").distinct())
     first_holders = holdings.groupBy("ticker").agg(F.min("cik").alias("first_holder"))
-    linked = holdings.join(first_holders, "ticker")
+    linked = lookup_join(holdings, first_holders, ["ticker"])
     components = connected_components(linked.selectExpr("cik AS a", "first_holder AS b"))
     members = materialize(
         linked.groupBy("cik")
@@ -32,7 +33,7 @@ def lineages(ticker_map: DataFrame) -> DataFrame:
     sizes = members.groupBy("lineage_id").agg(
         F.count("*").alias("issuers"), F.sum("own_tickers").alias("tickers")
     )
-    return members.join(sizes, "lineage_id").select("cik", "lineage_id", "issuers", "tickers")
+    return lookup_join(members.drop("own_tickers"), sizes, ["lineage_id"])
 
 
 def successors(ticker_map: DataFrame) -> DataFrame:
@@ -43,11 +44,11 @@ def successors(ticker_map: DataFrame) -> DataFrame:
     """
     listed = ticker_map.selectExpr("cik", "upper(ticker) AS ticker", "loaded_at")
     last_seen = listed.groupBy("cik").agg(F.max("loaded_at").alias("last_seen"))
-    listings = listed.join(last_seen, "cik")
-    next_holder = "lead(struct(loaded_at, holder AS cik)) OVER (PARTITION BY ticker ORDER BY loaded_at)"
+    listings = lookup_join(listed, last_seen, ["cik"])
+    next_holder = "lead(struct(loaded_at, cik)) OVER (PARTITION BY ticker ORDER BY loaded_at)"
     heirs = (
         listings.groupBy("ticker", "loaded_at")
-        .agg(F.expr("min(cik) AS holder"), F.expr("min(if(last_seen > loaded_at, cik, NULL)) stays"))
+        .agg(F.expr("min(cik) AS cik"), F.expr("min(if(last_seen > loaded_at, cik, NULL)) stays"))
         .selectExpr(
             "ticker",
             "loaded_at",
@@ -55,8 +56,7 @@ def successors(ticker_map: DataFrame) -> DataFrame:
         )
     )
     return (
-        listings.where("loaded_at = last_seen")
-        .join(heirs, ["ticker", "loaded_at"])
+        lookup_join(listings.where("loaded_at = last_seen"), heirs, ["ticker", "loaded_at"])
         .groupBy("cik", "last_seen")
         .agg(F.expr("min(heir).cik AS successor_cik"))
     )

@@ -5,7 +5,8 @@ WITH RECURSIVE listings AS (
     FROM ticker_map
 ),
 issuers AS (
-    SELECT own.cik, own.last_seen, first(heir.cik ORDER BY heir.loaded_at, heir.cik) AS successor_cik
+    SELECT own.cik, own.last_seen,
+        first(heir.cik ORDER BY heir.loaded_at, heir.cik) AS successor_cik
     FROM listings AS own
     LEFT JOIN listings AS heir ON heir.ticker = own.ticker
         AND heir.loaded_at >= own.last_seen AND heir.last_seen > own.last_seen

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.functions.numbers import log_ratio
+from factlake.operators.joins import lookup_join
 from factlake.operators.ordering import with_position
 from factlake.operators.ranking import first_per_group
-from factlake.plans.marts.dimension import with_company
 from factlake.plans.marts.financials import AUTHORITY, concept_columns
 from factlake.sources.scratch import materialize
 
@@ -43,12 +43,12 @@ def rank_suspect_filings(normalized: DataFrame, dimension: DataFrame) -> DataFra
     ``score`` is the length of its vector of robust z-scores, ``main_signal`` the signal that is
     farthest off and ``main_z`` by how much. A filing with too few figures for any signal scores 0.
     """
-    filings = materialize(with_company(_filing_signals(normalized), dimension, "ticker", "industry"))
-    signals = filings.unpivot([*_FILING, "industry"], list(SIGNALS), "signal", "value").dropna(
-        subset="value"
-    )
+    companies = dimension.select("cik", "ticker", "industry")
+    filings = materialize(lookup_join(_filing_signals(normalized), companies, ["cik"], "left"))
+    long_form = filings.unpivot([*_FILING, "industry"], list(SIGNALS), "signal", "value")
+    signals = long_form.dropna(subset="value")
     scores = (
-        signals.join(_company_norms(signals), ["cik", "signal"])
+        lookup_join(signals, _company_norms(signals), ["cik", "signal"])
         .selectExpr(*_FILING, "signal", "(value - norm) / spread AS z")
         .groupBy(_FILING)
         .agg(
@@ -69,7 +69,7 @@ def rank_suspect_filings(normalized: DataFrame, dimension: DataFrame) -> DataFra
 
 
 def _filing_signals(normalized: DataFrame) -> DataFrame:
-    """One row per filing with its signals, taken from its latest period and not the comparatives."""
+    """One row per filing with the signals of its latest period, not of its comparatives."""
     headline = first_per_group(normalized, [*_FILING, "standard_concept"], AUTHORITY)
     days = "max(if(period_end > period_start, datediff(period_end, period_start), NULL))"
     figures = headline.groupBy(_FILING).agg(
@@ -99,11 +99,11 @@ def _company_norms(signals: DataFrame) -> DataFrame:
             {_sigma("own_norm")} AS between, {_median("own_spread")} AS within)"""
     )
     industries = own.groupBy("industry", "signal").agg(measures.alias("industry_peers"))
-    everyone = own.groupBy("signal").agg(measures.alias("all_peers"))
+    one_row_per_signal = own.groupBy("signal").agg(measures.alias("all_peers"))
     floors = " ".join(f"WHEN '{name}' THEN {floor}D" for name, (_, floor) in SIGNALS.items())
     return (
-        own.join(industries, ["industry", "signal"], "left")
-        .join(everyone, "signal")
+        lookup_join(own, industries, ["industry", "signal"], "left")
+        .join(F.broadcast(one_row_per_signal), "signal")
         .selectExpr(
             "*", f"if(industry_peers.companies >= {MIN_SAMPLE}, industry_peers, all_peers) AS peers"
         )

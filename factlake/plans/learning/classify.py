@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factlake.sources.scratch import materialize_measuring, scratch_path
 
-# Tokens are hashed into this many features, so a model's size does not grow with the vocabulary.
-TOKEN_BUCKETS = 1 << 13
+# A model knows at most this many tokens, so its size does not grow with the data.
+MAX_TOKENS = 1 << 15
 
 # Sums over partitions differ in their last bits from run to run; scores are cut well above that.
 SCORE_DIGITS = 6
@@ -63,13 +63,16 @@ def with_likeliest(scored: DataFrame) -> DataFrame:
 def _with_features(rows: DataFrame, tokens: str | None, numbers: Sequence[str]) -> DataFrame:
     parts = list(numbers)
     if tokens:
-        hashing = HashingTF(numFeatures=TOKEN_BUCKETS, binary=True, inputCol=tokens, outputCol="bag")
-        rows, parts = hashing.transform(rows), [*parts, "bag"]
+        counter = CountVectorizer(vocabSize=MAX_TOKENS, binary=True, inputCol=tokens)
+        vocabulary = counter.setOutputCol("bag").fit(rows.where("split = 'train'"))
+        rows, parts = vocabulary.transform(rows), [*parts, "bag"]
     return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
 
 
-def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
-    """A saved copy. A two-class model's training summary holds the session and cannot be shipped."""
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """A saved copy. A two-class model's summary holds the session, which cannot go to tasks."""
     path = scratch_path(spark, "model")
     model.save(path)
     return LogisticRegressionModel.load(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.functions.numbers import clipped, log_ratio
-from factlake.plans.learning.classify import TOKEN_BUCKETS, with_likeliest, with_probabilities
+from factlake.plans.learning.classify import MAX_TOKENS, with_likeliest, with_probabilities
 
 # Ratios that differ between sectors, limited against filing errors and brought to a like scale.
 TRAITS = {
@@ -23,10 +23,8 @@ def infer_sectors(facts: DataFrame, metrics: DataFrame, dimension: DataFrame) ->
     Every fifth issuer is held out. Tags are hashed before they are collected, so an issuer's list
     has a fixed upper size; its ratios are medians over one row per year.
     """
-    bucket = F.expr(f"pmod(hash(taxonomy, raw_tag), {TOKEN_BUCKETS}) AS bucket")
-    tag_use = facts.select("cik", bucket).distinct().groupBy("cik").agg(
-        F.collect_list("bucket").alias("tags")
-    )
+    buckets = facts.selectExpr("cik", f"pmod(hash(taxonomy, raw_tag), {MAX_TOKENS}) AS bucket")
+    tag_use = buckets.distinct().groupBy("cik").agg(F.expr("collect_list(string(bucket)) AS tags"))
     traits = metrics.groupBy("cik").agg(*[F.expr(f"median({v}) AS {k}") for k, v in TRAITS.items()])
     sectors = dimension.selectExpr("cik", "regexp_substr(sic, '^[0-9]') AS sector")
     unknown = {f"{name}_unknown": F.isnull(name).cast("double") for name in TRAITS}

@@ -34,7 +34,7 @@ def suggest_concepts(verdicts: DataFrame, facts: DataFrame, concept_map: DataFra
                     WHEN review_id % 5 = 0 THEN 'test'
                     ELSE 'train' END AS split""",
         )
-        .withColumn("words", camel_case_words("raw_tag"))
+        .withColumn("words", F.array_append(camel_case_words("raw_tag"), F.col("taxonomy")))
     )
     scored = with_likeliest(with_probabilities(tags, "label", tokens="words", penalty=3e-4))
     return scored.select(*TAG, "label", "split", "predicted", "confidence")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factlake.operators.joins import tiled_join
 from factlake.operators.ordering import with_position
 from factlake.operators.ranking import first_per_group
 from factlake.plans.market.prices import listings
@@ -19,9 +20,11 @@ def with_known_earnings(prices: DataFrame, dimension: DataFrame, known: DataFram
     This is an as-of join by sorting: an issuer's prices and announcements form one timeline, on
     which the best announcement so far is carried forward. There is at most one price per day on it.
     """
-    quotes = prices.join(listings(dimension), "ticker")
+    quotes = tiled_join(listings(dimension), prices, "ticker")
     announced = _announcements(known).selectExpr(
-        "cik", "known_from AS price_date", "struct(fiscal_year, known_from, net_income, revenue) news"
+        "cik",
+        "known_from AS price_date",
+        "struct(fiscal_year, known_from, net_income, revenue) AS news",
     )
     before_today = "PARTITION BY cik ORDER BY price_date, news IS NOT NULL ROWS UNBOUNDED PRECEDING"
     return (
@@ -76,7 +79,9 @@ def _announcements(known: DataFrame) -> DataFrame:
     """
     concepts = ("net_income", "revenue")
     so_far = "IGNORE NULLS OVER (PARTITION BY cik, fiscal_year ORDER BY known_from)"
-    annual = known.where(f"fiscal_period = 'FY' AND unit = 'USD' AND standard_concept IN {concepts}")
+    annual = known.where("fiscal_period = 'FY' AND unit = 'USD'").where(
+        F.col("standard_concept").isin(*concepts)
+    )
     return (
         pivot_concepts(annual, "fiscal_year", "known_from")
         .withColumns({c: F.expr(f"last({c}) {so_far}") for c in concepts})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factlake.operators.joins import lookup_join
 from factlake.operators.ranking import first_per_group
 from factlake.plans.ingest.versions import current_facts
 from factlake.plans.marts.financials import GRAIN, pivot_concepts
@@ -46,7 +47,7 @@ def with_period_end_price(
         priced = listed.selectExpr("*", "cast(NULL AS double) AS close_price")
     else:
         closes = clean_prices(closing_prices).withColumnRenamed("price_date", "period_end")
-        priced = listed.join(closes, ["ticker", "period_end"], "left")
+        priced = lookup_join(listed, closes, ["ticker", "period_end"], "left")
     return priced.select(*GRAIN, "value", "period_end", "ticker", "close_price")
 
 
@@ -67,10 +68,9 @@ def valuations(
     """
     days = f"explode(sequence(counted - {MAX_PRICE_AGE_DAYS}, counted)) AS price_date"
     quote = "max(if(close_price IS NULL, NULL, struct(price_date, close_price))) AS quote"
+    wanted = share_counts.join(listings(dimension), "cik", "left").selectExpr("*", days)
     priced = (
-        share_counts.join(listings(dimension), "cik", "left")
-        .selectExpr("cik", "fiscal_year", "shares", "ticker", days)
-        .join(clean_prices(closing_prices), ["ticker", "price_date"], "left")
+        lookup_join(wanted, clean_prices(closing_prices), ["ticker", "price_date"], "left")
         .groupBy("cik", "fiscal_year")
         .agg(F.max("shares").alias("shares"), F.expr(quote))
         .selectExpr("*", "shares * quote.close_price AS market_cap")

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from factlake.operators.joins import union_all
 from factlake.operators.together import run_together
 from factlake.plans.ingest.bronze import bronze_tables, ingest_universe
 from factlake.plans.ingest.universe import seed_universe
@@ -18,10 +14,12 @@ from factlake.plans.marts.tables import (
     CONCEPT_MAP,
     DIM_COMPANY,
     FCT_FINANCIALS,
+    MODEL_SIZES,
     MODEL_TEST_RESULTS,
     PUBLICATION_CHECKS,
 )
-from factlake.plans.quality.checks import publication_checks, run_model_tests
+from factlake.plans.quality import checks
+from factlake.sources.scratch import materialize
 from factlake.sources.tables import NamedTables
 from factlake.sources.warehouse import Draft, Release, Warehouse
 
@@ -63,7 +61,12 @@ def build_marts(warehouse: Warehouse, landed: NamedTables) -> dict[str, DataFram
     """
     with warehouse.publishing() as draft:
         relations = write_marts(draft, landed)
-        draft.replace(MODEL_TEST_RESULTS, run_model_tests(relations))
+        measures = materialize(checks.measure_models(relations))
+        run_together(
+            warehouse.spark,
+            lambda: draft.replace(MODEL_TEST_RESULTS, checks.judge_tests(measures)),
+            lambda: draft.replace(MODEL_SIZES, checks.model_sizes(measures, list(STAGING_VIEWS))),
+        )
     for name, rows in relations.items():
         rows.createOrReplaceTempView(name)
     return relations
@@ -73,35 +76,18 @@ def refresh_and_check(warehouse: Warehouse, landed: NamedTables, as_of_year: int
     """The scheduled rebuild. Returns its publication checks, which are stored in its release."""
     with warehouse.publishing() as draft:
         relations = write_marts(draft, landed)
-        draft.replace(PUBLICATION_CHECKS, publication_checks(relations, landed, as_of_year))
+        draft.replace(PUBLICATION_CHECKS, checks.publication_checks(relations, landed, as_of_year))
     return draft.read(PUBLICATION_CHECKS)
 
 
 def run_all_stages(
-    warehouse: Warehouse, requests: DataFrame, inputs: NamedTables, strict: bool = False
+    warehouse: Warehouse, inputs: NamedTables, strict: bool = False
 ) -> dict[str, DataFrame]:
     """Seed the universe, ingest it and build the marts, each stage from what the last published.
 
     Every stage may be repeated, so a stopped run is resumed by starting it again.
     """
-    seed_universe(warehouse, requests, inputs["ticker_payloads"])
+    seed_universe(warehouse, inputs["universe_requests"], inputs["ticker_payloads"])
     ingest_universe(warehouse, inputs, strict)
     landed = bronze_tables(warehouse.latest()) | {"concept_map": inputs["concept_map"]}
     return build_marts(warehouse, landed)
-
-
-def describe_models(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Each model's kind, rows, issuers and latest fiscal year; null where it lacks the column."""
-
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        issuers = "count(DISTINCT cik)" if "cik" in rows.columns else "NULL"
-        latest = "coalesce(max(fiscal_year), 0)" if "fiscal_year" in rows.columns else "NULL"
-        return rows.agg(
-            F.lit(name).alias("model"),
-            F.lit("view" if name in STAGING_VIEWS else "table").alias("kind"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"cast({issuers} AS bigint) AS issuers"),
-            F.expr(f"cast({latest} AS int) AS latest_fiscal_year"),
-        )
-
-    return union_all(describe(name, rows) for name, rows in relations.items())

@@ -112,4 +112,5 @@ def annual_metrics(chosen: DataFrame) -> DataFrame:
 def annual_mart(metrics: DataFrame, dimension: DataFrame) -> DataFrame:
     """Annual metrics with the company's key, ticker, name and industry."""
     company = ("company_key", "ticker", "name", "industry")
-    return with_company(metrics, dimension, *company).select("cik", *company, "fiscal_year", *METRICS)
+    described = with_company(metrics, dimension, *company)
+    return described.select("cik", *company, "fiscal_year", *METRICS)

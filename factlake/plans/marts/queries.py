@@ -12,6 +12,7 @@ from factlake.plans.marts.tables import (
     ANNUAL_MART,
     DIM_COMPANY,
     FCT_FINANCIALS,
+    MODEL_SIZES,
     MODEL_TEST_RESULTS,
 )
 from factlake.sources.tables import InputTables
@@ -58,8 +59,9 @@ def mart_fundamentals_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test all models; one row on each."""
-    relations = build.build_marts(Warehouse.temporary(spark), InputTables(spark, data_dir))
-    return build.describe_models(relations)
+    warehouse = Warehouse.temporary(spark)
+    build.build_marts(warehouse, InputTables(spark, data_dir))
+    return warehouse.read(MODEL_SIZES)
 
 
 def model_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def weekly_mart_refresh(spark: SparkSession, data_dir: str, as_of_year: int = 20
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual mart of the requested issuers, built from nothing but fetched documents."""
     tables, warehouse = InputTables(spark, data_dir), Warehouse.temporary(spark)
-    build.run_all_stages(warehouse, tables["universe_requests"], tables)
+    build.run_all_stages(warehouse, tables)
     return warehouse.read(ANNUAL_MART)
 
 

@@ -2,7 +2,8 @@
 SELECT 'stg_companyfacts' AS model, 'view' AS kind, count(*) AS row_count,
     count(DISTINCT cik) AS issuers, coalesce(max(fiscal_year), 0) AS latest_fiscal_year
 FROM {stg_companyfacts}
-UNION ALL SELECT 'stg_submissions', 'view', count(*), count(DISTINCT cik), NULL FROM {stg_submissions}
+UNION ALL
+SELECT 'stg_submissions', 'view', count(*), count(DISTINCT cik), NULL FROM {stg_submissions}
 UNION ALL SELECT 'stg_ticker_map', 'view', count(*), count(DISTINCT cik), NULL FROM {stg_ticker_map}
 UNION ALL SELECT 'concept_map', 'table', count(*), NULL, NULL FROM concept_map
 UNION ALL SELECT 'dim_company', 'table', count(*), count(DISTINCT cik), NULL FROM {dim_company}

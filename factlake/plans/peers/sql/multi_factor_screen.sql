@@ -10,7 +10,8 @@ WITH ranked AS (
     WHERE total_equity > 0 AND roe + net_margin + revenue_growth_yoy + debt_to_equity IS NOT NULL
     WINDOW same_year AS (PARTITION BY fiscal_year)
 )
-SELECT fiscal_year, row_number() OVER (PARTITION BY fiscal_year ORDER BY score, cik)::INT AS position,
+SELECT fiscal_year,
+    row_number() OVER (PARTITION BY fiscal_year ORDER BY score, cik)::INT AS position,
     * EXCLUDE (fiscal_year)
 FROM ranked
 QUALIFY position <= 25

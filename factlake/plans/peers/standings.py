@@ -32,7 +32,7 @@ def quartiles(mart: DataFrame) -> DataFrame:
 def percentiles(mart: DataFrame) -> DataFrame:
     """Each company's rank and percentile in its industry, on every metric in every year."""
     classified = mart.where("industry IS NOT NULL")
-    values = metric_values(classified, ["cik", "fiscal_year", "industry"]).where("value IS NOT NULL")
+    values = metric_values(classified, ["cik", "fiscal_year", "industry"]).dropna(subset="value")
     return with_standing(values, ["industry", "fiscal_year", "metric"], "value", "cik").selectExpr(
         "cik",
         "fiscal_year",

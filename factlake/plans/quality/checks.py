@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factlake.operators.joins import union_all
 from factlake.plans.marts.metrics import CONCEPTS
@@ -40,33 +41,54 @@ ACCEPTED_VALUES = {
 OUT_OF_RANGE = {"mart_fundamentals_annual": {"net_margin": MARGIN_OUT_OF_RANGE}}
 
 
-class _Count(NamedTuple):
-    """A test as an SQL aggregate that counts its failures."""
+class _Measure(NamedTuple):
+    """An SQL aggregate that counts a test's failures or, with severity info, gives a size."""
 
     test: str
     column_name: str
-    failures: str = "count(*)"
+    observed: str = "count(*)"
     severity: str = "error"
 
 
+_SIZES = (
+    _Measure("row_count", "", "count(*)", "info"),
+    _Measure("issuers", "cik", "count(DISTINCT cik)", "info"),
+    _Measure("latest_fiscal_year", "fiscal_year", "coalesce(max(fiscal_year), 0L)", "info"),
+)
+
+
 def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The non-null values of ``key`` that occur on several rows."""
     return rows.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
 
 
-def run_model_tests(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared test with its ``severity``, ``failures`` and whether it ``passed``."""
-    reports = [_report(models[name], name, *_column_tests(name)) for name in NOT_NULL]
+def measure_models(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per declared test and per size of a model, with the number ``observed``."""
+    reports = [_report(rows, name, *_single_pass(name, rows)) for name, rows in models.items()]
     reports += [
-        _report(repeated_keys(models[name], key), name, _Count("unique", ",".join(key)))
+        _report(repeated_keys(models[name], key), name, _Measure("unique", ",".join(key)))
         for name, key in UNIQUE.items()
     ]
     strays = orphans(models["fct_financials"].where("cik IS NOT NULL"), models["dim_company"])
-    reports.append(_report(strays, "fct_financials", _Count("relationships", "cik")))
+    reports.append(_report(strays, "fct_financials", _Measure("relationships", "cik")))
     unmapped = unmapped_revenue_tags(models["stg_companyfacts"], models["concept_map"])
-    coverage = _Count("revenue_tags_mapped", "raw_tag", severity="warn")
+    coverage = _Measure("revenue_tags_mapped", "raw_tag", severity="warn")
     reports.append(_report(unmapped, "stg_companyfacts", coverage))
-    return union_all(reports).selectExpr("*", "failures = 0 AS passed")
+    return union_all(reports)
+
+
+def judge_tests(measures: DataFrame) -> DataFrame:
+    """One row per declared test with its ``severity``, ``failures`` and whether it ``passed``."""
+    tests = measures.where("severity != 'info'").withColumnRenamed("observed", "failures")
+    return tests.selectExpr("*", "failures = 0 AS passed")
+
+
+def model_sizes(measures: DataFrame, views: list[str]) -> DataFrame:
+    """Each model's kind, rows, issuers and latest fiscal year; null where it lacks the column."""
+    kind = F.when(F.col("model").isin(views), "view").otherwise("table").alias("kind")
+    sizes = [F.expr(f"max(if(test = '{s.test}', observed, NULL)) AS {s.test}") for s in _SIZES]
+    described = measures.groupBy("model", kind).agg(*sizes)
+    return described.withColumn("latest_fiscal_year", F.expr("int(latest_fiscal_year)"))
 
 
 def publication_checks(
@@ -93,28 +115,34 @@ def blocking_failures(results: DataFrame) -> int:
     return results.where("severity = 'error' AND NOT passed").count()
 
 
-def _column_tests(model: str) -> list[_Count]:
-    """The tests of a model that need no other rows, and so share one pass over it."""
-    tests = [_Count("not_null", name, f"count_if({name} IS NULL)") for name in NOT_NULL[model]]
+def _single_pass(model: str, rows: DataFrame) -> list[_Measure]:
+    """A model's sizes and the tests that need no other rows. They share one pass over it."""
+    tests = [size for size in _SIZES if size.column_name in ("", *rows.columns)]
+    for name in NOT_NULL.get(model, ()):
+        tests.append(_Measure("not_null", name, f"count_if({name} IS NULL)"))
     for name, values in ACCEPTED_VALUES.get(model, {}).items():
         others = f"if({name} IN ({', '.join(map(repr, values))}), NULL, {name})"
-        tests.append(_Count("accepted_values", name, f"count(DISTINCT {others})"))
+        tests.append(_Measure("accepted_values", name, f"count(DISTINCT {others})"))
     for name, outside in OUT_OF_RANGE.get(model, {}).items():
-        tests.append(_Count("accepted_range", name, f"count_if({outside})"))
+        tests.append(_Measure("accepted_range", name, f"count_if({outside})"))
     return tests
 
 
-def _report(rows: DataFrame, model: str, *tests: _Count) -> DataFrame:
+def _report(rows: DataFrame, model: str, *tests: _Measure) -> DataFrame:
     lines = ", ".join(
         f"struct('{t.test}' AS test, '{model}' AS model, '{t.column_name}' AS column_name, "
-        f"'{t.severity}' AS severity, {t.failures} AS failures)"
+        f"'{t.severity}' AS severity, {t.observed} AS observed)"
         for t in tests
     )
     return rows.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
 
 
 def _check(
-    name: str, severity: str, rows: DataFrame, measure: str = "count(*)", passes: str = "observed = 0"
+    name: str,
+    severity: str,
+    rows: DataFrame,
+    measure: str = "count(*)",
+    passes: str = "observed = 0",
 ) -> DataFrame:
     return rows.selectExpr(f"cast(coalesce({measure}, 0) AS bigint) AS observed").selectExpr(
         f"'{name}' AS check_name", f"'{severity}' AS severity", "observed", f"{passes} AS passed"

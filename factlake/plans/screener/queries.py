@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factlake.plans.marts.models import Models
 from factlake.plans.screener import screens
+from factlake.sources.scratch import materialize
 
 
 def screen_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +54,5 @@ def peer_comparison(
     if cik is None:
         sizes = models.tables["company_facts"].groupBy("cik").count()
         cik = sizes.agg(F.expr("min_by(cik, struct(-count, cik))")).first()[0]
-    return screens.peer_lists(models.annual_mart(), cik, {"latest": None, "given": fiscal_year})
+    mart = materialize(models.annual_mart())
+    return screens.peer_lists(mart, cik, {"latest": None, "given": fiscal_year})

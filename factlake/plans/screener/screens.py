@@ -47,7 +47,7 @@ def marts_available(warehouse: Warehouse) -> bool:
 def published(warehouse: Warehouse, table: Table = ANNUAL_MART) -> DataFrame:
     """A stored mart table, or an error that says what to do if there is none."""
     if not marts_available(warehouse):
-        raise MissingInputError(f"the marts are not built in {warehouse.root}; run a build first")
+        raise MissingInputError(f"the marts are not built in {warehouse.root}; run the transform")
     return warehouse.read(table)
 
 

@@ -36,7 +36,9 @@ def save_archive(payload_tables: Mapping[str, DataFrame], folder: str) -> int:
         )
         for name, payloads in payload_tables.items()
     )
-    address = quote(Location(files.sparkSession, folder).qualified(), safe="/:@")
+    archive = Location(files.sparkSession, folder)
+    archive.make_folder()
+    address = quote(archive.qualified(), safe="/:@")
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(address)

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from factlake.operators.changes import change_log
+from factlake.operators.joins import lookup_join
 from factlake.operators.ranking import first_per_group
 from factlake.sources.warehouse import Draft, Release, Table
 
 
 def stored_rows_for(release: Release, table: Table, scope: DataFrame) -> DataFrame:
     """The stored rows that agree with some row of ``scope`` in all of its columns."""
-    return release.read(table).join(scope, scope.columns, "left_semi")
+    return lookup_join(release.read(table), scope.distinct(), scope.columns, "left_semi")
 
 
 def unseen(release: Release, table: Table, rows: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def outranking(release: Release, table: Table, rows: DataFrame, order: Sequence[
     if not release.has(table):
         return first_per_group(rows, table.key, order)
     rivals = stored_rows_for(release, table, rows.select(*table.key))
-    contest = rows.selectExpr("*", "true is_new").unionByName(rivals.selectExpr("*", "false is_new"))
+    challengers = rows.selectExpr("*", "true AS is_new")
+    contest = challengers.unionByName(rivals.selectExpr("*", "false AS is_new"))
     return first_per_group(contest, table.key, [*order, "is_new"]).where("is_new").drop("is_new")
 
 

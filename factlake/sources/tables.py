@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from factlake.errors import MissingInputError
@@ -57,37 +56,39 @@ class InputTables:
 
     spark: SparkSession
     folder: str
+    stand_ins: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def replacing(self, **tables: DataFrame) -> InputTables:
+        """The same inputs with some tables given directly instead of read from the folder."""
+        return InputTables(self.spark, self.folder, {**self.stand_ins, **tables})
 
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def __contains__(self, name: str) -> bool:
-        return Location(self.spark, self.path(name)).exists()
+        return name in self.stand_ins or Location(self.spark, self.path(name)).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise self._missing(name) from None
-            raise
+        if name in self.stand_ins:
+            return self.stand_ins[name]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
 
     def get(self, name: str) -> DataFrame | None:
         """An optional table, or None if the folder lacks it."""
         return self[name] if name in self else None
 
-    def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
-        if name not in self:
-            raise self._missing(name)
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        path = self.path(name)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        path = self._existing_path(name)
         if Location(self.spark, path).is_file():
             # The file source takes folders and globs only, so name a lone file by a glob.
-            path = re.sub(r"(.)\Z", r"[\1]", path)
+            path = f"{path[:-1]}[{path[-1]}]"
         return reader.parquet(path)
 
-    def _missing(self, name: str) -> MissingInputError:
-        return MissingInputError(f"input table {name} not found at {self.path(name)}")
+    def _existing_path(self, name: str) -> str:
+        if not Location(self.spark, self.path(name)).exists():
+            raise MissingInputError(f"input table {name} not found at {self.path(name)}")
+        return self.path(name)

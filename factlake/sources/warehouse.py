@@ -85,13 +85,24 @@ class Release:
             rows = untouched.unionByName(self._net_effect(table, later).where("NOT is_deleted"))
         return rows.select(self._schema(table).names)
 
+    def written_since(self, earlier: Release, table: Table) -> DataFrame:
+        """The rows written after an earlier release, deleted ones included. No others differ."""
+        known = earlier._writes(table) if earlier.has(table) else []
+        recent = [write for write in self._writes(table) if write not in known]
+        rows = self._net_effect(table, recent) if recent else self.read(table).limit(0)
+        return rows.select(self._schema(table).names)
+
     def register_views(self, namespace: str) -> list[str]:
         """Make each non-empty table of a namespace a session view ``<namespace>_<table>``."""
         registered = []
         for table in self.tables():
-            if table.namespace == namespace and any(w["rows"] for w in self._writes(table)):
+            if table.namespace != namespace:
+                continue
+            if any(write["rows"] for write in self._writes(table)):
                 self.read(table).createOrReplaceTempView(table.view_name)
                 registered.append(table.view_name)
+            else:
+                self.warehouse.spark.catalog.dropTempView(table.view_name)
         return sorted(registered)
 
     def _writes(self, table: Table) -> list[dict[str, Any]]:
@@ -127,11 +138,8 @@ class Draft(Release):
         self._write_numbers = count()
 
     def just_written(self, table: Table) -> DataFrame:
-        """The rows that this draft wrote to a table, those that delete their key included."""
-        published = self.origin._writes(table) if self.origin.has(table) else []
-        own = [write for write in self._writes(table) if write not in published]
-        rows = self._scan(table, own) if own else self.read(table).limit(0)
-        return rows.select(self._schema(table).names)
+        """The rows that this draft wrote to a table."""
+        return self.written_since(self.origin, table)
 
     def remember(self, job: str, **progress: Any) -> None:
         """Keep a job's cursor. It is published together with the rows, or not at all."""
@@ -144,10 +152,14 @@ class Draft(Release):
         return write["rows"]
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows, and any columns they bring, to a table that is created if absent."""
+        """Add rows, and any columns they bring, to a table that is created if absent.
+
+        Without rows, nothing is written to a table that exists.
+        """
         if not self.has(table):
             return self.replace(table, rows)
-        return self._extend(table, _widened(self._schema(table), rows.schema), rows)
+        schema = _widened(self._schema(table), rows.schema)
+        return 0 if rows.isEmpty() else self._extend(table, schema, rows)
 
     def upsert(self, table: Table, rows: DataFrame, deleted: str = "false") -> int:
         """Store rows of distinct keys in place of the stored rows of these keys.
@@ -264,13 +276,14 @@ class Warehouse:
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. No column is ever retyped or dropped."""
+    kinds = {column.name.lower(): column.dataType.simpleString() for column in stored}
     added = []
     for column in incoming:
         kind = column.dataType.simpleString()
-        if column.name not in stored.names:
+        if column.name.lower() not in kinds:
             if kind not in ADDABLE_TYPES:
                 raise SchemaChangeError(f"cannot add column {column.name} of type {kind}")
             added.append(StructField(column.name, column.dataType))
-        elif kind != stored[column.name].dataType.simpleString():
+        elif kind != kinds[column.name.lower()]:
             raise SchemaChangeError(f"cannot change the type of column {column.name} to {kind}")
     return StructType(stored.fields + added)

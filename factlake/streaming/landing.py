@@ -13,21 +13,22 @@ from factlake.plans.documents.quarantine import accepted
 from factlake.plans.ingest.facts import merge_without_cursor
 from factlake.plans.marts.incremental import LATEST_PROFILES, refresh_dimension, refresh_marts
 from factlake.sources.feeds import FACTS_FEED, PROFILE_FEED
+from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Draft
 from factlake.streaming.runner import StreamJob
 
 
-def facts_stream(payloads: DataFrame) -> StreamJob:
+def facts_stream(tables: InputTables, files_per_batch: int | None = None) -> StreamJob:
     """Merge arriving fact documents into the bronze fact table, however old their filings are."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         with accepted(draft, batch, FACTS_FEED) as documents:
             merge_without_cursor(draft, documents)
 
-    return StreamJob("facts_stream", payloads, apply_batch)
+    return StreamJob("facts_stream", tables.stream("facts_payloads", files_per_batch), apply_batch)
 
 
-def dimension_stream(payloads: DataFrame, submissions: DataFrame) -> StreamJob:
+def dimension_stream(tables: InputTables, files_per_batch: int | None = None) -> StreamJob:
     """Apply arriving profile documents to a dimension that starts from the landed profiles."""
     name = "dimension_stream"
 
@@ -35,17 +36,17 @@ def dimension_stream(payloads: DataFrame, submissions: DataFrame) -> StreamJob:
         with accepted(draft, batch, PROFILE_FEED) as documents:
             profiles = profile_rows(documents)
             if not draft.progress(name):
-                profiles = profiles.unionByName(submissions)
+                profiles = profiles.unionByName(tables["submissions"])
             refresh_dimension(draft, profiles)
 
-    return StreamJob(name, payloads, apply_batch)
+    return StreamJob(name, tables.stream("submission_payloads", files_per_batch), apply_batch)
 
 
-def marts_stream(facts: DataFrame, submissions: DataFrame, concept_map: DataFrame) -> StreamJob:
+def marts_stream(tables: InputTables, files_per_batch: int | None = None) -> StreamJob:
     """Apply landing facts to the fact table and the annual mart. The other inputs are static."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        profiles = None if draft.has(LATEST_PROFILES) else submissions
-        refresh_marts(draft, batch, profiles, concept_map)
+        profiles = None if draft.has(LATEST_PROFILES) else tables["submissions"]
+        refresh_marts(draft, batch, profiles, tables["concept_map"])
 
-    return StreamJob("marts_stream", facts, apply_batch)
+    return StreamJob("marts_stream", tables.stream("company_facts", files_per_batch), apply_batch)

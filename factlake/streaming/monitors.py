@@ -11,10 +11,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factlake.operators.joins import union_all
 from factlake.plans.documents.flatten import fact_rows, filing_rows
 from factlake.sources.feeds import FACTS_FEED, PROFILE_FEED, documents
 from factlake.sources.merges import stored_rows_for, unseen
 from factlake.sources.scratch import materialize
+from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Draft, Table
 from factlake.streaming.runner import StreamJob
 
@@ -34,9 +36,9 @@ _REGISTER_TOTALS = {
 _MATCH_TOTALS = {"listed_at": "min", "facts_at": "min"}
 
 
-def filing_alert_stream(facts: DataFrame) -> StreamJob:
+def filing_alert_stream(tables: InputTables, files_per_batch: int | None = None) -> StreamJob:
     """Keep a register of filings, and append one alert for each when it is first seen."""
-    sightings = facts.selectExpr(
+    sightings = tables.stream("company_facts", files_per_batch).selectExpr(
         "cik",
         "accn",
         "loaded_at AS first_loaded_at",
@@ -54,8 +56,11 @@ def filing_alert_stream(facts: DataFrame) -> StreamJob:
     return StreamJob("filing_alert_stream", sightings, apply_batch)
 
 
-def arrival_stream(facts: DataFrame, late_after_days: int = 45) -> StreamJob:
+def arrival_stream(
+    tables: InputTables, files_per_batch: int | None = None, late_after_days: int = 45
+) -> StreamJob:
     """Count landing facts by week of filing and form, and how many of them came late."""
+    facts = tables.stream("company_facts", files_per_batch)
     delay = F.expr("datediff(date(loaded_at), filed)")
     counts = facts.groupBy(F.expr("date_sub(filed, weekday(filed)) AS week_start"), "form").agg(
         F.count("*").alias("landed_rows"),
@@ -67,11 +72,11 @@ def arrival_stream(facts: DataFrame, late_after_days: int = 45) -> StreamJob:
     )
 
 
-def filing_match_stream(profile_payloads: DataFrame, facts_payloads: DataFrame) -> StreamJob:
+def filing_match_stream(tables: InputTables, files_per_batch: int | None = None) -> StreamJob:
     """Track which listed filings have delivered their facts, whichever feed comes first."""
-    columns = ("payload_id", "fetched_at", "body")
-    both_feeds = profile_payloads.selectExpr(*columns, "true AS is_profile").unionByName(
-        facts_payloads.selectExpr(*columns, "false AS is_profile")
+    both_feeds = union_all(
+        tables.stream(name, files_per_batch).withColumn("is_profile", F.lit(is_profile))
+        for name, is_profile in (("submission_payloads", True), ("facts_payloads", False))
     )
     status = """CASE WHEN facts_at IS NULL THEN 'listed_only'
                      WHEN listed_at IS NULL THEN 'facts_only'
@@ -91,7 +96,9 @@ def filing_match_stream(profile_payloads: DataFrame, facts_payloads: DataFrame)
     return StreamJob("filing_match_stream", both_feeds, apply_batch)
 
 
-def _accumulated(draft: Draft, table: Table, rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+def _accumulated(
+    draft: Draft, table: Table, rows: DataFrame, totals: Mapping[str, str]
+) -> DataFrame:
     """The totals of the keys in ``rows``, taking in what the table holds for these keys."""
 
     def combined(parts: DataFrame) -> DataFrame:

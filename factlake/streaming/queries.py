@@ -9,50 +9,38 @@ from factlake.plans.marts.tables import ANNUAL_MART, DIM_COMPANY
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Table, Warehouse
 from factlake.streaming import landing, monitors
+from factlake.streaming.monitors import ARRIVALS, FILING_MATCHES, FILING_REGISTER
 from factlake.streaming.runner import StreamJob
 
 
 def stream_facts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all fact documents have streamed in, late filings included."""
-    job = landing.facts_stream(InputTables(spark, data_dir).stream("facts_payloads"))
-    return _drained(job, FACTS)
+    return _drained(landing.facts_stream(InputTables(spark, data_dir)), FACTS)
 
 
 def stream_company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension after all profile documents have streamed in."""
-    tables = InputTables(spark, data_dir)
-    job = landing.dimension_stream(tables.stream("submission_payloads"), tables["submissions"])
-    return _drained(job, DIM_COMPANY)
+    return _drained(landing.dimension_stream(InputTables(spark, data_dir)), DIM_COMPANY)
 
 
 def stream_annual_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual mart after all landed facts have streamed in."""
-    tables = InputTables(spark, data_dir)
-    job = landing.marts_stream(
-        tables.stream("company_facts"), tables["submissions"], tables["concept_map"]
-    )
-    return _drained(job, ANNUAL_MART)
+    return _drained(landing.marts_stream(InputTables(spark, data_dir)), ANNUAL_MART)
 
 
 def stream_new_filing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of all filings seen, each of which was announced once."""
-    job = monitors.filing_alert_stream(InputTables(spark, data_dir).stream("company_facts"))
-    return _drained(job, monitors.FILING_REGISTER)
+    return _drained(monitors.filing_alert_stream(InputTables(spark, data_dir)), FILING_REGISTER)
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed facts by week of filing and form, and how many came more than 45 days late."""
-    job = monitors.arrival_stream(InputTables(spark, data_dir).stream("company_facts"))
-    return _drained(job, monitors.ARRIVALS)
+    return _drained(monitors.arrival_stream(InputTables(spark, data_dir)), ARRIVALS)
 
 
 def stream_filing_fact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing as listed only, delivered only, or matched between the two feeds."""
-    tables = InputTables(spark, data_dir)
-    job = monitors.filing_match_stream(
-        tables.stream("submission_payloads"), tables.stream("facts_payloads")
-    )
-    return _drained(job, monitors.FILING_MATCHES)
+    return _drained(monitors.filing_match_stream(InputTables(spark, data_dir)), FILING_MATCHES)
 
 
 def _drained(job: StreamJob, table: Table) -> DataFrame:
