@@ -1,231 +1,167 @@
-"""Declared JSON shapes that turn into native Spark expressions.
+"""Declared JSON shapes that turn into Spark SQL expressions.
 
 ``from_json`` is too forgiving to validate with: it turns numbers into text, reads a missing key
 as null and cannot tell an absent list from a null one. A shape therefore looks at a document
 twice, both times as a cast of its VARIANT:
 
-* ``probe_type`` keeps enough of the JSON types for ``problem`` to name the first violation;
+* ``probe_type`` keeps enough of the JSON types for ``problem`` to name a violation;
 * ``data_type`` is the typed value that a valid document is read as.
+
+All functions here take and return SQL text.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
-WHOLE_NUMBER_PATTERN = r"\A[+-]?[0-9]+\z"
-NUMBER_PATTERN = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-
-def parse_whole(text: Column) -> Column:
+def parse_whole(text: str) -> str:
     """The VARIANT of ``text`` if it is exactly one JSON value, else null.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first of two list elements, with its own hash as the second, shows that nothing followed.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unwrap(pair: Column) -> Column:
-        sealed = F.try_variant_get(pair, "$[1]", "string") == seal
-        alone = F.try_variant_get(pair, "$[2]", "variant").isNull()
-        return F.when(sealed & alone, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(wrapped), unwrap)[0]
+    seal = f"string(xxhash64({text}))"
+    wrapped = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
+    is_whole = (
+        f"try_variant_get(pair, '$[1]', 'string') = {seal} "
+        "AND try_variant_get(pair, '$[2]') IS NULL"
+    )
+    unwrapped = f"if({is_whole}, try_variant_get(pair, '$[0]'), NULL)"
+    return f"transform(array({wrapped}), pair -> {unwrapped})[0]"
 
 
 class Shape(ABC):
-    """What one JSON value has to look like."""
-
-    @property
-    @abstractmethod
-    def data_type(self) -> str:
-        """The Spark type of a valid value, as DDL."""
+    """What one JSON value has to look like. Both types are Spark DDL."""
 
-    @property
-    @abstractmethod
-    def probe_type(self) -> str:
-        """The Spark type that ``problem`` expects its argument in, as DDL."""
+    data_type: str
+    probe_type: str
 
     @abstractmethod
-    def problem(self, probe: Column, path: str) -> Column:
-        """Text describing a violation at or below ``path``; null for a valid value."""
+    def problem(self, probe: str, path: str) -> str:
+        """A message on a violation at or below ``path``; null for a valid value."""
 
     def optional(self) -> Shape:
         """This shape under a key that may be left out."""
         return _MayBeAbsent(self)
 
 
-@dataclass(frozen=True)
-class Text(Shape):
-    """A JSON string. Numbers and booleans do not pass for text."""
-
-    nullable: bool = False
-    data_type = "string"
-    probe_type = "variant"
-
-    def problem(self, probe: Column, path: str) -> Column:
-        kind = F.coalesce(F.schema_of_variant(probe), F.lit("VOID"))
-        allowed = ["STRING", "VOID"] if self.nullable else ["STRING"]
-        return F.when(~kind.isin(allowed), f"{path}: expected text")
-
-    def optional(self) -> Shape:
-        return Text(nullable=True)
-
-
-@dataclass(frozen=True)
 class Scalar(Shape):
-    """A number or a day. It is judged by its text, so a number may come in quotes."""
+    """A single value that passes a test, in which ``{0}`` stands for the value's probe."""
 
-    spark_type: str
-    expected: str
-    accepts: Callable[[Column], Column]
-    nullable: bool = False
-    probe_type = "string"
+    def __init__(
+        self, data_type: str, expected: str, test: str, probe_type: str = "string"
+    ) -> None:
+        self.data_type, self.probe_type = data_type, probe_type
+        self._expected, self._test = expected, test
 
-    @property
-    def data_type(self) -> str:
-        return self.spark_type
-
-    def problem(self, probe: Column, path: str) -> Column:
-        wrong = F.when(probe.isNull(), not self.nullable).otherwise(~self.accepts(probe))
-        return F.when(wrong, f"{path}: expected {self.expected}")
+    def problem(self, probe: str, path: str) -> str:
+        return f"if({self._test.replace('{0}', probe)}, NULL, '{path}: expected {self._expected}')"
 
     def optional(self) -> Shape:
-        return Scalar(self.spark_type, self.expected, self.accepts, nullable=True)
-
+        or_null = " OR is_variant_null({0})" if self.probe_type == "variant" else ""
+        test = f"{{0}} IS NULL{or_null} OR {self._test}"
+        return Scalar(self.data_type, self._expected, test, self.probe_type)
 
-@dataclass(frozen=True)
-class Anything(Shape):
-    """Any JSON value; it is kept as a VARIANT for the reader to interpret."""
 
-    data_type = "variant"
-    probe_type = "variant"
-
-    def problem(self, probe: Column, path: str) -> Column:
-        return F.lit(None).cast("string")
-
-
-@dataclass(frozen=True)
 class ListOf(Shape):
     """A JSON list, possibly empty, without null elements."""
 
-    element: Shape
-
-    @property
-    def data_type(self) -> str:
-        return f"array<{self.element.data_type}>"
+    def __init__(self, element: Shape) -> None:
+        self.data_type = f"array<{element.data_type}>"
+        self.probe_type = f"array<{element.probe_type}>"
+        self._element = element
 
-    @property
-    def probe_type(self) -> str:
-        return f"array<{self.element.probe_type}>"
+    def problem(self, probe: str, path: str) -> str:
+        inner = _any_problem(probe, self._element, f"{path}[]")
+        return f"if({probe} IS NULL, '{path}: expected a list', {inner})"
 
-    def problem(self, probe: Column, path: str) -> Column:
-        inner = _any_problem(probe, self.element, f"{path}[]")
-        return F.when(probe.isNull(), f"{path}: expected a list").otherwise(inner)
 
-
-@dataclass(frozen=True)
 class MapOf(Shape):
     """A JSON object with free keys, possibly empty, without null values."""
 
-    value: Shape
-    key_pattern: str | None = None
-
-    @property
-    def data_type(self) -> str:
-        return f"map<string,{self.value.data_type}>"
+    def __init__(self, value: Shape, key_pattern: str | None = None) -> None:
+        self.data_type = f"map<string,{value.data_type}>"
+        self.probe_type = f"map<string,{value.probe_type}>"
+        self._value, self._key_pattern = value, key_pattern
 
-    @property
-    def probe_type(self) -> str:
-        return f"map<string,{self.value.probe_type}>"
+    def problem(self, probe: str, path: str) -> str:
+        inner = _any_problem(f"map_values({probe})", self._value, f"{path}.*")
+        if self._key_pattern:
+            keys_fit = f"forall(map_keys({probe}), key -> key RLIKE r'{self._key_pattern}')"
+            inner = f"if({keys_fit}, {inner}, '{path}: unexpected key')"
+        return f"if({probe} IS NULL, '{path}: expected an object', {inner})"
 
-    def problem(self, probe: Column, path: str) -> Column:
-        found = F.when(probe.isNull(), f"{path}: expected an object")
-        if self.key_pattern:
-            stray = F.exists(F.map_keys(probe), lambda key: ~key.rlike(self.key_pattern))
-            found = found.when(stray, f"{path}: unexpected key")
-        return found.otherwise(_any_problem(F.map_values(probe), self.value, f"{path}.*"))
 
-
-@dataclass(frozen=True)
 class Record(Shape):
     """A JSON object with known, case-sensitive keys. Other keys are ignored."""
 
-    required: Mapping[str, Shape] = field(default_factory=dict)
-    others: Mapping[str, Shape] = field(default_factory=dict)
-
-    @property
-    def fields(self) -> dict[str, Shape]:
-        return {**self.required, **{key: shape.optional() for key, shape in self.others.items()}}
+    def __init__(self, required: Mapping[str, Shape], optional: Mapping[str, Shape]) -> None:
+        self._fields = {**required, **{key: shape.optional() for key, shape in optional.items()}}
+        self.data_type = _struct_of({key: s.data_type for key, s in self._fields.items()})
+        self.probe_type = _struct_of({key: s.probe_type for key, s in self._fields.items()})
 
-    @property
-    def data_type(self) -> str:
-        return _struct_of({key: shape.data_type for key, shape in self.fields.items()})
+    def problem(self, probe: str, path: str) -> str:
+        inner = [s.problem(f"{probe}.`{key}`", f"{path}.{key}") for key, s in self._fields.items()]
+        return f"if({probe} IS NULL, '{path}: expected an object', coalesce({', '.join(inner)}))"
 
-    @property
-    def probe_type(self) -> str:
-        return _struct_of({key: shape.probe_type for key, shape in self.fields.items()})
 
-    def problem(self, probe: Column, path: str) -> Column:
-        inner = [shape.problem(probe[key], f"{path}.{key}") for key, shape in self.fields.items()]
-        return F.when(probe.isNull(), f"{path}: expected an object").otherwise(F.coalesce(*inner))
-
-
-@dataclass(frozen=True)
 class _MayBeAbsent(Shape):
     """A list or object that may be left out but not be null; only a VARIANT tells these apart."""
 
-    inner: Shape
-    probe_type = "variant"
+    def __init__(self, inner: Shape) -> None:
+        self.data_type, self.probe_type = inner.data_type, "variant"
+        self._inner = inner
 
-    @property
-    def data_type(self) -> str:
-        return self.inner.data_type
+    def problem(self, probe: str, path: str) -> str:
+        return f"if({probe} IS NULL, NULL, {problem_in(probe, self._inner, path)})"
 
-    def problem(self, probe: Column, path: str) -> Column:
-        return F.when(probe.isNotNull(), problem_in(probe, self.inner, path))
 
+def problem_in(variant: str, shape: Shape, path: str = "$") -> str:
+    """A message on how a VARIANT violates ``shape``; null if it does not."""
+    probe = f"try_variant_get({variant}, '$', '{shape.probe_type}')"
+    return _any_problem(f"array({probe})", shape, path)
 
-def problem_in(value: Column, shape: Shape, path: str = "$") -> Column:
-    """Text describing how a VARIANT violates ``shape``; null if it does not."""
-    return _any_problem(F.array(F.try_variant_get(value, "$", shape.probe_type)), shape, path)
 
-
-def read_as(value: Column, shape: Shape) -> Column:
+def read_as(variant: str, shape: Shape) -> str:
     """The typed value of a VARIANT that is known to have ``shape``."""
-    return F.try_variant_get(value, "$", shape.data_type)
+    return f"try_variant_get({variant}, '$', '{shape.data_type}')"
 
 
-def read_if_valid(value: Column, shape: Shape) -> Column:
+def read_if_valid(variant: str, shape: Shape) -> str:
     """The typed value of a VARIANT, or null if it does not have ``shape``."""
-    return F.when(problem_in(value, shape).isNull(), read_as(value, shape))
+    return f"if({problem_in(variant, shape)} IS NULL, {read_as(variant, shape)}, NULL)"
 
 
-def _any_problem(probes: Column, shape: Shape, path: str) -> Column:
-    return F.array_min(F.transform(probes, lambda probe: shape.problem(probe, path)))
+def _any_problem(probes: str, shape: Shape, path: str) -> str:
+    return f"array_min(transform({probes}, probe -> {shape.problem('probe', path)}))"
 
 
 def _struct_of(types: Mapping[str, str]) -> str:
     return "struct<" + ",".join(f"`{key}`:{ddl}" for key, ddl in types.items()) + ">"
 
 
-def _written_as(pattern: str, spark_type: str) -> Callable[[Column], Column]:
-    return lambda text: text.rlike(pattern) & text.try_cast(spark_type).isNotNull()
-
-
-def _is_finite_number(text: Column) -> Column:
-    return text.rlike(NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < float("inf"))
-
-
-TEXT = Text()
-INT = Scalar("int", "a 32-bit whole number", _written_as(WHOLE_NUMBER_PATTERN, "int"))
-LONG = Scalar("bigint", "a 64-bit whole number", _written_as(WHOLE_NUMBER_PATTERN, "bigint"))
-NUMBER = Scalar("double", "a finite number", _is_finite_number)
-DAY = Scalar("date", "a day written YYYY-MM-DD", _written_as(DAY_PATTERN, "date"))
-ANYTHING = Anything()
+# Numbers and booleans do not pass for text. Numbers are judged as text, so they may come in quotes.
+TEXT = Scalar("string", "text", "schema_of_variant({0}) = 'STRING'", probe_type="variant")
+ANYTHING = Scalar("variant", "any value", "true", probe_type="variant")
+INT = Scalar(
+    "int",
+    "a 32-bit whole number",
+    r"{0} RLIKE r'\A[+-]?\d+\z' AND try_cast({0} AS int) IS NOT NULL",
+)
+LONG = Scalar(
+    "bigint",
+    "a 64-bit whole number",
+    r"{0} RLIKE r'\A[+-]?\d+\z' AND try_cast({0} AS bigint) IS NOT NULL",
+)
+NUMBER = Scalar(
+    "double",
+    "a finite number",
+    r"{0} RLIKE r'\A[-+.\deE]+\z' AND abs(try_cast({0} AS double)) < double('inf')",
+)
+DAY = Scalar(
+    "date",
+    "a day written YYYY-MM-DD",
+    r"{0} RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d\z' AND try_cast({0} AS date) IS NOT NULL",
+)

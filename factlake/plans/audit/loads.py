@@ -62,13 +62,19 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def rehearse_ingest(fetched: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ids and filings of fetched facts, and whether an ingest would admit each."""
+    columns = (fact_id().alias("fact_id"), "cik", "accn", "filed", "fetched_at")
+    rows = materialize(fetched.select(*columns))
+    cursors = materialize(run_cursors(rows, landed.agg(F.max("filed")).first()[0]))
+    return with_admission(rows, cursors)
+
+
 def filings_lost_to_cursor(fetched: DataFrame, landed: DataFrame) -> DataFrame:
     """Filings with fetched facts that neither have landed nor get past the filing-date cursor."""
-    rows = materialize(fetched.select(fact_id().alias("id"), "cik", "accn", "filed", "fetched_at"))
-    cursors = materialize(run_cursors(rows, landed.agg(F.max("filed")).first()[0]))
     never_admitted = (
-        with_admission(rows, cursors)
-        .groupBy("id", "cik", "accn")
+        rehearse_ingest(fetched, landed)
+        .groupBy("fact_id", "cik", "accn")
         .agg(
             F.expr("any(admitted) AS admitted"),
             F.expr("max(filed) AS filed"),
@@ -76,8 +82,9 @@ def filings_lost_to_cursor(fetched: DataFrame, landed: DataFrame) -> DataFrame:
         )
         .where("NOT admitted")
     )
+    landed_ids = landed.select(fact_id().alias("fact_id")).distinct()
     filings = (
-        never_admitted.join(landed.select(fact_id().alias("id")).distinct(), "id", "left_anti")
+        never_admitted.join(landed_ids, "fact_id", "left_anti")
         .groupBy("cik", "accn")
         .agg(
             F.expr("count(*) AS missed_facts"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factlake.functions.moments import moment
 from factlake.plans.audit import loads, sketches
 from factlake.plans.documents.flatten import fact_rows
-from factlake.plans.ingest.facts import FACTS, compact_landed_facts
+from factlake.plans.ingest.facts import FACTS, compact_landed_facts, run_report
 from factlake.sources.feeds import FACTS_FEED, documents
 from factlake.sources.tables import LANDED_TABLES, InputTables
 from factlake.sources.warehouse import Warehouse
@@ -40,6 +40,13 @@ def cursor_missed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.filings_lost_to_cursor(fetched, tables["company_facts"])
 
 
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the fact ingest: what each fetched run would merge and skip."""
+    tables = InputTables(spark, data_dir)
+    fetched = fact_rows(documents(tables["facts_payloads"], FACTS_FEED))
+    return run_report(loads.rehearse_ingest(fetched, tables["company_facts"]))
+
+
 def duplicate_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once in the landed tables, and in how many versions."""
     tables = InputTables(spark, data_dir)

@@ -67,3 +67,24 @@ def screen_payloads(
     with warehouse.publishing() as draft:
         run_together(warehouse.spark, *[partial(quarantine, draft, n) for n in payload_tables])
     return verdicts.selectExpr("source_table", "payload_id", "reason IS NULL AS valid", "reason")
+
+
+def failing_issuers(payload_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table of issuer documents: the issuers whose latest runs brought no valid one.
+
+    Fetches are first counted per run, so an issuer's window has one row for each run.
+    """
+    issuer = ("source_table", "request_cik")
+    fetches = union_all(
+        validate(payloads, FEEDS_BY_TABLE[name]).withColumn("source_table", F.lit(name))
+        for name, payloads in payload_tables.items()
+    )
+    last_valid = f"max(if(any_valid, fetched_at, NULL)) OVER (PARTITION BY {', '.join(issuer)})"
+    return (
+        fetches.groupBy(*issuer, "fetched_at")
+        .agg(F.expr("any(reason IS NULL) AS any_valid"), F.expr("count(*) AS fetches"))
+        .selectExpr("*", f"{last_valid} AS last_valid_at")
+        .where("last_valid_at IS NULL OR fetched_at > last_valid_at")
+        .groupBy(*issuer, "last_valid_at")
+        .agg(F.sum("fetches").alias("failed_fetches"), F.max("fetched_at").alias("last_failed_at"))
+    )

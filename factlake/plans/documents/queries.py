@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factlake.plans.documents import flatten, reconcile
 from factlake.plans.documents.catalog import describe_tags
-from factlake.plans.documents.quarantine import accepted, screen_payloads
+from factlake.plans.documents.quarantine import accepted, failing_issuers, screen_payloads
 from factlake.sources import feeds
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Table, Warehouse
@@ -21,6 +21,12 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_payloads(Warehouse.temporary(spark), payloads)
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issuers to fetch again, because all of their latest documents were invalid."""
+    tables = InputTables(spark, data_dir)
+    return failing_issuers({n: tables[n] for n in ("facts_payloads", "submission_payloads")})
+
+
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per value that a valid fact document reports."""
     payloads = InputTables(spark, data_dir)["facts_payloads"]

@@ -17,6 +17,11 @@ def seed_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.seed_universe(warehouse, tables["universe_requests"], tables["ticker_payloads"])
 
 
+def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One message for each refused request, naming all of its unknown tickers."""
+    return universe.refusal_messages(seed_universe(spark, data_dir))
+
+
 def ingest_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the requested issuers into empty bronze tables; rows per view and issuer."""
     tables, warehouse = InputTables(spark, data_dir), Warehouse.temporary(spark)

@@ -44,6 +44,13 @@ def resolve_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def refusal_messages(resolved: DataFrame) -> DataFrame:
+    """One ``message`` per refused request that names each of its unknown tickers."""
+    unknown = F.array_join(F.array_distinct(_in_request_order("ticker")), ", ")
+    message = F.concat(F.lit("unknown tickers: "), unknown).alias("message")
+    return resolved.where("cik IS NULL").groupBy("request_id").agg(message)
+
+
 def seed_universe(warehouse: Warehouse, requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Resolve requests against the fetched directory, publish the outcome and return its rows.
 
@@ -53,14 +60,11 @@ def seed_universe(warehouse: Warehouse, requests: DataFrame, payloads: DataFrame
     with warehouse.publishing() as draft, accepted(draft, payloads, DIRECTORY_FEED) as pages:
         resolved = materialize(resolve_requests(requests, newest_entries(pages)))
         issuers = _in_request_order("struct(ticker, cik, cik_padded, title)").alias("issuers")
-        unknown = F.array_join(F.array_distinct(_in_request_order("ticker")), ", ")
-        message = F.concat(F.lit("unknown tickers: "), unknown).alias("message")
         universes = resolved.where("accepted").groupBy("request_id").agg(issuers)
-        refusals = resolved.where("cik IS NULL").groupBy("request_id").agg(message)
         run_together(
             warehouse.spark,
             lambda: draft.replace(UNIVERSES, universes),
-            lambda: draft.replace(REFUSALS, refusals),
+            lambda: draft.replace(REFUSALS, refusal_messages(resolved)),
         )
     return resolved
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from factlake.functions.moments import moment
 from factlake.operators.together import run_together
 from factlake.plans.ingest.bronze import bronze_tables, ingest_universe
 from factlake.plans.ingest.universe import seed_universe
@@ -73,11 +77,12 @@ def build_marts(warehouse: Warehouse, landed: NamedTables) -> dict[str, DataFram
 
 
 def refresh_and_check(warehouse: Warehouse, landed: NamedTables, as_of_year: int) -> DataFrame:
-    """The scheduled rebuild. Returns its publication checks, which are stored in its release."""
+    """The scheduled rebuild. Returns its checks, which join those of earlier runs in a table."""
+    run = {"run_at": moment(datetime.now(UTC)), "as_of_year": F.lit(as_of_year)}
     with warehouse.publishing() as draft:
-        relations = write_marts(draft, landed)
-        draft.replace(PUBLICATION_CHECKS, checks.publication_checks(relations, landed, as_of_year))
-    return draft.read(PUBLICATION_CHECKS)
+        results = checks.publication_checks(write_marts(draft, landed), landed, as_of_year)
+        draft.upsert(PUBLICATION_CHECKS, results.withColumns(run))
+    return draft.just_written(PUBLICATION_CHECKS).drop(*run)
 
 
 def run_all_stages(

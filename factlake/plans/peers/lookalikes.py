@@ -37,8 +37,9 @@ def shape_clusters(mart: DataFrame, clusters: int = 8, seed: int = 1) -> DataFra
     points, seen = materialize_measuring(financial_shapes(mart), rows=F.count("*"))
     if seen["rows"]:
         vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02, predictionCol="cluster")
-        assigned = k_means.fit(vectors).transform(vectors)
+        # The block solver fails if there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02, solver="row")
+        assigned = k_means.setPredictionCol("cluster").fit(vectors).transform(vectors)
     else:
         assigned = points.withColumn("cluster", F.lit(0))
     one_row_per_cluster = assigned.groupBy("cluster").agg(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from factlake.functions.keys import surrogate_key
 from factlake.plans.marts.financials import GRAIN
 from factlake.plans.marts.models import ANNUAL, Models
-from factlake.plans.quality import suspects
+from factlake.plans.marts.staging import stage_directory
+from factlake.plans.quality import suspects, upkeep
 from factlake.plans.quality.drift import yearly_drift
 from factlake.sources.tables import InputTables
 
@@ -55,3 +56,16 @@ def scale_error_suspects(spark: SparkSession, data_dir: str, factor: float = 100
 def metric_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each metric's distribution over all companies moved since the year before."""
     return yearly_drift(Models.from_folder(spark, data_dir).annual_metrics())
+
+
+def ticker_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose ticker the current directory gives to another issuer, or to none."""
+    models = Models.from_folder(spark, data_dir)
+    directory = stage_directory(models.tables["ticker_map"])
+    return upkeep.misplaced_tickers(models.dimension(), directory)
+
+
+def overdue_filers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed issuers whose annual figures have stopped arriving, or never did."""
+    tables = InputTables(spark, data_dir)
+    return upkeep.overdue_issuers(tables["company_facts"], tables["ticker_map"])

@@ -16,11 +16,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share many steps; keep their generated code, once for all threads of a JVM.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A batch job cares for throughput, not for short pauses, and loads many generated classes.
+LOCAL_JVM_OPTIONS = ("-XX:+UseParallelGC", "-XX:+UseTransparentHugePages", "-XX:MetaspaceSize=512m")
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for a single machine, where inputs are a few small files."""
@@ -28,6 +32,10 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
     }
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from factlake.functions.json_shapes import (
     ANYTHING,
@@ -28,7 +27,7 @@ from factlake.operators.sizing import spread_if_small
 
 _FACT = Record(
     required={"val": NUMBER, "accn": TEXT},
-    others={
+    optional={
         "start": DAY,
         "end": DAY,
         "fy": INT,
@@ -39,23 +38,24 @@ _FACT = Record(
     },
 )
 _FACTS_BY_UNIT = MapOf(ListOf(_FACT))
-_TAG = Record(required={"units": _FACTS_BY_UNIT}, others={"label": TEXT, "description": TEXT})
+_TAG = Record(required={"units": _FACTS_BY_UNIT}, optional={"label": TEXT, "description": TEXT})
 _RECENT_FILINGS = Record(
-    others={
+    required={},
+    optional={
         "accessionNumber": ListOf(TEXT),
         "form": ListOf(TEXT),
         "filingDate": ListOf(DAY),
         "primaryDocument": ListOf(TEXT),
         "primaryDocDescription": ListOf(TEXT),
-    }
+    },
 )
 _DIRECTORY_ENTRY = Record(
     required={"cik_str": LONG, "ticker": TEXT, "title": TEXT},
-    others={"exchange": ANYTHING, "lot_size": ANYTHING},
+    optional={"exchange": ANYTHING, "lot_size": ANYTHING},
 )
 _FRAME_ENTRY = Record(
     required={"accn": TEXT, "cik": LONG, "entityName": TEXT, "val": NUMBER},
-    others={"start": DAY, "end": DAY},
+    optional={"start": DAY, "end": DAY},
 )
 
 
@@ -67,26 +67,26 @@ class Feed:
     shape: Shape
     label: str | None = None
 
-    def owns_row(self) -> Column:
-        return F.col("feed") == self.label if self.label else F.lit(True)
+    def owns_row(self) -> str:
+        return f"feed = '{self.label}'" if self.label else "true"
 
 
 FACTS_FEED = Feed(
     "facts_payloads",
-    Record(required={"cik": LONG, "entityName": TEXT, "facts": MapOf(MapOf(_TAG))}),
+    Record(required={"cik": LONG, "entityName": TEXT, "facts": MapOf(MapOf(_TAG))}, optional={}),
 )
 PROFILE_FEED = Feed(
     "submission_payloads",
     Record(
         required={"cik": TEXT, "name": TEXT},
-        others={
+        optional={
             "tickers": ListOf(TEXT),
             "exchanges": ListOf(TEXT),
             "sic": TEXT,
             "sicDescription": TEXT,
             "stateOfIncorporation": TEXT,
             "fiscalYearEnd": TEXT,
-            "filings": Record(others={"recent": _RECENT_FILINGS}),
+            "filings": Record(required={}, optional={"recent": _RECENT_FILINGS}),
         },
     ),
 )
@@ -100,7 +100,8 @@ CONCEPT_FEED = Feed(
             "tag": TEXT,
             "entityName": TEXT,
             "units": _FACTS_BY_UNIT,
-        }
+        },
+        optional={},
     ),
     label="concept",
 )
@@ -114,7 +115,7 @@ FRAME_FEED = Feed(
             "uom": TEXT,
             "data": ListOf(_FRAME_ENTRY),
         },
-        others={"label": TEXT, "pts": INT},
+        optional={"label": TEXT, "pts": INT},
     ),
     label="frame",
 )
@@ -135,7 +136,7 @@ def validate(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def parse(payloads: DataFrame, feed: Feed) -> DataFrame:
     """A feed's rows with either a typed ``document``, or a ``reason`` and the rejected ``body``."""
     checked = _validated(payloads.where(feed.owns_row()), [feed])
-    document = F.when(F.isnull("reason"), read_as(F.col("json"), feed.shape))
+    document = f"if(reason IS NULL, {read_as('json', feed.shape)}, NULL)"
     return _evaluate_once(checked, "document", document).selectExpr(
         "payload_id", "fetched_at", "document", "reason", "if(reason IS NULL, NULL, body) AS body"
     )
@@ -152,18 +153,19 @@ def documents(payloads: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _validated(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    reason = F.when(F.isnull("body"), "no body").when(F.isnull("json"), "not one JSON value")
-    for feed in feeds:
-        reason = reason.when(feed.owns_row(), problem_in(F.col("json"), feed.shape))
-    spread = spread_if_small(payloads, "payload_id")
-    parsed = _evaluate_once(spread, "json", parse_whole(F.col("body")))
-    return _evaluate_once(parsed, "reason", reason.otherwise("unknown feed"))
+    by_feed = [f"WHEN {feed.owns_row()} THEN {problem_in('json', feed.shape)}" for feed in feeds]
+    reason = f"""CASE WHEN body IS NULL THEN 'no body'
+                      WHEN json IS NULL THEN 'not one JSON value'
+                      {" ".join(by_feed)}
+                      ELSE 'unknown feed' END"""
+    parsed = _evaluate_once(spread_if_small(payloads, "payload_id"), "json", parse_whole("body"))
+    return _evaluate_once(parsed, "reason", reason)
 
 
-def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+def _evaluate_once(rows: DataFrame, name: str, costly: str) -> DataFrame:
     """Add a column through a one-element ``explode``.
 
     The optimizer copies a plain column's expression into every filter on it, which would parse
     each document several times. It does not look through a generator.
     """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+    return rows.selectExpr("*", f"explode(array({costly})) AS {name}")

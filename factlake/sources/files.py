@@ -11,7 +11,6 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -50,9 +49,16 @@ class Location:
             stream.close()
         return not self.exists() and self._system.rename(unfinished, self._path)
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Create a folder of our own in this one. It is removed when the application ends."""
-        child = Location(self._spark, f"{self.qualified()}/{prefix}-{uuid4().hex}")
-        child.make_folder()
-        child._system.deleteOnExit(child._path)
-        return child.qualified()
+
+class OwnFolder(Location):
+    """A newly made folder with a random name: the only kind of path that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

@@ -1,55 +1,55 @@
-"""Ways to merge rows into a keyed table. Each writes only the rows that change it."""
+"""Ways to merge rows into a keyed table. Each returns the number of rows that it wrote."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from factlake.operators.changes import change_log
-from factlake.operators.joins import lookup_join
 from factlake.operators.ranking import first_per_group
-from factlake.sources.warehouse import Draft, Release, Table
+from factlake.sources.scratch import staged
+from factlake.sources.warehouse import Draft, Table
 
 
-def stored_rows_for(release: Release, table: Table, scope: DataFrame) -> DataFrame:
-    """The stored rows that agree with some row of ``scope`` in all of its columns."""
-    return lookup_join(release.read(table), scope.distinct(), scope.columns, "left_semi")
+def merge(
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame],
+) -> int:
+    """Write what ``resolve`` makes of rows with distinct keys and the stored rows of these keys.
 
-
-def unseen(release: Release, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key is not stored yet."""
-    if not release.has(table):
-        return rows
-    return rows.join(release.read(table).select(*table.key), list(table.key), "left_anti")
+    The rows are staged first. Spark then knows their size, and looks a small batch up in a scan of
+    the stored table instead of shuffling that table.
+    """
+    if not draft.has(table):
+        return draft.replace(table, rows)
+    with staged(rows) as fresh:
+        stored = draft.read(table, within=fresh.select(*table.key))
+        return draft.upsert(table, resolve(fresh, stored))
 
 
 def insert_unseen(draft: Draft, table: Table, rows: DataFrame) -> int:
     """Add the rows whose key is not stored yet, and leave stored rows as they are."""
-    return draft.upsert(table, unseen(draft, table, rows))
+    key = list(table.key)
+    return merge(draft, table, rows, lambda fresh, stored: fresh.join(stored, key, "left_anti"))
 
 
-def outranking(release: Release, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per key, the first of ``rows`` in ``order``, unless the stored row is as good or better."""
-    if not release.has(table):
-        return first_per_group(rows, table.key, order)
-    rivals = stored_rows_for(release, table, rows.select(*table.key))
-    challengers = rows.selectExpr("*", "true AS is_new")
-    contest = challengers.unionByName(rivals.selectExpr("*", "false AS is_new"))
-    return first_per_group(contest, table.key, [*order, "is_new"]).where("is_new").drop("is_new")
+def overwrite_keys(draft: Draft, table: Table, rows: DataFrame) -> int:
+    """Store rows of distinct keys, skipping those that are stored just so already."""
+    return merge(draft, table, rows, lambda fresh, stored: change_log(stored, fresh, table.key))
 
 
 def merge_best(draft: Draft, table: Table, rows: DataFrame, order: Sequence[str]) -> int:
-    """Keep the first row in ``order`` for each key, whenever it arrives."""
-    return draft.upsert(table, outranking(draft, table, rows, order))
+    """Keep the first row in ``order`` for each key, whenever it arrives. A tie writes nothing."""
 
+    def outranking(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        challengers = fresh.selectExpr("*", "true AS is_new")
+        contest = challengers.unionByName(stored.selectExpr("*", "false AS is_new"))
+        return first_per_group(contest, table.key, [*order, "is_new"]).where("is_new")
 
-def overwrite_keys(draft: Draft, table: Table, rows: DataFrame) -> int:
-    """Store rows of distinct keys, skipping those that are stored just so already."""
-    if draft.has(table):
-        stored = stored_rows_for(draft, table, rows.select(*table.key))
-        rows = change_log(stored, rows, table.key)
-    return draft.upsert(table, rows)
+    return merge(draft, table, first_per_group(rows, table.key, order), outranking)
 
 
 def apply_change_log(draft: Draft, table: Table, log: DataFrame) -> int:

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from factlake.errors import ConfigurationError
-from factlake.sources.files import Location
+from factlake.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,11 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in this application's own part of the shared folder."""
-    shared = shared_folder(spark)
-    with _own_folders_lock:
-        if shared not in _own_folders:
-            _own_folders[shared] = Location(spark, shared).make_temporary_child("factlake")
-    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,10 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer a true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy_at(rows, scratch_path(rows.sparkSession, "stage"))
 
 
 def materialize_measuring(
@@ -59,6 +52,17 @@ def materialize_measuring(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-lived stream piles up no copies."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _application_folder(spark), "batch")
+    try:
+        yield _copy_at(rows, f"{folder.qualified()}/rows")
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the writes in a block. Lost blocks are recomputed from the lineage."""
@@ -67,3 +71,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    with _own_folders_lock:
+        if shared not in _own_folders:
+            folder = OwnFolder(spark, shared, "factlake")
+            folder.remove_at_exit()
+            _own_folders[shared] = folder.qualified()
+        return _own_folders[shared]
+
+
+def _copy_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

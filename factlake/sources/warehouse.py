@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from factlake.errors import ConcurrentWriteError, MissingInputError, SchemaChangeError
+from factlake.operators.joins import lookup_join
 from factlake.operators.ranking import first_per_group
 from factlake.sources.files import Location
 from factlake.sources.scratch import scratch_path
@@ -75,14 +76,24 @@ class Release:
         """What ``job`` remembered when it last published; empty before its first run."""
         return self.entries.get(job, {}).get("progress", {})
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows: its last full write, with all later writes applied."""
+    def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
+        """The table's rows: its last full write, with all later writes applied.
+
+        With ``within``, only the rows that agree with one of its rows in all of its columns.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if within is None:
+                return rows
+            return lookup_join(rows, within.distinct(), within.columns, "left_semi")
+
         first, *later = self._writes(table)
-        rows = self._scan(table, [first] if table.key else [first, *later])
+        rows = wanted(self._scan(table, [first] if table.key else [first, *later]))
         if table.key and later:
             keys = list(table.key)
             untouched = rows.join(self._scan(table, later).select(keys), keys, "left_anti")
-            rows = untouched.unionByName(self._net_effect(table, later).where("NOT is_deleted"))
+            changed = wanted(self._net_effect(table, later).where("NOT is_deleted"))
+            rows = untouched.unionByName(changed)
         return rows.select(self._schema(table).names)
 
     def written_since(self, earlier: Release, table: Table) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from factlake.operators.joins import union_all
 from factlake.plans.documents.flatten import fact_rows, filing_rows
 from factlake.sources.feeds import FACTS_FEED, PROFILE_FEED, documents
-from factlake.sources.merges import stored_rows_for, unseen
-from factlake.sources.scratch import materialize
+from factlake.sources.merges import merge
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Draft, Table
 from factlake.streaming.runner import StreamJob
@@ -49,8 +48,11 @@ def filing_alert_stream(tables: InputTables, files_per_batch: int | None = None)
     )
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        draft.upsert(FILING_REGISTER, _accumulated(draft, FILING_REGISTER, batch, _REGISTER_TOTALS))
-        new = unseen(draft.origin, FILING_REGISTER, draft.just_written(FILING_REGISTER))
+        _accumulate(draft, FILING_REGISTER, batch, _REGISTER_TOTALS)
+        new = draft.just_written(FILING_REGISTER)
+        if draft.origin.has(FILING_REGISTER):
+            known = draft.origin.read(FILING_REGISTER, within=new.select("cik", "accn"))
+            new = new.join(known, ["cik", "accn"], "left_anti")
         draft.append(FILING_ALERTS, new.select("cik", "accn", "form", "filed", "first_loaded_at"))
 
     return StreamJob("filing_alert_stream", sightings, apply_batch)
@@ -90,23 +92,18 @@ def filing_match_stream(tables: InputTables, files_per_batch: int | None = None)
             "cik", "accn", "fetched_at AS facts_at"
         )
         sightings = listed.dropna().unionByName(delivered, allowMissingColumns=True)
-        matches = _accumulated(draft, FILING_MATCHES, sightings, _MATCH_TOTALS)
-        draft.upsert(FILING_MATCHES, matches.selectExpr("*", status))
+        _accumulate(draft, FILING_MATCHES, sightings, _MATCH_TOTALS, status)
 
     return StreamJob("filing_match_stream", both_feeds, apply_batch)
 
 
-def _accumulated(
-    draft: Draft, table: Table, rows: DataFrame, totals: Mapping[str, str]
-) -> DataFrame:
-    """The totals of the keys in ``rows``, taking in what the table holds for these keys."""
+def _accumulate(
+    draft: Draft, table: Table, rows: DataFrame, totals: Mapping[str, str], *derived: str
+) -> None:
+    """Add rows to the table's totals per key, and renew the SQL columns ``derived`` from those."""
 
     def combined(parts: DataFrame) -> DataFrame:
         measures = [F.expr(f"{how}({name}) AS {name}") for name, how in totals.items()]
-        return parts.groupBy(*table.key).agg(*measures)
+        return parts.groupBy(*table.key).agg(*measures).selectExpr("*", *derived)
 
-    if not draft.has(table):
-        return combined(rows)
-    fresh = materialize(combined(rows))
-    stored = stored_rows_for(draft, table, fresh.select(*table.key))
-    return combined(fresh.unionByName(stored.select(fresh.columns)))
+    merge(draft, table, combined(rows), lambda fresh, stored: combined(fresh.unionByName(stored)))

@@ -16,7 +16,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = create_session(4, {"spark.driver.memory": "4g"})
+    session = create_session(local_cores=4)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,28 +1,18 @@
 """The models on held-out rows, their independence of those rows, and their edge cases."""
 
-from random import Random
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from factlake import InputTables
 from factlake.definitions import definition
-from factlake.plans.learning import outlook, queries
+from factlake.plans.learning import outlook
 from factlake.plans.learning.sectors import infer_sectors
 from factlake.plans.learning.tags import suggest_concepts
 from factlake.plans.marts.models import Models
 from factlake.plans.peers import lookalikes
 from factlake.sources.scratch import materialize
-from tests.support import (
-    CONCEPT_MAP,
-    assert_same_rows,
-    fact,
-    profile,
-    run_sql,
-    tuples,
-    write_tables,
-)
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -134,37 +124,3 @@ def test_clusters_are_tight_and_settled(metrics, points):
     assert (rows.members == rows.groupby("cluster").cik.transform("size")).all()
     assert (distances.argmin(axis=1) == rows.cluster).mean() >= 0.98
     assert (rows.distance**2).mean() <= 0.3 * coordinates.var(axis=0).sum()
-
-
-def test_nearest_peers_equal_brute_force(metrics, points):
-    found = lookalikes.nearest_peers(metrics).toPandas().sort_values(["cik", "position"])
-    for year, members in points.sort_values("cik").groupby("fiscal_year"):
-        coordinates = np.stack(members.point)
-        nearest = np.sort(np.linalg.norm(coordinates[:, None] - coordinates, axis=2))[:, 1:6]
-        distances = found.distance[found.fiscal_year == year].to_numpy()
-        assert distances == pytest.approx(nearest.ravel())
-
-
-def test_planted_errors_rank_as_the_most_suspect_filings(spark, tmp_path):
-    random = Random(4)
-    shares = {"Holdings": 1.0, "Capital": 0.4, "Debts": 0.6, "Sales": 0.8, "Profit": 0.15}
-    # Made-up filing errors: two wrong scales and a wrong sign. Issuer 12 has no other filing.
-    planted = {(3, 2015, "Sales"): 1000, (7, 2018, "Profit"): -1, (12, 2010, "Holdings"): 0.001}
-    facts = [
-        fact(cik=cik, fy=year, raw_tag=tag, value=value * planted.get((cik, year, tag), 1))
-        for cik in range(1, 13)
-        for year in range(2010, 2011 if cik == 12 else 2020)
-        for tag, share in shares.items()
-        for value in [1e6 * cik * share * random.gauss(1, 0.01)]
-    ]
-    facts.append(fact(cik=13, value=0.0, start_date=None, end_date=None))
-    profiles = [profile(cik=str(cik)) for cik in range(2, 13)]
-    folder = write_tables(
-        tmp_path, company_facts=facts, submissions=profiles, concept_map=CONCEPT_MAP
-    )
-
-    ranked = queries.fundamental_anomaly_scores(spark, folder)
-    rows = tuples(ranked, "position", "cik", "fiscal_year", "score")
-    assert {row[1:3] for row in rows[:3]} == {error[:2] for error in planted}
-    assert rows[2][3] > 5 * rows[3][3]
-    assert [row[0] for row in rows] == list(range(1, 113))

@@ -63,6 +63,22 @@ def test_shuffled_batches_with_a_stop_after_publishing(
     assert_matches_definition(warehouse.read(table), expected, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (queries.stream_facts_ingest, "facts"),
+        (queries.stream_company_dimension, "dimension"),
+        (queries.stream_annual_mart, "marts"),
+        (queries.stream_new_filing_alerts, "alerts"),
+        (queries.stream_arrival_monitor, "arrivals"),
+        (queries.stream_filing_fact_match, "matches"),
+    ],
+)
+def test_queries_on_tables_that_are_single_files(spark, data_root, query, name):
+    folder = str(data_root / "sf0.001")
+    assert_matches_definition(query(spark, folder), STREAMS[name][-1], folder)
+
+
 def test_each_filing_is_announced_once_despite_a_stop_before_publishing(
     spark, warehouse, tmp_path, monkeypatch
 ):
@@ -88,12 +104,6 @@ def test_invalid_documents_do_not_stop_the_stream(spark, warehouse, tmp_path):
     ]
 
 
-def test_a_table_that_is_a_single_file_can_be_streamed(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    counts = queries.stream_arrival_monitor(spark, folder)
-    assert_matches_definition(counts, "weekly_arrivals", folder)
-
-
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "company_facts.parquet").mkdir()
     assert queries.stream_new_filing_alerts(spark, str(tmp_path)).isEmpty()
