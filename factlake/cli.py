@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 
 from factlake import plans
 from factlake.errors import FactlakeError, InvalidArgumentError
+from factlake.plans.audit.reconcile import request_unlanded_filings
+from factlake.plans.builds import full, incremental
 from factlake.plans.concepts.draft import read_concept_map
 from factlake.plans.documents.quarantine import screen_payloads
-from factlake.plans.documents.reconcile import request_unlanded_filings
 from factlake.plans.ingest import bronze, facts, sensor, universe
-from factlake.plans.marts import build, incremental
 from factlake.plans.marts.metrics import METRICS
 from factlake.plans.marts.tables import DIM_COMPANY, MODEL_SIZES, MODEL_TEST_RESULTS
 from factlake.plans.quality.checks import blocking_failures
 from factlake.plans.screener import screens
+from factlake.runtime.files import Location
 from factlake.session import create_session
 from factlake.sources.archive import save_archive
 from factlake.sources.feeds import FEEDS_BY_TABLE
-from factlake.sources.files import Location
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import MAX_LATER_WRITES, Warehouse
 from factlake.streaming.jobs import STREAM_JOBS
@@ -172,14 +172,14 @@ def poll(call: Call) -> int:
 @command(INPUT, WAREHOUSE, FROM_BRONZE, CONCEPT_MAP)
 def transform(call: Call) -> int:
     """Build and test the marts."""
-    build.build_marts(call.warehouse, call.inputs)
+    full.build_marts(call.warehouse, call.inputs)
     return _report_tests(call)
 
 
 @command(INPUT, WAREHOUSE, TICKERS, STRICT, CONCEPT_MAP)
 def run(call: Call) -> int:
     """Seed, ingest and transform in one go."""
-    build.run_all_stages(call.warehouse, call.inputs, call.options.strict)
+    full.run_all_stages(call.warehouse, call.inputs, call.options.strict)
     return max(_report_refusals(call), _report_tests(call))
 
 
@@ -192,7 +192,7 @@ def run(call: Call) -> int:
 )
 def refresh(call: Call) -> int:
     """Rebuild the marts and run the publication checks; meant for a scheduler."""
-    checks = build.refresh_and_check(call.warehouse, call.inputs, call.options.as_of_year)
+    checks = full.refresh_and_check(call.warehouse, call.inputs, call.options.as_of_year)
     checks.orderBy("severity", "check_name").show(truncate=False)
     return REFUSED if blocking_failures(checks) else SUCCESS
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.operators.joins import lookup_join
-from factlake.sources.scratch import materialize, materialize_measuring
+from factlake.runtime.scratch import materialize, materialize_measuring
 
 JUMPS_PER_PASS = 4
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factlake.runtime.scratch import materialize_measuring
+from factlake.runtime.sizing import broadcast_if_small
+
 TILE_ROWS = 512
 
 
@@ -47,17 +50,17 @@ def tiled_join(
     both sides but has a huge product. Here the left rows of a key are hashed into tiles of about
     ``tile_rows``, and its right rows are sent to each of these tiles.
     """
-    crowded = (
-        left.groupBy(key)
-        .agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles"))
-        .where("_tiles > 1")
-    )
+    tiles = left.groupBy(key).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles"))
+    crowded, seen = materialize_measuring(tiles.where("_tiles > 1"), keys=F.count("*"))
+    if not seen["keys"]:
+        return left.join(right, key)
+
     own_tile = f"pmod(xxhash64({', '.join(left.columns)}), coalesce(_tiles, 1))"
     every_tile = "explode(sequence(0L, coalesce(_tiles, 1) - 1))"
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(rows: DataFrame, tile: str) -> DataFrame:
-        counted = lookup_join(rows, crowded, [key], "left")
+        counted = lookup_join(rows, broadcast_if_small(crowded), [key], "left")
         return counted.selectExpr(*rows.columns, f"{tile} _tile").repartition(tasks, key, "_tile")
 
     return tiled(left, own_tile).join(tiled(right, every_tile), [key, "_tile"]).drop("_tile")

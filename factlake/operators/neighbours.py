@@ -9,15 +9,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factlake.operators.ordering import with_position
 from factlake.operators.ranking import top_per_group
-from factlake.operators.sizing import spread_if_small
-from factlake.sources.scratch import materialize_measuring
+from factlake.runtime.scratch import materialize, materialize_measuring
+from factlake.runtime.sizing import broadcast_if_small, spread_if_small
 
 BLOCK_POINTS = 32
 BOXES_PER_BOX = 32
@@ -42,37 +42,58 @@ def nearest_neighbours(
     blocks, seen = materialize_measuring(
         _blocks(points, group, key, axes, max(block_points, k + 1)), last=F.max("block")
     )
-    gap = " + ".join(f"(me.{a} - other.{a}) * (me.{a} - other.{a})" for a in axes)
+    gap = _sum_of_squares(f"me.{axis} - other.{axis}" for axis in axes)
     bound = f"sort_array(transform(members, other -> {gap}))[least({k}, size(members) - 1)]"
-    seekers = (
+    seekers = materialize(
         spread_if_small(blocks, group, "block")
-        .selectExpr(group, "block AS home", "members", "explode(members) AS me")
-        .selectExpr(group, "home", "me", f"explode(array({bound})) AS bound", "0L AS box")
+        .selectExpr(group, "block", "members", "explode(members) AS me")
+        .selectExpr(group, "block AS home", "me", f"{bound} AS bound")
     )
-
-    span = 1
-    while span * fan_out <= (seen["last"] or 0):
-        span *= fan_out
-    to_box = " + ".join(f"pow(greatest(low_{a} - me.{a}, me.{a} - high_{a}, 0D), 2)" for a in axes)
-    while span:
-        boxes = blocks.selectExpr("*", f"block div {span} AS inner_box")
-        if span > 1:
-            boxes = boxes.groupBy(group, "inner_box").agg(*_corners(axes, "low_", "high_"))
-        reached = seekers.join(
-            boxes.withColumn("box", F.expr(f"inner_box div {fan_out}")), [group, "box"]
-        ).where(f"inner_box = home div {span} OR {to_box} < bound")
-        seekers = reached.selectExpr(group, "home", "me", "bound", "inner_box AS box")
-        span //= fan_out
-
     candidates = (
-        reached.selectExpr(group, "me", "bound", "explode(members) AS other")
-        .where(f"me.{key} != other.{key} AND {gap} <= bound")
+        _blocks_within_bound(seekers, blocks, group, axes, seen["last"] or 0, fan_out)
+        .selectExpr(group, "me", "bound", "explode(members) AS other")
+        .where(f"{gap} <= bound AND me.{key} != other.{key}")
         .selectExpr(group, f"me.{key}", f"other.{key} AS neighbour", f"sqrt({gap}) AS distance")
     )
     nearest = top_per_group(candidates, [key, group], ["distance", "neighbour"], k)
     return nearest.select(key, group, "position", "neighbour", "distance")
 
 
+def _blocks_within_bound(
+    seekers: DataFrame,
+    blocks: DataFrame,
+    group: str,
+    axes: Sequence[str],
+    last_block: int,
+    fan_out: int,
+) -> DataFrame:
+    """Each seeker joined to its home block and to all blocks whose box is nearer than its bound.
+
+    A box of ``span`` blocks is numbered ``block div span``. Distances here are squared.
+    """
+    spans = [1]
+    while spans[0] * fan_out <= last_block:
+        spans.insert(0, spans[0] * fan_out)
+    to_box = _sum_of_squares(f"greatest(low_{a} - me.{a}, me.{a} - high_{a}, 0D)" for a in axes)
+
+    reached = seekers.withColumn("box", F.lit(0))
+    for span in spans:
+        boxes = blocks.withColumn("box", F.expr(f"block div {span}"))
+        if span > 1:
+            boxes = materialize(boxes.groupBy(group, "box").agg(*_corners(axes, "low_", "high_")))
+        inner = broadcast_if_small(boxes).withColumn("outer_box", F.expr(f"box div {fan_out}"))
+        reached = (
+            reached.selectExpr(*seekers.columns, "box AS outer_box")
+            .join(inner, [group, "outer_box"])
+            .where(f"box = home div {span} OR {to_box} < bound")
+        )
+    return reached
+
+
+def _sum_of_squares(terms: Iterable[str]) -> str:
+    return " + ".join(f"({term}) * ({term})" for term in terms)
+
+
 def _blocks(points: DataFrame, group: str, key: str, axes: Sequence[str], size: int) -> DataFrame:
     """Runs of ``size`` points along the curve. A group's last run takes the remainder as well."""
     bits = 62 // len(axes)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from factlake.errors import InvalidArgumentError
 from factlake.operators.joins import lookup_join, tiled_join
-from factlake.sources.scratch import materialize
+from factlake.runtime.scratch import materialize
+from factlake.runtime.sizing import measured
 
 # A set's token pairs grow with the square of its size, so larger sets meet on single tokens.
 LARGE_SET = 64
@@ -65,7 +66,7 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     )
     frequencies = uses.groupBy("token").agg(F.count("*").alias("frequency"))
     return (
-        lookup_join(uses, frequencies, ["token"])
+        lookup_join(uses, measured(frequencies), ["token"])
         .groupBy("set_id", "copies")
         .agg(F.expr("sort_array(collect_list(struct(frequency, token))).token AS tokens"))
     )
@@ -75,6 +76,8 @@ def _candidates(sets: DataFrame, threshold: Fraction, large_set: int) -> DataFra
     """Pairs of sets that share a key early enough for the rest of their tokens to suffice.
 
     A key's ``room`` is the most that its set can share with one that it first meets on this key.
+    Each token also flips one of a set's 64 ``bits``, and two sets differ in no fewer tokens than
+    bits. That rules out nearly all chance meetings before they are shuffled.
     """
     above, below = threshold.numerator, threshold.denominator
     pair_keys = """flatten(transform(sequence(1, least(spare + 1, size - 1)), second ->
@@ -82,12 +85,14 @@ def _candidates(sets: DataFrame, threshold: Fraction, large_set: int) -> DataFra
             struct(xxhash64(tokens[first], tokens[second]) AS key, size - second + 1 AS room))))"""
     single_keys = """transform(sequence(0, spare), first ->
         struct(xxhash64(tokens[first]) AS key, size - first AS room))"""
+    bits = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, pmod(hash(token), 64)))"
     keys = materialize(
-        sets.selectExpr("set_id", "tokens", "size(tokens) AS size")
+        sets.selectExpr("set_id", "tokens", "size(tokens) AS size", f"{bits} AS bits")
         .selectExpr("*", f"int(size * {below - above}L div {below}) AS spare")
         .selectExpr(
             "set_id",
             "size",
+            "bits",
             f"""inline(concat(
                 if(size BETWEEN 2 AND {int(large_set / threshold)}, {pair_keys}, array()),
                 if(size > {large_set}, {single_keys}, array())))""",
@@ -95,8 +100,9 @@ def _candidates(sets: DataFrame, threshold: Fraction, large_set: int) -> DataFra
     )
 
     def side(name: str) -> DataFrame:
-        return keys.toDF(f"set_{name}", f"size_{name}", "key", f"room_{name}")
+        return keys.toDF(f"set_{name}", f"size_{name}", f"bits_{name}", "key", f"room_{name}")
 
-    enough_room = f"least(room_a, room_b) * {above + below}L >= (size_a + size_b) * {above}L"
-    meetings = tiled_join(side("a"), side("b"), "key").where(f"set_a < set_b AND {enough_room}")
+    room = "least(room_a, room_b, (size_a + size_b - bit_count(bits_a ^ bits_b)) div 2)"
+    enough_room = f"{room} * {above + below} >= (size_a + size_b) * {above}L"
+    meetings = tiled_join(side("a"), side("b"), "key").where(f"{enough_room} AND set_a < set_b")
     return meetings.select("set_a", "set_b").distinct()

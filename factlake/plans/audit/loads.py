@@ -17,7 +17,7 @@ from factlake.plans.ingest.versions import (
     latest_copy,
     numbered_profiles,
 )
-from factlake.sources.scratch import materialize
+from factlake.runtime.scratch import materialize
 
 
 def changes_per_load(facts: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factlake.functions.moments import moment
-from factlake.plans.audit import loads, sketches
-from factlake.plans.documents.flatten import fact_rows
+from factlake.plans.audit import loads, reconcile, sketches
+from factlake.plans.documents.flatten import fact_rows, frame_rows
 from factlake.plans.ingest.facts import FACTS, compact_landed_facts, run_report
-from factlake.sources.feeds import FACTS_FEED, documents
+from factlake.sources.feeds import FACTS_FEED, FRAME_FEED, documents
 from factlake.sources.tables import LANDED_TABLES, InputTables
 from factlake.sources.warehouse import Warehouse
 
@@ -47,6 +47,22 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(loads.rehearse_ingest(fetched, tables["company_facts"]))
 
 
+def new_accessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One load request for each listed filing that never landed."""
+    tables, warehouse = InputTables(spark, data_dir), Warehouse.temporary(spark)
+    reconcile.request_unlanded_filings(
+        warehouse, tables["submission_payloads"], tables["company_facts"]
+    )
+    return warehouse.read(reconcile.LOAD_REQUESTS)
+
+
+def frame_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values of the source's frames are missing from the landed facts or differ."""
+    tables = InputTables(spark, data_dir)
+    frames = frame_rows(documents(tables["lookup_payloads"], FRAME_FEED))
+    return reconcile.reconcile_frames(frames, tables["company_facts"])
+
+
 def duplicate_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once in the landed tables, and in how many versions."""
     tables = InputTables(spark, data_dir)

@@ -9,9 +9,9 @@ from factlake.operators.joins import join_null_safe
 from factlake.operators.ranking import first_per_group
 from factlake.plans.documents.flatten import filing_rows
 from factlake.plans.ingest.versions import current_facts
+from factlake.runtime.scratch import materialize
 from factlake.sources.feeds import PROFILE_FEED, documents
 from factlake.sources.merges import insert_unseen
-from factlake.sources.scratch import materialize
 from factlake.sources.warehouse import Table, Warehouse
 
 LOAD_REQUESTS = Table("control", "load_requests", key=("accession_number",))

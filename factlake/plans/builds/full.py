@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.functions.moments import moment
-from factlake.operators.together import run_together
 from factlake.plans.ingest.bronze import bronze_tables, ingest_universe
 from factlake.plans.ingest.universe import seed_universe
 from factlake.plans.marts import financials, staging
@@ -23,7 +22,8 @@ from factlake.plans.marts.tables import (
     PUBLICATION_CHECKS,
 )
 from factlake.plans.quality import checks
-from factlake.sources.scratch import materialize
+from factlake.runtime.scratch import materialize
+from factlake.runtime.together import run_together
 from factlake.sources.tables import NamedTables
 from factlake.sources.warehouse import Draft, Release, Warehouse
 

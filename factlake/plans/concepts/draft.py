@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from factlake.errors import InvalidInputError, MissingInputError
 from factlake.operators.changes import side_by_side
-from factlake.operators.together import run_together
 from factlake.plans.marts.metrics import CONCEPTS
-from factlake.sources.files import Location
-from factlake.sources.scratch import materialize
+from factlake.runtime.files import Location
+from factlake.runtime.scratch import materialize
+from factlake.runtime.together import run_together
 from factlake.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)

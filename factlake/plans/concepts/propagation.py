@@ -10,31 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factlake.operators.together import run_together
+from factlake.operators.joins import lookup_join
 from factlake.plans.concepts.usage import TAG
 from factlake.plans.ingest.versions import current_facts
-from factlake.sources.scratch import materialize, materialize_measuring
+from factlake.runtime.scratch import materialize, materialize_measuring
+from factlake.runtime.sizing import broadcast_if_small
+from factlake.runtime.together import run_together
 
 # A link needs this many agreeing issuers, and one in this many of the rarer tag's issuers.
 MIN_AGREEING_ISSUERS = 2
 ONE_IN = 20
 
-_READING = ("cik", "unit", "start_date", "end_date", "value")
+_PERIOD = "cik, unit, start_date, end_date"
 
 
 def propagate_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Every tag that links lead to, with its nearest mapped tag, its concept and the hops."""
-    tags, readings = run_together(
+    tags, shared = run_together(
         facts.sparkSession,
         lambda: materialize(facts.groupBy(TAG).agg(F.count_distinct("cik").alias("issuers"))),
-        lambda: materialize(_shared_readings(facts)),
+        lambda: _shared_readings(facts),
     )
-    reached = tags.join(concept_map, TAG).selectExpr(
-        *TAG, "issuers", "struct(raw_tag AS source_tag, standard_concept) AS source", "0 AS hops"
+    readings = materialize(lookup_join(shared, broadcast_if_small(tags), TAG))
+    reached = tags.join(broadcast_if_small(concept_map), TAG).selectExpr(
+        *TAG, "struct(raw_tag AS source_tag, standard_concept) AS source", "0 AS hops"
     )
     hops = 0
     while True:
-        found = _linked_to_frontier(readings, tags, reached, hops)
+        found = _linked_to_frontier(readings, reached, hops)
         reached, seen = materialize_measuring(reached.unionByName(found), hops=F.max("hops"))
         if (seen["hops"] or 0) == hops:
             return reached.select(*TAG, "source.standard_concept", "source.source_tag", "hops")
@@ -42,37 +45,40 @@ def propagate_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
 
 
 def _shared_readings(facts: DataFrame) -> DataFrame:
-    """The tags of each reading, an issuer's value for a period, that occurs under several tags."""
-    rows = materialize(
-        current_facts(facts.where("end_date IS NOT NULL"))
-        .where("value != 0")
-        .selectExpr(f"struct({', '.join(_READING)}) AS reading", *TAG)
-    )
-    shared = (
-        rows.selectExpr("reading.*", "xxhash64(taxonomy, raw_tag) AS tag")
-        .groupBy(*_READING)
-        .agg(F.expr("min(tag) != max(tag) AS is_shared"))
-        .where("is_shared")
-        .select(F.struct(*_READING).alias("reading"))
+    """The current tags of each reading, an issuer's value for a period, that may have several.
+
+    Few readings ever occur under two tags. A pass over hashes finds them among all versions, so
+    that only the facts of their periods have to be deduplicated.
+    """
+    placed = facts.where("end_date IS NOT NULL").selectExpr("*", f"xxhash64({_PERIOD}) AS period")
+    tag = F.xxhash64(*TAG)
+    shared = broadcast_if_small(
+        materialize(
+            placed.where("value != 0")
+            .groupBy("period", "value")
+            .agg((F.min(tag) != F.max(tag)).alias("is_shared"))
+            .where("is_shared")
+        )
     )
-    return rows.join(shared, "reading", "left_semi").distinct()
+    rivals = lookup_join(placed, shared.select("period"), ["period"], "left_semi")
+    current = lookup_join(current_facts(rivals), shared, ["period", "value"], "left_semi")
+    return current.selectExpr(f"struct({_PERIOD}, value) AS reading", *TAG).distinct()
 
 
-def _linked_to_frontier(
-    readings: DataFrame, tags: DataFrame, reached: DataFrame, hops: int
-) -> DataFrame:
+def _linked_to_frontier(readings: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
     """The unreached tags with a link to a tag at distance ``hops``, in the shape of ``reached``."""
-    near = readings.join(reached.where(f"hops = {hops}"), TAG).selectExpr(
+    marked = lookup_join(readings, broadcast_if_small(reached), TAG, "left")
+    near = marked.where(f"hops = {hops}").selectExpr(
         "reading", "struct(taxonomy, raw_tag) AS near_tag", "issuers AS near_issuers", "source"
     )
     return (
-        readings.join(reached, TAG, "left_anti")
+        marked.where("hops IS NULL")
+        .drop("source")
         .join(near, "reading")
-        .groupBy(*TAG, "near_tag", "near_issuers", "source")
+        .groupBy(*TAG, "issuers", "near_tag", "near_issuers", "source")
         .agg(F.expr("count(DISTINCT reading.cik) AS agreeing"))
         .where(f"agreeing >= {MIN_AGREEING_ISSUERS}")
-        .join(tags, TAG)
         .where(f"agreeing * {ONE_IN} >= least(issuers, near_issuers)")
-        .groupBy(*TAG, "issuers")
+        .groupBy(TAG)
         .agg(F.expr("min(source) AS source"), F.expr(f"{hops + 1} AS hops"))
     )

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from factlake.functions.text import sorted_distinct_list
 from factlake.operators.ranking import first_per_group
-from factlake.operators.sizing import broadcast_if_small
 from factlake.plans.ingest.versions import current_facts
 from factlake.plans.marts.financials import AUTHORITY, GRAIN, in_a_period, normalize
 from factlake.plans.marts.metrics import CONCEPTS, with_scopes
 from factlake.plans.marts.models import ANNUAL
-from factlake.sources.scratch import materialize
+from factlake.runtime.scratch import materialize
+from factlake.runtime.sizing import broadcast_if_small
 
 TAG = ["taxonomy", "raw_tag"]
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from factlake.errors import InvalidInputError
 from factlake.operators.joins import union_all
-from factlake.operators.together import run_together
+from factlake.runtime.scratch import cached, materialize
+from factlake.runtime.together import run_together
 from factlake.sources.feeds import FEEDS_BY_TABLE, Feed, parse, valid_only, validate
 from factlake.sources.merges import insert_unseen
-from factlake.sources.scratch import cached, materialize
 from factlake.sources.warehouse import Draft, Table, Warehouse
 
 

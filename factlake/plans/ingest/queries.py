@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factlake.plans.ingest import bronze, directory, facts, profiles, sensor, universe
+from factlake.runtime.scratch import scratch_path
 from factlake.sources.archive import save_archive
-from factlake.sources.scratch import scratch_path
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Warehouse
 

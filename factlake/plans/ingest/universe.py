@@ -10,11 +10,11 @@ from factlake.functions.keys import padded_cik
 from factlake.functions.text import typed_items
 from factlake.operators.joins import lookup_join
 from factlake.operators.ranking import first_per_group
-from factlake.operators.together import run_together
 from factlake.plans.documents.quarantine import accepted
 from factlake.plans.ingest.directory import newest_entries
+from factlake.runtime.scratch import materialize
+from factlake.runtime.together import run_together
 from factlake.sources.feeds import DIRECTORY_FEED
-from factlake.sources.scratch import materialize
 from factlake.sources.warehouse import Release, Table, Warehouse
 
 UNIVERSES = Table("universe", "accepted", file_format="json")

@@ -11,7 +11,7 @@ from factlake.functions.text import letters_and_digits, trigrams
 from factlake.operators.graph import connected_components, follow_to_roots
 from factlake.operators.joins import lookup_join
 from factlake.operators.set_similarity import similar_pairs
-from factlake.sources.scratch import materialize
+from factlake.runtime.scratch import materialize
 
 
 def lineages(ticker_map: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def successors(ticker_map: DataFrame) -> DataFrame:
     A ticker's heir in a copy is its least holder there that is listed again later, or else its
     least holder in the next copy that has it. That makes one row per ticker and copy to look up.
     """
-    listed = ticker_map.selectExpr("cik", "upper(ticker) AS ticker", "loaded_at")
+    listed = ticker_map.selectExpr("cik", "upper(ticker) AS ticker", "loaded_at").distinct()
     last_seen = listed.groupBy("cik").agg(F.max("loaded_at").alias("last_seen"))
     listings = lookup_join(listed, last_seen, ["cik"])
     next_holder = "lead(struct(loaded_at, cik)) OVER (PARTITION BY ticker ORDER BY loaded_at)"

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from factlake.functions.numbers import log_ratio
 from factlake.operators.joins import lookup_join
 from factlake.operators.ordering import with_position
-from factlake.operators.ranking import first_per_group
-from factlake.plans.marts.financials import AUTHORITY, concept_columns
-from factlake.sources.scratch import materialize
+from factlake.plans.marts.metrics import CONCEPTS
+from factlake.runtime.scratch import materialize
 
 # Each signal, and the least spread assumed for it, so that rounding never looks like an outlier.
 SIGNALS = {
@@ -70,10 +69,13 @@ def rank_suspect_filings(normalized: DataFrame, dimension: DataFrame) -> DataFra
 
 def _filing_signals(normalized: DataFrame) -> DataFrame:
     """One row per filing with the signals of its latest period, not of its comparatives."""
-    headline = first_per_group(normalized, [*_FILING, "standard_concept"], AUTHORITY)
+    headline = "max(struct(unit = 'USD', period_end, period_start, raw_tag, value))"
     days = "max(if(period_end > period_start, datediff(period_end, period_start), NULL))"
-    figures = headline.groupBy(_FILING).agg(
-        *concept_columns(),
+    figures = normalized.groupBy(_FILING).agg(
+        *[
+            F.expr(f"{headline} FILTER (WHERE standard_concept = '{name}')")["value"].alias(name)
+            for name in CONCEPTS
+        ],
         *[F.max(name).alias(name) for name in _DETAILS],
         F.expr(f"{days} / 365 AS years_covered"),
     )

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factlake.sources.scratch import materialize_measuring, scratch_path
+from factlake.runtime.scratch import materialize_measuring, scratch_path
 
 # A model knows at most this many tokens, so its size does not grow with the data.
 MAX_TOKENS = 1 << 15

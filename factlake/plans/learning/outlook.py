@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factlake.functions.numbers import clipped, log_ratio
 from factlake.plans.learning.classify import SCORE_DIGITS, with_probabilities
-from factlake.sources.scratch import materialize_measuring
+from factlake.runtime.scratch import materialize_measuring
 
 LAST_TRAIN_YEAR = 2019
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from factlake.functions.text import camel_case_words
 from factlake.operators.ranking import first_per_group
-from factlake.operators.sizing import broadcast_if_small
 from factlake.plans.concepts.usage import TAG
 from factlake.plans.learning.classify import with_likeliest, with_probabilities
 from factlake.plans.marts.metrics import CONCEPTS
+from factlake.runtime.sizing import broadcast_if_small
 
 VERDICTS = (*CONCEPTS, "none")
 

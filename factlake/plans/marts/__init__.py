@@ -1 +1 @@
-"""The transform: staging, concept mapping, and the three mart tables with their refreshes."""
+"""The transform: staging, concept mapping and the three mart tables."""

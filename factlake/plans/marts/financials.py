@@ -7,15 +7,15 @@ the pivot, the growth window and the company join share a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.functions.keys import surrogate_key
 from factlake.operators.ranking import first_per_group
-from factlake.operators.sizing import broadcast_if_small
 from factlake.plans.marts.dimension import with_company
 from factlake.plans.marts.metrics import CONCEPTS, METRICS, RATIOS
 from factlake.plans.marts.staging import in_staged_names
+from factlake.runtime.sizing import broadcast_if_small
 
 GRAIN = ("cik", "fiscal_year", "fiscal_period", "standard_concept")
 
@@ -90,14 +90,10 @@ def fact_table(chosen: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def concept_columns() -> list[Column]:
-    """Aggregates that turn a group with one row per concept into a column for each."""
-    return [F.expr(f"max(if(standard_concept = '{c}', value, NULL)) AS {c}") for c in CONCEPTS]
-
-
 def pivot_concepts(chosen: DataFrame, *period: str) -> DataFrame:
     """One row per issuer and period with a column for each concept, partitioned by issuer."""
-    return chosen.repartition("cik").groupBy("cik", *period).agg(*concept_columns())
+    values = [F.expr(f"max(if(standard_concept = '{c}', value, NULL)) AS {c}") for c in CONCEPTS]
+    return chosen.repartition("cik").groupBy("cik", *period).agg(*values)
 
 
 def annual_metrics(chosen: DataFrame) -> DataFrame:

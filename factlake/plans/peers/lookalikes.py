@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.operators.neighbours import nearest_neighbours
-from factlake.sources.scratch import materialize_measuring
+from factlake.runtime.scratch import materialize_measuring
 
 # The axes of a company-year's shape. The two shares are limited and scaled to weigh like the logs.
 AXES = {

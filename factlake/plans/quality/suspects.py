@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.functions.text import sorted_distinct_list
-from factlake.operators.sizing import broadcast_if_small
 from factlake.plans.marts.financials import pivot_concepts
+from factlake.runtime.sizing import broadcast_if_small
 
 # Net margins from -10 to 10, bounds included, pass as sane.
 MARGIN_OUT_OF_RANGE = "abs(net_margin) > 10"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factlake.plans.marts.models import Models
 from factlake.plans.screener import screens
-from factlake.sources.scratch import materialize
+from factlake.runtime.scratch import materialize
 
 
 def screen_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:

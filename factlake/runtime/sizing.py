@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factlake.runtime.scratch import materialize
+
 MAX_BROADCAST_BYTES = 8 << 20
+
+# Inputs below the first size per core are dealt out, in shares of at least the second.
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+MIN_SHARE_BYTES = 64 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,12 +24,25 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Broadcast an aggregate if it is small, computing it ahead of its join if that is in doubt.
+
+    The optimizer takes an aggregate to be about as large as its input. Left to itself, it would
+    shuffle the other side before it learned better.
+    """
+    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return F.broadcast(lookup)
+    return broadcast_if_small(materialize(lookup))
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a stored input of a few files out to all cores, ahead of costly work on each row.
 
     A large input has enough splits of its own and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * SMALL_INPUT_BYTES_PER_CORE:
+    size = estimated_bytes(rows)
+    shares = min(cores, size // MIN_SHARE_BYTES)
+    if shares < 2 or size > cores * SMALL_INPUT_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(shares, *keys)

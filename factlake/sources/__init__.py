@@ -1 +1 @@
-"""Reading and writing: input tables, fetched documents, scratch space and the warehouse."""
+"""Reading and writing: input tables, fetched documents, their archive and the warehouse."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from factlake.errors import MissingInputError
 from factlake.operators.joins import union_all
-from factlake.sources.files import Location
+from factlake.runtime.files import Location
 
 _RUN_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _PLACE = r"/([0-9]{8}T[0-9]{6}\.[0-9]{6})/(-?[0-9]+)\.json\z"

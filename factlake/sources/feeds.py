@@ -23,7 +23,7 @@ from factlake.functions.json_shapes import (
     read_as,
 )
 from factlake.functions.keys import DIGITS_PATTERN
-from factlake.operators.sizing import spread_if_small
+from factlake.runtime.sizing import spread_if_small
 
 _FACT = Record(
     required={"val": NUMBER, "accn": TEXT},

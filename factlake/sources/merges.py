@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from factlake.operators.changes import change_log
 from factlake.operators.ranking import first_per_group
-from factlake.sources.scratch import staged
+from factlake.runtime.scratch import staged
 from factlake.sources.warehouse import Draft, Table
 
 

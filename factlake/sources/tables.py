@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from factlake.errors import MissingInputError
-from factlake.sources.files import Location
+from factlake.runtime.files import Location
 
 SCHEMAS = {
     "company_facts": (

@@ -12,7 +12,7 @@ overwritten or deleted::
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import count
@@ -27,8 +27,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from factlake.errors import ConcurrentWriteError, MissingInputError, SchemaChangeError
 from factlake.operators.joins import lookup_join
 from factlake.operators.ranking import first_per_group
-from factlake.sources.files import Location
-from factlake.sources.scratch import scratch_path
+from factlake.runtime.files import Location
+from factlake.runtime.scratch import scratch_path
 
 # The types that an append may add a column of.
 ADDABLE_TYPES = ("bigint", "int", "double", "string", "date", "boolean")
@@ -37,6 +37,7 @@ ADDABLE_TYPES = ("bigint", "int", "double", "string", "date", "boolean")
 MAX_LATER_WRITES = 16
 
 _BOOKKEEPING = [StructField("is_deleted", BooleanType()), StructField("write_id", StringType())]
+_PUBLISH_ATTEMPTS = 5
 _publish_lock = Lock()
 
 
@@ -87,7 +88,7 @@ class Release:
                 return rows
             return lookup_join(rows, within.distinct(), within.columns, "left_semi")
 
-        first, *later = self._writes(table)
+        first, *later = self.writes(table)
         rows = wanted(self._scan(table, [first] if table.key else [first, *later]))
         if table.key and later:
             keys = list(table.key)
@@ -98,8 +99,8 @@ class Release:
 
     def written_since(self, earlier: Release, table: Table) -> DataFrame:
         """The rows written after an earlier release, deleted ones included. No others differ."""
-        known = earlier._writes(table) if earlier.has(table) else []
-        recent = [write for write in self._writes(table) if write not in known]
+        known = earlier.writes(table) if earlier.has(table) else []
+        recent = [write for write in self.writes(table) if write not in known]
         rows = self._net_effect(table, recent) if recent else self.read(table).limit(0)
         return rows.select(self._schema(table).names)
 
@@ -109,14 +110,15 @@ class Release:
         for table in self.tables():
             if table.namespace != namespace:
                 continue
-            if any(write["rows"] for write in self._writes(table)):
+            if any(write["rows"] for write in self.writes(table)):
                 self.read(table).createOrReplaceTempView(table.view_name)
                 registered.append(table.view_name)
             else:
                 self.warehouse.spark.catalog.dropTempView(table.view_name)
         return sorted(registered)
 
-    def _writes(self, table: Table) -> list[dict[str, Any]]:
+    def writes(self, table: Table) -> list[dict[str, Any]]:
+        """The ``id`` and number of ``rows`` of each folder of the table, oldest first."""
         if not self.has(table):
             raise MissingInputError(f"table {table} not found in {self.warehouse.root}")
         return self.entries[str(table)]["writes"]
@@ -148,6 +150,10 @@ class Draft(Release):
         self.origin = origin
         self._write_numbers = count()
 
+    def changes(self) -> dict[str, Any]:
+        """The entries of the tables and jobs that differ from the release before."""
+        return {name: e for name, e in self.entries.items() if self.origin.entries.get(name) != e}
+
     def just_written(self, table: Table) -> DataFrame:
         """The rows that this draft wrote to a table."""
         return self.written_since(self.origin, table)
@@ -185,7 +191,7 @@ class Draft(Release):
 
     def fold(self, table: Table) -> None:
         """Fold a table's later writes into one; into its first write once they outgrow it."""
-        first, *later = self._writes(table)
+        first, *later = self.writes(table)
         if sum(write["rows"] for write in later) >= first["rows"]:
             self.replace(table, self.read(table))
         else:
@@ -195,7 +201,7 @@ class Draft(Release):
     def _extend(self, table: Table, schema: StructType, rows: DataFrame) -> int:
         write = self._write(table, rows)
         if write["rows"]:
-            self._record(table, schema, [*self._writes(table), write])
+            self._record(table, schema, [*self.writes(table), write])
         return write["rows"]
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, Any]:
@@ -256,30 +262,35 @@ class Warehouse:
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
         """Write any number of tables. All become visible when the block ends, none if it fails."""
-        origin = self.latest()
-        draft = Draft(origin)
+        draft = Draft(self.latest())
         yield draft
-        changed = {k: entry for k, entry in draft.entries.items() if origin.entries.get(k) != entry}
-        if changed:
-            self._publish(origin, changed)
+        if draft.changes():
+            self._publish(draft)
 
-    def compact(self, max_later_writes: int = MAX_LATER_WRITES) -> list[str]:
+    def compact(
+        self, max_later_writes: int = MAX_LATER_WRITES, only: Container[str] | None = None
+    ) -> list[str]:
         """Fold the writes of tables that have collected too many. No table's rows change."""
         with self.publishing() as draft:
-            crowded = [t for t in draft.tables() if len(draft._writes(t)) > max_later_writes + 1]
-            for table in crowded:
-                draft.fold(table)
-        return [str(table) for table in crowded]
-
-    def _publish(self, origin: Release, changed: dict[str, Any]) -> None:
+            for table in draft.tables():
+                crowded = len(draft.writes(table)) > max_later_writes + 1
+                if crowded and (only is None or str(table) in only):
+                    draft.fold(table)
+        return list(draft.changes())
+
+    def _publish(self, draft: Draft) -> None:
+        """Put the draft's changes on top of whatever other jobs have published meanwhile."""
+        changes, expected = draft.changes(), draft.origin.entries
         with _publish_lock:
-            head = self.latest()
-            clashes = [k for k in changed if head.entries.get(k) != origin.entries.get(k)]
-            if clashes:
-                raise ConcurrentWriteError(f"another job changed {', '.join(clashes)}; run again")
-            text = json.dumps({**head.entries, **changed}, indent=1)
-            if not self._release_file(head.version + 1).create_text(text):
-                raise ConcurrentWriteError("another job published at the same moment; run again")
+            for _ in range(_PUBLISH_ATTEMPTS):
+                head = self.latest()
+                clashes = [name for name in changes if head.entries.get(name) != expected.get(name)]
+                if clashes:
+                    raise ConcurrentWriteError(f"another job changed {', '.join(clashes)}")
+                text = json.dumps(head.entries | changes, indent=1)
+                if self._release_file(head.version + 1).create_text(text):
+                    return
+        raise ConcurrentWriteError(f"could not add a release to {self.root}")
 
     def _release_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_releases/{version:010d}.json")

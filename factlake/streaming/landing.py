@@ -8,10 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from factlake.errors import InvalidInputError
+from factlake.plans.builds.incremental import (
+    MAPPED_FACTS,
+    note_concept_map,
+    refresh_dimension,
+    refresh_marts,
+)
 from factlake.plans.documents.flatten import profile_rows
 from factlake.plans.documents.quarantine import accepted
 from factlake.plans.ingest.facts import merge_without_cursor
-from factlake.plans.marts.incremental import LATEST_PROFILES, refresh_dimension, refresh_marts
+from factlake.plans.marts.financials import mapped_facts
 from factlake.sources.feeds import FACTS_FEED, PROFILE_FEED
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Draft
@@ -46,7 +53,11 @@ def marts_stream(tables: InputTables, files_per_batch: int | None = None) -> Str
     """Apply landing facts to the fact table and the annual mart. The other inputs are static."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        profiles = None if draft.has(LATEST_PROFILES) else tables["submissions"]
-        refresh_marts(draft, batch, profiles, tables["concept_map"])
+        concept_map, submissions = tables["concept_map"], tables["submissions"]
+        afresh = note_concept_map(draft, concept_map)
+        if afresh and draft.has(MAPPED_FACTS):
+            raise InvalidInputError("the concept map changed; update the marts, then resume")
+        profiles = submissions if afresh else submissions.limit(0)
+        refresh_marts(draft, mapped_facts(batch, concept_map), profiles, afresh)
 
     return StreamJob("marts_stream", tables.stream("company_facts", files_per_batch), apply_batch)

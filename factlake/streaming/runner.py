@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from factlake.errors import ConfigurationError
-from factlake.sources.files import Location
+from factlake.runtime.files import Location
 from factlake.sources.warehouse import Draft, Warehouse
 
 
@@ -59,4 +59,4 @@ class StreamJob:
             else:
                 # A stateful stream saves its state only while its batch is read.
                 batch.write.format("noop").mode("append").save()
-        warehouse.compact()
+        warehouse.compact(only=draft.changes())

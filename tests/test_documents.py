@@ -6,9 +6,9 @@ from datetime import date
 import pytest
 
 from factlake.errors import InvalidInputError
+from factlake.plans.audit.reconcile import LOAD_REQUESTS, request_unlanded_filings
 from factlake.plans.documents import flatten
 from factlake.plans.documents.quarantine import quarantine_table, screen_payloads
-from factlake.plans.documents.reconcile import LOAD_REQUESTS, request_unlanded_filings
 from factlake.sources import feeds
 from tests.support import fact, facts_body, frame, payload, tuples
 

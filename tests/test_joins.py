@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from factlake.operators import sizing
 from factlake.operators.joins import join_null_safe, lookup_join, tiled_join
-from factlake.sources.scratch import materialize
+from factlake.runtime import sizing
+from factlake.runtime.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, tuples
 
 

@@ -11,7 +11,7 @@ from factlake.plans.learning.sectors import infer_sectors
 from factlake.plans.learning.tags import suggest_concepts
 from factlake.plans.marts.models import Models
 from factlake.plans.peers import lookalikes
-from factlake.sources.scratch import materialize
+from factlake.runtime.scratch import materialize
 from tests.support import assert_same_rows, run_sql, tuples
 
 

@@ -6,8 +6,7 @@ from hashlib import md5
 import pytest
 
 from factlake import InputTables
-from factlake.errors import InvalidInputError
-from factlake.plans.marts import build, incremental
+from factlake.plans.builds import full, incremental
 from factlake.plans.marts.models import Models
 from factlake.plans.marts.tables import ANNUAL_MART, DIM_COMPANY, FCT_FINANCIALS
 from factlake.plans.quality import checks
@@ -60,7 +59,7 @@ def test_ratios_are_null_safe_and_growth_crosses_gaps(landed):
 def test_every_kind_of_data_test_can_fail(spark, warehouse, landed):
     facts = [fact(), fact(raw_tag="Profit", value=1001.0), fact(raw_tag="Revenues"), fact(cik=2)]
     with warehouse.publishing() as draft:
-        models = build.write_marts(draft, landed(facts, [profile()]))
+        models = full.write_marts(draft, landed(facts, [profile()]))
     fact_table = models["fct_financials"]
     spoiled = fact_table.limit(1).withColumns({"value": fact_table.value * None})
     models["fct_financials"] = fact_table.replace("net_income", "ebitda").unionByName(spoiled)
@@ -79,13 +78,13 @@ def test_every_kind_of_data_test_can_fail(spark, warehouse, landed):
 
 
 def test_a_stopped_rebuild_keeps_the_old_marts(warehouse, landed, monkeypatch):
-    results = build.refresh_and_check(warehouse, landed([fact()], [profile()]), as_of_year=2023)
+    results = full.refresh_and_check(warehouse, landed([fact()], [profile()]), as_of_year=2023)
     assert tuples(results.where("NOT passed"), "check_name") == [("fundamentals_are_fresh",)]
     assert checks.blocking_failures(results) == 0
 
     monkeypatch.setattr(checks, "publication_checks", stop)
     with pytest.raises(InterruptedError):
-        build.refresh_and_check(warehouse, landed([fact(value=5.0)]), as_of_year=2022)
+        full.refresh_and_check(warehouse, landed([fact(value=5.0)]), as_of_year=2022)
     assert tuples(warehouse.read(ANNUAL_MART), "name", "revenue") == [("Acme", 100.0)]
 
 
@@ -117,7 +116,8 @@ def test_a_corrected_year_deletes_a_row_and_moves_the_next_growth(warehouse, lan
     assert warehouse.latest().written_since(before, FCT_FINANCIALS).count() == 2
 
 
-def test_a_changed_concept_map_is_not_applied_in_part(warehouse, landed):
-    incremental.apply_new_loads(warehouse, landed([fact()]))
-    with pytest.raises(InvalidInputError, match="concept map changed"):
-        incremental.apply_new_loads(warehouse, landed([fact(fy=2021)], [], CONCEPT_MAP[:2]))
+def test_a_new_concept_map_is_applied_to_all_loads(warehouse, landed):
+    facts = [fact(), fact(raw_tag="Profit", value=7.0), fact(cik=2)]
+    incremental.apply_new_loads(warehouse, landed(facts, [], CONCEPT_MAP[:2]))
+    log = incremental.apply_new_loads(warehouse, landed(facts))
+    assert tuples(log, "cik", "net_income", "change") == [(1, 7.0, "update")]

@@ -12,7 +12,7 @@ from factlake.errors import (
     MissingInputError,
     SchemaChangeError,
 )
-from factlake.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
+from factlake.runtime.scratch import SHARED_FOLDER_SETTING, shared_folder
 from tests.support import tuples
 
 LOG = Table("bronze", "log")
