@@ -162,11 +162,10 @@ def backfill(call: Call) -> int:
 @command(INPUT, WAREHOUSE)
 def poll(call: Call) -> int:
     """Request an ingest if new filings have landed, and a load for each listed one that has not."""
-    landed, listed = call.inputs.get("company_facts"), call.inputs.get("submission_payloads")
-    requested = {"ingest runs requested": sensor.poll_new_filings(call.warehouse, landed)}
-    if landed is not None and listed is not None:
-        requested["filings requested"] = request_unlanded_filings(call.warehouse, listed, landed)
-    return _report(requested)
+    landed, listed = map(call.inputs.optional, ("company_facts", "submission_payloads"))
+    runs = sensor.poll_new_filings(call.warehouse, landed)
+    filings = request_unlanded_filings(call.warehouse, listed, landed)
+    return _report({"ingest runs requested": runs, "filings requested": filings})
 
 
 @command(INPUT, WAREHOUSE, FROM_BRONZE, CONCEPT_MAP)

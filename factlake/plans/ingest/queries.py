@@ -79,9 +79,12 @@ def fiscal_year_backfill(
 
 
 def new_filings_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each load, whether it brought new filings and so asks for an ingest."""
+    """After each load, whether it brought new filings and so asks for an ingest.
+
+    Before anything has landed, the fact table may be missing; there are no polls then.
+    """
     warehouse = Warehouse.temporary(spark)
-    sensor.poll_new_filings(warehouse, InputTables(spark, data_dir)["company_facts"])
+    sensor.poll_new_filings(warehouse, InputTables(spark, data_dir).optional("company_facts"))
     return warehouse.read(sensor.POLLS)
 
 

@@ -39,15 +39,12 @@ def listings(dimension: DataFrame) -> DataFrame:
 
 
 def with_period_end_price(
-    chosen: DataFrame, dimension: DataFrame, closing_prices: DataFrame | None
+    chosen: DataFrame, dimension: DataFrame, closing_prices: DataFrame
 ) -> DataFrame:
     """Authoritative facts with the close on their period's last day; null without a price."""
     listed = chosen.join(listings(dimension), "cik", "left")
-    if closing_prices is None:
-        priced = listed.selectExpr("*", "cast(NULL AS double) AS close_price")
-    else:
-        closes = clean_prices(closing_prices).withColumnRenamed("price_date", "period_end")
-        priced = lookup_join(listed, closes, ["ticker", "period_end"], "left")
+    closes = clean_prices(closing_prices).withColumnRenamed("price_date", "period_end")
+    priced = lookup_join(listed, closes, ["ticker", "period_end"], "left")
     return priced.select(*GRAIN, "value", "period_end", "ticker", "close_price")
 
 

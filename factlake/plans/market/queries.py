@@ -15,7 +15,7 @@ def price_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     models = Models(tables)
     return prices.with_period_end_price(
-        models.authoritative(), models.dimension(), tables.get("closing_prices")
+        models.authoritative(), models.dimension(), tables.optional("closing_prices")
     )
 
 

@@ -1,6 +1,6 @@
 """Fetched documents as plain files, exactly as they came, for replay without the source::
 
-    <folder>/<payload table>/<fetched_at as 20250804T060000.000000>/<payload_id>.json
+    <folder>/<payload table>/<fetched_at, such as 20250804T060000>/<payload_id>.json
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from factlake.errors import MissingInputError
 from factlake.operators.joins import union_all
 from factlake.runtime.files import Location
+from factlake.sources.tables import empty_table
 
-_RUN_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
-_PLACE = r"/([0-9]{8}T[0-9]{6}\.[0-9]{6})/(-?[0-9]+)\.json\z"
+_RUN_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
+_PLACE = r"/(\d{8}T\d{6}(?:\.\d{1,6})?)/(-?\d+)\.json\z"
 _PAYLOAD_SCHEMA = "payload_id bigint, fetched_at timestamp_ntz, body string"
 
 
@@ -28,9 +29,11 @@ def save_archive(payload_tables: Mapping[str, DataFrame], folder: str) -> int:
     The tasks write straight to the shared folder. A retried task writes the same bytes under the
     same names. Spark does not list files of zero bytes, so an empty body is saved as a line break.
     """
+    # Formatting functions would pass the time through the session's zone; a cast does not.
+    run = F.translate(F.col("fetched_at").cast("string"), " -:", "T")
     files = union_all(
         payloads.where("body IS NOT NULL").select(
-            F.concat(F.lit(f"{name}/"), F.to_char("fetched_at", F.lit(_RUN_FORMAT))).alias("run"),
+            F.concat(F.lit(f"{name}/"), run).alias("run"),
             "payload_id",
             F.expr("cast(if(body = '', chr(10), body) AS binary) AS content"),
         )
@@ -65,7 +68,7 @@ def read_archive(spark: SparkSession, folder: str, names: Iterable[str]) -> dict
 
 def _read_table(spark: SparkSession, folder: str) -> DataFrame:
     if not Location(spark, folder).exists():
-        return spark.createDataFrame([], _PAYLOAD_SCHEMA)
+        return empty_table(spark, _PAYLOAD_SCHEMA)
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
     misplaced = F.raise_error(F.concat(F.lit("not named <run>/<payload_id>.json: "), "path"))
     path = F.when(F.col("path").rlike(_PLACE), F.col("path")).otherwise(misplaced)

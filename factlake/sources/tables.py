@@ -44,6 +44,11 @@ SCHEMAS = {
 LANDED_TABLES = ("company_facts", "submissions", "ticker_map")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows in the given DDL schema, in a form that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
 class NamedTables(Protocol):
     """Anything that gives an input table by its name: ``InputTables``, or a dict of DataFrames."""
 
@@ -73,9 +78,9 @@ class InputTables:
             return self.stand_ins[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
 
-    def get(self, name: str) -> DataFrame | None:
-        """An optional table, or None if the folder lacks it."""
-        return self[name] if name in self else None
+    def optional(self, name: str) -> DataFrame:
+        """A table that a job can do without: it is empty if the folder lacks it."""
+        return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""

@@ -180,7 +180,8 @@ def test_ingesting_a_universe_twice_changes_nothing(spark, warehouse, tmp_path):
     assert not spark.catalog.tableExists("bronze_submissions")
 
 
-def test_an_archive_gives_back_what_was_saved(spark, tmp_path):
+def test_an_archive_gives_back_what_was_saved(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
     folder = str(tmp_path / "an archive 100%")
     moment = datetime(2026, 3, 8, 2, 30, 0, 1)
     rows = [payload(-1, '{\r\n "é": "😀"\n}\n', fetched_at=moment), payload(2, "<html>")]
@@ -191,7 +192,7 @@ def test_an_archive_gives_back_what_was_saved(spark, tmp_path):
 
 
 def test_a_replay_quarantines_unreadable_files_and_can_be_repeated(warehouse, tmp_path):
-    run = tmp_path / "archive" / "facts_payloads" / "20260101T000000.000000"
+    run = tmp_path / "archive" / "facts_payloads" / "20260101T000000"
     run.mkdir(parents=True)
     (run / "1.json").write_text(json.dumps(json.loads(facts_body(1, {})), indent=2))
     # Made-up bytes that are not UTF-8.
@@ -202,10 +203,11 @@ def test_a_replay_quarantines_unreadable_files_and_can_be_repeated(warehouse, tm
     assert tuples(warehouse.read(quarantine_table("facts_payloads")), "payload_id") == [(2,)]
 
 
-def test_the_sensor_requests_each_run_once_across_restarts(spark, warehouse):
+def test_the_sensor_requests_each_run_once_across_restarts(spark, warehouse, tmp_path):
     filing_days = [None, date(2021, 1, 5), date(2021, 1, 5), date(2020, 1, 1), date(2021, 1, 6)]
     loads = [fact(filed=d, loaded_at=datetime(2022, n, 1)) for n, d in enumerate(filing_days, 1)]
-    assert sensor.poll_new_filings(warehouse, None) == 0
+    missing = InputTables(spark, str(tmp_path)).optional("company_facts")
+    assert sensor.poll_new_filings(warehouse, missing) == 0
     requested = [
         sensor.poll_new_filings(warehouse, frame(spark, "company_facts", loads[:count]))
         for count in (0, 2, 2, 4, 5)
