@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_NEXT_THREE = r"(?s)(?=(.{3}))."
 _CAMEL_CASE_WORD = r"\p{Lu}+(?!\p{Ll})|\p{Lu}?[\p{L}&&[^\p{Lu}]]+|\p{N}+"
 
 
@@ -43,5 +44,4 @@ def letters_and_digits(column: str) -> Column:
 
 def trigrams(column: str) -> Column:
     """The sorted, distinct runs of three consecutive characters."""
-    runs = f"transform(sequence(1, length({column}) - 2), i -> substring({column}, i, 3))"
-    return F.expr(f"if(length({column}) < 3, array(), sort_array(array_distinct({runs})))")
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(column, F.lit(_NEXT_THREE), 1)))

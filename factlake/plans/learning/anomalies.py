@@ -15,6 +15,7 @@ from factlake.operators.joins import lookup_join
 from factlake.operators.ordering import with_position
 from factlake.plans.marts.metrics import CONCEPTS
 from factlake.runtime.scratch import materialize
+from factlake.runtime.sizing import broadcast_if_small, measured
 
 # Each signal, and the least spread assumed for it, so that rounding never looks like an outlier.
 SIGNALS = {
@@ -42,12 +43,14 @@ def rank_suspect_filings(normalized: DataFrame, dimension: DataFrame) -> DataFra
     ``score`` is the length of its vector of robust z-scores, ``main_signal`` the signal that is
     farthest off and ``main_z`` by how much. A filing with too few figures for any signal scores 0.
     """
-    companies = dimension.select("cik", "ticker", "industry")
+    companies = measured(dimension.select("cik", "ticker", "industry"))
     filings = materialize(lookup_join(_filing_signals(normalized), companies, ["cik"], "left"))
     long_form = filings.unpivot([*_FILING, "industry"], list(SIGNALS), "signal", "value")
     signals = long_form.dropna(subset="value")
+    # Sketches depend on the order of merging, so a retried task must not compute the norms anew.
+    norms = broadcast_if_small(materialize(_company_norms(signals)))
     scores = (
-        lookup_join(signals, _company_norms(signals), ["cik", "signal"])
+        lookup_join(signals, norms, ["cik", "signal"])
         .selectExpr(*_FILING, "signal", "(value - norm) / spread AS z")
         .groupBy(_FILING)
         .agg(

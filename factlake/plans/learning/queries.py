@@ -21,8 +21,7 @@ def tag_concept_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issuer's sector as its facts suggest, also for those without an industry code."""
     models = Models.from_folder(spark, data_dir)
-    facts = models.tables["company_facts"]
-    return infer_sectors(facts, models.annual_metrics(), models.dimension())
+    return infer_sectors(models.facts(), models.annual_metrics(), models.dimension())
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from factlake.operators.ranking import first_per_group
 from factlake.plans.market.prices import listings
 from factlake.plans.marts.financials import pivot_concepts
 
+RESULT_CONCEPTS = ("net_income", "revenue")
 QUINTILES = 5
 
 
@@ -77,13 +78,12 @@ def _announcements(known: DataFrame) -> DataFrame:
 
     A dollar value is only ever replaced by another, so what is known once stays known.
     """
-    concepts = ("net_income", "revenue")
     so_far = "IGNORE NULLS OVER (PARTITION BY cik, fiscal_year ORDER BY known_from)"
     annual = known.where("fiscal_period = 'FY' AND unit = 'USD'").where(
-        F.col("standard_concept").isin(*concepts)
+        F.col("standard_concept").isin(*RESULT_CONCEPTS)
     )
     return (
         pivot_concepts(annual, "fiscal_year", "known_from")
-        .withColumns({c: F.expr(f"last({c}) {so_far}") for c in concepts})
+        .withColumns({c: F.expr(f"last({c}) {so_far}") for c in RESULT_CONCEPTS})
         .where("net_income IS NOT NULL")
     )

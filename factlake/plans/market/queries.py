@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factlake.plans.history.versions import values_as_known
 from factlake.plans.market import backtest, prices
-from factlake.plans.marts.models import ANNUAL, IN_DOLLARS, Models
+from factlake.plans.marts.models import ANNUAL, IN_DOLLARS, Models, of_concepts
 from factlake.sources.tables import InputTables
 
 
@@ -22,7 +22,7 @@ def price_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def valuation_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market value and price multiples of every company-year."""
     models = Models.from_folder(spark, data_dir)
-    shares = prices.annual_share_counts(models.tables["company_facts"])
+    shares = prices.annual_share_counts(models.facts())
     return prices.valuations(
         models.authoritative(ANNUAL), shares, models.dimension(), models.tables["closing_prices"]
     )
@@ -42,5 +42,5 @@ def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_earnings(models: Models, quotes: DataFrame) -> DataFrame:
-    known = values_as_known(models.normalized(ANNUAL, IN_DOLLARS))
-    return backtest.with_known_earnings(quotes, models.dimension(), known)
+    results = models.normalized(ANNUAL, IN_DOLLARS, of_concepts(*backtest.RESULT_CONCEPTS))
+    return backtest.with_known_earnings(quotes, models.dimension(), values_as_known(results))

@@ -6,34 +6,50 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factlake.operators.joins import lookup_join
 from factlake.plans.ingest.versions import current_facts, latest_profiles
 from factlake.plans.marts import financials
 from factlake.plans.marts.dimension import company_dimension
+from factlake.runtime.sizing import measured
 from factlake.sources.tables import InputTables, NamedTables
 
-# Conditions on a fact's identity. They reach the scan, ahead of all deduplication.
+# Conditions that hold for all versions of a fact or for none, and so may precede deduplication.
 ANNUAL = "fp = 'FY'"
 IN_DOLLARS = "unit = 'USD'"
 
 
+def of_concepts(*concepts: str) -> str:
+    """One more such condition: the fact's tag is mapped to one of ``concepts``."""
+    return f"standard_concept IN ({', '.join(map(repr, concepts))})"
+
+
 @dataclass(frozen=True)
 class Models:
     """The models over one set of input tables. Only the tables that a model needs are opened."""
 
     tables: NamedTables
+    narrowed_facts: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Models:
         return cls(InputTables(spark, data_dir))
 
+    def for_issuers(self, issuers: DataFrame, exclude: bool = False) -> Models:
+        """The same rows for some issuers, or for all others, without work on the rest."""
+        how = "left_anti" if exclude else "left_semi"
+        facts = lookup_join(self.facts(), measured(issuers.select("cik")), ["cik"], how)
+        return Models(self.tables, facts)
+
+    def facts(self) -> DataFrame:
+        return self.tables["company_facts"] if self.narrowed_facts is None else self.narrowed_facts
+
     def dimension(self) -> DataFrame:
         return company_dimension(latest_profiles(self.tables["submissions"]))
 
     def normalized(self, *only: str) -> DataFrame:
         """Mapped facts with aligned signs; ``only`` takes conditions such as ``ANNUAL``."""
-        facts = self.tables["company_facts"].where(" AND ".join(only) or "true")
-        mapped = financials.mapped_facts(facts, self.tables["concept_map"])
-        return financials.normalize(current_facts(mapped))
+        mapped = financials.mapped_facts(self.facts(), self.tables["concept_map"])
+        return financials.normalize(current_facts(mapped.where(" AND ".join(only) or "true")))
 
     def authoritative(self, *only: str) -> DataFrame:
         """The winning facts. Dollars always win, so ``IN_DOLLARS`` changes no dollar winner."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factlake.functions.keys import surrogate_key
 from factlake.plans.marts.financials import GRAIN
-from factlake.plans.marts.models import ANNUAL, Models
+from factlake.plans.marts.models import ANNUAL, Models, of_concepts
 from factlake.plans.marts.staging import stage_directory
 from factlake.plans.quality import suspects, upkeep
 from factlake.plans.quality.drift import yearly_drift
@@ -22,7 +22,8 @@ def uncovered_revenue_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authoritative facts whose issuer is missing from the company dimension."""
     models = Models.from_folder(spark, data_dir)
-    return suspects.orphans(models.authoritative(), models.dimension()).select(
+    unknown = models.for_issuers(models.dimension(), exclude=True)
+    return unknown.authoritative().select(
         surrogate_key(*GRAIN).alias("financial_key"), *GRAIN, "value", "filed_date"
     )
 
@@ -34,7 +35,8 @@ def margin_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_identity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods whose assets are not liabilities plus equity, a sign of a wrong tag or value."""
-    return suspects.unbalanced_periods(Models.from_folder(spark, data_dir).authoritative())
+    balances = of_concepts(*suspects.BALANCE_CONCEPTS)
+    return suspects.unbalanced_periods(Models.from_folder(spark, data_dir).authoritative(balances))
 
 
 def mixed_unit_years(spark: SparkSession, data_dir: str) -> DataFrame:

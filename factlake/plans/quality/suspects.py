@@ -49,11 +49,10 @@ def margin_outliers(mart: DataFrame) -> DataFrame:
 
 def unbalanced_periods(chosen: DataFrame) -> DataFrame:
     """Periods whose assets differ by more than 1% from liabilities plus equity, in one unit."""
-    balances = chosen.where(F.col("standard_concept").isin(*BALANCE_CONCEPTS))
     period = ("fiscal_year", "fiscal_period", "unit")
     gap = "total_assets - total_liabilities - total_equity AS gap"
     return (
-        pivot_concepts(balances, *period)
+        pivot_concepts(chosen, *period)
         .selectExpr("cik", *period, *BALANCE_CONCEPTS, gap)
         .where("100 * abs(gap) > abs(total_assets)")
     )

@@ -19,7 +19,7 @@ def screen_worst_in_industry(
     spark: SparkSession, data_dir: str, industry: str = "Pooled Trusts", fiscal_year: int = 2023
 ) -> DataFrame:
     """The 25 lowest returns on equity in one industry and year."""
-    mart = Models.from_folder(spark, data_dir).annual_mart()
+    mart = _industry_mart(Models.from_folder(spark, data_dir), industry)
     return screens.screen(mart, "roe", industry, fiscal_year, limit=25, ascending=True)
 
 
@@ -52,7 +52,13 @@ def peer_comparison(
     """
     models = Models.from_folder(spark, data_dir)
     if cik is None:
-        sizes = models.tables["company_facts"].groupBy("cik").count()
+        sizes = models.facts().groupBy("cik").count()
         cik = sizes.agg(F.expr("min_by(cik, struct(-count, cik))")).first()[0]
-    mart = materialize(models.annual_mart())
+    industry = models.dimension().where(F.col("cik") == cik).agg(F.max("industry")).first()[0]
+    mart = materialize(_industry_mart(models, industry))
     return screens.peer_lists(mart, cik, {"latest": None, "given": fiscal_year})
+
+
+def _industry_mart(models: Models, industry: str | None) -> DataFrame:
+    """The mart's rows for one industry; the facts of all others never reach a shuffle."""
+    return models.for_issuers(models.dimension().where(F.col("industry") == industry)).annual_mart()

@@ -9,6 +9,7 @@ import pytest
 from numpy.linalg import norm
 
 from factlake.errors import InvalidArgumentError
+from factlake.functions.text import letters_and_digits, trigrams
 from factlake.operators.neighbours import nearest_neighbours
 from factlake.operators.set_similarity import similar_pairs
 from tests.support import tuples
@@ -64,6 +65,13 @@ def test_similar_pairs_are_exact(spark, threshold):
     assert tuples(similar_pairs(items, threshold, large_set=12)) == expected
 
 
+def test_trigrams_are_made_of_whole_letters(spark):
+    names = spark.sql("VALUES (1, 'A-b'), (2, 'É𠀀 x, 1!'), (3, 'aaaa') AS t(id, name)")
+    bare = names.withColumn("bare", letters_and_digits("name"))
+    found = tuples(bare.select("id", trigrams("bare")))
+    assert found == [(1, []), (2, ["é𠀀x", "𠀀x1"]), (3, ["aaa"])]
+
+
 def test_a_threshold_of_one_half_is_refused(spark):
     with pytest.raises(InvalidArgumentError):
         similar_pairs(spark.range(0), Fraction(1, 2))
