@@ -271,6 +271,15 @@ def filters(call: Call) -> int:
     return call.deliver(offered.orderBy("filter_name", "position"))
 
 
+@command(WAREHOUSE, option("statement", "Spark SQL over views named <namespace>_<table>"), OUTPUT)
+def sql(call: Call) -> int:
+    """Run SQL on the current release of the warehouse."""
+    release = call.warehouse.latest()
+    for table in release.tables():
+        release.read(table).createOrReplaceTempView(table.view_name)
+    return call.deliver(call.spark.sql(call.options.statement))
+
+
 @command(INPUT, option("name", "the query to run"), OUTPUT)
 def query(call: Call) -> int:
     """Run any query of the library on a folder of input tables."""

@@ -18,6 +18,7 @@ from factlake.plans.ingest.versions import (
     numbered_profiles,
 )
 from factlake.runtime.scratch import materialize
+from factlake.runtime.sizing import measured
 
 
 def changes_per_load(facts: DataFrame) -> DataFrame:
@@ -72,9 +73,10 @@ def rehearse_ingest(fetched: DataFrame, landed: DataFrame) -> DataFrame:
 
 def filings_lost_to_cursor(fetched: DataFrame, landed: DataFrame) -> DataFrame:
     """Filings with fetched facts that neither have landed nor get past the filing-date cursor."""
+    judged = rehearse_ingest(fetched, landed)
+    rivals = lookup_join(landed, measured(judged.select("cik").distinct()), ["cik"], "left_semi")
     never_admitted = (
-        rehearse_ingest(fetched, landed)
-        .groupBy("fact_id", "cik", "accn")
+        judged.groupBy("fact_id", "cik", "accn")
         .agg(
             F.expr("any(admitted) AS admitted"),
             F.expr("max(filed) AS filed"),
@@ -82,7 +84,7 @@ def filings_lost_to_cursor(fetched: DataFrame, landed: DataFrame) -> DataFrame:
         )
         .where("NOT admitted")
     )
-    landed_ids = landed.select(fact_id().alias("fact_id")).distinct()
+    landed_ids = rivals.select(fact_id().alias("fact_id")).distinct()
     filings = (
         never_admitted.join(landed_ids, "fact_id", "left_anti")
         .groupBy("cik", "accn")

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from factlake.functions.text import letters_and_digits, trigrams
 from factlake.operators.graph import connected_components, follow_to_roots
 from factlake.operators.joins import lookup_join
+from factlake.operators.ranking import first_per_group
 from factlake.operators.set_similarity import similar_pairs
+from factlake.plans.marts.financials import with_ratios
+from factlake.plans.marts.metrics import CONCEPTS
 from factlake.runtime.scratch import materialize
 
 
@@ -72,6 +75,18 @@ def succession_chains(ticker_map: DataFrame) -> DataFrame:
     )
 
 
+def stitched_history(metrics: DataFrame, chains: DataFrame) -> DataFrame:
+    """Annual figures under the cik that carries on, with growth across each reorganisation.
+
+    Where several issuers of a chain report a year, the one nearest to its end counts.
+    """
+    relabelled = metrics.join(chains, "cik", "left").selectExpr(
+        "coalesce(final_cik, cik) AS cik", "fiscal_year", "cik AS filed_by_cik", *CONCEPTS, "hops"
+    )
+    years = first_per_group(relabelled, ["cik", "fiscal_year"], ["hops", "filed_by_cik"])
+    return with_ratios(years).select(*years.drop("hops").columns, "revenue_growth_yoy")
+
+
 def similar_names(dimension: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """All pairs of issuers whose names share at least ``threshold`` of their trigrams."""
     names = dimension.select("cik", letters_and_digits("name").alias("bare_name"))

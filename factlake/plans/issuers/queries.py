@@ -19,6 +19,12 @@ def issuer_succession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.succession_chains(InputTables(spark, data_dir)["ticker_map"])
 
 
+def stitched_annual_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One annual series per company, however often its cik changed."""
+    metrics = Models.from_folder(spark, data_dir).annual_metrics()
+    return identity.stitched_history(metrics, issuer_succession_chains(spark, data_dir))
+
+
 def similar_issuer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of issuers with nearly the same name: likely duplicates or successors."""
     return identity.similar_names(Models.from_folder(spark, data_dir).dimension())

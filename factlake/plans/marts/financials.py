@@ -96,13 +96,17 @@ def pivot_concepts(chosen: DataFrame, *period: str) -> DataFrame:
     return chosen.repartition("cik").groupBy("cik", *period).agg(*values)
 
 
-def annual_metrics(chosen: DataFrame) -> DataFrame:
-    """The ten metrics of each company-year. Growth is against the nearest earlier year."""
-    years = pivot_concepts(chosen.where("fiscal_period = 'FY'"), "fiscal_year")
+def with_ratios(years: DataFrame) -> DataFrame:
+    """Company-years with the five ratios. Growth is against the nearest earlier year."""
     ratios = [f"try_divide({above}, {below}) AS {name}" for name, (above, below) in RATIOS.items()]
     return years.selectExpr(
         "*", "lag(revenue) OVER (PARTITION BY cik ORDER BY fiscal_year) AS previous_revenue"
-    ).selectExpr("cik", "fiscal_year", *CONCEPTS, *ratios)
+    ).selectExpr(*years.columns, *ratios)
+
+
+def annual_metrics(chosen: DataFrame) -> DataFrame:
+    """The ten metrics of each company-year."""
+    return with_ratios(pivot_concepts(chosen.where("fiscal_period = 'FY'"), "fiscal_year"))
 
 
 def annual_mart(metrics: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.buffer.pageSize": "2m",
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "8g",

@@ -51,9 +51,9 @@ def save_archive(payload_tables: Mapping[str, DataFrame], folder: str) -> int:
             for run, payload_id, content in zip(*batch.columns, strict=True):
                 with system.open_output_stream(f"{root}/{run}/{payload_id}.json") as file:
                     file.write(content.as_buffer())
-            yield pa.record_batch({"files": [batch.num_rows]})
+            yield batch.select(["payload_id"])
 
-    return files.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+    return files.mapInArrow(write_files, "payload_id bigint").count()
 
 
 def read_archive(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

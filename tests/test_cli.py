@@ -31,7 +31,8 @@ def test_a_full_run_can_be_screened(inputs, store, capsys):
     assert "marts are not built" in capsys.readouterr().err
 
     assert main(["run", *inputs, *store, "--tickers", "acme"]) == SUCCESS
-    for command in (["screen", "--year", "2024"], ["series", "1"]):
+    statement = "SELECT value FROM marts_fct_financials"
+    for command in (["screen", "--year", "2024"], ["series", "1"], ["sql", statement]):
         capsys.readouterr()
         assert main([*command, *store]) == SUCCESS
         assert "4711.0" in capsys.readouterr().out

@@ -14,6 +14,7 @@ from factlake.plans.marts.tables import ANNUAL_MART, DIM_COMPANY
 from factlake.streaming import monitors, queries
 from factlake.streaming.jobs import STREAM_JOBS
 from tests.support import (
+    CONCEPT_MAP,
     add_file,
     assert_matches_definition,
     fact,
@@ -104,6 +105,16 @@ def test_invalid_documents_do_not_stop_the_stream(spark, warehouse, tmp_path):
     ]
 
 
+def test_the_mart_stream_refuses_to_go_on_under_another_concept_map(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path, company_facts=[fact()], concept_map=CONCEPT_MAP[:1])
+    STREAM_JOBS["marts"](InputTables(spark, folder)).drain(warehouse)
+    add_file(tmp_path, "concept_map", CONCEPT_MAP[1:])
+    add_file(tmp_path, "company_facts", [fact(fy=2021)])
+    with pytest.raises(StreamingQueryException, match="concept map changed"):
+        STREAM_JOBS["marts"](InputTables(spark, folder)).drain(warehouse)
+    assert tuples(warehouse.read(ANNUAL_MART), "fiscal_year") == [(2020,)]
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "company_facts.parquet").mkdir()
     assert queries.stream_new_filing_alerts(spark, str(tmp_path)).isEmpty()
