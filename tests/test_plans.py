@@ -8,6 +8,8 @@ from factlake import InputTables
 from factlake.cli import named_queries
 from factlake.plans.ingest import facts
 from factlake.plans.marts.models import Models
+from factlake.plans.marts.tables import ANNUAL_MART
+from factlake.plans.screener.screens import screen
 from tests.support import physical_plan
 
 
@@ -63,3 +65,10 @@ def test_a_year_filter_prunes_the_bronze_table(spark, warehouse, odd_dir):
     facts.compact_landed_facts(warehouse, InputTables(spark, odd_dir)["company_facts"])
     plan = physical_plan(warehouse.read(facts.FACTS).where("fy = 2020"))
     assert re.search(r"PartitionFilters: \[.*fy#\d+ = 2020", plan)
+
+
+def test_a_screen_of_one_year_reads_only_that_year(spark, warehouse, odd_dir):
+    mart = warehouse.store(ANNUAL_MART, Models.from_folder(spark, odd_dir).annual_mart())
+    plan = physical_plan(screen(mart, industry="Mining", fiscal_year=2020))
+    assert re.search(r"PartitionFilters: \[.*fiscal_year#\d+ = 2020", plan)
+    assert "EqualTo(industry,Mining)" in plan
