@@ -6,6 +6,7 @@ did its work but refused a request or saw an error-level test fail.
 
 from __future__ import annotations
 
+import logging
 import pkgutil
 import sys
 from argparse import ArgumentParser, Namespace
@@ -304,6 +305,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("factlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session(options.local)
     try:
         return options.run(Call(spark, options))

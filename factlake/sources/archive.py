@@ -26,8 +26,9 @@ _PAYLOAD_SCHEMA = "payload_id bigint, fetched_at timestamp_ntz, body string"
 def save_archive(payload_tables: Mapping[str, DataFrame], folder: str) -> int:
     """Write each non-null body to a file of its own and return the number of files.
 
-    The tasks write straight to the shared folder. A retried task writes the same bytes under the
-    same names. Spark does not list files of zero bytes, so an empty body is saved as a line break.
+    The tasks write straight to the folder, which pyarrow must be able to open on every executor,
+    as on a shared mount or HDFS. A retried task writes the same bytes under the same names. Spark
+    does not list files of zero bytes, so an empty body is saved as a line break.
     """
     # Formatting functions would pass the time through the session's zone; a cast does not.
     run = F.translate(F.col("fetched_at").cast("string"), " -:", "T")

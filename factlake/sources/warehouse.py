@@ -12,6 +12,7 @@ overwritten or deleted::
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -30,6 +31,8 @@ from factlake.operators.ranking import first_per_group
 from factlake.runtime.files import Location
 from factlake.runtime.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 # The types that an append may add a column of.
 ADDABLE_TYPES = ("bigint", "int", "double", "string", "date", "boolean")
 
@@ -212,7 +215,9 @@ class Draft(Release):
             format=table.file_format,
             partitionBy=list(table.partition_by) or None,
         )
-        return {"id": write_id, "rows": written.get["rows"]}
+        row_count = written.get["rows"]
+        log.info("wrote %d rows for %s", row_count, table)
+        return {"id": write_id, "rows": row_count}
 
     def _record(self, table: Table, schema: StructType, writes: list[dict[str, Any]]) -> None:
         entry = {"table": asdict(table), "schema": schema.jsonValue(), "writes": writes}
@@ -289,6 +294,7 @@ class Warehouse:
                     raise ConcurrentWriteError(f"another job changed {', '.join(clashes)}")
                 text = json.dumps(head.entries | changes, indent=1)
                 if self._release_file(head.version + 1).create_text(text):
+                    log.info("published release %d: %s", head.version + 1, ", ".join(changes))
                     return
         raise ConcurrentWriteError(f"could not add a release to {self.root}")
 

@@ -37,16 +37,17 @@ def facts_stream(tables: InputTables, files_per_batch: int | None = None) -> Str
 
 def dimension_stream(tables: InputTables, files_per_batch: int | None = None) -> StreamJob:
     """Apply arriving profile documents to a dimension that starts from the landed profiles."""
-    name = "dimension_stream"
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         with accepted(draft, batch, PROFILE_FEED) as documents:
-            profiles = profile_rows(documents)
-            if not draft.progress(name):
-                profiles = profiles.unionByName(tables["submissions"])
-            refresh_dimension(draft, profiles)
-
-    return StreamJob(name, tables.stream("submission_payloads", files_per_batch), apply_batch)
+            refresh_dimension(draft, profile_rows(documents))
+
+    return StreamJob(
+        "dimension_stream",
+        tables.stream("submission_payloads", files_per_batch),
+        apply_batch,
+        prepare=lambda draft: refresh_dimension(draft, tables["submissions"]),
+    )
 
 
 def marts_stream(tables: InputTables, files_per_batch: int | None = None) -> StreamJob:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factlake.errors import ConfigurationError
 from factlake.runtime.files import Location
+from factlake.sources.tables import empty_table
 from factlake.sources.warehouse import Draft, Warehouse
 
 
@@ -19,12 +20,14 @@ class StreamJob:
 
     A batch's writes are published in one release together with its number. Spark may hand a batch
     over again after a stop; the number then shows that it was applied, and it is passed over.
+    ``prepare`` publishes what the tables start as, once, before the first batch.
     """
 
     name: str
     rows: DataFrame
     apply_batch: Callable[[Draft, DataFrame], object]
     output_mode: str = "append"
+    prepare: Callable[[Draft], object] | None = None
 
     def start(self, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream: every ``interval``, or else just for what has arrived."""
@@ -32,6 +35,8 @@ class StreamJob:
         has_run = "batch" in warehouse.latest().progress(self.name)
         if has_run and not Location(warehouse.spark, checkpoint).exists():
             raise ConfigurationError(f"cannot resume {self.name} without {checkpoint}")
+        if self.prepare:
+            self._unless_begun(warehouse, self.prepare)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.rows.writeStream.foreachBatch(
@@ -46,10 +51,14 @@ class StreamJob:
     def drain(self, warehouse: Warehouse) -> None:
         """Apply everything that has arrived, then stop. The tables exist even if nothing had."""
         self.start(warehouse).awaitTermination()
-        if not warehouse.latest().progress(self.name):
-            with warehouse.publishing() as draft:
-                self.apply_batch(draft, warehouse.spark.createDataFrame([], self.rows.schema))
-                draft.remember(self.name, tables_created=True)
+        no_rows = empty_table(warehouse.spark, self.rows.schema.toNullable().toDDL())
+        self._unless_begun(warehouse, lambda draft: self.apply_batch(draft, no_rows))
+
+    def _unless_begun(self, warehouse: Warehouse, write: Callable[[Draft], object]) -> None:
+        with warehouse.publishing() as draft:
+            if not draft.progress(self.name):
+                write(draft)
+                draft.remember(self.name, begun=True)
 
     def _publish(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         with warehouse.publishing() as draft:

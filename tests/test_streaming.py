@@ -20,6 +20,7 @@ from tests.support import (
     fact,
     facts_body,
     payload,
+    profile,
     stop,
     tuples,
     write_tables,
@@ -60,7 +61,8 @@ def test_shuffled_batches_with_a_stop_after_publishing(
         drain_after(0)
     drain_after(1, 2)
     drain_after()
-    assert warehouse.latest().version == 3
+    starting_releases = 1 if name == "dimension" else 0
+    assert warehouse.latest().version == starting_releases + 3
     assert_matches_definition(warehouse.read(table), expected, str(tmp_path))
 
 
@@ -120,6 +122,12 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     assert queries.stream_new_filing_alerts(spark, str(tmp_path)).isEmpty()
 
 
+def test_the_dimension_starts_from_the_landed_profiles(spark, tmp_path):
+    (tmp_path / "submission_payloads.parquet").mkdir()
+    add_file(tmp_path, "submissions", [profile()])
+    assert tuples(queries.stream_company_dimension(spark, str(tmp_path)), "name") == [("Acme",)]
+
+
 def test_a_lost_checkpoint_is_not_silently_started_over(spark, warehouse, tmp_path):
     job = monitors.arrival_stream(InputTables(spark, write_tables(tmp_path)))
     with warehouse.publishing() as draft:
