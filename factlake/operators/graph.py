@@ -6,29 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.operators.joins import lookup_join
-from factlake.runtime.scratch import materialize, materialize_measuring
+from factlake.runtime.scratch import Relay
+from factlake.runtime.sizing import broadcast_if_small
 
 JUMPS_PER_PASS = 4
 
 
-def follow_to_roots(links: DataFrame) -> DataFrame:
+def follow_to_roots(links: DataFrame, relay: Relay | None = None) -> DataFrame:
     """For each (``node``, ``parent``) of a forest: the ``root`` above it and the ``hops`` to it.
 
     Pointer jumping: a pass multiplies the distance that every node sees, so the number of passes
-    is logarithmic in the longest chain. Nodes that have found their root leave the work.
+    is logarithmic in the longest chain. Nodes that have found their root leave the work. The result
+    lives in ``relay``, for a caller that wants to free it.
     """
-    paths = materialize(links.selectExpr("node", "parent AS root", "1 AS hops", "true AS moved"))
+    relay = relay or Relay()
+    paths = relay.store(links.selectExpr("node", "parent AS root", "1 AS hops", "true AS moved"))
     while True:
         onward = paths.selectExpr("node AS root", "root AS next_root", "hops AS next_hops")
         moving = paths.where("moved")
         for _ in range(JUMPS_PER_PASS):
-            moving = lookup_join(moving, onward, ["root"], "left").selectExpr(
+            moving = lookup_join(moving, broadcast_if_small(onward), ["root"], "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "hops + coalesce(next_hops, 0) AS hops",
                 "next_root IS NOT NULL AS moved",
             )
-        paths, seen = materialize_measuring(
+        paths, seen = relay.store_measuring(
             moving.unionByName(paths.where("NOT moved")), moving=F.count_if("moved")
         )
         if not seen["moving"]:
@@ -42,19 +45,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     resulting trees are contracted, and the edges between them go into the next pass. Any two
     passes at least halve the number of nodes that still have an edge.
     """
+    edge_relay, root_relay, member_relay = Relay(), Relay(), Relay()
     members = edges.selectExpr("a AS node", "b AS component").limit(0)
     while True:
         ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, seen = materialize_measuring(ordered.distinct(), edges=F.count("*"))
+        edges, seen = edge_relay.store_measuring(ordered.distinct(), edges=F.count("*"))
         if not seen["edges"]:
+            edge_relay.release()
+            root_relay.release()
             return members
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        roots = follow_to_roots(hooks)
+        roots = follow_to_roots(hooks, root_relay)
         hooked = roots.selectExpr("node", "root AS component")
-        members = _moved_to_root(members, "component", roots).unionByName(hooked)
+        members = member_relay.store(_moved_to_root(members, "component", roots).unionByName(hooked))
         edges = _moved_to_root(_moved_to_root(edges, "a", roots), "b", roots)
 
 
 def _moved_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, roots.selectExpr(f"node AS {column}", "root"), [column], "left")
+    lookup = broadcast_if_small(roots.selectExpr(f"node AS {column}", "root"))
+    joined = lookup_join(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")

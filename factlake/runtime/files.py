@@ -39,6 +39,14 @@ class Location:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> bool:
         """Make the file appear with all its text at once; false if it is there already."""
         unfinished = self._path.suffix(f".{uuid4().hex}.unfinished")

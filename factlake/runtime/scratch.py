@@ -47,20 +47,46 @@ def materialize_measuring(
     rows: DataFrame, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, and evaluate aggregates over the rows in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    observed, observation = _observed(rows, measures)
+    return materialize(observed), observation.get
+
+
+class Relay:
+    """``materialize`` for the passes of a loop: storing a result removes the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _application_folder(spark), "pass")
+        try:
+            return _copy_at(rows, f"{folder.qualified()}/rows")
+        finally:
+            self.release()
+            self._folder = folder
+
+    def store_measuring(
+        self, rows: DataFrame, /, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        observed, observation = _observed(rows, measures)
+        return self.store(observed), observation.get
+
+    def release(self) -> None:
+        """Remove the last result too."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a long-lived stream piles up no copies."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, _application_folder(spark), "batch")
+    relay = Relay()
     try:
-        yield _copy_at(rows, f"{folder.qualified()}/rows")
+        yield relay.store(rows)
     finally:
-        folder.remove()
+        relay.release()
 
 
 @contextmanager
@@ -83,6 +109,12 @@ def _application_folder(spark: SparkSession) -> str:
         return _own_folders[shared]
 
 
+def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return rows.observe(observation, *named), observation
+
+
 def _copy_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

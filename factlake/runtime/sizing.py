@@ -35,7 +35,9 @@ def measured(lookup: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(lookup))
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_if_small(
+    rows: DataFrame, *keys: str, bytes_per_core: int = SMALL_INPUT_BYTES_PER_CORE
+) -> DataFrame:
     """Deal a stored input of a few files out to all cores, ahead of costly work on each row.
 
     A large input has enough splits of its own and is not shuffled.
@@ -43,6 +45,6 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     shares = min(cores, size // MIN_SHARE_BYTES)
-    if shares < 2 or size > cores * SMALL_INPUT_BYTES_PER_CORE:
+    if shares < 2 or size > cores * bytes_per_core:
         return rows
     return rows.repartition(shares, *keys)
