@@ -29,6 +29,9 @@ HASH_BITS = 24
 # Beginnings of words are features too, so that inflected and compound insults are recognised.
 _STEM_LENGTHS = (4, 5, 6, 7)
 
+# A word weighs about double in a text of this many words, and up to elevenfold in a shorter one.
+_BRIEF_WORDS = 500
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -122,7 +125,7 @@ def _associated_features(examples: DataFrame, min_association: float) -> np.ndar
 
 
 def _present_buckets(texts: list[str]) -> dict:
-    return SparseRows.counting(len(texts), *_occurrences(texts)).to_arrow("bucket")
+    return SparseRows.counting(len(texts), *_occurrences(Words(texts))).to_arrow("bucket")
 
 
 def _paired_features(vocabulary: np.ndarray, swap: IdentitySwap, texts: list[str]) -> dict:
@@ -138,18 +141,19 @@ def _paired_features(vocabulary: np.ndarray, swap: IdentitySwap, texts: list[str
 
 
 def _features(vocabulary: np.ndarray, texts: list[str]) -> SparseRows:
-    """The logarithm of one more than each vocabulary entry's count."""
-    rows, buckets = _occurrences(texts)
+    """Log counts of the vocabulary. Brief texts weigh their words up; no length waters them down."""
+    words = Words(texts)
+    rows, buckets = _occurrences(words)
     known = np.zeros(1 << HASH_BITS, bool)
     known[vocabulary] = True
     used = known[buckets]
     counts = SparseRows.counting(len(texts), rows[used], np.searchsorted(vocabulary, buckets[used]))
-    return replace(counts, values=np.log1p(counts.values))
+    brevity = 1 + 1 / (words.counts / _BRIEF_WORDS + 0.1)
+    return replace(counts, values=np.log1p(counts.values * brevity[counts.rows]))
 
 
-def _occurrences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of every word and of each of its stems."""
-    words = Words(texts)
     rows, hashes = [words.rows], [scramble(words.hashes)]
     for length in _STEM_LENGTHS:
         long_enough = words.ends - words.starts >= length
