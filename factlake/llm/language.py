@@ -164,7 +164,7 @@ def _identify(model: LanguageModel, switch_penalty: float, texts: list[str]) ->
     covered = np.bincount(words.rows * width + labels, letters, count * width).reshape(count, width)
     winners, has_letters = covered.argmax(axis=1), covered.any(axis=1)
     own = labels == winners[words.rows]
-    evidence = np.array([np.bincount(words.rows, column * own, count) for column in scores.T])
+    evidence = np.array([np.bincount(words.rows[own], column, count) for column in scores[own].T])
     certainty = _shares(covered.T) * _shares(np.exp(evidence - evidence.max(axis=0)))
 
     firsts = run_starts(words.rows * width + labels)
