@@ -90,8 +90,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     unchanged = searched.where(F.size("mentions") == 0).select("row", nothing.alias("spans"))
     found = spare_name(documents, "found")
     cleaned = replace_spans(F.col("row.text"), F.col("spans")).alias("sanitised_text")
-    both = changed.unionByName(unchanged).select("row.*", F.struct("spans", cleaned).alias(found))
-    return with_fields(both, F.col(found)).drop(found)
+    both = changed.unionByName(unchanged).select("row", F.struct("spans", cleaned).alias(found))
+    return with_fields(both.select("row.*", found), F.col(found)).drop(found)
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
