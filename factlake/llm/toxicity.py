@@ -141,7 +141,7 @@ def _paired_features(vocabulary: np.ndarray, swap: IdentitySwap, texts: list[str
 
 
 def _features(vocabulary: np.ndarray, texts: list[str]) -> SparseRows:
-    """Log counts of the vocabulary. Brief texts weigh their words up; no length waters them down."""
+    """Log counts of the vocabulary. A word counts once in a long text, and more in a brief one."""
     words = Words(texts)
     rows, buckets = _occurrences(words)
     known = np.zeros(1 << HASH_BITS, bool)
