@@ -19,9 +19,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a stored lookup table if its files are small; else leave the join to a shuffle."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+def broadcast_if_small(lookup: DataFrame, allowance: int = 1) -> DataFrame:
+    """Broadcast a stored lookup table if its files are small; else leave the join to a shuffle.
+
+    ``allowance`` multiplies the limit, for a join whose other side is very costly to shuffle.
+    """
+    fits = estimated_bytes(lookup) <= allowance * MAX_BROADCAST_BYTES
+    return F.broadcast(lookup) if fits else lookup
 
 
 def measured(lookup: DataFrame) -> DataFrame:
