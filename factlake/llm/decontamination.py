@@ -20,6 +20,10 @@ from factlake.runtime.sizing import broadcast_if_small
 # The upper size bounds of neighbouring partitions differ by this factor.
 PARTITION_GROWTH = 1.5
 
+# Shuffling the corpus's shingles costs so much that the index may be broadcast up to this many times
+# the usual size, which is enough for about a million short items.
+INDEX_ALLOWANCE = 16
+
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
@@ -111,7 +115,7 @@ def _candidates(
         .select("key", room.alias("room"), _hash(words, F.col("start"), width).alias("hash"))
         .where(F.col("hash") <= F.lit(largest_minimum))
     )
-    hits = probes.join(broadcast_if_small(index), "hash")
+    hits = probes.join(broadcast_if_small(index, INDEX_ALLOWANCE), "hash")
     fits = F.col("room") / F.col("shingle_count") >= threshold
     return hits.where(fits).select("key", "item").distinct()
 
