@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from factlake.errors import InvalidInputError
 from factlake.llm.arrays import offsets_of, owners_of, portions, ranges, run_starts, to_lists
 from factlake.llm.batches import PORTION_BYTES, annotate
+from factlake.llm.columns import text_or_empty
 from factlake.llm.sampling import lot
 from factlake.llm.scripts import SCRIPTS, scripts_of
 from factlake.llm.viterbi import best_paths
@@ -61,8 +63,8 @@ def fit_languages(documents: DataFrame, *, examples_per_language: int = 5_000) -
     Spark counts their n-grams; what is collected is bounded by ``MAX_LANGUAGES`` and ``HASH_BITS``.
     """
     labelled = documents.select(
-        F.col("lang").cast("string").alias("lang"), "text", lot().alias("lot")
-    ).dropna()
+        F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"), lot().alias("lot")
+    ).dropna(subset="lang")
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise InvalidInputError(f"lang has more than {MAX_LANGUAGES} different values")
@@ -77,11 +79,12 @@ def fit_languages(documents: DataFrame, *, examples_per_language: int = 5_000) -
         found = partial_counts.groupBy("language", "feature").agg(F.sum("n").alias("n")).toArrow()
         counts[found["feature"].to_numpy(), found["language"].to_numpy()] = found["n"].to_numpy()
 
-    grams, scripts = (_shares(part) for part in np.split(counts, [1 << HASH_BITS]))
+    seen = counts.any(axis=0)
+    grams, scripts = (_shares(part) for part in np.split(counts[:, seen], [1 << HASH_BITS]))
     written_in = scripts >= _MIN_SCRIPT_SHARE
     written_in[~written_in.any(axis=1)] = True
-    smoothed = (1 - _SMOOTHING) * grams + _SMOOTHING / len(grams)
-    return LanguageModel(languages, np.log(smoothed).astype(np.float32), written_in)
+    smoothed = np.log((1 - _SMOOTHING) * grams + _SMOOTHING / len(grams)).astype(np.float32)
+    return LanguageModel(tuple(compress(languages, seen)), smoothed, written_in)
 
 
 def identify_languages(
