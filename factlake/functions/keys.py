@@ -21,12 +21,20 @@ FACT_IDENTITY = (
 # Text that always fits a 64-bit number.
 DIGITS_PATTERN = r"\A[0-9]{1,18}\z"
 
+# The identity as one text, in SQL. Nulls and a cik of 0 count as empty.
+IDENTITY_TEXT = "concat_ws('|', {})".format(
+    ", ".join(f"coalesce(string({part}), '')" for part in ("nullif(cik, 0)", *FACT_IDENTITY[1:]))
+)
+
+# Only rows with the separator in a field can share that text although their fields differ.
+AMBIGUOUS_IDENTITY = " OR ".join(
+    f"contains({name}, '|')" for name in ("taxonomy", "raw_tag", "unit", "accn", "fp", "frame")
+)
+
 
 def fact_id() -> Column:
-    """SHA-1 of a fact's identity. Nulls and a cik of 0 count as empty text."""
-    parts = ["nullif(cik, 0)" if name == "cik" else name for name in FACT_IDENTITY]
-    texts = ", ".join(f"coalesce(cast({part} AS string), '')" for part in parts)
-    return F.expr(f"sha1(concat_ws('|', {texts}))")
+    """SHA-1 of a fact's identity."""
+    return F.expr(f"sha1({IDENTITY_TEXT})")
 
 
 def surrogate_key(*columns: str) -> Column:

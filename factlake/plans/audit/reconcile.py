@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factlake.operators.joins import join_null_safe
 from factlake.operators.ranking import first_per_group
 from factlake.plans.documents.flatten import filing_rows
-from factlake.plans.ingest.versions import current_facts
+from factlake.plans.ingest.versions import current_facts_among
 from factlake.runtime.scratch import materialize
 from factlake.sources.feeds import PROFILE_FEED, documents
 from factlake.sources.merges import insert_unseen
@@ -42,8 +42,8 @@ def reconcile_frames(frames: DataFrame, facts: DataFrame) -> DataFrame:
     Entries meet one row per landed fact key and one per landed value, never each other's product.
     """
     entries = materialize(frames.select(*_SAME_FACT, "frame", "value").distinct())
-    listed = join_null_safe(facts, entries.select(_SAME_FACT), _SAME_FACT, "left_semi")
-    values = materialize(current_facts(listed).select(*_SAME_FACT, "value").distinct())
+    listed = current_facts_among(facts, entries.select(_SAME_FACT).distinct())
+    values = materialize(listed.select(*_SAME_FACT, "value").distinct())
     greatest = values.groupBy(_SAME_FACT).agg(F.max("value").alias("greatest_value"))
     equal = values.withColumn("is_equal", F.lit(True))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factlake.functions.text import sorted_distinct_list
 from factlake.operators.ranking import first_per_group
-from factlake.plans.ingest.versions import current_facts
+from factlake.plans.ingest.versions import current_facts, current_facts_among
 from factlake.plans.marts.financials import AUTHORITY, GRAIN, in_a_period, normalize
 from factlake.plans.marts.metrics import CONCEPTS, with_scopes
 from factlake.plans.marts.models import ANNUAL
@@ -17,6 +17,11 @@ from factlake.runtime.sizing import broadcast_if_small
 TAG = ["taxonomy", "raw_tag"]
 
 
+def concept_entries(concept_map: DataFrame, name: str) -> DataFrame:
+    """Look up one name: the map's line for a tag, or all its lines for a concept."""
+    return concept_map.where((F.col("raw_tag") == name) | (F.col("standard_concept") == name))
+
+
 def tag_usage(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Each tag in use with its concept, whether it reaches the marts, and how much it carries."""
     used = (
@@ -45,7 +50,7 @@ def coverage(facts: DataFrame, concept_map: DataFrame, dimension: DataFrame) ->
     """The share of annual filers that get a value for each concept, by year and by industry."""
     concepts = broadcast_if_small(concept_map).select(*TAG, "standard_concept")
     filers = (
-        current_facts(facts.where(ANNUAL))
+        current_facts(facts, ANNUAL)
         .where("fy IS NOT NULL")
         .join(concepts, TAG, "left")
         .groupBy("cik", F.col("fy").alias("fiscal_year"))
@@ -105,7 +110,8 @@ def change_impact(facts: DataFrame, old_map: DataFrame, new_map: DataFrame) -> D
             )
         )
     )
-    mapped = current_facts(facts.join(maps, TAG, "left_semi")).join(maps, TAG)
+    tags = broadcast_if_small(maps.select(TAG).distinct())
+    mapped = current_facts_among(facts, tags).join(maps, TAG)
     candidates = in_a_period(normalize(mapped, "is_new"))
     winners = first_per_group(candidates, [*GRAIN, "is_new"], AUTHORITY)
     sides = {

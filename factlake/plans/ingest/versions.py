@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factlake.functions.keys import cik_number, fact_id
+from factlake.functions.keys import AMBIGUOUS_IDENTITY, IDENTITY_TEXT, cik_number, fact_id
+from factlake.operators.joins import join_null_safe
 from factlake.operators.ranking import first_per_group
 
 FACT_COLUMNS = (
@@ -30,7 +31,10 @@ FACT_COLUMNS = (
 )
 # What a later version of a fact may correct, in the order in which it settles ties.
 FACT_CONTENT = ("filed", "value", "fy", "form")
-FACT_PRECEDENCE = tuple(f"{name} DESC" for name in ("loaded_at", *FACT_CONTENT, "fp", "frame"))
+# Fields in which versions can differ although their ids agree: by null for empty, or by a
+# separator.
+_SPELLINGS = ("fp", "frame", "taxonomy", "raw_tag", "unit")
+FACT_PRECEDENCE = tuple(f"{name} DESC" for name in ("loaded_at", *FACT_CONTENT, *_SPELLINGS))
 
 PROFILE_CONTENT = (
     "name",
@@ -43,19 +47,6 @@ PROFILE_CONTENT = (
 )
 PROFILE_PRECEDENCE = tuple(f"{name} DESC" for name in ("loaded_at", *PROFILE_CONTENT))
 
-# The fields behind a fact's id, the most telling first so that sorting compares few of them.
-_IDENTITY = (
-    "cik",
-    "end_date",
-    "accn",
-    "raw_tag",
-    "start_date",
-    "unit",
-    "taxonomy",
-    "coalesce(fp, '')",
-    "coalesce(frame, '')",
-)
-
 
 def with_fact_id(facts: DataFrame) -> DataFrame:
     """Landed or fetched facts in the columns of the bronze table, their id first."""
@@ -68,15 +59,26 @@ def latest_facts(facts: DataFrame) -> DataFrame:
     return first_per_group(with_fact_id(facts), ["fact_id"], FACT_PRECEDENCE)
 
 
-def current_facts(facts: DataFrame) -> DataFrame:
-    """The winning version of each fact, for readers that need no id: none is hashed or shuffled.
+def current_facts(facts: DataFrame, wanted: str = "true") -> DataFrame:
+    """The winning versions for which ``wanted`` holds, for readers that need no id: none is hashed.
 
-    Rows that carry a ``fact_id`` come from a keyed table and have one version already. A filter
-    on identity fields, such as the tag, the unit or a named period, may be applied beforehand.
+    ``wanted`` is SQL on identity fields, such as the tag, the unit or the period. It is applied
+    before the shuffle to all rows but the rare ones whose versions may differ in those fields. Rows
+    that carry a ``fact_id`` come from a keyed table and have one version already.
     """
-    if "fact_id" in facts.columns:
-        return facts
-    return first_per_group(facts, _IDENTITY, FACT_PRECEDENCE)
+    if "fact_id" not in facts.columns:
+        rivals = facts.where(f"({wanted}) OR {AMBIGUOUS_IDENTITY}")
+        # The texts begin alike, so their hash goes first to keep sorting cheap.
+        facts = first_per_group(
+            rivals, [f"xxhash64({IDENTITY_TEXT})", IDENTITY_TEXT], FACT_PRECEDENCE
+        )
+    return facts.where(wanted)
+
+
+def current_facts_among(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``current_facts`` that agree with one of some distinct rows of identity fields, nulls too."""
+    marked = join_null_safe(facts, keys.withColumn("is_listed", F.lit(True)), keys.columns, "left")
+    return current_facts(marked, "is_listed").drop("is_listed")
 
 
 def numbered_profiles(submissions: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def with_period_end_price(
 
 def annual_share_counts(facts: DataFrame) -> DataFrame:
     """The ``shares`` outstanding in each annual report, and the day that they were ``counted``."""
-    reported = facts.where(f"{SHARES_OUTSTANDING} AND fp = 'FY' AND end_date IS NOT NULL")
+    reported = current_facts(facts, f"{SHARES_OUTSTANDING} AND fp = 'FY' AND end_date IS NOT NULL")
     order = ["filed DESC", "accn DESC", "end_date DESC", "value DESC"]
-    latest = first_per_group(current_facts(reported), ["cik", "fy"], order)
+    latest = first_per_group(reported, ["cik", "fy"], order)
     return latest.selectExpr("cik", "fy AS fiscal_year", "value AS shares", "end_date AS counted")
 
 

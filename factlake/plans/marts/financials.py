@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factlake.functions.keys import surrogate_key
+from factlake.functions.keys import AMBIGUOUS_IDENTITY, surrogate_key
 from factlake.operators.ranking import first_per_group
 from factlake.plans.marts.dimension import with_company
 from factlake.plans.marts.metrics import CONCEPTS, METRICS, RATIOS
@@ -36,15 +36,19 @@ AUTHORITY = (
 def mapped_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """The facts whose tag is mapped, with its ``standard_concept`` and ``sign``.
 
-    All versions of a fact have the same tag, so this may come before versions are settled, and
-    then keeps unmapped facts out of every shuffle.
+    This comes before versions are settled, and so keeps unmapped facts out of every shuffle. Only
+    those that could be a version of a mapped fact stay, without a concept, until ``normalize``.
     """
-    return facts.join(broadcast_if_small(concept_map).drop("notes"), ["taxonomy", "raw_tag"])
+    joined = facts.join(
+        broadcast_if_small(concept_map).drop("notes"), ["taxonomy", "raw_tag"], "left"
+    )
+    # Without IS TRUE, the optimizer merges this with later filters and keeps those from the scan.
+    return joined.where(f"standard_concept IS NOT NULL OR ({AMBIGUOUS_IDENTITY}) IS TRUE")
 
 
 def normalize(mapped: DataFrame, *keep: str) -> DataFrame:
     """Current mapped facts under staged names, with signs aligned and any columns to ``keep``."""
-    return in_staged_names(mapped).selectExpr(
+    return in_staged_names(mapped.where("standard_concept IS NOT NULL")).selectExpr(
         "fact_id",
         "cik",
         "fiscal_year",

@@ -13,7 +13,7 @@ from factlake.plans.marts.dimension import company_dimension
 from factlake.runtime.sizing import measured
 from factlake.sources.tables import InputTables, NamedTables
 
-# Conditions that hold for all versions of a fact or for none, and so may precede deduplication.
+# Conditions on a fact's identity, which can be applied ahead of deduplication.
 ANNUAL = "fp = 'FY'"
 IN_DOLLARS = "unit = 'USD'"
 
@@ -49,7 +49,7 @@ class Models:
     def normalized(self, *only: str) -> DataFrame:
         """Mapped facts with aligned signs; ``only`` takes conditions such as ``ANNUAL``."""
         mapped = financials.mapped_facts(self.facts(), self.tables["concept_map"])
-        return financials.normalize(current_facts(mapped.where(" AND ".join(only) or "true")))
+        return financials.normalize(current_facts(mapped, " AND ".join(only) or "true"))
 
     def authoritative(self, *only: str) -> DataFrame:
         """The winning facts. Dollars always win, so ``IN_DOLLARS`` changes no dollar winner."""

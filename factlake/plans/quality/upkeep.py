@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.operators.joins import lookup_join
-from factlake.plans.ingest.versions import latest_copy
+from factlake.plans.ingest.versions import current_facts, latest_copy
+from factlake.plans.marts.models import ANNUAL
 
 # A year, and a quarter's grace for filing late.
 MAX_DAYS_BETWEEN_ANNUAL_FILINGS = 456
@@ -29,7 +30,8 @@ def overdue_issuers(
 ) -> DataFrame:
     """Listed issuers without an annual filing in the ``max_days`` before the directory's day."""
     listed = latest_copy(ticker_map).selectExpr("cik", "date(loaded_at) AS listed_on").distinct()
-    filed = facts.where("fp = 'FY'").groupBy("cik").agg(F.max("filed").alias("last_annual_filed"))
+    annual = current_facts(facts, ANNUAL)
+    filed = annual.groupBy("cik").agg(F.max("filed").alias("last_annual_filed"))
     return (
         listed.join(filed, "cik", "left")
         .withColumn("days_since", F.datediff("listed_on", "last_annual_filed"))
