@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.plans.marts.financials import pivot_concepts
-from factlake.plans.marts.metrics import CONCEPTS
+from factlake.plans.marts.metrics import CONCEPTS, FLOWS
 
 # The fiscal periods that end quarters 1 to 4. The fourth is only reported within the full year.
 QUARTER_PERIODS = ("Q1", "Q2", "Q3", "FY")
 
-# Concepts that add up over a year. The others are balances at its end.
-FLOWS = ("revenue", "net_income")
-
 
 def quarters(chosen: DataFrame) -> DataFrame:
     """One row of dollar values per company and quarter; the fourth's flows are the year's rest."""

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from factlake.functions.numbers import log_ratio
 from factlake.operators.joins import lookup_join
 from factlake.operators.ordering import with_position
-from factlake.plans.marts.metrics import CONCEPTS
+from factlake.plans.marts.metrics import CONCEPTS, FLOWS
 from factlake.runtime.scratch import materialize
 from factlake.runtime.sizing import broadcast_if_small, measured
 
+_MARGIN = "coalesce(try_divide(yearly_net_income, yearly_revenue), try_divide(net_income, revenue))"
+
 # Each signal, and the least spread assumed for it, so that rounding never looks like an outlier.
 SIGNALS = {
     "size": ("asinh(total_assets)", 0.25),
-    "turnover": (log_ratio("(abs(revenue) + 1) / years_covered", "abs(total_assets) + 1"), 0.1),
-    "margin": ("asinh(try_divide(net_income, revenue))", 0.02),
-    "return": ("asinh(try_divide(net_income / years_covered, total_assets))", 0.02),
+    "turnover": (log_ratio("abs(yearly_revenue) + 1", "abs(total_assets) + 1"), 0.1),
+    "margin": (f"asinh({_MARGIN})", 0.02),
+    "return": ("asinh(try_divide(yearly_net_income, total_assets))", 0.02),
     "solvency": ("asinh(try_divide(total_equity, total_assets))", 0.02),
     "balance": ("asinh(try_divide(total_liabilities + total_equity, total_assets) - 1)", 0.02),
 }
@@ -44,7 +46,7 @@ def rank_suspect_filings(normalized: DataFrame, dimension: DataFrame) -> DataFra
     farthest off and ``main_z`` by how much. A filing with too few figures for any signal scores 0.
     """
     companies = measured(dimension.select("cik", "ticker", "industry"))
-    filings = materialize(lookup_join(_filing_signals(normalized), companies, ["cik"], "left"))
+    filings = materialize(lookup_join(filing_signals(normalized), companies, ["cik"], "left"))
     long_form = filings.unpivot([*_FILING, "industry"], list(SIGNALS), "signal", "value")
     signals = long_form.dropna(subset="value")
     # Sketches depend on the order of merging, so a retried task must not compute the norms anew.
@@ -70,18 +72,24 @@ def rank_suspect_filings(normalized: DataFrame, dimension: DataFrame) -> DataFra
     return with_position(scored, [], ["score DESC", *_FILING]).select("position", *scored.columns)
 
 
-def _filing_signals(normalized: DataFrame) -> DataFrame:
-    """One row per filing with the signals of its latest period, not of its comparatives."""
-    headline = "max(struct(unit = 'USD', period_end, period_start, raw_tag, value))"
-    days = "max(if(period_end > period_start, datediff(period_end, period_start), NULL))"
-    figures = normalized.groupBy(_FILING).agg(
-        *[
-            F.expr(f"{headline} FILTER (WHERE standard_concept = '{name}')")["value"].alias(name)
-            for name in CONCEPTS
-        ],
+def filing_signals(normalized: DataFrame) -> DataFrame:
+    """One row per filing with the signals of its latest period, not of its comparatives.
+
+    A filing gives a flow for the quarter and for the year to date, so each value is brought to a
+    yearly rate by its own dates.
+    """
+    latest = "max(struct(unit = 'USD', period_end, period_start, raw_tag, value))"
+    headlines = normalized.groupBy(_FILING).agg(
+        *[F.expr(f"{latest} FILTER (WHERE standard_concept = '{c}') AS {c}") for c in CONCEPTS],
         *[F.max(name).alias(name) for name in _DETAILS],
-        F.expr(f"{days} / 365 AS years_covered"),
     )
+
+    def yearly(flow: str) -> str:
+        days = f"datediff({flow}.period_end, {flow}.period_start)"
+        return f"if({days} > 0, {flow}.value * 365.25D / ({days} + 1), NULL) AS yearly_{flow}"
+
+    values = [f"{concept}.value AS {concept}" for concept in CONCEPTS]
+    figures = headlines.selectExpr(*_FILING, *_DETAILS, *map(yearly, FLOWS), *values)
     signals = [f"{formula} AS {name}" for name, (formula, _) in SIGNALS.items()]
     return figures.selectExpr(*_FILING, *_DETAILS, *signals)
 

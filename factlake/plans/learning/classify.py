@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from factlake.runtime.scratch import materialize_measuring, scratch_path
 
-# A model knows at most this many tokens, so its size does not grow with the data.
-MAX_TOKENS = 1 << 15
-
 # Sums over partitions differ in their last bits from run to run; scores are cut well above that.
 SCORE_DIGITS = 6
 
@@ -30,7 +27,8 @@ def with_probabilities(
     """Add ``chances``, a map from each train label, as text, to its estimated probability.
 
     A logistic regression sees the rows whose ``split`` is 'train' and nothing else. Its inputs are
-    a list of ``tokens`` and non-null ``numbers`` of roughly unit scale. Labels must be few.
+    a list of ``tokens`` and non-null ``numbers`` of roughly unit scale. Every token of the
+    train rows gets a weight of its own. Labels must be few.
     """
     train_label = f"if(split = 'train', cast({label} AS string), NULL)"
     rows, seen = materialize_measuring(rows, labels=F.expr(f"collect_set({train_label})"))
@@ -63,8 +61,10 @@ def with_likeliest(scored: DataFrame) -> DataFrame:
 def _with_features(rows: DataFrame, tokens: str | None, numbers: Sequence[str]) -> DataFrame:
     parts = list(numbers)
     if tokens:
-        counter = CountVectorizer(vocabSize=MAX_TOKENS, binary=True, inputCol=tokens)
-        vocabulary = counter.setOutputCol("bag").fit(rows.where("split = 'train'"))
+        train = rows.where("split = 'train'")
+        size = max(train.select(F.explode(tokens)).distinct().count(), 1)
+        counter = CountVectorizer(vocabSize=size, binary=True, inputCol=tokens, outputCol="bag")
+        vocabulary = counter.fit(train)
         rows, parts = vocabulary.transform(rows), [*parts, "bag"]
     return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
 

@@ -17,8 +17,8 @@ from factlake.runtime.scratch import materialize_measuring
 
 LAST_TRAIN_YEAR = 2019
 
-# A yearly log growth beyond this is taken for a change of scale or currency, not for growth.
-MAX_PLAUSIBLE_GROWTH = 0.7
+# A past year counts half in a company's mean growth if its log growth is this far from zero.
+TYPICAL_GROWTH = 0.4
 
 _SO_FAR = "OVER (PARTITION BY cik ORDER BY fiscal_year)"
 _LAST_THREE = "OVER (PARTITION BY cik ORDER BY fiscal_year ROWS 2 PRECEDING)"
@@ -29,29 +29,29 @@ def forecast_revenue(metrics: DataFrame, last_train_year: int = LAST_TRAIN_YEAR)
 
     The company's mean growth is shrunk towards zero while it rests on few years; the ``novelty``
     feature lets the regression fill the rest with the growth that is usual among all companies.
+    Changes of scale or currency look like huge growth. They count little in the means, and the
+    Huber loss keeps them from bending the fit, so no row has to be left out.
     """
-
-    def plausible(growth: str) -> str:
-        return f"if(abs({growth}) <= {MAX_PLAUSIBLE_GROWTH}, {growth}, NULL)"
-
     since_last = log_ratio("revenue", f"lag(revenue) {_SO_FAR}")
+    evidence = f"(coalesce(sum(trust) {_SO_FAR}, 0) + 1)"
     features = {
         "last_growth": "coalesce(growth, 0)",
         "recent_growth": f"coalesce(sum(growth) {_LAST_THREE}, 0) / 3",
-        "usual_growth": f"coalesce(sum(growth) {_SO_FAR}, 0) / (count(growth) {_SO_FAR} + 1)",
-        "novelty": f"1 / (count(growth) {_SO_FAR} + 1)",
+        "usual_growth": f"coalesce(sum(growth) {_SO_FAR}, 0) / {evidence}",
+        "novelty": f"1 / {evidence}",
     }
     years, seen = materialize_measuring(
         _with_outcome(metrics.where("revenue > 0"), "next_revenue", "revenue", last_train_year)
         .selectExpr("*", f"{since_last} / (fiscal_year - lag(fiscal_year) {_SO_FAR}) AS yearly")
-        .selectExpr("*", f"{plausible('yearly')} AS growth")
+        .selectExpr("*", f"1 / (1 + pow(yearly / {TYPICAL_GROWTH}, 4)) AS trust")
+        .selectExpr("*", "trust * yearly AS growth")
         .selectExpr(
             "cik",
             "fiscal_year",
             "revenue",
             "next_revenue",
             "split",
-            f"if(split = 'train', {plausible(log_ratio('next_revenue', 'revenue'))}, NULL) target",
+            f"if(split = 'train', {log_ratio('next_revenue', 'revenue')}, NULL) AS target",
             *[f"{formula} AS {name}" for name, formula in features.items()],
         ),
         examples=F.count("target"),
@@ -59,7 +59,9 @@ def forecast_revenue(metrics: DataFrame, last_train_year: int = LAST_TRAIN_YEAR)
     growth = F.lit(0.0)
     if seen["examples"]:
         train = years.dropna(subset="target").withColumn("x", array_to_vector(F.array(*features)))
-        model = LinearRegression(featuresCol="x", labelCol="target", regParam=1e-3).fit(train)
+        model = LinearRegression(
+            featuresCol="x", labelCol="target", loss="huber", regParam=1e-3, maxIter=20, tol=1e-4
+        ).fit(train)
         growth = F.lit(round(model.intercept, SCORE_DIGITS))
         for name, weight in zip(features, model.coefficients, strict=True):
             growth += round(float(weight), SCORE_DIGITS) * F.col(name)
@@ -69,7 +71,7 @@ def forecast_revenue(metrics: DataFrame, last_train_year: int = LAST_TRAIN_YEAR)
         "revenue",
         "next_revenue",
         "split",
-        f"revenue * exp({clipped('growth', MAX_PLAUSIBLE_GROWTH)}) AS forecast",
+        "revenue * exp(growth) AS forecast",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.functions.numbers import clipped, log_ratio
-from factlake.plans.learning.classify import MAX_TOKENS, with_likeliest, with_probabilities
+from factlake.plans.learning.classify import with_likeliest, with_probabilities
 
 # Ratios that differ between sectors, limited against filing errors and brought to a like scale.
 TRAITS = {
@@ -20,11 +20,11 @@ TRAITS = {
 def infer_sectors(facts: DataFrame, metrics: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each issuer with facts, the sector of its industry code, if any, and the predicted one.
 
-    Every fifth issuer is held out. Tags are hashed before they are collected, so an issuer's list
-    has a fixed upper size; its ratios are medians over one row per year.
+    Every fifth issuer is held out. Every tag is a feature of its own, under a short hash since tags
+    can be very long. An issuer's ratios are medians over one row per year.
     """
-    buckets = facts.selectExpr("cik", f"pmod(hash(taxonomy, raw_tag), {MAX_TOKENS}) AS bucket")
-    tag_use = buckets.distinct().groupBy("cik").agg(F.expr("collect_list(string(bucket)) AS tags"))
+    uses = facts.selectExpr("cik", "xxhash64(taxonomy, raw_tag) AS tag").distinct()
+    tag_use = uses.groupBy("cik").agg(F.expr("collect_list(hex(tag)) AS tags"))
     traits = metrics.groupBy("cik").agg(*[F.expr(f"median({v}) AS {k}") for k, v in TRAITS.items()])
     sectors = dimension.selectExpr("cik", "regexp_substr(sic, '^[0-9]') AS sector")
     unknown = {f"{name}_unknown": F.isnull(name).cast("double") for name in TRAITS}

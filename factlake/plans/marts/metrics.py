@@ -10,6 +10,9 @@ from factlake.errors import InvalidArgumentError
 
 CONCEPTS = ("revenue", "net_income", "total_assets", "total_equity", "total_liabilities")
 
+# The concepts that accrue over a period; the others are balances at its end.
+FLOWS = ("revenue", "net_income")
+
 # Each ratio's dividend and divisor. A ratio is null if either is null or the divisor is 0.
 RATIOS = {
     "net_margin": ("net_income", "revenue"),
@@ -21,6 +24,20 @@ RATIOS = {
 
 METRICS = (*CONCEPTS, *RATIOS)
 
+# What a reader is shown in place of each metric's name.
+LABELS = {
+    "revenue": "Revenue",
+    "net_income": "Net income",
+    "total_assets": "Total assets",
+    "total_equity": "Total equity",
+    "total_liabilities": "Total liabilities",
+    "net_margin": "Net margin",
+    "roa": "Return on assets",
+    "roe": "Return on equity",
+    "debt_to_equity": "Debt / equity",
+    "revenue_growth_yoy": "Revenue growth YoY",
+}
+
 
 def checked_metric(metric: str) -> str:
     """``metric`` if it is one of the ten, which also makes it safe to use as a column name."""

@@ -1,5 +1,6 @@
 """The models on a small made-up market with known structure, and odd rows mixed in."""
 
+from datetime import date
 from itertools import product
 from random import Random
 
@@ -8,6 +9,8 @@ import pytest
 
 from factlake.definitions import definition
 from factlake.plans.learning import queries as learning
+from factlake.plans.learning.anomalies import filing_signals
+from factlake.plans.marts.models import Models
 from factlake.plans.peers import queries as peers
 from tests.support import CONCEPT_MAP, fact, profile, run_sql, tuples, write_tables
 
@@ -123,3 +126,31 @@ def test_planted_errors_rank_as_the_most_suspect_filings(spark, tmp_path):
     assert {row[1:3] for row in rows[:3]} == {error[:2] for error in planted}
     assert rows[2][3] > 5 * rows[3][3]
     assert [row[0] for row in rows] == list(range(1, 113))
+
+
+def steady_filings(cik: int, year: int) -> list[dict]:
+    """A company that takes in 1,000 a day, and files each quarter beside its year to date."""
+    rows = []
+    for quarter, period in enumerate(["Q1", "Q2", "Q3", "FY"]):
+        end = date(year, 3 * quarter + 3, 30 if quarter in (1, 2) else 31)
+        filing = {"cik": cik, "fy": year, "fp": period, "accn": f"{year}-{period}", "end_date": end}
+        rows.append(fact(raw_tag="Holdings", value=365_250.0, start_date=None, **filing))
+        for start in {date(year, 1, 1), date(year, 3 * (quarter % 3) + 1, 1)}:
+            days = (end - start).days + 1
+            for tag, daily in (("Sales", 1000.0), ("Profit", 100.0)):
+                rows.append(fact(raw_tag=tag, value=daily * days, start_date=start, **filing))
+    return rows
+
+
+def test_flows_are_annualised_by_their_own_periods(spark, tmp_path):
+    facts = [row for cik in (1, 2) for year in (2020, 2021) for row in steady_filings(cik, year)]
+    for row in facts:
+        if (row["cik"], row["accn"]) == (2, "2021-Q3") and row["start_date"]:
+            row["value"] *= 3
+    folder = write_tables(tmp_path, company_facts=facts, concept_map=CONCEPT_MAP)
+    signals = filing_signals(Models.from_folder(spark, folder).normalized()).where("cik = 1")
+    assert np.array(tuples(signals, "turnover")) == pytest.approx(0, abs=1e-9)
+    scores = learning.fundamental_anomaly_scores(spark, folder)
+    ranked = tuples(scores, "position", "cik", "accession_number", "score")
+    assert ranked[0][1:3] == (2, "2021-Q3")
+    assert ranked[1][3] == 0
