@@ -57,7 +57,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = follow_to_roots(hooks, root_relay)
         hooked = roots.selectExpr("node", "root AS component")
-        members = member_relay.store(_moved_to_root(members, "component", roots).unionByName(hooked))
+        members = member_relay.store(
+            _moved_to_root(members, "component", roots).unionByName(hooked)
+        )
         edges = _moved_to_root(_moved_to_root(edges, "a", roots), "b", roots)
 
 

@@ -49,6 +49,9 @@ def tiled_join(
     Adaptive execution splits partitions by their input bytes and so misses a key that is small on
     both sides but has a huge product. Here the left rows of a key are hashed into tiles of about
     ``tile_rows``, and its right rows are sent to each of these tiles.
+
+    The sides meet on the key's hash and compare the key afterwards. Spark would shuffle a key with
+    a floating-point field once more, and then merge the tiles again for being small.
     """
     tiles = left.groupBy(key).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles"))
     crowded, seen = materialize_measuring(tiles.where("_tiles > 1"), keys=F.count("*"))
@@ -61,6 +64,9 @@ def tiled_join(
 
     def tiled(rows: DataFrame, tile: str) -> DataFrame:
         counted = lookup_join(rows, broadcast_if_small(crowded), [key], "left")
-        return counted.selectExpr(*rows.columns, f"{tile} _tile").repartition(tasks, key, "_tile")
+        placed = counted.selectExpr(*rows.columns, f"xxhash64({key}) AS _hash", f"{tile} AS _tile")
+        return placed.repartition(tasks, "_hash", "_tile")
 
-    return tiled(left, own_tile).join(tiled(right, every_tile), [key, "_tile"]).drop("_tile")
+    others = tiled(right, every_tile).withColumnRenamed(key, "_other")
+    joined = tiled(left, own_tile).join(others, ["_hash", "_tile"])
+    return joined.where(f"{key} BETWEEN _other AND _other").drop("_hash", "_tile", "_other")

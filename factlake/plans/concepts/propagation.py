@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factlake.operators.joins import lookup_join
+from factlake.operators.joins import lookup_join, tiled_join
 from factlake.plans.concepts.usage import TAG
-from factlake.plans.ingest.versions import current_facts
-from factlake.runtime.scratch import materialize, materialize_measuring
+from factlake.plans.ingest.versions import current_facts_among
+from factlake.runtime.scratch import Relay, materialize
 from factlake.runtime.sizing import broadcast_if_small
 from factlake.runtime.together import run_together
 
@@ -21,6 +21,9 @@ from factlake.runtime.together import run_together
 MIN_AGREEING_ISSUERS = 2
 ONE_IN = 20
 
+# How many unreached tags of one reading are paired in one task.
+TILE_TAGS = 64
+
 _PERIOD = "cik, unit, start_date, end_date"
 
 
@@ -31,17 +34,33 @@ def propagate_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
         lambda: materialize(facts.groupBy(TAG).agg(F.count_distinct("cik").alias("issuers"))),
         lambda: _shared_readings(facts),
     )
-    readings = materialize(lookup_join(shared, broadcast_if_small(tags), TAG))
+    readings = lookup_join(shared, broadcast_if_small(tags), TAG)
     reached = tags.join(broadcast_if_small(concept_map), TAG).selectExpr(
         *TAG, "struct(raw_tag AS source_tag, standard_concept) AS source", "0 AS hops"
     )
-    hops = 0
+    reading_relay, reached_relay, hops = Relay(), Relay(), 0
     while True:
-        found = _linked_to_frontier(readings, reached, hops)
-        reached, seen = materialize_measuring(reached.unionByName(found), hops=F.max("hops"))
+        marked = reading_relay.store(_still_open(readings, reached, hops))
+        found = _linked_to_frontier(marked, hops)
+        reached, seen = reached_relay.store_measuring(
+            reached.unionByName(found), hops=F.max("hops")
+        )
         if (seen["hops"] or 0) == hops:
+            reading_relay.release()
             return reached.select(*TAG, "source.standard_concept", "source.source_tag", "hops")
-        hops += 1
+        readings, hops = marked.drop("source", "hops"), hops + 1
+
+
+def frontier_pairs(marked: DataFrame) -> DataFrame:
+    """Each unreached tag of a reading beside each of its tags just reached.
+
+    One reading may have thousands of both kinds, so its pairs are cut into tiles for many tasks.
+    """
+    near = marked.where("hops IS NOT NULL").selectExpr(
+        "reading", "struct(taxonomy, raw_tag) AS near_tag", "issuers AS near_issuers", "source"
+    )
+    unreached = marked.where("hops IS NULL").drop("source", "hops")
+    return tiled_join(unreached, near, "reading", TILE_TAGS)
 
 
 def _shared_readings(facts: DataFrame) -> DataFrame:
@@ -60,21 +79,27 @@ def _shared_readings(facts: DataFrame) -> DataFrame:
             .where("is_shared")
         )
     )
-    rivals = lookup_join(placed, shared.select("period"), ["period"], "left_semi")
-    current = lookup_join(current_facts(rivals), shared, ["period", "value"], "left_semi")
+    rivals = current_facts_among(placed, broadcast_if_small(shared.select("period").distinct()))
+    current = lookup_join(rivals, shared, ["period", "value"], "left_semi")
     return current.selectExpr(f"struct({_PERIOD}, value) AS reading", *TAG).distinct()
 
 
-def _linked_to_frontier(readings: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
-    """The unreached tags with a link to a tag at distance ``hops``, in the shape of ``reached``."""
-    marked = lookup_join(readings, broadcast_if_small(reached), TAG, "left")
-    near = marked.where(f"hops = {hops}").selectExpr(
-        "reading", "struct(taxonomy, raw_tag) AS near_tag", "issuers AS near_issuers", "source"
-    )
+def _still_open(readings: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
+    """Of the readings with an unreached tag: those tags, and with their source those at ``hops``.
+
+    A tag that only one issuer uses can be on neither end of a link.
+    """
+    linkable = readings.where(f"issuers >= {MIN_AGREEING_ISSUERS}")
+    marked = lookup_join(linkable, broadcast_if_small(reached), TAG, "left")
+    unfinished = marked.where("hops IS NULL").select("reading").distinct()
+    current = marked.where(f"hops IS NULL OR hops = {hops}")
+    return lookup_join(current, unfinished, ["reading"], "left_semi")
+
+
+def _linked_to_frontier(marked: DataFrame, hops: int) -> DataFrame:
+    """The unreached tags linked to a tag at distance ``hops``, with their source and distance."""
     return (
-        marked.where("hops IS NULL")
-        .drop("source")
-        .join(near, "reading")
+        frontier_pairs(marked)
         .groupBy(*TAG, "issuers", "near_tag", "near_issuers", "source")
         .agg(F.expr("count(DISTINCT reading.cik) AS agreeing"))
         .where(f"agreeing >= {MIN_AGREEING_ISSUERS}")

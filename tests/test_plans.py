@@ -6,10 +6,12 @@ import pytest
 
 from factlake import InputTables
 from factlake.cli import named_queries
+from factlake.plans.concepts.propagation import frontier_pairs
 from factlake.plans.ingest import facts
 from factlake.plans.marts.models import Models
 from factlake.plans.marts.tables import ANNUAL_MART
 from factlake.plans.screener.screens import screen
+from factlake.runtime.scratch import materialize
 from tests.support import physical_plan
 
 
@@ -72,3 +74,18 @@ def test_a_screen_of_one_year_reads_only_that_year(spark, warehouse, odd_dir):
     plan = physical_plan(screen(mart, industry="Mining", fiscal_year=2020))
     assert re.search(r"PartitionFilters: \[.*fiscal_year#\d+ = 2020", plan)
     assert "EqualTo(industry,Mining)" in plan
+
+
+def test_the_tags_of_one_crowded_reading_are_paired_in_many_tasks(spark):
+    marked = spark.range(3000).selectExpr(
+        "struct(1L AS cik, 5D AS value) AS reading",
+        "'us-gaap' AS taxonomy",
+        "string(id) AS raw_tag",
+        "2L AS issuers",
+        "if(id < 1500, struct('Sales' AS source_tag), NULL) AS source",
+        "if(id < 1500, 0, NULL) AS hops",
+    )
+    tasks = frontier_pairs(materialize(marked)).selectExpr("spark_partition_id() AS task")
+    loads = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(loads) == 1500 * 1500
+    assert len(loads) == 4 and max(loads) < sum(loads) / 2
