@@ -25,5 +25,9 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One statement that computes ``name`` from the input tables alone."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return expanded(_files()[name].read_text(encoding="utf-8"))
+
+
+def expanded(text: str) -> str:
+    """A statement with the definitions that it names written out."""
     return _INCLUDED.sub(lambda found: f"(\n{definition(found[1])})", text)

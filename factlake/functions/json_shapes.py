@@ -5,15 +5,32 @@ as null and cannot tell an absent list from a null one. A shape therefore looks
 twice, both times as a cast of its VARIANT:
 
 * ``probe_type`` keeps enough of the JSON types for ``problem`` to name a violation;
-* ``data_type`` is the typed value that a valid document is read as.
+* ``read_type`` is what a valid document is read as, on its way to ``data_type``.
 
-All functions here take and return SQL text.
+The functions here take and return SQL text. ``Shape.read`` states the same rules for a value that
+Python has parsed, with numbers as decimals.
 """
 
 from __future__ import annotations
 
+import json
+import math
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from copy import copy
+from datetime import date
+from decimal import Decimal
+from functools import partial
+
+from pyspark.sql.types import VariantVal
+
+_NUMERAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,9})?"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+
+
+class Violation(Exception):
+    """A parsed value does not have the shape that it is read with."""
 
 
 def parse_whole(text: str) -> str:
@@ -33,11 +50,16 @@ def parse_whole(text: str) -> str:
 
 
 class Shape(ABC):
-    """What one JSON value has to look like. Both types are Spark DDL."""
+    """What one JSON value has to look like. The types are Spark DDL."""
 
     data_type: str
+    read_type: str
     probe_type: str
 
+    @abstractmethod
+    def read(self, value: object, path: str) -> object:
+        """The typed form of a parsed value, or a ``Violation``."""
+
     @abstractmethod
     def problem(self, probe: str, path: str) -> str:
         """A message on a violation at or below ``path``; null for a valid value."""
@@ -48,21 +70,42 @@ class Shape(ABC):
 
 
 class Scalar(Shape):
-    """A single value that passes a test, in which ``{0}`` stands for the value's probe."""
+    """A single value that passes a test, in which ``{0}`` stands for the value's probe.
+
+    ``convert`` gives the typed form of a parsed value, and None if that would fail the test.
+    """
 
     def __init__(
-        self, data_type: str, expected: str, test: str, probe_type: str = "string"
+        self,
+        data_type: str,
+        expected: str,
+        test: str,
+        convert: Callable[[object], object],
+        probe_type: str = "string",
+        read_type: str | None = None,
     ) -> None:
         self.data_type, self.probe_type = data_type, probe_type
-        self._expected, self._test = expected, test
+        self.read_type = read_type or data_type
+        self._expected, self._test, self._convert = expected, test, convert
+        self._may_be_null = False
 
     def problem(self, probe: str, path: str) -> str:
-        return f"if({self._test.replace('{0}', probe)}, NULL, '{path}: expected {self._expected}')"
+        test = self._test
+        if self._may_be_null:
+            or_null = " OR is_variant_null({0})" if self.probe_type == "variant" else ""
+            test = f"{{0}} IS NULL{or_null} OR {test}"
+        return f"if({test.replace('{0}', probe)}, NULL, '{path}: expected {self._expected}')"
+
+    def read(self, value: object, path: str) -> object:
+        typed = self._convert(value)
+        if typed is None and not (value is None and self._may_be_null):
+            raise Violation(f"{path}: expected {self._expected}")
+        return typed
 
     def optional(self) -> Shape:
-        or_null = " OR is_variant_null({0})" if self.probe_type == "variant" else ""
-        test = f"{{0}} IS NULL{or_null} OR {self._test}"
-        return Scalar(self.data_type, self._expected, test, self.probe_type)
+        relaxed = copy(self)
+        relaxed._may_be_null = True
+        return relaxed
 
 
 class ListOf(Shape):
@@ -71,8 +114,14 @@ class ListOf(Shape):
     def __init__(self, element: Shape) -> None:
         self.data_type = f"array<{element.data_type}>"
         self.probe_type = f"array<{element.probe_type}>"
+        self.read_type = f"array<{element.read_type}>"
         self._element = element
 
+    def read(self, value: object, path: str) -> object:
+        if not isinstance(value, list):
+            raise Violation(f"{path}: expected a list")
+        return [self._element.read(element, f"{path}[]") for element in value]
+
     def problem(self, probe: str, path: str) -> str:
         inner = _any_problem(probe, self._element, f"{path}[]")
         return f"if({probe} IS NULL, '{path}: expected a list', {inner})"
@@ -84,8 +133,17 @@ class MapOf(Shape):
     def __init__(self, value: Shape, key_pattern: str | None = None) -> None:
         self.data_type = f"map<string,{value.data_type}>"
         self.probe_type = f"map<string,{value.probe_type}>"
+        self.read_type = f"map<string,{value.read_type}>"
         self._value, self._key_pattern = value, key_pattern
 
+    def read(self, value: object, path: str) -> object:
+        if not isinstance(value, dict):
+            raise Violation(f"{path}: expected an object")
+        pattern = (self._key_pattern or "").replace(r"\z", r"\Z")
+        if not all(re.match(pattern, key) for key in value):
+            raise Violation(f"{path}: unexpected key")
+        return [(_text(key), self._value.read(inner, f"{path}.*")) for key, inner in value.items()]
+
     def problem(self, probe: str, path: str) -> str:
         inner = _any_problem(f"map_values({probe})", self._value, f"{path}.*")
         if self._key_pattern:
@@ -101,6 +159,17 @@ class Record(Shape):
         self._fields = {**required, **{key: shape.optional() for key, shape in optional.items()}}
         self.data_type = _struct_of({key: s.data_type for key, s in self._fields.items()})
         self.probe_type = _struct_of({key: s.probe_type for key, s in self._fields.items()})
+        self.read_type = _struct_of({key: s.read_type for key, s in self._fields.items()})
+        self._required = set(required)
+
+    def read(self, value: object, path: str) -> object:
+        if not isinstance(value, dict):
+            raise Violation(f"{path}: expected an object")
+        return {
+            key: shape.read(value.get(key), f"{path}.{key}")
+            for key, shape in self._fields.items()
+            if key in value or key in self._required
+        }
 
     def problem(self, probe: str, path: str) -> str:
         inner = [s.problem(f"{probe}.`{key}`", f"{path}.{key}") for key, s in self._fields.items()]
@@ -112,8 +181,12 @@ class _MayBeAbsent(Shape):
 
     def __init__(self, inner: Shape) -> None:
         self.data_type, self.probe_type = inner.data_type, "variant"
+        self.read_type = inner.read_type
         self._inner = inner
 
+    def read(self, value: object, path: str) -> object:
+        return self._inner.read(value, path)
+
     def problem(self, probe: str, path: str) -> str:
         return f"if({probe} IS NULL, NULL, {problem_in(probe, self._inner, path)})"
 
@@ -126,7 +199,7 @@ def problem_in(variant: str, shape: Shape, path: str = "$") -> str:
 
 def read_as(variant: str, shape: Shape) -> str:
     """The typed value of a VARIANT that is known to have ``shape``."""
-    return f"try_variant_get({variant}, '$', '{shape.data_type}')"
+    return f"cast(try_variant_get({variant}, '$', '{shape.read_type}') AS {shape.data_type})"
 
 
 def read_if_valid(variant: str, shape: Shape) -> str:
@@ -142,26 +215,59 @@ def _struct_of(types: Mapping[str, str]) -> str:
     return "struct<" + ",".join(f"`{key}`:{ddl}" for key, ddl in types.items()) + ">"
 
 
+def _text(value: object) -> str | None:
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+
+def _number(value: object) -> float | None:
+    is_numeral = isinstance(value, str | Decimal) and re.fullmatch(_NUMERAL, str(value), re.ASCII)
+    return float(value) if is_numeral and math.isfinite(float(value)) else None
+
+
+def _whole_number(bits: int, value: object) -> int | None:
+    if _number(value) is None or Decimal(value) != (whole := int(Decimal(value))):
+        return None
+    return whole if -(1 << bits - 1) <= whole < 1 << bits - 1 else None
+
+
+def _day(value: object) -> date | None:
+    try:
+        return date.fromisoformat(value) if re.fullmatch(_DAY, value, re.ASCII) else None
+    except (TypeError, ValueError):
+        return None
+
+
+def _variant(value: object) -> dict[str, bytes]:
+    """Only text and numbers are ever read from such a value; anything else stands as null."""
+    written = json.dumps(_text(value))
+    if isinstance(value, Decimal) and _number(value) is not None:
+        written = str(value)
+    variant = VariantVal.parseJson(written)
+    return {"value": variant.value, "metadata": variant.metadata}
+
+
+def _whole(data_type: str, bits: int, read_type: str) -> Scalar:
+    exact = "try_cast({0} AS decimal(38, 18))"
+    test = rf"""if({{0}} RLIKE r'\A[+-]?\d+\z', try_cast({{0}} AS {data_type}) IS NOT NULL,
+        {{0}} RLIKE r'\A{_NUMERAL}\z' AND {exact} = try_cast({exact} AS {data_type}))"""
+    expected = f"a {bits}-bit whole number"
+    return Scalar(data_type, expected, test, partial(_whole_number, bits), read_type=read_type)
+
+
 # Numbers and booleans do not pass for text. Numbers are judged as text, so they may come in quotes.
-TEXT = Scalar("string", "text", "schema_of_variant({0}) = 'STRING'", probe_type="variant")
-ANYTHING = Scalar("variant", "any value", "true", probe_type="variant")
-INT = Scalar(
-    "int",
-    "a 32-bit whole number",
-    r"{0} RLIKE r'\A[+-]?\d+\z' AND try_cast({0} AS int) IS NOT NULL",
-)
-LONG = Scalar(
-    "bigint",
-    "a 64-bit whole number",
-    r"{0} RLIKE r'\A[+-]?\d+\z' AND try_cast({0} AS bigint) IS NOT NULL",
-)
+TEXT = Scalar("string", "text", "schema_of_variant({0}) = 'STRING'", _text, probe_type="variant")
+ANYTHING = Scalar("variant", "any value", "true", _variant, probe_type="variant")
+INT = _whole("int", 32, read_type="double")
+LONG = _whole("bigint", 64, read_type="decimal(19,0)")
 NUMBER = Scalar(
     "double",
     "a finite number",
     r"{0} RLIKE r'\A[-+.\deE]+\z' AND abs(try_cast({0} AS double)) < double('inf')",
+    _number,
 )
 DAY = Scalar(
     "date",
     "a day written YYYY-MM-DD",
-    r"{0} RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d\z' AND try_cast({0} AS date) IS NOT NULL",
+    rf"{{0}} RLIKE r'\A{_DAY}\z' AND try_cast({{0}} AS date) IS NOT NULL",
+    _day,
 )

@@ -16,8 +16,3 @@ def moment(value: datetime | str | None) -> Column:
 def day(value: date | str | None) -> Column:
     """A ``date`` literal, possibly null."""
     return F.lit(None if value is None else str(value)).cast("date")
-
-
-def later_than(column: str, mark: datetime | str | None) -> Column:
-    """True for rows after ``mark``, and for all rows if there is no mark yet."""
-    return F.lit(True) if mark is None else F.col(column) > moment(mark)

@@ -24,9 +24,11 @@ from factlake.plans.marts.tables import (
 from factlake.plans.quality import checks
 from factlake.runtime.scratch import materialize
 from factlake.runtime.together import run_together
-from factlake.sources.tables import NamedTables
+from factlake.sources.tables import InputTables, NamedTables
 from factlake.sources.warehouse import Draft, Release, Warehouse
 
+STORED_MODELS = (CONCEPT_MAP, DIM_COMPANY, FCT_FINANCIALS, ANNUAL_MART)
+
 # Each staging view, the landed table under it and the step in between.
 STAGING_VIEWS = {
     "stg_companyfacts": ("company_facts", staging.stage_facts),
@@ -35,16 +37,28 @@ STAGING_VIEWS = {
 }
 
 
+def staging_views(landed: NamedTables) -> dict[str, DataFrame]:
+    return {name: stage(landed[source]) for name, (source, stage) in STAGING_VIEWS.items()}
+
+
+def register_all_views(warehouse: Warehouse) -> None:
+    """Give a new session a view of each stored table, and the models under their own names."""
+    release, stored = warehouse.latest(), InputTables(warehouse.spark, warehouse.root)
+    views = {table.view_name: release.read(table) for table in release.tables()}
+    views |= {table.name: views[table.view_name] for table in STORED_MODELS if release.has(table)}
+    if "company_facts" in stored:
+        views |= staging_views(stored)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+
+
 def model_relations(release: Release, landed: NamedTables) -> dict[str, DataFrame]:
     """All models by name: the staging views over the landed tables, and the stored tables."""
-    views = {name: stage(landed[source]) for name, (source, stage) in STAGING_VIEWS.items()}
-    stored = (CONCEPT_MAP, DIM_COMPANY, FCT_FINANCIALS, ANNUAL_MART)
-    return views | {table.name: release.read(table) for table in stored}
+    return staging_views(landed) | {table.name: release.read(table) for table in STORED_MODELS}
 
 
 def write_marts(draft: Draft, landed: NamedTables) -> dict[str, DataFrame]:
     """Write the mart tables in dependency order, each from the ones written before."""
-    draft.warehouse.create_namespaces("staging", "marts")
     models = Models(landed)
     run_together(
         draft.warehouse.spark,
@@ -65,7 +79,7 @@ def build_marts(warehouse: Warehouse, landed: NamedTables) -> dict[str, DataFram
     """
     with warehouse.publishing() as draft:
         relations = write_marts(draft, landed)
-        measures = materialize(checks.measure_models(relations))
+        measures = materialize(checks.measure_models(relations, landed["company_facts"]))
         run_together(
             warehouse.spark,
             lambda: draft.replace(MODEL_TEST_RESULTS, checks.judge_tests(measures)),
@@ -81,8 +95,10 @@ def refresh_and_check(warehouse: Warehouse, landed: NamedTables, as_of_year: int
     run = {"run_at": moment(datetime.now(UTC)), "as_of_year": F.lit(as_of_year)}
     with warehouse.publishing() as draft:
         results = checks.publication_checks(write_marts(draft, landed), landed, as_of_year)
-        draft.upsert(PUBLICATION_CHECKS, results.withColumns(run))
-    return draft.just_written(PUBLICATION_CHECKS).drop(*run)
+        if draft.has(PUBLICATION_CHECKS):
+            results, _ = draft.stage(results)
+        draft.append(PUBLICATION_CHECKS, results.withColumns(run))
+    return draft.read(PUBLICATION_CHECKS).where(F.col("run_at") == run["run_at"]).drop(*run)
 
 
 def run_all_stages(

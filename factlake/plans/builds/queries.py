@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factlake.plans.builds import full, incremental
+from factlake.plans.builds import cycle, full, incremental
 from factlake.plans.marts.tables import ANNUAL_MART, MODEL_SIZES, MODEL_TEST_RESULTS
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Warehouse
@@ -46,3 +46,8 @@ def incremental_mart_refresh(
     tables, warehouse = InputTables(spark, data_dir), Warehouse.temporary(spark)
     incremental.apply_new_loads(warehouse, tables, before=cut_off)
     return incremental.apply_new_loads(warehouse, tables)
+
+
+def warehouse_refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest each fetched run, poll and update the marts; one row on the state after each."""
+    return cycle.run_cycles(Warehouse.temporary(spark), InputTables(spark, data_dir))

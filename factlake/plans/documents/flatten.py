@@ -100,9 +100,10 @@ def filing_rows(documents: DataFrame) -> DataFrame:
     )
 
 
-def profile_rows(documents: DataFrame) -> DataFrame:
+def profile_rows(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per profile document, in the columns of the ``submissions`` table."""
-    return documents.select("fetched_at", "document.*").select(
+    return documents.select(*keep, "fetched_at", "document.*").select(
+        *keep,
         "cik",
         "name",
         comma_separated(F.col("tickers")).alias("tickers"),
@@ -115,9 +116,11 @@ def profile_rows(documents: DataFrame) -> DataFrame:
     )
 
 
-def directory_rows(documents: DataFrame) -> DataFrame:
+def directory_rows(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per entry of a directory page. Keys that only later pages bring stay VARIANTs."""
-    return documents.selectExpr("fetched_at", "explode(document) AS (ordinal, entry)").selectExpr(
+    entries = documents.selectExpr(*keep, "fetched_at", "explode(document) AS (ordinal, entry)")
+    return entries.selectExpr(
+        *keep,
         "cast(ordinal AS bigint) AS entry_no",
         "entry.cik_str AS cik",
         "entry.ticker",

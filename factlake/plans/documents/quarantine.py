@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from factlake.errors import InvalidInputError
 from factlake.operators.joins import union_all
-from factlake.runtime.scratch import cached, materialize
 from factlake.runtime.together import run_together
-from factlake.sources.feeds import FEEDS_BY_TABLE, Feed, parse, valid_only, validate
+from factlake.sources.feeds import FEEDS_BY_TABLE, Feed, parsed_once, valid_only, validate
 from factlake.sources.merges import insert_unseen
 from factlake.sources.warehouse import Draft, Table, Warehouse
 
@@ -39,7 +38,7 @@ def accepted(
     draft: Draft, payloads: DataFrame, feed: Feed, strict: bool = False
 ) -> Iterator[DataFrame]:
     """Parse a feed once: quarantine its invalid documents and lend the valid ones to the block."""
-    with cached(parse(payloads, feed)) as parsed:
+    with parsed_once(payloads, feed) as parsed:
         set_aside(draft, feed.source_table, parsed, strict)
         yield valid_only(parsed)
 
@@ -48,25 +47,16 @@ def screen_payloads(
     warehouse: Warehouse, payload_tables: Mapping[str, DataFrame], strict: bool = False
 ) -> DataFrame:
     """Give a verdict on every document of the named payload tables; quarantine the invalid ones."""
-    verdicts = materialize(
-        union_all(
-            validate(payloads, FEEDS_BY_TABLE[name]).select(
-                F.lit(name).alias("source_table"),
-                "payload_id",
-                "fetched_at",
-                "reason",
-                F.expr("if(reason IS NULL, NULL, body) AS body"),
-            )
-            for name, payloads in payload_tables.items()
-        )
-    )
 
-    def quarantine(draft: Draft, name: str) -> int:
-        return set_aside(draft, name, verdicts.where(F.col("source_table") == name), strict)
+    def screen(draft: Draft, name: str) -> DataFrame:
+        verdicts = validate(payload_tables[name], FEEDS_BY_TABLE[name])
+        set_aside(draft, name, verdicts, strict)
+        valid = F.isnull("reason").alias("valid")
+        return verdicts.select(F.lit(name).alias("source_table"), "payload_id", valid, "reason")
 
     with warehouse.publishing() as draft:
-        run_together(warehouse.spark, *[partial(quarantine, draft, n) for n in payload_tables])
-    return verdicts.selectExpr("source_table", "payload_id", "reason IS NULL AS valid", "reason")
+        actions = [partial(screen, draft, name) for name in payload_tables]
+        return union_all(run_together(warehouse.spark, *actions))
 
 
 def failing_issuers(payload_tables: Mapping[str, DataFrame]) -> DataFrame:

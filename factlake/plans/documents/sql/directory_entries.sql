@@ -9,5 +9,5 @@ entries AS (
 SELECT ordinal::BIGINT AS entry_no, (entry ->> 'cik_str')::BIGINT AS cik,
     entry ->> 'ticker' AS ticker, entry ->> 'title' AS title, fetched_at AS loaded_at, is_newest,
     if(json_type(entry, 'exchange') = 'VARCHAR', entry ->> 'exchange', NULL) AS exchange,
-    TRY_CAST(regexp_extract(entry ->> 'lot_size', '^[+-]?\d+$') AS BIGINT) AS lot_size
+    TRY_CAST(regexp_extract(entry ->> 'lot_size', '^[+-]?\d+(\.0+)?$') AS BIGINT) AS lot_size
 FROM entries

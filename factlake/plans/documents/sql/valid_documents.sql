@@ -78,8 +78,10 @@ judged AS (
         WHEN shape = 'text' THEN kind = 'VARCHAR'
         WHEN shape = 'day' THEN
             text SIMILAR TO '\d{4}-\d\d-\d\d' AND TRY_CAST(text AS DATE) >= DATE '0001-01-01'
-        WHEN shape = 'int' THEN text SIMILAR TO '[+-]?\d+' AND TRY_CAST(text AS INT) IS NOT NULL
-        WHEN shape = 'long' THEN text SIMILAR TO '[+-]?\d+' AND TRY_CAST(text AS BIGINT) IS NOT NULL
+        WHEN shape = 'int'
+            THEN text SIMILAR TO '[+-]?\d+(\.0+)?' AND TRY_CAST(text AS INT) IS NOT NULL
+        WHEN shape = 'long'
+            THEN text SIMILAR TO '[+-]?\d+(\.0+)?' AND TRY_CAST(text AS BIGINT) IS NOT NULL
         WHEN shape = 'number' THEN
             text SIMILAR TO '[-+.\deE]+' AND isfinite(TRY_CAST(text AS DOUBLE))
         WHEN shape LIKE '%list' THEN kind = 'ARRAY'

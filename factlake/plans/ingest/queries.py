@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factlake.plans.ingest import bronze, directory, facts, profiles, sensor, universe
+from factlake.plans.ingest import bronze, directory, facts, importing, profiles, sensor, universe
 from factlake.runtime.scratch import scratch_path
-from factlake.sources.archive import save_archive
+from factlake.sources.archive import read_archive, save_archive
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Warehouse
 
@@ -64,7 +64,7 @@ def offline_bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, warehouse = InputTables(spark, data_dir), Warehouse.temporary(spark)
     folder = scratch_path(spark, "archive")
     save_archive({name: tables[name] for name in bronze.BRONZE_SOURCES}, folder)
-    bronze.replay_archive(warehouse, folder)
+    importing.restore(warehouse, read_archive(spark, folder, bronze.BRONZE_SOURCES))
     return bronze.issuer_inventory(warehouse.latest())
 
 

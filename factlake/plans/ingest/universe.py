@@ -54,13 +54,17 @@ def refusal_messages(resolved: DataFrame) -> DataFrame:
 def seed_universe(warehouse: Warehouse, requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Resolve requests against the fetched directory, publish the outcome and return its rows.
 
-    An accepted request becomes one JSON line with its issuers in request order. A refused one
-    becomes one message that names all of its unknown tickers.
+    An accepted request becomes one JSON line with its issuers in request order, in place of any
+    stored one with its id. A refused one becomes one message that names all of its unknown tickers,
+    and leaves every stored universe as it is.
     """
     with warehouse.publishing() as draft, accepted(draft, payloads, DIRECTORY_FEED) as pages:
         resolved = materialize(resolve_requests(requests, newest_entries(pages)))
         issuers = _in_request_order("struct(ticker, cik, cik_padded, title)").alias("issuers")
         universes = resolved.where("accepted").groupBy("request_id").agg(issuers)
+        if draft.has(UNIVERSES):
+            others = draft.read(UNIVERSES).join(universes, "request_id", "left_anti")
+            universes = universes.unionByName(others)
         run_together(
             warehouse.spark,
             lambda: draft.replace(UNIVERSES, universes),
@@ -76,6 +80,12 @@ def universe_ciks(release: Release) -> DataFrame:
     return release.read(UNIVERSES).selectExpr("explode(issuers.cik) AS cik").distinct()
 
 
+def require_issuers(release: Release) -> None:
+    """Fail if no request was ever accepted, since an ingest would then quietly load no issuer."""
+    if universe_ciks(release).isEmpty():
+        raise MissingInputError("the universe is missing: no request for tickers was accepted")
+
+
 def _in_request_order(item: str) -> Column:
     """Aggregate: a request's items as a list."""
     return F.expr(f"sort_array(collect_list(struct(position, {item} AS item))).item")

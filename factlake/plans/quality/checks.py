@@ -62,8 +62,12 @@ def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return rows.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
 
 
-def measure_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared test and per size of a model, with the number ``observed``."""
+def measure_models(models: Mapping[str, DataFrame], landed: DataFrame | None = None) -> DataFrame:
+    """One row per declared test and per size of a model, with the number ``observed``.
+
+    The tags in use are read from the ``landed`` facts if given, which saves settling their
+    versions.
+    """
     reports = [_report(rows, name, *_single_pass(name, rows)) for name, rows in models.items()]
     reports += [
         _report(repeated_keys(models[name], key), name, _Measure("unique", ",".join(key)))
@@ -71,7 +75,7 @@ def measure_models(models: Mapping[str, DataFrame]) -> DataFrame:
     ]
     strays = orphans(models["fct_financials"].where("cik IS NOT NULL"), models["dim_company"])
     reports.append(_report(strays, "fct_financials", _Measure("relationships", "cik")))
-    unmapped = unmapped_revenue_tags(models["stg_companyfacts"], models["concept_map"])
+    unmapped = unmapped_revenue_tags(landed or models["stg_companyfacts"], models["concept_map"])
     coverage = _Measure("revenue_tags_mapped", "raw_tag", severity="warn")
     reports.append(_report(unmapped, "stg_companyfacts", coverage))
     return union_all(reports)

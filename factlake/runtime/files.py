@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -27,11 +29,6 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def last_match(self) -> str | None:
-        """Read as a glob: the name of the last path that matches it."""
-        matches = self._system.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -41,21 +38,32 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Write a file that does not exist yet."""
-        stream = self._system.create(self._path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        self._write(self._path, content)
 
     def create_text(self, text: str) -> bool:
-        """Make the file appear with all its text at once; false if it is there already."""
+        """Make the file appear with all its text at once; false if it is there already.
+
+        A rename on HDFS refuses to overwrite. On a local or mounted disk it would, so there the
+        finished file is linked to its name, which only one process can do.
+        """
         unfinished = self._path.suffix(f".{uuid4().hex}.unfinished")
-        stream = self._system.create(unfinished, False)
+        self._write(unfinished, text.encode("utf-8"))
         try:
-            stream.write(text.encode("utf-8"))
+            if self._system.getUri().getScheme() != "file":
+                return not self.exists() and self._system.rename(unfinished, self._path)
+            os.link(unfinished.toUri().getPath(), self._path.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(unfinished, False)
+
+    def _write(self, path: JavaObject, content: bytes) -> None:
+        stream = self._system.create(path, False)
+        try:
+            stream.write(content)
         finally:
             stream.close()
-        return not self.exists() and self._system.rename(unfinished, self._path)
 
 
 class OwnFolder(Location):

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A fetched body may take megabytes, and a reader holds a batch of them at once.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The jobs share many steps; keep their generated code, once for all threads of a JVM.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -33,6 +35,9 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        # No checksum file beside each file: writing one starts a process of its own.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.buffer.pageSize": "2m",
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "8g",

@@ -5,77 +5,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from urllib.parse import quote
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factlake.errors import MissingInputError
 from factlake.operators.joins import union_all
 from factlake.runtime.files import Location
-from factlake.sources.tables import empty_table
+from factlake.runtime.scratch import materialize_measuring
+from factlake.sources.folders import read_files, write_files
 
-_RUN_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
-_PLACE = r"/(\d{8}T\d{6}(?:\.\d{1,6})?)/(-?\d+)\.json\z"
-_PAYLOAD_SCHEMA = "payload_id bigint, fetched_at timestamp_ntz, body string"
+_PLACE = r"\A(\w+)/(\d{8}T\d{6}(?:\.\d{1,6})?)/(0|-?[1-9]\d*)\.json\z"
 
 
-def save_archive(payload_tables: Mapping[str, DataFrame], folder: str) -> int:
-    """Write each non-null body to a file of its own and return the number of files.
+@dataclass(frozen=True)
+class Archive:
+    """All ``files`` of a folder, of which ``documents`` lie where an archive would put them."""
+
+    files: DataFrame
+    documents: int
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """The documents of a payload table. One that is not UTF-8 text has a null body."""
+        own = self.files.where(F.col("source_table") == name)
+        return own.select("payload_id", "fetched_at", "body")
+
+    def strays(self) -> DataFrame:
+        """The other files, in the columns of ``read_files``."""
+        others = self.files.where("source_table IS NULL")
+        return others.select("file_name", "size_bytes", "body", "fault")
 
-    The tasks write straight to the folder, which pyarrow must be able to open on every executor,
-    as on a shared mount or HDFS. A retried task writes the same bytes under the same names. Spark
-    does not list files of zero bytes, so an empty body is saved as a line break.
-    """
+
+def save_archive(payload_tables: Mapping[str, DataFrame], folder: str) -> int:
+    """Write each non-null body, unchanged, to a file of its own and return the number of files."""
     # Formatting functions would pass the time through the session's zone; a cast does not.
     run = F.translate(F.col("fetched_at").cast("string"), " -:", "T")
     files = union_all(
         payloads.where("body IS NOT NULL").select(
-            F.concat(F.lit(f"{name}/"), run).alias("run"),
-            "payload_id",
-            F.expr("cast(if(body = '', chr(10), body) AS binary) AS content"),
+            F.format_string(f"{name}/%s/%d.json", run, "payload_id").alias("file_name"), "body"
         )
         for name, payloads in payload_tables.items()
     )
-    archive = Location(files.sparkSession, folder)
-    archive.make_folder()
-    address = quote(archive.qualified(), safe="/:@")
-
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(address)
-        for batch in batches:
-            for run in batch["run"].unique():
-                system.create_dir(f"{root}/{run}")
-            for run, payload_id, content in zip(*batch.columns, strict=True):
-                with system.open_output_stream(f"{root}/{run}/{payload_id}.json") as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["payload_id"])
+    return write_files(files, folder)
 
-    return files.mapInArrow(write_files, "payload_id bigint").count()
 
-
-def read_archive(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """The saved documents of the named payload tables; a table without a folder is empty.
-
-    A file that is not UTF-8 text gets a null body, and so ends up in the quarantine.
-    """
+def read_archive(spark: SparkSession, folder: str, names: Iterable[str]) -> Archive:
+    """Read a folder once, and tell the documents of the named payload tables from other files."""
     if not Location(spark, folder).exists():
         raise MissingInputError(f"archive folder {folder} not found")
-    return {name: _read_table(spark, f"{folder}/{name}") for name in names}
-
-
-def _read_table(spark: SparkSession, folder: str) -> DataFrame:
-    if not Location(spark, folder).exists():
-        return empty_table(spark, _PAYLOAD_SCHEMA)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    misplaced = F.raise_error(F.concat(F.lit("not named <run>/<payload_id>.json: "), "path"))
-    path = F.when(F.col("path").rlike(_PLACE), F.col("path")).otherwise(misplaced)
-    run = F.regexp_extract(path, _PLACE, 1)
-    return files.select(
-        F.regexp_extract(path, _PLACE, 2).cast("bigint").alias("payload_id"),
-        F.to_timestamp_ntz(run, F.lit(_RUN_FORMAT)).alias("fetched_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    table, run, number = (F.regexp_extract("file_name", _PLACE, group) for group in (1, 2, 3))
+    run = F.regexp_replace(run, r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3 $4:$5:")
+    placed = read_files(spark, folder).withColumns(
+        {"payload_id": number.try_cast("bigint"), "fetched_at": run.try_cast("timestamp_ntz")}
+    )
+    in_place = table.isin(*names) & F.expr("payload_id IS NOT NULL AND fetched_at IS NOT NULL")
+    files, seen = materialize_measuring(
+        placed.withColumn("source_table", F.when(in_place, table)), documents=F.count(
+            "source_table"
+        )
     )
+    return Archive(files, seen["documents"])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factlake.functions.json_shapes import (
     ANYTHING,
@@ -23,7 +25,10 @@ from factlake.functions.json_shapes import (
     read_as,
 )
 from factlake.functions.keys import DIGITS_PATTERN
+from factlake.operators.joins import union_all
+from factlake.runtime.scratch import cached, materialize_measuring
 from factlake.runtime.sizing import spread_if_small
+from factlake.sources.large_documents import parse_unlimited
 
 _FACT = Record(
     required={"val": NUMBER, "accn": TEXT},
@@ -127,35 +132,72 @@ FEEDS_BY_TABLE = {
     "lookup_payloads": (CONCEPT_FEED, FRAME_FEED),
 }
 
+_NOT_JSON = "not one JSON value"
 
-def validate(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add ``reason``: why a body is not a document of its feed, null if it is one."""
-    return _validated(payloads, feeds).drop("json")
+# Spark's parser limits the length of keys, texts and numbers, the depth, and the whole size. Only a
+# body like this can be a valid document although that parser refuses it.
+_MAY_EXCEED_LIMITS = r"""octet_length(body) > 1000
+    AND startswith(btrim(body, ' \t\r\n'), '{') AND endswith(btrim(body, ' \t\r\n'), '}')"""
+_DOUBTFUL = f"reason <=> '{_NOT_JSON}' AND {_MAY_EXCEED_LIMITS}"
+_REJECTED_BODY = "if(reason IS NULL, NULL, body)"
 
 
-def parse(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's rows with either a typed ``document``, or a ``reason`` and the rejected ``body``."""
-    checked = _validated(payloads.where(feed.owns_row()), [feed])
-    document = f"if(reason IS NULL, {read_as('json', feed.shape)}, NULL)"
-    return _evaluate_once(checked, "document", document).selectExpr(
-        "payload_id", "fetched_at", "document", "reason", "if(reason IS NULL, NULL, body) AS body"
+def validate(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add ``reason``: why a body is not a document of its feed. Valid rows lose their body."""
+    judged = _validated(payloads, feeds).drop("json").withColumn("body", F.expr(_REJECTED_BODY))
+    doubtful = f"{_DOUBTFUL} AND ({' OR '.join(feed.owns_row() for feed in feeds)}) IS TRUE"
+    judged, seen = materialize_measuring(judged, doubtful=F.count_if(F.expr(doubtful)))
+    if not seen["doubtful"]:
+        return judged
+    again = (parse_unlimited(judged.where(doubtful).where(f.owns_row()), f.shape) for f in feeds)
+    return union_all(
+        [judged.where(f"NOT ({doubtful})"), *(rows.drop("document") for rows in again)]
     )
 
 
+@contextmanager
+def parsed_once(payloads: DataFrame, feed: Feed) -> Iterator[DataFrame]:
+    """A feed's rows with either a typed ``document``, or a ``reason`` and the rejected ``body``.
+
+    They are cached for the length of the block.
+    """
+    with cached(_parse(payloads, feed)) as parsed:
+        doubtful = parsed.where(_DOUBTFUL).drop("document")
+        if not doubtful.count():
+            yield parsed
+            return
+        with cached(parse_unlimited(doubtful, feed.shape)) as again:
+            yield parsed.where(f"NOT ({_DOUBTFUL})").unionByName(again)
+
+
 def valid_only(parsed: DataFrame) -> DataFrame:
-    """The typed documents among the rows that ``parse`` returned."""
+    """The typed documents among parsed rows."""
     return parsed.where("reason IS NULL").select("payload_id", "fetched_at", "document")
 
 
 def documents(payloads: DataFrame, feed: Feed) -> DataFrame:
     """A feed's valid documents: ``payload_id``, ``fetched_at`` and the typed ``document``."""
-    return valid_only(parse(payloads, feed))
+    own = spread_if_small(payloads.where(feed.owns_row()), "payload_id").where(_MAY_EXCEED_LIMITS)
+    refused = _evaluate_once(own, "refused", f"{parse_whole('body')} IS NULL").where("refused")
+    doubtful, seen = materialize_measuring(refused, rows=F.count("*"))
+    usual = valid_only(_parse(payloads, feed))
+    if not seen["rows"]:
+        return usual
+    return usual.unionByName(valid_only(parse_unlimited(doubtful, feed.shape)))
+
+
+def _parse(payloads: DataFrame, feed: Feed) -> DataFrame:
+    checked = _validated(payloads.where(feed.owns_row()), [feed])
+    document = f"if(reason IS NULL, {read_as('json', feed.shape)}, NULL)"
+    return _evaluate_once(checked, "document", document).selectExpr(
+        "payload_id", "fetched_at", "document", "reason", f"{_REJECTED_BODY} AS body"
+    )
 
 
 def _validated(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     by_feed = [f"WHEN {feed.owns_row()} THEN {problem_in('json', feed.shape)}" for feed in feeds]
     reason = f"""CASE WHEN body IS NULL THEN 'no body'
-                      WHEN json IS NULL THEN 'not one JSON value'
+                      WHEN json IS NULL THEN '{_NOT_JSON}'
                       {" ".join(by_feed)}
                       ELSE 'unknown feed' END"""
     parsed = _evaluate_once(spread_if_small(payloads, "payload_id"), "json", parse_whole("body"))

@@ -1,15 +1,62 @@
-"""Ways to merge rows into a keyed table. Each returns the number of rows that it wrote."""
+"""Merging rows into a keyed table by rewriting the partitions that change, and only those."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factlake.operators.changes import change_log
 from factlake.operators.ranking import first_per_group
-from factlake.runtime.scratch import staged
-from factlake.sources.warehouse import Draft, Table
+from factlake.runtime.sizing import broadcast_if_small
+from factlake.sources.layout import EVERYONE, Issuers, issuer_bucket
+from factlake.sources.warehouse import Draft, Release, Table, Warehouse
+
+# How many appends a partition collects before ``compact`` rewrites its table.
+MAX_APPENDS = 16
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Rows for a table that can be read while their draft is open, and whom they concern."""
+
+    rows: DataFrame
+    size: int
+    issuers: Issuers
+    partitions: set[str]
+
+
+def stored_versions(release: Release, table: Table, batch: Batch) -> DataFrame:
+    """The table's rows with the keys of a batch, looked up in the buckets of its issuers."""
+    key = list(table.key)
+    keys = broadcast_if_small(batch.rows.select(key))
+    return release.read(table, batch.issuers).join(keys, key, "left_semi")
+
+
+def upsert(draft: Draft, table: Table, rows: DataFrame, deleted: str = "false") -> Batch:
+    """Store rows of distinct keys in place of the stored rows of these keys.
+
+    Rows for which the SQL condition ``deleted`` holds remove their key instead. A row may move to
+    another partition; the one that it leaves is then rewritten too.
+    """
+    if not draft.has(table):
+        size = draft.replace(table, rows.where(f"NOT ({deleted})"))
+        return Batch(draft.read(table), size, EVERYONE, draft.partitions(table))
+    batch = _staged(draft, table, rows)
+    if not batch.size:
+        return batch
+    key, touched = list(table.key), set(batch.partitions)
+    if not set(table.partition_by) <= set(key):
+        left = stored_versions(draft, table, batch).select(draft.layout(table).partition())
+        touched.update(name for (name,) in left.distinct().collect())
+    stored = draft.read_partitions(table, touched)
+    kept = stored.join(broadcast_if_small(batch.rows.select(key)), key, "left_anti")
+    added = batch.rows.where(f"NOT ({deleted})").select(stored.columns)
+    draft.replace_partitions(table, touched, kept.unionByName(added))
+    return batch
 
 
 def merge(
@@ -17,41 +64,77 @@ def merge(
     table: Table,
     rows: DataFrame,
     resolve: Callable[[DataFrame, DataFrame], DataFrame],
-) -> int:
-    """Write what ``resolve`` makes of rows with distinct keys and the stored rows of these keys.
-
-    The rows are staged first. Spark then knows their size, and looks a small batch up in a scan of
-    the stored table instead of shuffling that table.
-    """
+) -> Batch:
+    """Upsert what ``resolve`` makes of rows with distinct keys and their stored versions."""
     if not draft.has(table):
-        return draft.replace(table, rows)
-    with staged(rows) as fresh:
-        stored = draft.read(table, within=fresh.select(*table.key))
-        return draft.upsert(table, resolve(fresh, stored))
+        return upsert(draft, table, rows)
+    fresh = _staged(draft, table, rows)
+    if not fresh.size:
+        return fresh
+    return upsert(draft, table, resolve(fresh.rows, stored_versions(draft, table, fresh)))
 
 
-def insert_unseen(draft: Draft, table: Table, rows: DataFrame) -> int:
-    """Add the rows whose key is not stored yet, and leave stored rows as they are."""
-    key = list(table.key)
-    return merge(draft, table, rows, lambda fresh, stored: fresh.join(stored, key, "left_anti"))
-
-
-def overwrite_keys(draft: Draft, table: Table, rows: DataFrame) -> int:
+def overwrite_keys(draft: Draft, table: Table, rows: DataFrame) -> Batch:
     """Store rows of distinct keys, skipping those that are stored just so already."""
     return merge(draft, table, rows, lambda fresh, stored: change_log(stored, fresh, table.key))
 
 
-def merge_best(draft: Draft, table: Table, rows: DataFrame, order: Sequence[str]) -> int:
+def merge_best(draft: Draft, table: Table, rows: DataFrame, order: Sequence[str]) -> Batch:
     """Keep the first row in ``order`` for each key, whenever it arrives. A tie writes nothing."""
+    best = first_per_group(rows, table.key, order)
+    return merge(draft, table, best, partial(outranking, table.key, order))
 
-    def outranking(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        challengers = fresh.selectExpr("*", "true AS is_new")
-        contest = challengers.unionByName(stored.selectExpr("*", "false AS is_new"))
-        return first_per_group(contest, table.key, [*order, "is_new"]).where("is_new")
 
-    return merge(draft, table, first_per_group(rows, table.key, order), outranking)
+def outranking(
+    key: Sequence[str], order: Sequence[str], fresh: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """The fresh rows that come before any stored row of their key."""
+    challengers = fresh.selectExpr("*", "true AS is_new")
+    contest = challengers.unionByName(stored.selectExpr("*", "false AS is_new"))
+    return first_per_group(contest, key, [*order, "is_new"]).where("is_new").drop("is_new")
 
 
-def apply_change_log(draft: Draft, table: Table, log: DataFrame) -> int:
-    """Apply the inserts, updates and deletes of a ``change_log`` to a stored table."""
-    return draft.upsert(table, log, deleted="change = 'delete'")
+def insert_unseen(draft: Draft, table: Table, rows: DataFrame) -> int:
+    """Append the rows whose key is not stored yet, and return their number."""
+    if not draft.has(table):
+        return draft.replace(table, rows)
+    fresh, key = _staged(draft, table, rows), list(table.key)
+    if not fresh.size:
+        return 0
+    known = stored_versions(draft, table, fresh).select(key)
+    return draft.append(table, fresh.rows.join(known, key, "left_anti"))
+
+
+def replace_issuers(draft: Draft, table: Table, issuers: Issuers, rows: DataFrame) -> None:
+    """Make ``rows`` all that the table holds of these issuers."""
+    if not draft.has(table) or not (~issuers).chosen:
+        draft.replace(table, rows)
+        return
+    touched = draft.partitions(table, issuers)
+    if issuers.buckets > draft.layout(table).buckets:
+        rows = rows.unionByName((~issuers).among(draft.read_partitions(table, touched)))
+    draft.replace_partitions(table, touched, rows)
+
+
+def compact(warehouse: Warehouse, max_appends: int = MAX_APPENDS) -> list[str]:
+    """Rewrite the tables that many small appends have built, and name them. No row changes."""
+    with warehouse.publishing() as draft:
+        for table in draft.tables():
+            if len(draft.folders(table)) > (max_appends + 1) * len(draft.partitions(table)):
+                draft.replace(table, draft.read(table))
+    return list(draft.changes())
+
+
+def _staged(draft: Draft, table: Table, rows: DataFrame) -> Batch:
+    """Issuers are noted in the finest buckets of any table, so that they can be followed there."""
+    layout, buckets = draft.layout(table), 1
+    if layout.buckets:
+        published = draft.origin
+        buckets = max([layout.buckets, *(published.layout(t).buckets for t in published.tables())])
+    copy, seen = draft.stage(
+        rows,
+        buckets=F.collect_set(F.expr(issuer_bucket(buckets))),
+        partitions=F.collect_set(layout.partition()),
+    )
+    issuers = Issuers(buckets, frozenset(seen["buckets"]))
+    return Batch(copy, seen["size"], issuers, set(seen["partitions"]))

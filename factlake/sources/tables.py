@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from importlib.resources import files
 from typing import Protocol
 
+from pyarrow.csv import read_csv
 from pyspark.sql import DataFrame, SparkSession
 
 from factlake.errors import MissingInputError
 from factlake.runtime.files import Location
+from factlake.sources.warehouse import Table, Warehouse
 
 SCHEMAS = {
     "company_facts": (
@@ -49,6 +52,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def default_concept_map(spark: SparkSession) -> DataFrame:
+    """The ten US GAAP tags under which the five concepts are usually filed."""
+    with files(__package__).joinpath("default_concept_map.csv").open("rb") as source:
+        return spark.createDataFrame(read_csv(source), SCHEMAS["concept_map"])
+
+
 class NamedTables(Protocol):
     """Anything that gives an input table by its name: ``InputTables``, or a dict of DataFrames."""
 
@@ -57,7 +66,11 @@ class NamedTables(Protocol):
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    A warehouse will do as well: its bronze tables then stand for the landed ones, and the concept
+    map is the one it was built with. Where there is no concept map, the default one is used.
+    """
 
     spark: SparkSession
     folder: str
@@ -71,11 +84,16 @@ class InputTables:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def __contains__(self, name: str) -> bool:
-        return name in self.stand_ins or Location(self.spark, self.path(name)).exists()
+        return name in self.stand_ins or self._has_files(name) or self._stored(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.stand_ins:
             return self.stand_ins[name]
+        if not self._has_files(name):
+            if (stored := self._stored(name)) is not None:
+                return stored
+            if name == "concept_map":
+                return default_concept_map(self.spark)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
 
     def optional(self, name: str) -> DataFrame:
@@ -93,7 +111,18 @@ class InputTables:
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.parquet(path)
 
+    def _has_files(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
+
+    def _stored(self, name: str) -> DataFrame | None:
+        release = Warehouse(self.spark, self.folder).latest()
+        table = Table("bronze" if name in LANDED_TABLES else "staging", name)
+        if release.has(table):
+            return release.read(table)
+        begun = name in LANDED_TABLES and any(t.namespace == "bronze" for t in release.tables())
+        return empty_table(self.spark, SCHEMAS[name]) if begun else None
+
     def _existing_path(self, name: str) -> str:
-        if not Location(self.spark, self.path(name)).exists():
+        if not self._has_files(name):
             raise MissingInputError(f"input table {name} not found at {self.path(name)}")
         return self.path(name)

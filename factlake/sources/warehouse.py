@@ -1,11 +1,11 @@
-"""Tables as plain Parquet folders that are written first and published afterwards.
+"""Tables as partitioned Parquet folders that are written first and published afterwards.
 
-Every write goes to a new folder. When a job has finished, one small JSON file, the release, names
-the folders of each table along with the job's cursor. So readers never see unfinished work, a
-stopped job leaves everything as it was, and earlier releases stay readable. Nothing is ever
-overwritten or deleted::
+Every write goes to a new folder. When a job has finished, one JSON file, the release, names the
+current folder of each partition along with the job's cursor. So readers never see unfinished work,
+a stopped job leaves everything as it was, and earlier releases stay readable. Reading a table is a
+plain scan of the named folders. Nothing is ever overwritten or deleted::
 
-    <root>/<namespace>/<table>/write_id=<id>/[<partition>=<value>/]part-*.parquet
+    <root>/<namespace>/<table>/write_id=<id>/[issuer_bucket=<n>/][<column>=<value>/]part-*.parquet
     <root>/_releases/<version>.json
 """
 
@@ -14,44 +14,41 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Container, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
-from itertools import count
-from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from factlake.errors import ConcurrentWriteError, MissingInputError, SchemaChangeError
-from factlake.operators.joins import lookup_join
-from factlake.operators.ranking import first_per_group
 from factlake.runtime.files import Location
-from factlake.runtime.scratch import scratch_path
+from factlake.runtime.scratch import Relay, scratch_path
+from factlake.sources.layout import EVERYONE, Issuers, Layout, bucket_scale
 
 log = logging.getLogger(__name__)
 
 # The types that an append may add a column of.
 ADDABLE_TYPES = ("bigint", "int", "double", "string", "date", "boolean")
 
-# How many appends or upserts a table collects before ``Warehouse.compact`` folds them.
-MAX_LATER_WRITES = 16
-
-_BOOKKEEPING = [StructField("is_deleted", BooleanType()), StructField("write_id", StringType())]
-_PUBLISH_ATTEMPTS = 5
-_publish_lock = Lock()
+_PUBLISH_ATTEMPTS = 10
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One with a ``key`` (never null) takes upserts, one without takes appends."""
+    """A stored table. Its ``key``, if it has one, is never null.
+
+    It has a folder for each value of the integer columns ``partition_by``, and for each of
+    ``buckets`` hashes of ``cik``: a power of two, which the session's bucket scale multiplies.
+    """
 
     namespace: str
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    buckets: int = 0
     file_format: str = "parquet"
 
     def __str__(self) -> str:
@@ -80,32 +77,29 @@ class Release:
         """What ``job`` remembered when it last published; empty before its first run."""
         return self.entries.get(job, {}).get("progress", {})
 
-    def read(self, table: Table, within: DataFrame | None = None) -> DataFrame:
-        """The table's rows: its last full write, with all later writes applied.
+    def folders(self, table: Table) -> list[str]:
+        """The folders that hold the table's rows, each as ``<write>/<partition>``."""
+        return self._entry(table)["folders"]
 
-        With ``within``, only the rows that agree with one of its rows in all of its columns.
-        """
+    def schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self._entry(table)["schema"])
+
+    def layout(self, table: Table) -> Layout:
+        return Layout(**self._entry(table)["layout"])
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            if within is None:
-                return rows
-            return lookup_join(rows, within.distinct(), within.columns, "left_semi")
-
-        first, *later = self.writes(table)
-        rows = wanted(self._scan(table, [first] if table.key else [first, *later]))
-        if table.key and later:
-            keys = list(table.key)
-            untouched = rows.join(self._scan(table, later).select(keys), keys, "left_anti")
-            changed = wanted(self._net_effect(table, later).where("NOT is_deleted"))
-            rows = untouched.unionByName(changed)
-        return rows.select(self._schema(table).names)
-
-    def written_since(self, earlier: Release, table: Table) -> DataFrame:
-        """The rows written after an earlier release, deleted ones included. No others differ."""
-        known = earlier.writes(table) if earlier.has(table) else []
-        recent = [write for write in self.writes(table) if write not in known]
-        rows = self._net_effect(table, recent) if recent else self.read(table).limit(0)
-        return rows.select(self._schema(table).names)
+    def partitions(self, table: Table, issuers: Issuers = EVERYONE) -> set[str]:
+        """The partitions in which the table may have rows of these issuers."""
+        return self.layout(table).holding(issuers, map(_partition_of, self.folders(table)))
+
+    def read(self, table: Table, issuers: Issuers = EVERYONE) -> DataFrame:
+        """The table's rows, or those of some issuers from just their buckets."""
+        return issuers.among(self.read_partitions(table, self.partitions(table, issuers)))
+
+    def read_partitions(self, table: Table, partitions: Container[str]) -> DataFrame:
+        home, schema = self.warehouse.folder(table), self.schema(table)
+        paths = [f"{home}/{f}" for f in self.folders(table) if _partition_of(f) in partitions]
+        rows = self.warehouse.spark.read.load(paths, table.file_format, schema, basePath=home)
+        return rows.select(schema.names)
 
     def register_views(self, namespace: str) -> list[str]:
         """Make each non-empty table of a namespace a session view ``<namespace>_<table>``."""
@@ -113,63 +107,51 @@ class Release:
         for table in self.tables():
             if table.namespace != namespace:
                 continue
-            if any(write["rows"] for write in self.writes(table)):
+            if self.folders(table):
                 self.read(table).createOrReplaceTempView(table.view_name)
                 registered.append(table.view_name)
             else:
                 self.warehouse.spark.catalog.dropTempView(table.view_name)
         return sorted(registered)
 
-    def writes(self, table: Table) -> list[dict[str, Any]]:
-        """The ``id`` and number of ``rows`` of each folder of the table, oldest first."""
+    def _entry(self, table: Table) -> dict[str, Any]:
         if not self.has(table):
             raise MissingInputError(f"table {table} not found in {self.warehouse.root}")
-        return self.entries[str(table)]["writes"]
-
-    def _schema(self, table: Table) -> StructType:
-        return StructType.fromJson(self.entries[str(table)]["schema"])
-
-    def _scan(self, table: Table, writes: list[dict[str, Any]]) -> DataFrame:
-        folder = self.warehouse.folder(table)
-        return self.warehouse.spark.read.load(
-            [f"{folder}/write_id={write['id']}" for write in writes],
-            format=table.file_format,
-            schema=StructType(self._schema(table).fields + _BOOKKEEPING),
-            basePath=folder,
-        )
-
-    def _net_effect(self, table: Table, writes: list[dict[str, Any]]) -> DataFrame:
-        rows = self._scan(table, writes)
-        if table.key and len(writes) > 1:
-            return first_per_group(rows, table.key, ["write_id DESC"])
-        return rows
+        return self.entries[str(table)]
 
 
 class Draft(Release):
     """The next release while a job writes it. It reads its own writes; nobody else does."""
 
-    def __init__(self, origin: Release) -> None:
+    def __init__(self, origin: Release, cleanup: ExitStack) -> None:
         super().__init__(origin.warehouse, origin.version + 1, dict(origin.entries))
         self.origin = origin
-        self._write_numbers = count()
+        self._cleanup = cleanup
 
     def changes(self) -> dict[str, Any]:
         """The entries of the tables and jobs that differ from the release before."""
         return {name: e for name, e in self.entries.items() if self.origin.entries.get(name) != e}
 
-    def just_written(self, table: Table) -> DataFrame:
-        """The rows that this draft wrote to a table."""
-        return self.written_since(self.origin, table)
-
     def remember(self, job: str, **progress: Any) -> None:
         """Keep a job's cursor. It is published together with the rows, or not at all."""
         self.entries[job] = {"progress": {**self.progress(job), **progress}}
 
+    def stage(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """A scratch copy that lasts as long as the draft, with its ``size`` and other measures."""
+        relay = Relay()
+        self._cleanup.callback(relay.release)
+        return relay.store_measuring(rows, size=F.count("*"), **measures)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
-        write = self._write(table, rows)
-        self._record(table, rows.schema, [write])
-        return write["rows"]
+        layout = Layout(table.buckets * bucket_scale(rows.sparkSession), table.partition_by)
+        return self._write(table, rows, rows.schema, layout, [])
+
+    def replace_partitions(self, table: Table, partitions: Container[str], rows: DataFrame) -> int:
+        """Put ``rows`` in the place of some partitions. All others keep their files."""
+        kept = [folder for folder in self.folders(table) if _partition_of(folder) not in partitions]
+        schema = self.schema(table)
+        return self._write(table, rows.select(schema.names), schema, self.layout(table), kept)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, and any columns they bring, to a table that is created if absent.
@@ -178,50 +160,31 @@ class Draft(Release):
         """
         if not self.has(table):
             return self.replace(table, rows)
-        schema = _widened(self._schema(table), rows.schema)
-        return 0 if rows.isEmpty() else self._extend(table, schema, rows)
-
-    def upsert(self, table: Table, rows: DataFrame, deleted: str = "false") -> int:
-        """Store rows of distinct keys in place of the stored rows of these keys.
-
-        Rows for which the SQL condition ``deleted`` holds remove their key instead. Only the
-        given rows are written, whatever the size of the table.
-        """
-        if not self.has(table):
-            return self.replace(table, rows.where(f"NOT ({deleted})"))
-        schema = self._schema(table)
-        return self._extend(table, schema, rows.selectExpr(*schema.names, f"{deleted} is_deleted"))
-
-    def fold(self, table: Table) -> None:
-        """Fold a table's later writes into one; into its first write once they outgrow it."""
-        first, *later = self.writes(table)
-        if sum(write["rows"] for write in later) >= first["rows"]:
-            self.replace(table, self.read(table))
-        else:
-            folded = self._write(table, self._net_effect(table, later).drop("write_id"))
-            self._record(table, self._schema(table), [first, folded])
-
-    def _extend(self, table: Table, schema: StructType, rows: DataFrame) -> int:
-        write = self._write(table, rows)
-        if write["rows"]:
-            self._record(table, schema, [*self.writes(table), write])
-        return write["rows"]
-
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, Any]:
-        write_id = f"v{self.version:010d}-{next(self._write_numbers):06d}-{uuid4().hex[:12]}"
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.save(
-            f"{self.warehouse.folder(table)}/write_id={write_id}",
+        schema = _widened(self.schema(table), rows.schema)
+        if rows.isEmpty():
+            return 0
+        return self._write(table, rows, schema, self.layout(table), self.folders(table))
+
+    def _write(
+        self, table: Table, rows: DataFrame, schema: StructType, layout: Layout, kept: list[str]
+    ) -> int:
+        write, seen = f"write_id=v{self.version:010d}-{uuid4().hex[:12]}", Observation()
+        measures = F.count("*").alias("rows"), F.collect_set(layout.partition()).alias("partitions")
+        layout.ordered(layout.dealt(rows).observe(seen, *measures)).write.save(
+            f"{self.warehouse.folder(table)}/{write}",
             format=table.file_format,
-            partitionBy=list(table.partition_by) or None,
+            partitionBy=layout.columns or None,
+            ignoreNullFields=False,
         )
-        row_count = written.get["rows"]
-        log.info("wrote %d rows for %s", row_count, table)
-        return {"id": write_id, "rows": row_count}
-
-    def _record(self, table: Table, schema: StructType, writes: list[dict[str, Any]]) -> None:
-        entry = {"table": asdict(table), "schema": schema.jsonValue(), "writes": writes}
-        self.entries[str(table)] = entry
+        written = seen.get
+        self.entries[str(table)] = {
+            "table": asdict(table),
+            "schema": schema.jsonValue(),
+            "layout": asdict(layout),
+            "folders": kept + [f"{write}/{name}" for name in sorted(written["partitions"])],
+        }
+        log.info("wrote %d rows for %s", written["rows"], table)
+        return written["rows"]
 
 
 class Warehouse:
@@ -239,14 +202,18 @@ class Warehouse:
     def folder(self, table: Table) -> str:
         return f"{self.root}/{table.namespace}/{table.name}"
 
-    def create_namespaces(self, *namespaces: str) -> None:
-        for namespace in namespaces:
-            Location(self.spark, f"{self.root}/{namespace}").make_folder()
-
     def latest(self) -> Release:
-        """The current release; version 0 is the empty warehouse."""
-        name = Location(self.spark, f"{self.root}/_releases/*.json").last_match()
-        return self.release(int(name.removesuffix(".json"))) if name else Release(self, 0, {})
+        """The current release; version 0 is the empty warehouse.
+
+        Versions have no gaps, so the last is found in logarithmic time and without a listing.
+        """
+        version, step = 0, 1
+        while step:
+            if self._release_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return self.release(version) if version else Release(self, 0, {})
 
     def release(self, version: int) -> Release:
         """The warehouse exactly as it was published under ``version``."""
@@ -267,41 +234,34 @@ class Warehouse:
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
         """Write any number of tables. All become visible when the block ends, none if it fails."""
-        draft = Draft(self.latest())
-        yield draft
-        if draft.changes():
-            self._publish(draft)
-
-    def compact(
-        self, max_later_writes: int = MAX_LATER_WRITES, only: Container[str] | None = None
-    ) -> list[str]:
-        """Fold the writes of tables that have collected too many. No table's rows change."""
-        with self.publishing() as draft:
-            for table in draft.tables():
-                crowded = len(draft.writes(table)) > max_later_writes + 1
-                if crowded and (only is None or str(table) in only):
-                    draft.fold(table)
-        return list(draft.changes())
+        with ExitStack() as cleanup:
+            draft = Draft(self.latest(), cleanup)
+            yield draft
+            if draft.changes():
+                self._publish(draft)
 
     def _publish(self, draft: Draft) -> None:
         """Put the draft's changes on top of whatever other jobs have published meanwhile."""
         changes, expected = draft.changes(), draft.origin.entries
-        with _publish_lock:
-            for _ in range(_PUBLISH_ATTEMPTS):
-                head = self.latest()
-                clashes = [name for name in changes if head.entries.get(name) != expected.get(name)]
-                if clashes:
-                    raise ConcurrentWriteError(f"another job changed {', '.join(clashes)}")
-                text = json.dumps(head.entries | changes, indent=1)
-                if self._release_file(head.version + 1).create_text(text):
-                    log.info("published release %d: %s", head.version + 1, ", ".join(changes))
-                    return
+        for _ in range(_PUBLISH_ATTEMPTS):
+            head = self.latest()
+            clashes = [name for name in changes if head.entries.get(name) != expected.get(name)]
+            if clashes:
+                raise ConcurrentWriteError(f"another job changed {', '.join(clashes)}")
+            text = json.dumps(head.entries | changes, indent=1)
+            if self._release_file(head.version + 1).create_text(text):
+                log.info("published release %d: %s", head.version + 1, ", ".join(changes))
+                return
         raise ConcurrentWriteError(f"could not add a release to {self.root}")
 
     def _release_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_releases/{version:010d}.json")
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. No column is ever retyped or dropped."""
     kinds = {column.name.lower(): column.dataType.simpleString() for column in stored}

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from factlake.operators.joins import union_all
 from factlake.plans.documents.flatten import fact_rows, filing_rows
-from factlake.sources.feeds import FACTS_FEED, PROFILE_FEED, documents
-from factlake.sources.merges import merge
+from factlake.sources.feeds import FACTS_FEED, PROFILE_FEED, parsed_once, valid_only
+from factlake.sources.merges import Batch, merge, stored_versions
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Draft, Table
 from factlake.streaming.runner import StreamJob
 
-FILING_REGISTER = Table("monitoring", "filing_register", key=("cik", "accn"))
+FILING_REGISTER = Table("monitoring", "filing_register", key=("cik", "accn"), buckets=8)
 FILING_ALERTS = Table("monitoring", "filing_alerts")
-FILING_MATCHES = Table("monitoring", "filing_matches", key=("cik", "accn"))
+FILING_MATCHES = Table("monitoring", "filing_matches", key=("cik", "accn"), buckets=8)
 ARRIVALS = Table("monitoring", "arrivals")
 
 # The columns of the keyed tables, and the aggregate that combines two partial results of each.
@@ -48,10 +48,10 @@ def filing_alert_stream(tables: InputTables, files_per_batch: int | None = None)
     )
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        _accumulate(draft, FILING_REGISTER, batch, _REGISTER_TOTALS)
-        new = draft.just_written(FILING_REGISTER)
+        seen = _accumulate(draft, FILING_REGISTER, batch, _REGISTER_TOTALS)
+        new = seen.rows
         if draft.origin.has(FILING_REGISTER):
-            known = draft.origin.read(FILING_REGISTER, within=new.select("cik", "accn"))
+            known = stored_versions(draft.origin, FILING_REGISTER, seen)
             new = new.join(known, ["cik", "accn"], "left_anti")
         draft.append(FILING_ALERTS, new.select("cik", "accn", "form", "filed", "first_loaded_at"))
 
@@ -85,25 +85,29 @@ def filing_match_stream(tables: InputTables, files_per_batch: int | None = None)
                      ELSE 'matched' END AS status"""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        listed = filing_rows(documents(batch.where("is_profile"), PROFILE_FEED)).selectExpr(
-            "cik", "accession_number AS accn", "fetched_at AS listed_at"
-        )
-        delivered = fact_rows(documents(batch.where("NOT is_profile"), FACTS_FEED)).selectExpr(
-            "cik", "accn", "fetched_at AS facts_at"
-        )
-        sightings = listed.dropna().unionByName(delivered, allowMissingColumns=True)
-        _accumulate(draft, FILING_MATCHES, sightings, _MATCH_TOTALS, status)
+        with (
+            parsed_once(batch.where("is_profile"), PROFILE_FEED) as profiles,
+            parsed_once(batch.where("NOT is_profile"), FACTS_FEED) as facts,
+        ):
+            listed = filing_rows(valid_only(profiles)).selectExpr(
+                "cik", "accession_number AS accn", "fetched_at AS listed_at"
+            )
+            delivered = fact_rows(valid_only(facts)).selectExpr(
+                "cik", "accn", "fetched_at facts_at"
+            )
+            sightings = listed.dropna().unionByName(delivered, allowMissingColumns=True)
+            _accumulate(draft, FILING_MATCHES, sightings, _MATCH_TOTALS, status)
 
     return StreamJob("filing_match_stream", both_feeds, apply_batch)
 
 
 def _accumulate(
     draft: Draft, table: Table, rows: DataFrame, totals: Mapping[str, str], *derived: str
-) -> None:
+) -> Batch:
     """Add rows to the table's totals per key, and renew the SQL columns ``derived`` from those."""
 
     def combined(parts: DataFrame) -> DataFrame:
         measures = [F.expr(f"{how}({name}) AS {name}") for name, how in totals.items()]
         return parts.groupBy(*table.key).agg(*measures).selectExpr("*", *derived)
 
-    merge(draft, table, combined(rows), lambda fresh, stored: combined(fresh.unionByName(stored)))
+    return merge(draft, table, combined(rows), lambda new, old: combined(new.unionByName(old)))

@@ -68,4 +68,3 @@ class StreamJob:
             else:
                 # A stateful stream saves its state only while its batch is read.
                 batch.write.format("noop").mode("append").save()
-        warehouse.compact(only=draft.changes())
