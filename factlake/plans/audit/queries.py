@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factlake.functions.moments import moment
-from factlake.plans.audit import loads, reconcile, sketches
+from factlake.plans.audit import loads, reconcile, sketches, trail
 from factlake.plans.documents.flatten import fact_rows, frame_rows
 from factlake.plans.ingest.facts import FACTS, compact_landed_facts, run_report
+from factlake.plans.marts.financials import mapped_facts
+from factlake.plans.marts.models import Models
 from factlake.sources.feeds import FACTS_FEED, FRAME_FEED, documents
 from factlake.sources.tables import LANDED_TABLES, InputTables
 from factlake.sources.warehouse import Warehouse
@@ -28,9 +30,9 @@ def bronze_snapshot_diff(
     landed, warehouse = InputTables(spark, data_dir)["company_facts"], Warehouse.temporary(spark)
     compact_landed_facts(warehouse, landed.where(F.col("loaded_at") < moment(cut_off)))
     old_version = warehouse.latest().version
-    compact_landed_facts(warehouse, landed)
+    compact_landed_facts(warehouse, landed.where(F.col("loaded_at") >= moment(cut_off)))
     old, new = warehouse.release(old_version), warehouse.latest()
-    return loads.snapshot_changes(old.read(FACTS), new.written_since(old, FACTS))
+    return loads.snapshot_changes(old.read(FACTS), new.read(FACTS))
 
 
 def cursor_missed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,10 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty text and estimated distinct values of every column of the landed tables."""
     tables = InputTables(spark, data_dir)
     return sketches.column_profile({name: tables[name] for name in LANDED_TABLES})
+
+
+def financials_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact, filing and loads behind each authoritative value, and the rule by which it won."""
+    tables = InputTables(spark, data_dir)
+    versions = mapped_facts(tables["company_facts"], tables["concept_map"])
+    return trail.audit_trail(Models(tables).normalized(), versions)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factlake.plans.history import periods, versions
-from factlake.plans.marts.models import IN_DOLLARS, Models
+from factlake.plans.history import calendar_years, periods, versions
+from factlake.plans.marts.metrics import FLOWS
+from factlake.plans.marts.models import ANNUAL, IN_DOLLARS, Models, of_concepts
 from factlake.sources.tables import InputTables
 from factlake.sources.warehouse import Table, Warehouse
 
@@ -48,3 +49,9 @@ def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_streaks(spark: SparkSession, data_dir: str, min_years: int = 3) -> DataFrame:
     """Unbroken runs of yearly revenue growth and their compound growth rate."""
     return periods.revenue_streaks(Models.from_folder(spark, data_dir).annual_metrics(), min_years)
+
+
+def calendarized_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual revenue and net income spread over calendar years, whatever the fiscal year's end."""
+    flows = Models.from_folder(spark, data_dir).authoritative(ANNUAL, of_concepts(*FLOWS))
+    return calendar_years.calendarize(flows)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factlake.plans.history.versions import values_as_known
-from factlake.plans.market import backtest, prices
+from factlake.plans.market import backtest, currencies, prices
+from factlake.plans.marts.financials import authoritative
 from factlake.plans.marts.models import ANNUAL, IN_DOLLARS, Models, of_concepts
+from factlake.runtime.scratch import materialize
 from factlake.sources.tables import InputTables
 
 
@@ -44,3 +46,9 @@ def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_earnings(models: Models, quotes: DataFrame) -> DataFrame:
     results = models.normalized(ANNUAL, IN_DOLLARS, of_concepts(*backtest.RESULT_CONCEPTS))
     return backtest.with_known_earnings(quotes, models.dimension(), values_as_known(results))
+
+
+def currency_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every authoritative value in dollars, at the rates that filings in two currencies imply."""
+    normalized = materialize(Models.from_folder(spark, data_dir).normalized().drop("fact_id"))
+    return currencies.in_dollars(authoritative(normalized), currencies.implied_rates(normalized))

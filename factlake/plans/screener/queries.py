@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factlake.plans.marts.models import Models
-from factlake.plans.screener import screens
+from factlake.plans.screener import pages, screens
 from factlake.runtime.scratch import materialize
+from factlake.sources.warehouse import Warehouse
 
 
 def screen_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +63,10 @@ def peer_comparison(
 def _industry_mart(models: Models, industry: str | None) -> DataFrame:
     """The mart's rows for one industry; the facts of all others never reach a shuffle."""
     return models.for_issuers(models.dimension().where(F.col("industry") == industry)).annual_mart()
+
+
+def publish_company_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every company's page as JSON and read it back; one row on each of its charts."""
+    models, warehouse = Models.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    pages.publish_pages(warehouse, models.dimension(), models.annual_mart())
+    return pages.page_summary(warehouse.read(pages.COMPANY_PAGES))

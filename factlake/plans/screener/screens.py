@@ -27,7 +27,7 @@ _SCREEN_COLUMNS = (
     "debt_to_equity",
     "revenue_growth_yoy",
 )
-_PEER_COLUMNS = (
+PEER_COLUMNS = (
     "cik",
     "ticker",
     "name",
@@ -37,6 +37,7 @@ _PEER_COLUMNS = (
     "roe",
     "debt_to_equity",
 )
+PEER_ORDER = ("revenue DESC NULLS LAST", "ticker NULLS LAST", "cik")
 
 
 def marts_available(warehouse: Warehouse) -> bool:
@@ -94,8 +95,8 @@ def filter_options(mart: DataFrame) -> DataFrame:
            AS (filter_name, choice, year)"""
     )
     offered = choices.where("choice IS NOT NULL").distinct()
-    numbered = with_position(offered, ["filter_name"], ["year DESC", "choice"])
-    return numbered.selectExpr("filter_name", "choice", "cast(position AS int) AS position")
+    position = "row_number() OVER (PARTITION BY filter_name ORDER BY year DESC, choice) AS position"
+    return offered.selectExpr("filter_name", "choice", position)
 
 
 def companies_by_ticker(dimension: DataFrame) -> DataFrame:
@@ -134,9 +135,8 @@ def peer_lists(mart: DataFrame, cik: int | None, years: Mapping[str, int | None]
         .selectExpr("basis", "industry", "coalesce(year, latest) AS fiscal_year")
     )
     peers = mart.join(F.broadcast(one_row_per_basis), ["industry", "fiscal_year"])
-    order = ["revenue DESC NULLS LAST", "ticker NULLS LAST", "cik"]
-    numbered = with_position(peers.select("basis", *_PEER_COLUMNS), ["basis"], order)
-    return numbered.select("basis", "position", *_PEER_COLUMNS)
+    numbered = with_position(peers.select("basis", *PEER_COLUMNS), ["basis"], PEER_ORDER)
+    return numbered.select("basis", "position", *PEER_COLUMNS)
 
 
 def company_peers(mart: DataFrame, cik: int, fiscal_year: int | None = None) -> DataFrame:
