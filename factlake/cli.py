@@ -22,25 +22,28 @@ from pyspark.sql import functions as F
 from factlake import plans
 from factlake.errors import FactlakeError, InvalidArgumentError
 from factlake.plans.audit.reconcile import request_unlanded_filings
-from factlake.plans.builds import full, incremental
+from factlake.plans.builds import cycle, full, incremental
 from factlake.plans.concepts.draft import read_concept_map
+from factlake.plans.concepts.usage import concept_entries
 from factlake.plans.documents.quarantine import screen_payloads
-from factlake.plans.ingest import bronze, facts, sensor, universe
+from factlake.plans.ingest import bronze, facts, importing, sensor, universe
 from factlake.plans.marts.metrics import METRICS
 from factlake.plans.marts.tables import DIM_COMPANY, MODEL_SIZES, MODEL_TEST_RESULTS
 from factlake.plans.quality.checks import blocking_failures
-from factlake.plans.screener import screens
+from factlake.plans.screener import pages, screens
 from factlake.runtime.files import Location
 from factlake.session import create_session
+from factlake.sources import merges
 from factlake.sources.archive import save_archive
+from factlake.sources.catalog import register_release
 from factlake.sources.feeds import FEEDS_BY_TABLE
-from factlake.sources.tables import InputTables
-from factlake.sources.warehouse import MAX_LATER_WRITES, Warehouse
+from factlake.sources.tables import LANDED_TABLES, InputTables, default_concept_map
+from factlake.sources.warehouse import Warehouse
 from factlake.streaming.jobs import STREAM_JOBS
 
 SUCCESS, FAILED, REFUSED = 0, 1, 3
 
-# Results are shown up to this many rows; ``--output`` writes them whole.
+# Results are shown up to this many rows, or to ``--limit``; ``--output`` writes them whole.
 SHOWN_ROWS = 100
 
 
@@ -55,22 +58,28 @@ class Call:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    @property
+    def on_bronze(self) -> bool:
+        """Whether the warehouse's own bronze tables take the place of the landed ones."""
+        return not self.options.input or bool(vars(self.options).get("from_bronze"))
+
     @property
     def inputs(self) -> InputTables:
-        tables = InputTables(self.spark, self.options.input)
+        tables = InputTables(self.spark, self.options.input or self.options.warehouse)
         if path := vars(self.options).get("concept_map"):
             tables = tables.replacing(concept_map=read_concept_map(self.spark, path))
         if (tickers := vars(self.options).get("tickers")) is not None:
             request = self.spark.range(1).select(F.col("id"), F.lit(tickers))
             tables = tables.replacing(universe_requests=request.toDF("request_id", "tickers"))
         if vars(self.options).get("from_bronze"):
-            tables = tables.replacing(**bronze.bronze_tables(self.warehouse.latest()))
+            stored = InputTables(self.spark, self.options.warehouse)
+            tables = tables.replacing(**{name: stored[name] for name in LANDED_TABLES})
         return tables
 
     def deliver(self, rows: DataFrame) -> int:
         output = self.options.output
         if not output:
-            rows.show(SHOWN_ROWS, truncate=False)
+            rows.show(self.options.limit, truncate=False)
         elif Location(self.spark, output).exists():
             raise InvalidArgumentError(f"{output} exists already; name a new folder")
         else:
@@ -97,8 +106,10 @@ def command(*options: _Option) -> Callable:
 
 
 INPUT = option("--input", "folder of input tables", required=True)
+ANY_INPUT = option("--input", "folder of input tables; without it, the warehouse's own are read")
 WAREHOUSE = option("--warehouse", "folder of the warehouse", required=True)
 OUTPUT = option("--output", "write the whole result to this new Parquet folder")
+LIMIT = option("--limit", "how many rows to show", type=int, default=SHOWN_ROWS)
 TICKERS = option("--tickers", "comma-separated tickers, in place of the request table")
 STRICT = option("--strict", "fail on an invalid document", action="store_true")
 CONCEPT_MAP = option("--concept-map", "CSV file to use in place of the concept map table")
@@ -108,7 +119,7 @@ YEAR = option("--year", "fiscal year", type=int)
 CIK = option("cik", "the company's number", type=int)
 
 
-@command(INPUT, WAREHOUSE, TICKERS)
+@command(INPUT, WAREHOUSE, TICKERS, LIMIT, OUTPUT)
 def seed(call: Call) -> int:
     """Resolve requested tickers to issuers and write the universe."""
     inputs = call.inputs
@@ -116,20 +127,20 @@ def seed(call: Call) -> int:
     return _report_refusals(call)
 
 
-@command(INPUT, WAREHOUSE, STRICT)
+@command(INPUT, WAREHOUSE, STRICT, LIMIT, OUTPUT)
 def validate(call: Call) -> int:
     """Check all fetched documents and quarantine the invalid ones."""
     inputs = call.inputs
     payloads = {name: inputs[name] for name in FEEDS_BY_TABLE}
     verdicts = screen_payloads(call.warehouse, payloads, call.options.strict)
     counts = verdicts.groupBy("source_table", "valid", "reason").count()
-    counts.orderBy("source_table", F.desc("count")).show(SHOWN_ROWS, truncate=False)
-    return SUCCESS
+    return call.deliver(counts.orderBy("source_table", F.desc("count")))
 
 
 @command(INPUT, WAREHOUSE, STRICT)
 def ingest(call: Call) -> int:
     """Load the documents of the seeded universe into the bronze tables."""
+    universe.require_issuers(call.warehouse.latest())
     return _report(bronze.ingest_universe(call.warehouse, call.inputs, call.options.strict))
 
 
@@ -149,7 +160,16 @@ def archive(call: Call) -> int:
 @command(WAREHOUSE, option("folder", "archive folder to read"), STRICT)
 def replay(call: Call) -> int:
     """Fill the bronze tables from saved JSON files."""
-    return _report(bronze.replay_archive(call.warehouse, call.options.folder, call.options.strict))
+    given = call.options
+    return _report(importing.replay_archive(call.warehouse, given.folder, given.strict))
+
+
+@command(WAREHOUSE, option("folder", "folder of JSON files, named in any way"), LIMIT, OUTPUT)
+def load(call: Call) -> int:
+    """Import any folder of JSON files into the bronze tables, and account for every file."""
+    imported = importing.import_folder(call.warehouse, call.options.folder).or_fail()
+    _report(imported.landed)
+    return call.deliver(imported.files.orderBy("file_name"))
 
 
 @command(INPUT, WAREHOUSE, option("years", "first and last fiscal year", type=int, nargs=2))
@@ -160,31 +180,37 @@ def backfill(call: Call) -> int:
     return _report({"facts reloaded": reloaded.count()})
 
 
-@command(INPUT, WAREHOUSE)
+@command(ANY_INPUT, WAREHOUSE, FROM_BRONZE)
 def poll(call: Call) -> int:
     """Request an ingest if new filings have landed, and a load for each listed one that has not."""
     landed, listed = map(call.inputs.optional, ("company_facts", "submission_payloads"))
-    runs = sensor.poll_new_filings(call.warehouse, landed)
+    if call.on_bronze:
+        with call.warehouse.publishing() as draft:
+            runs = int(sensor.poll_stored_facts(draft).decision == "run")
+    else:
+        runs = sensor.poll_new_filings(call.warehouse, landed)
     filings = request_unlanded_filings(call.warehouse, listed, landed)
     return _report({"ingest runs requested": runs, "filings requested": filings})
 
 
-@command(INPUT, WAREHOUSE, FROM_BRONZE, CONCEPT_MAP)
+@command(ANY_INPUT, WAREHOUSE, FROM_BRONZE, CONCEPT_MAP)
 def transform(call: Call) -> int:
     """Build and test the marts."""
     full.build_marts(call.warehouse, call.inputs)
     return _report_tests(call)
 
 
-@command(INPUT, WAREHOUSE, TICKERS, STRICT, CONCEPT_MAP)
+@command(INPUT, WAREHOUSE, TICKERS, STRICT, CONCEPT_MAP, LIMIT, OUTPUT)
 def run(call: Call) -> int:
     """Seed, ingest and transform in one go."""
     full.run_all_stages(call.warehouse, call.inputs, call.options.strict)
-    return max(_report_refusals(call), _report_tests(call))
+    refused = _report_refusals(call)
+    universe.require_issuers(call.warehouse.latest())
+    return max(refused, _report_tests(call))
 
 
 @command(
-    INPUT,
+    ANY_INPUT,
     WAREHOUSE,
     FROM_BRONZE,
     CONCEPT_MAP,
@@ -197,13 +223,20 @@ def refresh(call: Call) -> int:
     return REFUSED if blocking_failures(checks) else SUCCESS
 
 
-@command(INPUT, WAREHOUSE, CONCEPT_MAP)
+@command(ANY_INPUT, WAREHOUSE, FROM_BRONZE, CONCEPT_MAP)
 def update(call: Call) -> int:
     """Apply the loads since the last update to the marts."""
     changes = incremental.apply_new_loads(call.warehouse, call.inputs)
     return _report({"company-years changed": changes.count()})
 
 
+@command(INPUT, WAREHOUSE, STRICT, CONCEPT_MAP, LIMIT, OUTPUT)
+def operate(call: Call) -> int:
+    """Ingest, poll and update the marts for each fetched run that is new."""
+    log = cycle.run_cycles(call.warehouse, call.inputs, call.options.strict)
+    return call.deliver(log.orderBy(F.desc("fetched_at")))
+
+
 @command(
     INPUT,
     WAREHOUSE,
@@ -221,10 +254,10 @@ def stream(call: Call) -> int:
     return SUCCESS
 
 
-@command(WAREHOUSE, option("--keep", "later writes to allow", type=int, default=MAX_LATER_WRITES))
+@command(WAREHOUSE, option("--keep", "appends to allow", type=int, default=merges.MAX_APPENDS))
 def compact(call: Call) -> int:
-    """Fold the appends and upserts of tables that have collected many."""
-    return _report({"tables compacted": len(call.warehouse.compact(call.options.keep))})
+    """Rewrite the tables that have collected many small appends."""
+    return _report({"tables compacted": len(merges.compact(call.warehouse, call.options.keep))})
 
 
 @command(
@@ -244,50 +277,78 @@ def screen(call: Call) -> int:
     )
 
 
-@command(WAREHOUSE, CIK, METRIC, OUTPUT)
+@command(WAREHOUSE, CIK, METRIC, LIMIT, OUTPUT)
 def series(call: Call) -> int:
     """Show one company's metric over the years."""
     mart = screens.published(call.warehouse)
     return call.deliver(screens.company_series(mart, call.options.cik, call.options.metric))
 
 
-@command(WAREHOUSE, CIK, YEAR, OUTPUT)
+@command(WAREHOUSE, CIK, YEAR, LIMIT, OUTPUT)
 def peers(call: Call) -> int:
     """Rank a company's industry by revenue."""
     mart = screens.published(call.warehouse)
     return call.deliver(screens.company_peers(mart, call.options.cik, call.options.year))
 
 
-@command(WAREHOUSE, OUTPUT)
+@command(WAREHOUSE, LIMIT, OUTPUT)
 def companies(call: Call) -> int:
     """List the companies in ticker order."""
     dimension = screens.published(call.warehouse, DIM_COMPANY)
     return call.deliver(screens.companies_by_ticker(dimension).orderBy("position"))
 
 
-@command(WAREHOUSE, OUTPUT)
+@command(WAREHOUSE, LIMIT, OUTPUT)
 def filters(call: Call) -> int:
     """List the industries and fiscal years that can be screened."""
     offered = screens.filter_options(screens.published(call.warehouse))
     return call.deliver(offered.orderBy("filter_name", "position"))
 
 
-@command(WAREHOUSE, option("statement", "Spark SQL over views named <namespace>_<table>"), OUTPUT)
+@command(WAREHOUSE)
+def publish(call: Call) -> int:
+    """Write each company's page, and the peer lists, as JSON for a dashboard."""
+    dimension = screens.published(call.warehouse, DIM_COMPANY)
+    written = pages.publish_pages(call.warehouse, dimension, screens.published(call.warehouse))
+    return _report({"pages published": written})
+
+
+@command(option("name", "a tag or a concept"), CONCEPT_MAP, LIMIT, OUTPUT)
+def lookup(call: Call) -> int:
+    """Show the concept of a tag, or the tags of a concept, in the default or a given map."""
+    path = call.options.concept_map
+    concept_map = read_concept_map(call.spark, path) if path else default_concept_map(call.spark)
+    return call.deliver(concept_entries(concept_map, call.options.name))
+
+
+@command(WAREHOUSE, option("--prefix", "put before each database name", default=""))
+def register(call: Call) -> int:
+    """Enter the current tables in Spark's catalog as <namespace>.<table>, for any SQL client."""
+    return _report({"tables": len(register_release(call.warehouse.latest(), call.options.prefix))})
+
+
+@command(WAREHOUSE, option("statement", "Spark SQL"), LIMIT, OUTPUT)
 def sql(call: Call) -> int:
-    """Run SQL on the current release of the warehouse."""
-    release = call.warehouse.latest()
-    for table in release.tables():
-        release.read(table).createOrReplaceTempView(table.view_name)
+    """Run SQL on the models by their names, and on any stored table as <namespace>_<table>."""
+    full.register_all_views(call.warehouse)
     return call.deliver(call.spark.sql(call.options.statement))
 
 
-@command(INPUT, option("name", "the query to run"), OUTPUT)
+@command(
+    option("name", "the query to run"),
+    ANY_INPUT,
+    option("--warehouse", "folder of the warehouse to query"),
+    LIMIT,
+    OUTPUT,
+)
 def query(call: Call) -> int:
-    """Run any query of the library on a folder of input tables."""
-    known, name = named_queries(), call.options.name
-    if name not in known:
-        raise InvalidArgumentError(f"unknown query {name!r}: choose from {', '.join(known)}")
-    return call.deliver(known[name](call.spark, call.options.input))
+    """Run any query of the library on a folder of input tables, or on a warehouse."""
+    known, given = named_queries(), call.options
+    if given.name not in known:
+        raise InvalidArgumentError(f"unknown query {given.name!r}: choose from {', '.join(known)}")
+    if bool(given.input) == bool(given.warehouse):
+        raise InvalidArgumentError("give either --input or --warehouse")
+    return call.deliver(known[given.name](call.spark, given.input or given.warehouse))
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -338,7 +399,7 @@ def _report_refusals(call: Call) -> int:
     refusals = call.warehouse.read(universe.REFUSALS)
     if refusals.isEmpty():
         return SUCCESS
-    refusals.orderBy("request_id").show(SHOWN_ROWS, truncate=False)
+    call.deliver(refusals.orderBy("request_id"))
     return REFUSED
 
 
