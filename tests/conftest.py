@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from factlake import Warehouse, create_session
+from factlake.session import LOCAL_JVM_OPTIONS
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = create_session(local_cores=4)
+    # The tests run thousands of tiny plans once each, which the optimizing compiler only slows.
+    options = (*LOCAL_JVM_OPTIONS, "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m")
+    session = create_session(4, {"spark.driver.extraJavaOptions": " ".join(options)})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -24,6 +27,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

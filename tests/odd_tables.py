@@ -9,7 +9,7 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.support import CONCEPT_MAP
+from tests.support import CONCEPT_MAP, directory_body, fact, payload, profile
 
 CIKS = [0, 1, 2, 3, 4, 5, 7, 10, 12345678901]
 TICKERS = ["AA", "aa", "BB", "Cc", "DD", " AA", "ÉÉ", "éé", "😀", "ｚ"]
@@ -34,6 +34,7 @@ TAGS = [(row["taxonomy"], row["raw_tag"]) for row in CONCEPT_MAP] * 3 + [
     ("dei", "CommonSharesInIssue"),
 ]
 WRONG_VALUES = [None, True, 7, 1.5, "n/a", "", "12", "2021-02-30", "2021-2-3", 2**31, 2**63, [], {}]
+WRONG_VALUES += [2021.0, "2021.00"]
 DRAFT_LINES = [
     "raw_tag,taxonomy,standard_concept,sign,notes",
     "Sales,us-gaap,revenue,+1,",
@@ -59,7 +60,37 @@ DRAFT_LINES = [
 
 def odd_tables(seed: int, facts: int = 2500) -> dict[str, list[dict]]:
     """All input tables as lists of rows."""
-    random = Random(seed)
+    complete = _complete_issuer()
+    drawn = _drawn_tables(Random(seed), facts)
+    return {name: rows + complete.get(name, []) for name, rows in drawn.items()}
+
+
+def _complete_issuer() -> dict[str, list[dict]]:
+    """What chance seldom gives: every figure, landed and fetched, with a gap and a wild margin."""
+    figures = {"Sales": 2.0, "Profit": 50.0, "Holdings": 90.0, "Capital": 40.0, "Debts": 50.0}
+    years = (2018, 2021, 2022, 2023)
+    tags = {
+        tag: {
+            "units": {"USD": [{"val": value, "accn": f"{y}", "fy": y, "fp": "FY"} for y in years]}
+        }
+        for tag, value in figures.items()
+    }
+    document = json.dumps({"cik": 50, "entityName": "x", "facts": {"us-gaap": tags}})
+    in_trusts = {"sic_description": INDUSTRIES[0], "loaded_at": datetime(2025, 2, 1)}
+    return {
+        "company_facts": [
+            fact(cik=50, fy=year, raw_tag=tag, value=value, loaded_at=LOADS[0])
+            for year in years
+            for tag, value in figures.items()
+        ],
+        "submissions": [profile(cik="50", **in_trusts), profile(tickers="AA", **in_trusts)],
+        "facts_payloads": [payload(500, document, fetched_at=RUNS[0])],
+        "ticker_payloads": [payload(500, directory_body((50, "ACME")), fetched_at=RUNS[-1])],
+        "universe_requests": [{"request_id": 500, "tickers": "ACME"}],
+    }
+
+
+def _drawn_tables(random: Random, facts: int) -> dict[str, list[dict]]:
     landed = _landed_facts(random, facts)
     return {
         "company_facts": landed,
@@ -118,6 +149,15 @@ def _landed_facts(random: Random, count: int) -> list[dict]:
     rows = [_fact(random) for _ in range(count)]
     for _ in range(count // 2):
         rows.append(_landed_again(random, _landed_again(random, random.choice(rows))))
+    # An unusually large load, and versions whose fields differ only in where a separator falls.
+    rows += [_fact(random) | {"cik": 7, "loaded_at": LOADS[-2]}] * 150
+    for row in random.sample(rows, 40):
+        rows.append(_landed_again(random, row) | {"accn": "x|y"})
+        rows.append(_landed_again(random, row) | {"unit": f"{row['unit']}|x", "accn": "y"})
+    # Issuers that stopped filing.
+    rows += [
+        _fact(random) | {"cik": cik, "fp": "FY", "filed": date(2019, 3, 1)} for cik in range(20, 40)
+    ]
     random.shuffle(rows)
     return rows
 
@@ -178,6 +218,7 @@ def _facts_document(random: Random, landed: list[dict]) -> dict:
     facts: dict = {"empty": {}, "us-gaap": {"Unused": {"units": random.choice([{}, {"USD": []}])}}}
     for row in random.choices(own, k=random.randrange(25)):
         described = {"label": random.choice([None, "A", "a", ""]), "units": {}}
+        described["description"] = random.choice([None, "About it", "About"])
         tag = facts.setdefault(row["taxonomy"], {}).setdefault(row["raw_tag"], described)
         entry = _fact_entry(random, _landed_again(random, row))
         tag["units"].setdefault(row["unit"], []).append(entry)
@@ -193,6 +234,7 @@ def _profile_document(random: Random) -> dict:
         "form": some("10-K", ""),
         "filingDate": some("2024-02-29", "2025-01-01"),
         "primaryDocument": some("a.htm"),
+        "primaryDocDescription": some("Annual report", ""),
     }
     return {
         "cik": _written_cik(random),
@@ -200,6 +242,10 @@ def _profile_document(random: Random) -> dict:
         "tickers": some(*TICKERS, ""),
         "sicDescription": random.choice(INDUSTRIES),
         "Sic": 5,
+        "sic": random.choice([None, "1000", "2000"]),
+        "exchanges": some("North", "South"),
+        "stateOfIncorporation": random.choice([None, "QD"]),
+        "fiscalYearEnd": random.choice([None, "0630"]),
         "filings": _seldom(random, {"recent": recent}, {}, {"recent": {}}),
     }
 
@@ -222,6 +268,7 @@ def _lookups(random: Random, landed: list[dict]) -> list[dict]:
         entries = [_fact_entry(random, _landed_again(random, row)) for _ in range(3)]
         data = [entry | issuer | _seldom(random, {}, {"cik": 99}) for entry in entries]
         period = {"ccp": "CY2020", "uom": row["unit"], "pts": random.choice([None, 9, "3"])}
+        period["label"] = random.choice([None, "A frame"])
         return head | issuer | period | {"units": {row["unit"]: entries}, "data": data}
 
     return [
@@ -234,7 +281,7 @@ def _payloads(random: Random, count: int, document) -> list[dict]:
     return [
         {
             "payload_id": number,
-            "request_cik": 1,
+            "request_cik": number % 25,
             "fetched_at": random.choice(RUNS),
             "body": _body(random, document()),
         }

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -115,10 +117,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with the folder's input tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 
@@ -137,11 +138,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not differing, f"{len(differing)} rows differ, such as {differing[0]}"
 
 
-def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
-    """The same columns and rows as the named SQL definition gives on the folder."""
+def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> pa.Table:
+    """The same columns and rows as the named SQL definition gives on the folder; returns these."""
     expected = run_sql(data_dir, definition(name))
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+    return expected
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -155,6 +157,23 @@ def executed_plan(rows: DataFrame) -> str:
     return physical_plan(rows)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Blank out some files for a while, keeping their size and time, so that opening one fails."""
+    saved = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+
+    def overwrite(blank: bool) -> None:
+        for file, (content, modified) in saved.items():
+            file.write_bytes(bytes(len(content)) if blank else content)
+            os.utime(file, ns=(modified, modified))
+
+    overwrite(blank=True)
+    try:
+        yield
+    finally:
+        overwrite(blank=False)
+
+
 def stop(*_arguments, **_options) -> None:
     """Stands in for a step at which a job is killed."""
     raise InterruptedError("stopped by the test")

@@ -25,8 +25,8 @@ def test_a_draft_is_split_into_map_and_refusals_and_a_missing_header_is_reported
     assert "does not start with the header" in caplog.text
 
 
-def test_the_example_map_covers_every_concept(spark):
-    path = Path(__file__).parents[1] / "examples" / "us_gaap_concept_map.csv"
+def test_the_default_map_passes_the_guardrails_and_covers_every_concept(spark):
+    path = Path(__file__).parents[1] / "factlake" / "sources" / "default_concept_map.csv"
     concepts = tuples(draft.read_concept_map(spark, str(path)), "standard_concept")
     assert {concept for (concept,) in concepts} == set(CONCEPTS)
 

@@ -10,11 +10,12 @@ from tests.support import CONCEPT_MAP, directory_body, fact, facts_body, payload
 
 @pytest.fixture
 def inputs(spark, tmp_path):
+    annual = {"val": 4711, "fy": 2024, "fp": "FY", "filed": "2025-02-01"}
     folder = write_tables(
         tmp_path / "in",
         ticker_payloads=[payload(1, directory_body((1, "ACME"), (2, "APEX")))],
         submission_payloads=[payload(1, json.dumps({"cik": "1", "name": "Acme Tools"}))],
-        facts_payloads=[payload(1, facts_body(1, {"val": 4711, "fy": 2024, "fp": "FY"}))],
+        facts_payloads=[payload(1, facts_body(1, annual))],
         company_facts=[fact(cik=3)],
         concept_map=CONCEPT_MAP,
     )
@@ -54,3 +55,47 @@ def test_any_query_can_be_written_out(spark, inputs, tmp_path):
     assert spark.read.parquet(output).count() == 1
     assert main(["query", "facts_normalized", *inputs, "--output", output]) == FAILED
     assert main(["query", "no_such_query", *inputs]) == FAILED
+
+
+def test_a_new_session_works_on_from_the_warehouse_alone(spark, inputs, store, capsys):
+    assert main(["run", *inputs, *store, "--tickers", "acme"]) == SUCCESS
+    for view in spark.catalog.listTables():
+        spark.catalog.dropTempView(view.name)
+    for command, shown in [
+        (["poll"], "ingest runs requested: 1"),
+        (["poll", *inputs, "--from-bronze"], "ingest runs requested: 0"),
+        (["update"], "company-years changed: 0"),
+        (["query", "restatement_history"], "accession_number"),
+        (["query", "financials_audit_trail"], "4711.0"),
+        (["sql", "SELECT value FROM stg_companyfacts"], "4711.0"),
+        (["publish"], "pages published: 1"),
+    ]:
+        capsys.readouterr()
+        assert main([*command, *store]) == SUCCESS
+        assert shown in capsys.readouterr().out
+
+
+def test_a_folder_of_json_files_is_enough_for_a_screen(spark, store, tmp_path, capsys):
+    (tmp_path / "json").mkdir()
+    assert main(["load", str(tmp_path / "json"), *store]) == FAILED
+    assert "nothing to load" in capsys.readouterr().err
+
+    years = [{"val": 4711, "fy": year, "fp": "FY", "accn": str(year)} for year in range(1900, 2020)]
+    (tmp_path / "json" / "facts.json").write_text(facts_body(1, *years, tag="Revenues"))
+    (tmp_path / "json" / "profile.json").write_text('{"cik": "1", "name": "Acme"}')
+    assert main(["load", str(tmp_path / "json"), *store]) == SUCCESS
+    assert main(["transform", *store]) == SUCCESS
+    capsys.readouterr()
+    assert main(["screen", "--limit", "110", *store]) == SUCCESS
+    assert sum("Acme" in line for line in capsys.readouterr().out.splitlines()) == 110
+
+
+def test_an_ingest_without_an_accepted_request_fails(inputs, store, capsys):
+    assert main(["seed", *inputs, *store, "--tickers", "TYPO"]) == REFUSED
+    assert main(["ingest", *inputs, *store]) == FAILED
+    assert "universe is missing" in capsys.readouterr().err
+
+
+def test_single_tags_are_looked_up_in_the_default_map(spark, capsys):
+    assert main(["lookup", "ProfitLoss"]) == SUCCESS
+    assert "net_income" in capsys.readouterr().out

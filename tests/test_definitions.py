@@ -7,12 +7,15 @@ from factlake.definitions import has_definition
 from tests.support import assert_matches_definition, write_tables
 
 QUERIES = named_queries()
+NULL_BY_DEFINITION = {"dim_company": ["valid_to"]}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 def test_on_odd_rows(spark, odd_dir, configure, name):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)
+    expected = assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)
+    unexercised = [c for c in expected.column_names if expected[c].null_count == expected.num_rows]
+    assert unexercised == NULL_BY_DEFINITION.get(name, []), "the odd rows must fill every column"
 
 
 @pytest.mark.parametrize(

@@ -5,20 +5,25 @@ from datetime import date
 
 import pytest
 
+from factlake import InputTables
 from factlake.errors import InvalidInputError
 from factlake.plans.audit.reconcile import LOAD_REQUESTS, request_unlanded_filings
 from factlake.plans.documents import flatten
 from factlake.plans.documents.quarantine import quarantine_table, screen_payloads
 from factlake.sources import feeds
-from tests.support import fact, facts_body, frame, payload, tuples
+from factlake.sources.large_documents import parse_unlimited
+from tests.support import assert_same_rows, directory_body, fact, facts_body, frame, payload, tuples
 
 GOOD = facts_body(1, {})
 
 
 def reasons(spark, feed, bodies):
-    rows = [payload(number, body) for number, body in enumerate(bodies)]
-    checked = feeds.validate(frame(spark, feed.source_table, rows), [feed])
-    return [reason for _, reason in tuples(checked, "payload_id", "reason")]
+    """Why each body is invalid. The parser for large documents has to agree on which ones are."""
+    payloads = frame(spark, feed.source_table, [payload(n, body) for n, body in enumerate(bodies)])
+    found = dict(tuples(feeds.validate(payloads, [feed]), "payload_id", "reason"))
+    again = tuples(parse_unlimited(payloads.dropna(), feed.shape), "payload_id", "reason")
+    assert all((reason is None) == (found[number] is None) for number, reason in again)
+    return list(found.values())
 
 
 def profile_body(**keys):
@@ -32,6 +37,7 @@ def test_harmless_variations_are_valid(spark):
         facts_body(2**63 - 1, {"fy": None, "fp": None, "end": None, "unknown": [None]}),
         facts_body(1, {"end": "2024-02-29", "accn": "", "form": "line\nbreak é"}),
         facts_body(1),
+        facts_body(1.0, {"fy": 2021.0}, {"fy": "2021.0"}),
         '{"facts": {}, "entityName": "", "cik": 1, "CIK": "other"}',
     ]
     assert reasons(spark, feeds.FACTS_FEED, bodies) == [None] * len(bodies)
@@ -87,6 +93,55 @@ def test_facts_are_typed_and_repeats_stay(spark):
     ]
 
 
+def test_documents_beyond_the_limits_of_the_usual_parser_are_valid_and_flatten(spark):
+    long_tag, nested = "T" * 60_000, "[" * 1100 + "]" * 1100
+    bodies = [
+        facts_body(1, {"fy": "2021.0", "end": "2021-12-31"}, tag=long_tag),
+        facts_body(2, {"unknown": "x" * 25_000_000}),
+        facts_body(3, {"unknown": None}).replace("null", nested),
+        facts_body(4, {"val": "n/a"}, tag=long_tag),
+        facts_body(5, {}, tag=long_tag)[:-1],
+    ]
+    found = reasons(spark, feeds.FACTS_FEED, bodies)
+    assert found[:3] == [None] * 3
+    assert found[3].endswith("val: expected a finite number") and found[4] == "not one JSON value"
+
+    payloads = frame(spark, "facts_payloads", [payload(n, body) for n, body in enumerate(bodies)])
+    expected = [
+        (1, long_tag, 2021, date(2021, 12, 31)),
+        (2, "Sales", None, None),
+        (3, "Sales", None, None),
+    ]
+    with feeds.parsed_once(payloads, feeds.FACTS_FEED) as parsed:
+        for documents in (feeds.valid_only(parsed), feeds.documents(payloads, feeds.FACTS_FEED)):
+            assert tuples(
+                flatten.fact_rows(documents), "cik", "raw_tag", "fy", "end_date"
+            ) == expected
+
+
+@pytest.mark.parametrize(
+    ("feed", "to_rows"),
+    [
+        (feeds.FACTS_FEED, flatten.fact_rows),
+        (feeds.PROFILE_FEED, flatten.filing_rows),
+        (feeds.FRAME_FEED, flatten.frame_rows),
+    ],
+)
+def test_both_parsers_read_odd_documents_alike(spark, odd_dir, feed, to_rows):
+    payloads = InputTables(spark, odd_dir)[feed.source_table].where(feed.owns_row()).dropna()
+    in_python = feeds.valid_only(parse_unlimited(payloads, feed.shape))
+    assert_same_rows(to_rows(in_python), to_rows(feeds.documents(payloads, feed)))
+
+
+def test_a_large_directory_page_keeps_its_later_keys(spark):
+    body = directory_body((1, "A"), exchange="North", lot_size=100, **{"k" * 60_000: 1})
+    pages = feeds.documents(
+        frame(spark, "ticker_payloads", [payload(1, body)]), feeds.DIRECTORY_FEED
+    )
+    later = flatten.directory_rows(pages).selectExpr("string(exchange)", "int(lot_size)")
+    assert tuples(later) == [("North", 100)]
+
+
 @pytest.fixture
 def payloads(spark):
     return {"facts_payloads": frame(spark, "facts_payloads", [payload(1, GOOD), payload(2, "{")])}

@@ -11,6 +11,7 @@ from factlake import InputTables
 from factlake.errors import InvalidArgumentError, InvalidInputError, MissingInputError
 from factlake.plans.documents.quarantine import quarantine_table
 from factlake.plans.ingest import bronze, directory, facts, profiles, sensor, universe
+from factlake.plans.ingest.importing import replay_archive
 from factlake.plans.ingest.versions import latest_facts
 from factlake.sources.archive import read_archive, save_archive
 from factlake.sources.warehouse import Warehouse
@@ -161,7 +162,7 @@ def test_missing_inputs_are_named(spark, warehouse, tmp_path):
     with pytest.raises(MissingInputError, match="universe"):
         bronze.ingest_universe(warehouse, tables)
     with pytest.raises(MissingInputError, match="archive"):
-        bronze.replay_archive(warehouse, str(tmp_path / "nowhere"))
+        replay_archive(warehouse, str(tmp_path / "nowhere"))
 
 
 def test_ingesting_a_universe_twice_changes_nothing(spark, warehouse, tmp_path):
@@ -185,8 +186,8 @@ def test_an_archive_gives_back_what_was_saved(spark, tmp_path, configure):
     folder = str(tmp_path / "an archive 100%")
     moment = datetime(2026, 3, 8, 2, 30, 0, 1)
     rows = [payload(-1, '{\r\n "é": "😀"\n}\n', fetched_at=moment), payload(2, "<html>")]
-    saved = frame(spark, "ticker_payloads", [*rows, payload(3, None)])
-    assert save_archive({"ticker_payloads": saved}, folder) == 2
+    saved = frame(spark, "ticker_payloads", [*rows, payload(3, None), payload(4, "")])
+    assert save_archive({"ticker_payloads": saved}, folder) == 3
     restored = read_archive(spark, folder, ["ticker_payloads"])["ticker_payloads"]
     assert tuples(restored) == tuples(saved.dropna())
 
@@ -197,10 +198,11 @@ def test_a_replay_quarantines_unreadable_files_and_can_be_repeated(warehouse, tm
     (run / "1.json").write_text(json.dumps(json.loads(facts_body(1, {})), indent=2))
     # Made-up bytes that are not UTF-8.
     (run / "2.json").write_bytes(b'{"cik": "\xff\xfe"}')
-    assert bronze.replay_archive(warehouse, str(tmp_path / "archive"))["bronze.company_facts"] == 1
-    assert not any(bronze.replay_archive(warehouse, str(tmp_path / "archive")).values())
+    (run / "3.json").touch()
+    assert replay_archive(warehouse, str(tmp_path / "archive"))["bronze.company_facts"] == 1
+    assert not any(replay_archive(warehouse, str(tmp_path / "archive")).values())
     assert warehouse.latest().version == 1
-    assert tuples(warehouse.read(quarantine_table("facts_payloads")), "payload_id") == [(2,)]
+    assert tuples(warehouse.read(quarantine_table("facts_payloads")), "payload_id") == [(2,), (3,)]
 
 
 def test_the_sensor_requests_each_run_once_across_restarts(spark, warehouse, tmp_path):

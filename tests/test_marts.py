@@ -102,7 +102,7 @@ def test_refreshing_load_by_load_equals_a_full_build(spark, warehouse, odd_dir):
 
 def test_a_corrected_year_deletes_a_row_and_moves_the_next_growth(warehouse, landed):
     later = datetime(2025, 1, 1)
-    facts = [fact(fy=2018, value=50.0), fact(fy=2020), fact(cik=2)]
+    facts = [fact(fy=2018, value=50.0), fact(fy=2020), fact(cik=2), fact(cik=3)]
     incremental.apply_new_loads(warehouse, landed(facts))
     before = warehouse.latest()
 
@@ -113,7 +113,10 @@ def test_a_corrected_year_deletes_a_row_and_moves_the_next_growth(warehouse, lan
         (1, 2020, "update", None),
         (1, 2021, "insert", -0.5),
     ]
-    assert warehouse.latest().written_since(before, FCT_FINANCIALS).count() == 2
+    untouched = set(before.folders(FCT_FINANCIALS)) & set(
+        warehouse.latest().folders(FCT_FINANCIALS)
+    )
+    assert len(untouched) == 1
 
 
 def test_a_new_concept_map_is_applied_to_all_loads(warehouse, landed):

@@ -41,6 +41,12 @@ STREAMS = {
 }
 
 
+def stop_after_a_batch(publish, warehouse, draft):
+    publish(warehouse, draft)
+    if any("batch" in draft.progress(job) for job in draft.entries):
+        stop()
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_a_stop_after_publishing(
     spark, warehouse, odd_rows, tmp_path, monkeypatch, name
@@ -57,7 +63,8 @@ def test_shuffled_batches_with_a_stop_after_publishing(
         STREAM_JOBS[name](InputTables(spark, str(tmp_path)), 1).drain(warehouse)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Warehouse, "compact", stop)
+        publish = Warehouse._publish
+        patch.setattr(Warehouse, "_publish", lambda *call: stop_after_a_batch(publish, *call))
         drain_after(0)
     drain_after(1, 2)
     drain_after()

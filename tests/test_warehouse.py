@@ -1,5 +1,7 @@
 """Publishing, reading earlier releases, appends, upserts and compaction."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,8 +14,11 @@ from factlake.errors import (
     MissingInputError,
     SchemaChangeError,
 )
+from factlake.runtime.files import Location
 from factlake.runtime.scratch import SHARED_FOLDER_SETTING, shared_folder
-from tests.support import tuples
+from factlake.sources.catalog import register_release
+from factlake.sources.merges import compact, upsert
+from tests.support import physical_plan, tuples
 
 LOG = Table("bronze", "log")
 KEYED = Table("bronze", "keyed", key=("id",), partition_by=("fy",))
@@ -78,21 +83,54 @@ def test_an_empty_append_leaves_no_trace(warehouse, rows):
     assert sorted(Path(warehouse.root).rglob("*")) == files
 
 
-@pytest.mark.parametrize("untouched", [0, 20])
-def test_upserts_move_and_delete_keys_before_and_after_compaction(warehouse, rows, untouched):
-    others = [(100 + number, 2019) for number in range(untouched)]
-    warehouse.store(KEYED, rows((1, 2020), (2, 2020), (3, None), (4, 2020), *others))
+def test_upserts_move_and_delete_keys_and_leave_other_partitions_alone(warehouse, rows):
+    before = warehouse.store(KEYED, rows((1, 2020), (2, 2020), (3, None), (4, 2020), (9, 2019)))
     for changes in ([(1, 2021), (2, -1), (4, -1)], [(1, None), (4, 2022), (5, 2022)]):
         with warehouse.publishing() as draft:
-            draft.upsert(KEYED, rows(*changes), deleted="fy <=> -1")
-    expected = [(1, None), (3, None), (4, 2022), (5, 2022), *others]
-    assert tuples(warehouse.read(KEYED)) == expected
-    assert tuples(warehouse.read(KEYED).where("fy = 2020")) == []
-
-    assert warehouse.compact() == []
-    assert warehouse.compact(max_later_writes=1) == ["bronze.keyed"]
-    assert warehouse.compact(max_later_writes=1) == []
-    assert tuples(warehouse.read(KEYED)) == expected
+            upsert(draft, KEYED, rows(*changes), deleted="fy <=> -1")
+    after = warehouse.read(KEYED)
+    assert tuples(after) == [(1, None), (3, None), (4, 2022), (5, 2022), (9, 2019)]
+    assert tuples(after.where("fy = 2020")) == []
+    (kept,) = set(before.inputFiles()) & set(after.inputFiles())
+    assert "fy=2019" in kept
+    assert not re.search("Join|Exchange|Union", physical_plan(after))
+
+
+def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, warehouse):
+    spread = spark.range(0, 900, 1, 30).selectExpr("int(id)", "int(2020 + id % 3) AS fy")
+    assert len(warehouse.store(KEYED, spread).inputFiles()) == 3
+
+
+def test_compaction_joins_many_appends(warehouse, rows):
+    with warehouse.publishing() as draft:
+        for number in range(3):
+            draft.append(LOG, rows((number, 2020)))
+    assert compact(warehouse) == []
+    assert compact(warehouse, max_appends=1) == ["bronze.log"]
+    assert compact(warehouse, max_appends=1) == []
+    assert tuples(warehouse.read(LOG)) == [(number, 2020) for number in range(3)]
+
+
+def test_only_one_of_many_racing_writers_creates_a_release(spark, tmp_path):
+    for attempt in range(5):
+        file = Location(spark, str(tmp_path / f"{attempt}.json"))
+        with ThreadPoolExecutor(8) as pool:
+            won = list(pool.map(file.create_text, "01234567"))
+        assert won.count(True) == 1
+        assert file.read_text() == str(won.index(True))
+    assert len(list(tmp_path.iterdir())) == 5
+
+
+def test_the_catalog_shows_exactly_the_registered_release(spark, warehouse, rows):
+    warehouse.store(LOG, rows((7, 2020)))
+    warehouse.store(KEYED, rows((1, 2020), (2, 2020), (3, 2021)))
+    register_release(warehouse.latest(), "shop_")
+    with warehouse.publishing() as draft:
+        upsert(draft, KEYED, rows((1, None)))
+    assert tuples(spark.table("shop_bronze.keyed")) == [(1, 2020), (2, 2020), (3, 2021)]
+    assert register_release(warehouse.latest(), "shop_") == ["shop_bronze.keyed", "shop_bronze.log"]
+    assert tuples(spark.table("shop_bronze.keyed")) == [(1, None), (2, 2020), (3, 2021)]
+    assert tuples(spark.table("shop_bronze.log")) == [(7, 2020)]
 
 
 def test_only_tables_with_rows_get_a_view(spark, warehouse, rows):
