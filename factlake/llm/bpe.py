@@ -104,7 +104,9 @@ class Tokenizer:
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
         tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b"")
+        return pc.binary_join(
+            pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b""
+        )
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One buffer of ids, and the start and number of each piece's ids in it.

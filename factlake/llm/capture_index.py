@@ -57,8 +57,12 @@ def write_index(entries: DataFrame, folder: str, block_lines: int) -> None:
     spark = entries.sparkSession
     ship_library(spark)
     shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARDS)
-    ordered = entries.repartitionByRange(shards, "key", "entry").sortWithinPartitions("key", "entry")
-    write_shard = partial(_write_shard, f"{Location(spark, folder).qualified()}/blocks", block_lines)
+    ordered = entries.repartitionByRange(shards, "key", "entry").sortWithinPartitions(
+        "key", "entry"
+    )
+    write_shard = partial(
+        _write_shard, f"{Location(spark, folder).qualified()}/blocks", block_lines
+    )
     ordered.mapInArrow(write_shard, _SHARDS).hint("rebalance").write.parquet(f"{folder}/shards")
 
 

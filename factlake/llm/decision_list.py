@@ -142,7 +142,7 @@ def _prune(
     target: np.ndarray,
     rows: np.ndarray,
 ) -> Rule:
-    """The shortest beginning of a rule with the most right, less wrong, decisions on unseen rows."""
+    """The shortest beginning of a rule that does best, right less wrong, on unseen rows."""
 
     def worth(rule: Rule) -> int:
         decisions = target[rule.holds(measures) & rows]

@@ -20,8 +20,8 @@ from factlake.runtime.sizing import broadcast_if_small
 # The upper size bounds of neighbouring partitions differ by this factor.
 PARTITION_GROWTH = 1.5
 
-# Shuffling the corpus's shingles costs so much that the index may be broadcast up to this many times
-# the usual size, which is enough for about a million short items.
+# Shuffling the corpus's shingles costs so much that the index may be broadcast up to this many
+# times the usual size, which is enough for about a million short items.
 INDEX_ALLOWANCE = 16
 
 
@@ -85,7 +85,9 @@ def _sketched_items(benchmark: DataFrame, width: int, threshold: float) -> DataF
     starts = _shingle_starts(words, width)
     shingled = worded.where(F.size(words) > 0).distinct().select(
         _wording(words).alias("item"),
-        F.array_distinct(F.transform(starts, lambda at: _shingle(words, at, width))).alias("shingles"),
+        F.array_distinct(F.transform(starts, lambda at: _shingle(words, at, width))).alias(
+            "shingles"
+        ),
         F.array_distinct(F.transform(starts, lambda at: _hash(words, at, width))).alias("hashes"),
     )
     size = F.size("shingles")

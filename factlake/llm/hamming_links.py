@@ -64,7 +64,7 @@ def _block_masks(radius: int, agreeing_blocks: int) -> list[int]:
 
 
 def _shards(fingerprints: DataFrame, masks: list[int], shard_size: int) -> DataFrame:
-    """The sorted ``members`` of each shard. A fingerprint that is alone in its bucket is left out."""
+    """The sorted ``members`` of each shard. A fingerprint alone in its bucket is left out."""
     masked = fingerprints.select(
         "fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")
     ).withColumn("bits", F.expr("fingerprint & mask"))

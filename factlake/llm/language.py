@@ -63,7 +63,9 @@ def fit_languages(documents: DataFrame, *, examples_per_language: int = 5_000) -
     Spark counts their n-grams; what is collected is bounded by ``MAX_LANGUAGES`` and ``HASH_BITS``.
     """
     labelled = documents.select(
-        F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"), lot().alias("lot")
+        F.col("lang").cast(
+            "string"
+        ).alias("lang"), text_or_empty().alias("text"), lot().alias("lot")
     ).dropna(subset="lang")
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:

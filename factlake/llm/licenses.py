@@ -103,7 +103,8 @@ class LicenseScanner:
             for fingerprint, position in pattern.fingerprints:
                 self._postings.setdefault(fingerprint, []).append((number, position))
         self._may_be_indexed = np.zeros(1 << _FILTER_BITS, bool)
-        self._may_be_indexed[buckets_of(np.fromiter(self._postings, np.uint64), _FILTER_BITS)] = True
+        fingerprints = np.fromiter(self._postings, np.uint64)
+        self._may_be_indexed[buckets_of(fingerprints, _FILTER_BITS)] = True
 
     def __call__(self, texts: list[str]) -> dict:
         words = Words(texts)
@@ -149,7 +150,9 @@ class LicenseScanner:
                 near = text[skipped : highest + len(pattern.words)].tolist()
                 if not pattern.keywords.issubset(near):
                     continue
-                score, pairs = align_in_band(pattern.words, near, lowest - skipped, highest - skipped)
+                score, pairs = align_in_band(
+                    pattern.words, near, lowest - skipped, highest - skipped
+                )
                 coverage = len(pairs) / len(pattern.words)
                 complete = pattern.keywords.issubset(near[column] for _, column in pairs)
                 if complete and coverage >= self._min_coverage:

@@ -145,5 +145,7 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    each = F.transform(
+        spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])
+    )
     return F.array_join(each, ",")

@@ -1,4 +1,4 @@
-"""Repeatable, bounded samples of labelled documents, and the split into learned and held-out rows."""
+"""Repeatable, bounded samples of labelled documents, and folds for holding rows out."""
 
 from __future__ import annotations
 

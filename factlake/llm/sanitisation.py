@@ -4,9 +4,9 @@ Following Sánchez and Batet, "C-sanitized" (2016), a term discloses the share
 
     PMI(entity; term) / IC(entity) = log(P(entity | term) / P(entity)) / -log P(entity)
 
-of a protected entity's information: 0 if the two are independent, 1 if the term never occurs without
-the entity. The probabilities are document counts over the whole corpus. Only built-in functions
-are used.
+of a protected entity's information: 0 if the two are independent, 1 if the term never occurs
+without the entity. The probabilities are document counts over the whole corpus. Only built-in
+functions are used.
 """
 
 from __future__ import annotations

@@ -107,7 +107,9 @@ def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
     components = hamming_components(
         distinct, settings.max_distance, settings.agreeing_blocks, settings.shard_size
     )
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = distinct.join(
+        components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+    )
     labelled = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     keepers = labelled.groupBy("component").agg(_first("key").alias("keeper"))
     by_fingerprint = lookup_join(labelled.drop("key"), keepers, ["component"])

@@ -17,7 +17,8 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 def matches_of(text: Column, pattern: str) -> Column:
     """``start``, ``end`` and ``value`` of the leftmost non-overlapping matches of a pattern.
 
-    Spark's functions give the matches and the gaps between them; their lengths add up to the places.
+    Spark's functions give the matches and the gaps between them; their lengths add up to the
+    places.
     """
 
     def located(values: Column) -> Column:

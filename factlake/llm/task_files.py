@@ -1,4 +1,4 @@
-"""Files that tasks write and read themselves, in a folder that pyarrow can open on every executor."""
+"""Files that tasks write and read themselves, in a folder that pyarrow can open everywhere."""
 
 from __future__ import annotations
 

@@ -57,10 +57,11 @@ def write_archive(
     """Write one record for each row of ``pages`` (``page_id``, ``url``, ``html``), and index them.
 
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads with at least
-    ``min_revisit_bytes``, the one with the largest id is a response and the others revisit it. A null
-    id is the smallest, and rows that tie for the largest are all responses. A page without a URL is
-    found under the null or empty URL. Other columns are ignored, and no rows give an empty archive.
-    ``captured_at`` dates the records, by default to now. A failed run can be repeated in its folder.
+    ``min_revisit_bytes``, the one with the largest id is a response and the others revisit it. A
+    null id is the smallest, and rows that tie for the largest are all responses. A page without a
+    URL is found under the null or empty URL. Other columns are ignored, and no rows give an empty
+    archive. ``captured_at`` dates the records, by default to now. A failed run can be repeated in
+    its folder.
     """
     spark = pages.sparkSession
     if Location(spark, f"{folder}/index/shards").exists():
@@ -83,9 +84,9 @@ def write_archive(
 def fetch_urls(urls: DataFrame, folder: str) -> DataFrame:
     """Every capture whose key is that of a value in the column ``url``, once.
 
-    A row has ``page_id``, ``url``, ``captured_at``, ``record_type``, the full ``payload``, and for a
-    revisit the id of the page that it ``refers_to``. Unknown URLs give no row. A payload that does
-    not match its recorded digest fails the job.
+    A row has ``page_id``, ``url``, ``captured_at``, ``record_type``, the full ``payload``, and for
+    a revisit the id of the page that it ``refers_to``. Unknown URLs give no row. A payload that
+    does not match its recorded digest fails the job.
     """
     keys = urls.select(url_key(F.col("url")).alias("low")).distinct()
     return _fetch(search_index(keys.withColumn("high", F.col("low")), f"{folder}/index"), folder)

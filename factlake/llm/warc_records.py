@@ -1,4 +1,4 @@
-"""Single records of the WARC 1.1 format (ISO 28500), each compressed as a gzip member of its own."""
+"""Single records of the WARC 1.1 format (ISO 28500), each a gzip member of its own."""
 
 from __future__ import annotations
 
@@ -108,7 +108,9 @@ def capture(
     if original:
         fields |= {
             "WARC-Profile": _IDENTICAL_PAYLOAD,
-            "WARC-Refers-To": _record_id(date, original["page_id"], original["url"], payload_digest),
+            "WARC-Refers-To": _record_id(
+                date, original["page_id"], original["url"], payload_digest
+            ),
             "WARC-Refers-To-Target-URI": target_uri(original["url"]),
             "WARC-Refers-To-Date": date,
         }

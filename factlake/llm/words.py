@@ -25,8 +25,8 @@ class Words:
     """Runs of letters, marks and digits, compared without regard to case.
 
     The texts lie end to end in ``points``, each between two spaces. Word ``i`` is
-    ``points[starts[i]:ends[i]]`` and belongs to text ``rows[i]``; text ``r`` has ``counts[r]`` words
-    and begins at ``origins[r]``.
+    ``points[starts[i]:ends[i]]`` and belongs to text ``rows[i]``; text ``r`` has ``counts[r]``
+    words and begins at ``origins[r]``.
     """
 
     def __init__(self, texts: Sequence[str], made_of: int = LETTER | MARK | DIGIT) -> None:

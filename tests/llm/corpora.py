@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factlake.definitions import definition
-
 SYLLABLES = {
     "aa": ("ka", "lo", "mi", "tu", "ren", "sa", "vo", "ni", "pa", "el"),
     "bb": ("sch", "ung", "keit", "zu", "ber", "ich", "pf", "au", "gen", "ü"),
@@ -29,7 +25,9 @@ INNER_NAMES = (
 def prose(seed: int, words: int = 80, language: str = "aa") -> str:
     """Sentences of invented words, a few to a line."""
     random = Random(seed)
-    chosen = ["".join(random.choices(SYLLABLES[language], k=random.randint(2, 4))) for _ in range(words)]
+    chosen = [
+        "".join(random.choices(SYLLABLES[language], k=random.randint(2, 4))) for _ in range(words)
+    ]
     lines = (" ".join(chosen[at : at + 20]) for at in range(0, words, 20))
     return "\n".join(f"{line.capitalize()}." for line in lines)
 
@@ -39,7 +37,9 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return rows_of(spark, list(enumerate(texts)))
 
 
-def rows_of(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def rows_of(
+    spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     names = [column.split()[0] for column in schema.split(", ")]
     columns = {name: [row[place] for row in rows] for place, name in enumerate(names)}
     return spark.createDataFrame(pa.table(columns), schema)
@@ -57,10 +57,3 @@ def has_clutter(row: dict) -> bool:
 def records(rows: DataFrame, by: str = "doc_id") -> list[dict]:
     """The rows as dictionaries in the order of a column, nulls last."""
     return rows.toArrow().sort_by(by).to_pylist()
-
-
-def expected_by_sql(folder: str, name: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{Path(folder, table)}.parquet'")
-        return pa.table(connection.sql(definition(name)))

@@ -27,12 +27,16 @@ def test_equals_brute_force(spark, configure, monkeypatch, threshold, broadcast)
         monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     random = Random(1)
-    items = [f"Which of the following is true? {prose(n, random.randint(1, 90))}" for n in range(30)]
+    items = [
+        f"Which of the following is true? {prose(n, random.randint(1, 90))}" for n in range(30)
+    ]
     texts = []
     for number in range(150):
         words = random.choice(items).upper().split()
         part = " , ".join(words[: round(len(words) * random.uniform(0.4, 1.1))])
-        texts.append(f"{prose(1000 + number, random.randint(0, 300))} {part} {prose(number + 2000, 9)}")
+        texts.append(
+            f"{prose(1000 + number, random.randint(0, 300))} {part} {prose(number + 2000, 9)}"
+        )
 
     listed = benchmark(spark, list(enumerate(items)))
     found = records(find_leaks(documents(spark, texts), listed, threshold=threshold))
@@ -43,7 +47,15 @@ def test_equals_brute_force(spark, configure, monkeypatch, threshold, broadcast)
 
 
 def test_odd_rows(spark):
-    items = [(1, ITEM), (1, ITEM), (2, ITEM.upper()), (3, None), (4, "?!"), (5, "Yes"), (None, "No")]
+    items = [
+        (1, ITEM),
+        (1, ITEM),
+        (2, ITEM.upper()),
+        (3, None),
+        (4, "?!"),
+        (5, "Yes"),
+        (None, "No"),
+    ]
     at_threshold, just_below = (" ".join(ITEM.split()[:count]) for count in (20, 19))
     rows = [
         (1, None),

@@ -17,8 +17,16 @@ LANGUAGES = list(SYLLABLES) * 30
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 60, language), language) for n, language in enumerate(LANGUAGES)]
-    odd = [rows[0], (100, None, "zz"), (101, "", "aa"), (102, "unknown", None), (None, "kalo", "aa")]
-    return fit_languages(cluttered(rows_of(spark, rows + odd, SCHEMA), "lot"), examples_per_language=20)
+    odd = [
+        rows[0],
+        (100, None, "zz"),
+        (101, "", "aa"),
+        (102, "unknown", None),
+        (None, "kalo", "aa"),
+    ]
+    return fit_languages(
+        cluttered(rows_of(spark, rows + odd, SCHEMA), "lot"), examples_per_language=20
+    )
 
 
 def spans_of(row):
@@ -32,10 +40,14 @@ def test_the_best_path_equals_the_best_of_all_paths():
     cuts = np.cumsum(sizes)[:-1]
 
     def worth(steps, path):
-        return sum(s[label] for s, label in zip(steps, path)) - 2 * sum(a != b for a, b in pairwise(path))
+        return sum(s[label] for s, label in zip(steps, path)) - 2 * sum(
+            a != b for a, b in pairwise(path)
+        )
 
     for steps, path in zip(np.split(scores, cuts), np.split(best_paths(scores, sizes, 2), cuts)):
-        assert worth(steps, path) == max(worth(steps, p) for p in product(range(3), repeat=len(steps)))
+        assert worth(steps, path) == max(
+            worth(steps, p) for p in product(range(3), repeat=len(steps))
+        )
 
 
 def test_short_unseen_texts(spark, model):
@@ -72,7 +84,8 @@ def test_odd_rows(spark, model):
     texts = [None, "", "12 ?! ́", prose(1, 60_000, "bb"), "kalo" * 50_000, "世界"]
     rows = [*enumerate(texts), (6, "кало"), (6, "кало"), (None, "кало")]
     found = records(identify_languages(cluttered(rows_of(spark, rows), "language"), model))
-    assert [(r["language"], r["language_score"], spans_of(r)) for r in found[:3]] == [("und", 0, [])] * 3
+    for row in found[:3]:
+        assert (row["language"], row["language_score"], spans_of(row)) == ("und", 0, [])
     assert [row["language"] for row in found[3:5] + found[6:]] == ["bb", "aa", "cc", "cc", "cc"]
     assert found[5]["language"] in model.languages
     assert all(map(has_clutter, found))

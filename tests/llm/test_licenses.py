@@ -73,7 +73,9 @@ def test_a_wide_band_gives_the_score_of_the_full_table():
 def test_odd_rows(spark):
     long = prose(1, 150_000)
     rows = [(1, None), (2, ""), (3, f"{long} {STATEMENT}"), (4, STATEMENT), (4, STATEMENT)]
-    found = records(scan_licenses(cluttered(rows_of(spark, [*rows, (None, STATEMENT)]), "licenses")))
+    found = records(
+        scan_licenses(cluttered(rows_of(spark, [*rows, (None, STATEMENT)]), "licenses"))
+    )
     starts = [[match["start"] for match in row["licenses"]] for row in found]
     assert starts == [[], [], [len(long) + 1], [0], [0], [0]]
     assert all(map(has_clutter, found))

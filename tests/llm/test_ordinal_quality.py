@@ -23,9 +23,15 @@ def ratings(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, graded_text(n)) for n in range(200)] + [(0, graded_text(0)), (200, None), (None, "x")]
+    rows = [(n, graded_text(n)) for n in range(200)] + [
+        (0, graded_text(0)),
+        (200, None),
+        (None, "x"),
+    ]
     rated = [(n, GRADES[n % 4]) for n in range(201)] + [(1, 2), (1, 5), (2, None), (None, 9)]
-    return fit_grades(cluttered(rows_of(spark, rows), "grade"), cluttered(ratings(spark, rated), "text"))
+    return fit_grades(
+        cluttered(rows_of(spark, rows), "grade"), cluttered(ratings(spark, rated), "text")
+    )
 
 
 def test_held_out_documents_get_their_grade(spark, model):

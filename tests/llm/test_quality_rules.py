@@ -71,7 +71,9 @@ def test_rules_learned_from_labels_judge_unseen_documents(spark):
 
     rows = [(n, text(n)) for n in range(200)] + [(0, text(0)), (200, None), (None, text(2))]
     marked = [(n, int(n % 5 > 1)) for n in range(201)] + [(3, 1), (4, None), (None, 0)]
-    table, marks = cluttered(rows_of(spark, rows), "quality"), cluttered(labels(spark, marked), "text")
+    table, marks = cluttered(rows_of(spark, rows), "quality"), cluttered(
+        labels(spark, marked), "text"
+    )
     rules = learn_quality_rules(table, marks, max_examples=150)
     kept = records(drop_junk(documents(spark, map(text, range(1000, 1100))), rules))
     assert [row["doc_id"] for row in kept] == [n for n in range(100) if n % 5 > 1]
@@ -79,8 +81,11 @@ def test_rules_learned_from_labels_judge_unseen_documents(spark):
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a " * 100_000), (4, prose(1).upper()), (5, prose(1, 100_000))]
-    table = cluttered(rows_of(spark, [*rows, *[(6, prose(2))] * 2, (None, prose(3))]), "kept", "n_words")
-    assert [row["kept"] for row in records(judge_quality(table, SHOUTING))] == [False] * 4 + [True] * 4
+    table = cluttered(
+        rows_of(spark, [*rows, *[(6, prose(2))] * 2, (None, prose(3))]), "kept", "n_words"
+    )
+    judged = records(judge_quality(table, SHOUTING))
+    assert [row["kept"] for row in judged] == [False] * 4 + [True] * 4
     kept = records(drop_junk(table, SHOUTING))
     assert [row["doc_id"] for row in kept] == [5, 6, 6, None]
     assert list(kept[0]) == table.columns

@@ -7,10 +7,11 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
+from factlake.definitions import definition
 from factlake.llm import queries
 from tests.llm import plain
-from tests.llm.corpora import expected_by_sql, records
-from tests.support import assert_same_rows
+from tests.llm.corpora import records
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def agreement(rows, predicted, label):
 
 @pytest.mark.parametrize("query", [queries.archive_round_trip, queries.benchmark_leaks])
 def test_equals_its_sql(spark, folder, query):
-    found, expected = query(spark, folder), expected_by_sql(folder, query.__name__)
+    found, expected = query(spark, folder), run_sql(folder, definition(query.__name__))
     assert found.columns == expected.column_names
     assert_same_rows(found, expected)
 

@@ -64,7 +64,9 @@ def corpus(spark):
 
 
 def test_disclosure_is_mutual_information_over_information_content(corpus):
-    found = {row.term: row for row in revealing_terms(corpus, Policy(max_disclosure=0.01)).collect()}
+    found = {
+        row.term: row for row in revealing_terms(corpus, Policy(max_disclosure=0.01)).collect()
+    }
     assert found["zyxa"].disclosure == found["marlow"].disclosure == 1
     assert found["says"].disclosure == pytest.approx(log((4 / 94) / (4 / 100)) / -log(4 / 100))
     assert "quill" not in found

@@ -93,7 +93,9 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(table)
     found = records(kept)
     assert kept.columns == table.columns
-    assert [(row["doc_id"], row["text"]) for row in found] == [ODD_ROWS[n] for n in (0, 3, 5, 8, 10)]
+    assert [(row["doc_id"], row["text"]) for row in found] == [
+        ODD_ROWS[n] for n in (0, 3, 5, 8, 10)
+    ]
     assert all(map(has_clutter, found))
 
 

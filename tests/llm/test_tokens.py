@@ -36,7 +36,9 @@ def test_any_text(tokenizer, texts):
 def test_pieces_at_the_edge_of_every_bucket_and_beyond_the_last(tokenizer):
     sizes = [width + step for width in BUCKET_WIDTHS for step in (-1, 0, 1)] + [20_000]
     letters = "".join(filter(str.isalpha, prose(1, 4000)))
-    texts = [text[:size] for size in sizes for text in (letters, "a" * size, " " * size, "=" * size)]
+    texts = [
+        text[:size] for size in sizes for text in (letters, "a" * size, " " * size, "=" * size)
+    ]
     assert_encodes_like(tokenizer, plain.default_encoding(), texts)
 
 
@@ -55,7 +57,9 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer):
     table = cluttered(rows_of(spark, rows), "token_ids", "decoded")
     found = records(decode(encode(table, tokenizer), tokenizer))
     texts = [text or "" for _, text in rows]
-    assert [row["token_ids"] for row in found] == plain.default_encoding().encode_ordinary_batch(texts)
+    assert [
+        row["token_ids"] for row in found
+    ] == plain.default_encoding().encode_ordinary_batch(texts)
     assert [row["decoded"].decode() for row in found] == texts
     assert all(map(has_clutter, found))
     assert records(decode(encode(documents(spark, []), tokenizer), tokenizer)) == []
