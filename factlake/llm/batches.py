@@ -19,9 +19,22 @@ from factlake.runtime.shipping import ship_library
 
 PORTION_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * PORTION_BYTES
+
 TextFunction = Callable[[list[str]], Mapping[str, Any]]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the Python workers with this library, and with small batches unless the user chose.
+
+    A worker and its executor each hold several copies of a batch and of its result, and keep that
+    memory afterwards. At Spark's default of 64 MB this comes to hundreds of megabytes a core.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def annotate(documents: DataFrame, function: TextFunction, schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` computes from a list of whole texts."""
     return with_fields(documents, text_function(documents.sparkSession, function, schema))
@@ -33,7 +46,7 @@ def text_function(spark: SparkSession, function: TextFunction, schema: str) -> C
     ``function`` is broadcast with the model it holds, whose size must not depend on the corpus.
     It is given texts of similar length, about ``PORTION_BYTES`` of them at a time.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))

@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.errors import InvalidArgumentError, MissingInputError
+from factlake.llm.batches import prepare_workers
 from factlake.llm.task_files import FileWriter, RangeReader
 from factlake.llm.warc_records import gunzip_member, gzip_member
 from factlake.runtime.files import Location
-from factlake.runtime.shipping import ship_library
 
 # With keys of bounded length, this bounds the list of shards that a lookup broadcasts.
 MAX_SHARDS = 20_000
@@ -55,7 +55,7 @@ def write_index(entries: DataFrame, folder: str, block_lines: int) -> None:
     if block_lines < 1:
         raise InvalidArgumentError("a block needs at least one line")
     spark = entries.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARDS)
     ordered = entries.repartitionByRange(shards, "key", "entry").sortWithinPartitions(
         "key", "entry"
@@ -71,7 +71,7 @@ def search_index(key_ranges: DataFrame, folder: str) -> DataFrame:
     spark = key_ranges.sparkSession
     if not Location(spark, f"{folder}/shards/_SUCCESS").exists():
         raise MissingInputError(f"no complete capture index in {folder}")
-    ship_library(spark)
+    prepare_workers(spark)
     listed = spark.read.schema(_SHARDS).parquet(f"{folder}/shards").collect()
     shards = spark.sparkContext.broadcast(sorted(Extent(*shard) for shard in listed))
     blocks = f"{Location(spark, folder).qualified()}/blocks"

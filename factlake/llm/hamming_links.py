@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factlake.llm.arrays import from_lists, owners_of, portions, to_lists
+from factlake.llm.batches import prepare_workers
 from factlake.llm.bk_tree import build_trees, search_trees
 from factlake.operators.graph import connected_components
 from factlake.operators.joins import lookup_join
 from factlake.runtime.scratch import materialize, materialize_measuring
-from factlake.runtime.shipping import ship_library
 from factlake.runtime.sizing import broadcast_if_small
 
 # How many fingerprints or links a task holds at a time.
@@ -41,7 +41,7 @@ def hamming_components(
 
     A component is named by its least fingerprint, which itself has no row.
     """
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     shards = _shards(fingerprints, _block_masks(radius, agreeing_blocks), shard_size)
     grown = shards.mapInArrow(
         partial(_grow_trees, radius),

@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from factlake.errors import InvalidInputError
 from factlake.llm.arrays import offsets_of, owners_of, portions, ranges, run_starts, to_lists
-from factlake.llm.batches import PORTION_BYTES, annotate
+from factlake.llm.batches import PORTION_BYTES, annotate, prepare_workers
 from factlake.llm.columns import text_or_empty
 from factlake.llm.sampling import lot
 from factlake.llm.scripts import SCRIPTS, scripts_of
 from factlake.llm.viterbi import best_paths
 from factlake.llm.words import LETTER, MARK, Words, buckets_of, scramble
-from factlake.runtime.shipping import ship_library
 
 UNDETERMINED = "und"
 HASH_BITS = 16
@@ -73,7 +72,7 @@ def fit_languages(documents: DataFrame, *, examples_per_language: int = 5_000) -
     languages = tuple(sorted(sizes))
     counts = np.zeros(((1 << HASH_BITS) + len(SCRIPTS), len(languages)))
     if languages:
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         rate = F.lit([examples_per_language / sizes[name] for name in languages])[number]
         sample = labelled.where(F.col("lot") <= rate).select(number.alias("language"), "text")

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from factlake.errors import MissingInputError
 from factlake.llm.arrays import portions, to_lists
-from factlake.llm.batches import PORTION_BYTES, annotate
+from factlake.llm.batches import PORTION_BYTES, annotate, prepare_workers
 from factlake.llm.bpe import SPLIT_PATTERN, Tokenizer
-from factlake.runtime.shipping import ship_library
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -45,7 +44,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     They are not returned as text, since a list of ids may end within a character. A null list, or
     one with a null or unknown id, gives null.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def of_batch(id_lists: pa.Array) -> pa.Array:

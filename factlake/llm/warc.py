@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from factlake.errors import InvalidArgumentError, InvalidInputError
 from factlake.llm.arrays import portions
+from factlake.llm.batches import prepare_workers
 from factlake.llm.capture_index import search_index, write_index
 from factlake.llm.task_files import FileWriter, RangeReader
 from factlake.llm.url_keys import host_key, url_key
@@ -30,7 +31,6 @@ from factlake.llm.warc_records import Record, capture, digest, file_header
 from factlake.operators.joins import lookup_join
 from factlake.runtime.files import Location
 from factlake.runtime.scratch import staged
-from factlake.runtime.shipping import ship_library
 from factlake.runtime.sizing import broadcast_if_small
 
 _BATCH_BYTES = 4 << 20
@@ -66,7 +66,7 @@ def write_archive(
     spark = pages.sparkSession
     if Location(spark, f"{folder}/index/shards").exists():
         raise InvalidArgumentError(f"{folder} holds an archive already")
-    ship_library(spark)
+    prepare_workers(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),
