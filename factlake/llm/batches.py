@@ -44,7 +44,8 @@ def text_function(spark: SparkSession, function: TextFunction, schema: str) -> C
     """A struct of what ``function`` gives for the ``text`` column, where null is the empty text.
 
     ``function`` is broadcast with the model it holds, whose size must not depend on the corpus.
-    It is given texts of similar length, about ``PORTION_BYTES`` of them at a time.
+    It is given texts of similar length, about ``PORTION_BYTES`` of them at a time, in which
+    bytes that are not UTF-8 have become replacement characters.
     """
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
@@ -62,4 +63,5 @@ def text_function(spark: SparkSession, function: TextFunction, schema: str) -> C
         return pa.concat_arrays(parts).take(np.argsort(order))
 
     # The mark keeps the optimizer from copying the call into later filters.
-    return F.arrow_udf(of_batch, result_type).asNondeterministic()(text_or_empty())
+    call = F.arrow_udf(of_batch, result_type).asNondeterministic()
+    return call(F.make_valid_utf8(text_or_empty()))
