@@ -22,7 +22,7 @@ FACT_IDENTITY = (
 DIGITS_PATTERN = r"\A[0-9]{1,18}\z"
 
 # The identity as one text, in SQL. Nulls and a cik of 0 count as empty.
-IDENTITY_TEXT = "concat_ws('|', {})".format(
+_IDENTITY_TEXT = "concat_ws('|', {})".format(
     ", ".join(f"coalesce(string({part}), '')" for part in ("nullif(cik, 0)", *FACT_IDENTITY[1:]))
 )
 
@@ -34,7 +34,20 @@ AMBIGUOUS_IDENTITY = " OR ".join(
 
 def fact_id() -> Column:
     """SHA-1 of a fact's identity."""
-    return F.expr(f"sha1({IDENTITY_TEXT})")
+    return F.expr(f"sha1({_IDENTITY_TEXT})")
+
+
+def identity_hashes() -> list[str]:
+    """SQL for 128 bits that tell facts apart just as ``fact_id`` does, at a fraction of its cost.
+
+    Only an ambiguous identity has to be written out as text; the others are hashed field by field.
+    """
+    fields = """cik, taxonomy, raw_tag, unit, accn, start_date IS NULL, start_date, end_date,
+        coalesce(fp, ''), coalesce(frame, '')"""
+    return [
+        f"if({AMBIGUOUS_IDENTITY}, xxhash64({salt}, {_IDENTITY_TEXT}), xxhash64({salt}, {fields}))"
+        for salt in (1, 2)
+    ]
 
 
 def surrogate_key(*columns: str) -> Column:

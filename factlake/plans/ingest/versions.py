@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factlake.functions.keys import AMBIGUOUS_IDENTITY, IDENTITY_TEXT, cik_number, fact_id
+from factlake.functions.keys import AMBIGUOUS_IDENTITY, cik_number, fact_id, identity_hashes
 from factlake.operators.joins import join_null_safe
 from factlake.operators.ranking import first_per_group
 
@@ -60,7 +60,7 @@ def latest_facts(facts: DataFrame) -> DataFrame:
 
 
 def current_facts(facts: DataFrame, wanted: str = "true") -> DataFrame:
-    """The winning versions for which ``wanted`` holds, for readers that need no id: none is hashed.
+    """The winning versions for which ``wanted`` holds, for readers that need no id.
 
     ``wanted`` is SQL on identity fields, such as the tag, the unit or the period. It is applied
     before the shuffle to all rows but the rare ones whose versions may differ in those fields. Rows
@@ -68,10 +68,7 @@ def current_facts(facts: DataFrame, wanted: str = "true") -> DataFrame:
     """
     if "fact_id" not in facts.columns:
         rivals = facts.where(f"({wanted}) OR {AMBIGUOUS_IDENTITY}")
-        # The texts begin alike, so their hash goes first to keep sorting cheap.
-        facts = first_per_group(
-            rivals, [f"xxhash64({IDENTITY_TEXT})", IDENTITY_TEXT], FACT_PRECEDENCE
-        )
+        facts = first_per_group(rivals, identity_hashes(), FACT_PRECEDENCE)
     return facts.where(wanted)
 
 
