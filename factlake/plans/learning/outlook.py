@@ -6,9 +6,8 @@ only. So the later years are a true test, and no row's result depends on what ca
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factlake.functions.numbers import clipped, log_ratio
@@ -20,6 +19,11 @@ LAST_TRAIN_YEAR = 2019
 # A past year counts half in a company's mean growth if its log growth is this far from zero.
 TYPICAL_GROWTH = 0.4
 
+# The loss of a forecast is quadratic up to this log error, and linear beyond it.
+HUBER_ERROR = 0.1
+_HUBER_PASSES = 4
+_RIDGE = 1e-5
+
 _SO_FAR = "OVER (PARTITION BY cik ORDER BY fiscal_year)"
 _LAST_THREE = "OVER (PARTITION BY cik ORDER BY fiscal_year ROWS 2 PRECEDING)"
 
@@ -58,13 +62,7 @@ def forecast_revenue(metrics: DataFrame, last_train_year: int = LAST_TRAIN_YEAR)
     )
     growth = F.lit(0.0)
     if seen["examples"]:
-        train = years.dropna(subset="target").withColumn("x", array_to_vector(F.array(*features)))
-        model = LinearRegression(
-            featuresCol="x", labelCol="target", loss="huber", regParam=1e-3, maxIter=20, tol=1e-4
-        ).fit(train)
-        growth = F.lit(round(model.intercept, SCORE_DIGITS))
-        for name, weight in zip(features, model.coefficients, strict=True):
-            growth += round(float(weight), SCORE_DIGITS) * F.col(name)
+        growth = _huber_fit(years.dropna(subset="target"), ["1D", *features])
     return years.withColumn("growth", growth).selectExpr(
         "cik",
         "fiscal_year",
@@ -101,6 +99,22 @@ def loss_risk(metrics: DataFrame, last_train_year: int = LAST_TRAIN_YEAR) -> Dat
     return scored.selectExpr(*columns, f"round({chance}, {SCORE_DIGITS}) AS probability")
 
 
+def _huber_fit(train: DataFrame, inputs: list[str]) -> Column:
+    """The linear function of ``inputs`` that fits ``target``, by reweighted least squares.
+
+    Each pass is one aggregation over all rows, in which a row counts less the worse it was fitted.
+    """
+    fitted = "0D"
+    for _ in range(_HUBER_PASSES):
+        weight = f"1 / greatest(1, abs(target - ({fitted})) / {HUBER_ERROR}) AS weight"
+        products = [f"avg(weight * {a} * {b})" for a in inputs for b in (*inputs, "target")]
+        means = train.selectExpr("*", weight).selectExpr(*products).first()
+        moments = np.array(means).reshape(len(inputs), -1)
+        solution = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(inputs)), moments[:, -1])
+        fitted = " + ".join(f"{w:.{SCORE_DIGITS}f}D * {name}" for w, name in zip(solution, inputs))
+    return F.expr(fitted)
+
+
 def _with_outcome(years: DataFrame, name: str, value: str, last_train_year: int) -> DataFrame:
     """Add ``value`` as of exactly the next fiscal year, and the ``split`` that the row is in."""
     follows = f"lead(fiscal_year) {_SO_FAR} - 1 = fiscal_year"
