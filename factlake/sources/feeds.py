@@ -134,11 +134,13 @@ FEEDS_BY_TABLE = {
 
 _NOT_JSON = "not one JSON value"
 
-# Spark's parser limits the length of keys, texts and numbers, the depth, and the whole size. Only a
-# body like this can be a valid document although that parser refuses it.
-_MAY_EXCEED_LIMITS = r"""octet_length(body) > 1000
+# Spark's parser limits keys to 50,000 characters, numbers and depth to 1,000, and also texts and
+# the whole size. Only a body like this can be a valid document although that parser refuses it.
+_LARGE_OBJECT = r"""octet_length(body) > 1000
     AND startswith(btrim(body, ' \t\r\n'), '{') AND endswith(btrim(body, ' \t\r\n'), '}')"""
-_DOUBTFUL = f"reason <=> '{_NOT_JSON}' AND {_MAY_EXCEED_LIMITS}"
+_MAY_EXCEED_LIMITS = """(octet_length(body) > 50000 OR body RLIKE '[0-9]{300}'
+    OR length(body) - length(translate(body, '[{', '')) > 990)"""
+_DOUBTFUL = f"reason <=> '{_NOT_JSON}' AND {_LARGE_OBJECT} AND {_MAY_EXCEED_LIMITS}"
 _REJECTED_BODY = "if(reason IS NULL, NULL, body)"
 
 
@@ -177,8 +179,9 @@ def valid_only(parsed: DataFrame) -> DataFrame:
 
 def documents(payloads: DataFrame, feed: Feed) -> DataFrame:
     """A feed's valid documents: ``payload_id``, ``fetched_at`` and the typed ``document``."""
-    own = spread_if_small(payloads.where(feed.owns_row()), "payload_id").where(_MAY_EXCEED_LIMITS)
-    refused = _evaluate_once(own, "refused", f"{parse_whole('body')} IS NULL").where("refused")
+    own = spread_if_small(payloads.where(feed.owns_row()), "payload_id").where(_LARGE_OBJECT)
+    in_doubt = f"try_parse_json('[' || body || ']') IS NULL AND {_MAY_EXCEED_LIMITS}"
+    refused = _evaluate_once(own, "in_doubt", in_doubt).where("in_doubt")
     doubtful, seen = materialize_measuring(refused, rows=F.count("*"))
     usual = valid_only(_parse(payloads, feed))
     if not seen["rows"]:
