@@ -1,5 +1,6 @@
 """Reports on a few rows each, with results worked out by hand and not by any other query."""
 
+import json
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -36,8 +37,8 @@ def amended(month, **changes):
     return fact(accn=f"amendment-{month}", filed=date(2021, month, 1), **changes)
 
 
-def listing(cik, ticker):
-    return {"cik": cik, "ticker": ticker, "title": "x", "loaded_at": LATER}
+def listing(cik, ticker, loaded_at=LATER):
+    return {"cik": cik, "ticker": ticker, "title": "x", "loaded_at": loaded_at}
 
 
 def price(ticker, day, close):
@@ -272,3 +273,72 @@ def test_tags_that_disagree_and_a_switch_between_them(given):
     assert result("tag_migrations", "fiscal_year from_tag to_tag issuers") == [
         (2021, "Sales", "NetRevenue", 1)
     ]
+
+
+def test_a_streak_ends_with_the_first_year_without_growth(given):
+    revenues = enumerate([10.0, 20.0, 30.0, 80.0, 80.0, 90.0], 2015)
+    (streak,) = given([fact(fy=year, value=value) for year, value in revenues])("growth_streaks")
+    assert streak == pytest.approx((1, 2016, 2018, 3, 10, 80, 1))
+
+
+def test_standings_of_four_peers_with_a_tie(given):
+    revenues = {1: 10.0, 2: 20.0, 3: 20.0, 4: 60.0}
+    others = {"Profit": 6.0, "Capital": 3.0, "Debts": 3.0}
+    facts = [fact(cik=cik, value=value) for cik, value in revenues.items()]
+    facts += [fact(cik=cik, fy=2019, value=10.0) for cik in revenues]
+    facts += [fact(cik=cik, raw_tag=tag, value=v) for cik in (1, 4) for tag, v in others.items()]
+    result = given(facts, submissions=[profile(cik=str(cik)) for cik in revenues])
+
+    def of_2020(name, columns, metric="revenue"):
+        return [row[2:] for row in result(name, columns) if row[:2] == (metric, 2020)]
+
+    assert of_2020("industry_benchmarks", "metric fiscal_year p25 p50 p75") == [(17.5, 20, 30)] * 2
+    standings = of_2020("peer_percentiles", "metric fiscal_year cik peer_rank percentile")
+    assert standings == [(1, 4, 0), (2, 2, 1 / 3), (3, 2, 1 / 3), (4, 1, 1)]
+    assert of_2020("metric_distribution_drift", "metric fiscal_year distance") == [(0.75,)]
+    covered = of_2020("concept_coverage", "standard_concept fiscal_year coverage", "net_income")
+    assert covered == [(0.5,)] * 2
+    ranks = result("multi_factor_screen", "position cik margin_rank growth_rank score")
+    assert ranks == [(1, 1, 1, 2, 5), (2, 4, 2, 1, 5)]
+
+
+def test_a_history_follows_its_ticker_to_the_next_cik(given):
+    listings = [listing(5, "x", datetime(2020, 1, 1)), listing(2, "X"), listing(9, "Y")]
+    result = given([fact(cik=5), fact(cik=2, fy=2021, value=150.0)], ticker_map=listings)
+    assert result("issuer_lineage_groups") == [(2, 2, 2, 1), (5, 2, 2, 1), (9, 9, 1, 1)]
+    chains = result("issuer_succession_chains", "cik final_cik hops")
+    assert chains == [(2, 2, 0), (5, 2, 1), (9, 9, 0)]
+    history = result("stitched_annual_history", "fiscal_year revenue_growth_yoy")
+    assert history == [(2020, None), (2021, 0.5)]
+
+
+def test_a_draft_that_flips_one_sign_and_drops_a_tag(given):
+    lines = ["raw_tag,taxonomy,standard_concept,sign,notes", "Sales,us-gaap,revenue,-1,"]
+    draft = [{"line_no": number, "line_text": text} for number, text in enumerate(lines, 1)]
+    result = given([fact(), fact(raw_tag="Profit")], concept_map_draft=draft)
+    statuses = dict(result("concept_map_diff", "raw_tag status"))
+    assert (statuses["Sales"], statuses["Profit"]) == ("changed", "removed")
+    assert result("mapping_change_impact", "change old_value new_value") == [
+        ("changed", 100.0, -100.0),
+        ("removed", 100.0, None),
+    ]
+
+
+def test_fetched_documents_are_held_against_the_landed_facts(given):
+    entry = {"accn": "annual-2020", "entityName": "", "start": "2020-01-01", "end": "2020-12-31"}
+    data = [entry | {"cik": cik, "val": value} for cik, value in [(1, 100), (1, 7), (2, 100)]]
+    frame = {"taxonomy": "us-gaap", "tag": "Sales", "ccp": "CY2020", "uom": "USD", "data": data}
+    filings = {"accn": "old", "filed": "2021-01-31"}, {"accn": "new", "filed": "2021-02-01"}
+    result = given(
+        [fact(value=1.0), fact(loaded_at=LATER), fact(loaded_at=LATER)],
+        facts_payloads=[payload(1, facts_body(2, *filings))],
+        lookup_payloads=[payload(1, json.dumps(frame), feed="frame")],
+    )
+    assert result("cursor_missed_facts", "cik accn new_issuer") == [(2, "old", True)]
+    assert result("frame_reconciliation", "cik status landed_value") == [
+        (1, "different", 100.0),
+        (1, "equal", 100.0),
+        (2, "missing", None),
+    ]
+    assert result("duplicate_grains", "row_count versions") == [(3, 2)]
+    assert result("tag_catalog", "raw_tag issuers units") == [("Sales", 1, "USD")]
