@@ -29,7 +29,7 @@ def _register(release: Release, table: Table, database: str) -> str:
     levels = ["write_id", *release.layout(table).columns]
     stored = StructType(schema.fields[:]).add("write_id", "string")
     if BUCKET in levels:
-        stored.add(BUCKET, "int")
+        stored.add(BUCKET, "integer")
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home.rpartition('/')[0]!r}")
     spark.sql(

@@ -122,7 +122,7 @@ def test_only_one_of_many_racing_writers_creates_a_release(spark, tmp_path):
 
 
 def test_the_catalog_shows_exactly_the_registered_release(spark, warehouse, rows):
-    warehouse.store(LOG, rows((7, 2020)))
+    warehouse.store(Table("bronze", "log", buckets=2), rows((7, 2020)).toDF("cik", "fy"))
     warehouse.store(KEYED, rows((1, 2020), (2, 2020), (3, 2021)))
     register_release(warehouse.latest(), "shop_")
     with warehouse.publishing() as draft:
