@@ -38,7 +38,7 @@ from factlake.sources.archive import save_archive
 from factlake.sources.catalog import register_release
 from factlake.sources.feeds import FEEDS_BY_TABLE
 from factlake.sources.tables import LANDED_TABLES, InputTables, default_concept_map
-from factlake.sources.warehouse import Warehouse
+from factlake.sources.warehouse import Table, Warehouse
 from factlake.streaming.jobs import STREAM_JOBS
 
 SUCCESS, FAILED, REFUSED = 0, 1, 3
@@ -46,6 +46,9 @@ SUCCESS, FAILED, REFUSED = 0, 1, 3
 # Results are shown up to this many rows, or to ``--limit``; ``--output`` writes them whole.
 SHOWN_ROWS = 100
 
+# The input tables that no ingest brings into a warehouse.
+ATTACHABLE = ("closing_prices", "tag_reviews", "concept_map_draft")
+
 
 @dataclass(frozen=True)
 class Call:
@@ -150,6 +153,15 @@ def merge(call: Call) -> int:
     return _report(bronze.merge_everything(call.warehouse, call.inputs, call.options.strict))
 
 
+@command(INPUT, WAREHOUSE, option("table", "the table to copy", choices=ATTACHABLE))
+def attach(call: Call) -> int:
+    """Copy a further input table into the warehouse, for the queries that need it there."""
+    name = call.options.table
+    with call.warehouse.publishing() as draft:
+        copied = draft.replace(Table("staging", name), call.inputs[name])
+    return _report({name: copied})
+
+
 @command(INPUT, option("folder", "archive folder to write to"))
 def archive(call: Call) -> int:
     """Save the fetched documents as JSON files."""

@@ -68,6 +68,8 @@ def test_a_new_session_works_on_from_the_warehouse_alone(spark, inputs, store, c
         (["query", "restatement_history"], "accession_number"),
         (["query", "financials_audit_trail"], "4711.0"),
         (["sql", "SELECT value FROM stg_companyfacts"], "4711.0"),
+        (["attach", "closing_prices", *inputs], "closing_prices: 0"),
+        (["query", "valuation_ratios"], "2024"),
         (["publish"], "pages published: 1"),
     ]:
         capsys.readouterr()
