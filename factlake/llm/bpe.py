@@ -10,13 +10,10 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from factlake.errors import InvalidInputError
 from factlake.llm.arrays import offsets_of, ranges
-
-# How text is cut into pieces before merging, for vocabularies in the manner of GPT-2.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from factlake.llm.pieces import SPLIT_PATTERN, Splitter
 
 # A piece goes into the narrowest matrix that holds its bytes.
 BUCKET_WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512)
@@ -68,9 +65,7 @@ class Tokenizer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise InvalidInputError("a byte-level vocabulary needs a token for every byte")
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise InvalidInputError("the split pattern must not have capturing groups")
+        self._splitter = Splitter(pattern)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(
             [
@@ -91,7 +86,7 @@ class Tokenizer:
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        pieces = [self._pattern.findall(text) for text in texts]
+        pieces = self._splitter.split(texts)
         coded = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
         ids, starts, sizes = self._encode_pieces(coded.dictionary.cast(pa.binary()).to_pylist())
         used = coded.indices.to_numpy()

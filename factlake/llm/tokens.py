@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from factlake.errors import MissingInputError
 from factlake.llm.arrays import portions, to_lists
 from factlake.llm.batches import PORTION_BYTES, annotate, prepare_workers
-from factlake.llm.bpe import SPLIT_PATTERN, Tokenizer
+from factlake.llm.bpe import Tokenizer
+from factlake.llm.pieces import SPLIT_PATTERN
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 

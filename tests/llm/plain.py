@@ -13,7 +13,7 @@ import regex
 import tiktoken
 import xxhash
 
-from factlake.llm.bpe import SPLIT_PATTERN
+from factlake.llm.pieces import SPLIT_PATTERN
 from factlake.llm.tokens import DEFAULT_RANK_FILE
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")

@@ -1,5 +1,6 @@
 """Encoding equals the tiktoken library's, and decoding gives the same bytes back."""
 
+import sys
 from random import Random
 
 import numpy as np
@@ -28,11 +29,21 @@ def assert_encodes_like(tokenizer, encoding, texts):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1, max_size=5))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])), min_size=1, max_size=5))
 def test_any_text(tokenizer, texts):
     assert_encodes_like(tokenizer, plain.default_encoding(), texts)
 
 
+def test_every_code_point_is_split_alike():
+    # A piece that ends in one of these tokens shows to which class the character before belongs.
+    endings = [bytes([byte]) + last for last in (b"a", b"1", b"!") for byte in range(128, 192)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(endings, 256)}
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), sys.maxunicode]
+    probes = [f"{character}a{character}1{character}!" for character in map(chr, points)]
+    texts = ["".join(probes[at : at + 256]) for at in range(0, len(probes), 256)]
+    assert_encodes_like(Tokenizer(ranks), plain.encoding_of(ranks), texts)
+
+
 def test_pieces_at_the_edge_of_every_bucket_and_beyond_the_last(tokenizer):
     sizes = [width + step for width in BUCKET_WIDTHS for step in (-1, 0, 1)] + [20_000]
     letters = "".join(filter(str.isalpha, prose(1, 4000)))
