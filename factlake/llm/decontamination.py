@@ -5,6 +5,9 @@ Jaccard similarity is useless for this, as a document may be a thousand times lo
 Instead each item keeps a bottom-k MinHash sketch, and a document is a candidate if it has one of
 those minima. The items are partitioned by size, and each partition has the k at which its largest
 item cannot lose all of its minima and still be contained, so no contained item is missed.
+
+Shingles that several items share are drawn last. Otherwise the template of a suite's questions
+would make every document that uses the phrase a candidate for every question.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from factlake.errors import InvalidArgumentError
 from factlake.llm.columns import once, row_key, spare_name, terms_of, text_or_empty, with_fields
+from factlake.operators.joins import lookup_join
 from factlake.runtime.scratch import materialize, materialize_measuring
 from factlake.runtime.sizing import broadcast_if_small
 
@@ -80,22 +84,32 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, width: int, threshold: fl
 
 def _sketched_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     """Each distinct wording once, with its shingles and the sketch of its size partition."""
-    words = F.col("words")
+    words, start = F.col("words"), F.col("start")
     worded = benchmark.select(once(terms_of(text_or_empty())).alias("words"))
-    starts = _shingle_starts(words, width)
-    shingled = worded.where(F.size(words) > 0).distinct().select(
-        _wording(words).alias("item"),
-        F.array_distinct(F.transform(starts, lambda at: _shingle(words, at, width))).alias(
-            "shingles"
-        ),
-        F.array_distinct(F.transform(starts, lambda at: _hash(words, at, width))).alias("hashes"),
+    shingles = (
+        worded.where(F.size(words) > 0)
+        .withColumn("item", _wording(words))
+        .select("item", "words", F.explode(_shingle_starts(words, width)).alias("start"))
+        .select("item", _shingle(words, start, width), _hash(words, start, width))
+        .toDF("item", "shingle", "hash")
+        .distinct()
+    )
+    shared = shingles.groupBy("hash").agg(F.count("*").alias("sharers")).where("sharers > 1")
+    drawn = (
+        lookup_join(shingles, shared, ["hash"], "left")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("sharers", "hash", "shingle"))).alias("draws"))
     )
-    size = F.size("shingles")
+    size = F.size("draws")
     partition = F.ceil(F.log(PARTITION_GROWTH, size))
     largest = F.ceil(F.pow(F.lit(PARTITION_GROWTH), partition))
     minima = (largest - F.floor(largest * threshold) + 1).cast("int")
-    sketch = F.slice(F.sort_array("hashes"), 1, minima)
-    return shingled.select("item", "shingles", size.alias("shingle_count"), sketch.alias("sketch"))
+    return drawn.select(
+        "item",
+        F.col("draws.shingle").alias("shingles"),
+        size.alias("shingle_count"),
+        F.slice("draws.hash", 1, minima).alias("sketch"),
+    )
 
 
 def _candidates(
@@ -123,7 +137,10 @@ def _candidates(
 
 
 def _verified(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """The ``containment`` of each candidate, counted on the shingles' words and not on hashes."""
+    """The ``containment`` of each candidate, counted on the shingles' words and not on hashes.
+
+    A document's shingle meets only that document's candidates, however many items have it.
+    """
     words = F.col("words")
     suspects = texts.join(broadcast_if_small(candidates).select("key"), "key", "left_semi")
     shingles = (
@@ -131,13 +148,13 @@ def _verified(texts: DataFrame, items: DataFrame, candidates: DataFrame, width:
         .select("key", "words", F.explode(_shingle_starts(words, width)).alias("start"))
         .select("key", _shingle(words, F.col("start"), width).alias("shingle"))
     )
-    wanted = broadcast_if_small(
-        materialize(items.select("item", "shingle_count", F.explode("shingles").alias("shingle")))
-    )
-    shared = shingles.join(wanted, "shingle").join(
-        broadcast_if_small(candidates), ["key", "item"], "left_semi"
+    known = materialize(items.select(F.explode("shingles").alias("shingle")).distinct())
+    present = shingles.join(broadcast_if_small(known), "shingle", "left_semi").distinct()
+    wanted = lookup_join(candidates, items.drop("sketch"), ["item"]).select(
+        "key", "item", "shingle_count", F.explode("shingles").alias("shingle")
     )
-    containment = F.count_distinct("shingle") / F.col("shingle_count")
+    shared = wanted.join(present, ["key", "shingle"], "left_semi")
+    containment = F.count("*") / F.col("shingle_count")
     return shared.groupBy("key", "item", "shingle_count").agg(containment.alias("containment"))
 
 

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from factlake.errors import InvalidArgumentError
-from factlake.llm.decontamination import drop_contaminated, find_leaks
+from factlake.llm.decontamination import _sketched_items, drop_contaminated, find_leaks
 from factlake.runtime import sizing
 from tests.llm import plain
 from tests.llm.corpora import cluttered, documents, has_clutter, prose, records, rows_of
@@ -46,6 +46,16 @@ def test_equals_brute_force(spark, configure, monkeypatch, threshold, broadcast)
     assert sum(threshold <= share < threshold + 0.1 for row in shares for share in row) > 5
 
 
+def test_a_template_that_all_items_share_is_in_no_sketch(spark):
+    template = "Read the passage and say which of the following statements is true"
+    items = [(number, f"{template} {prose(number, 20)}") for number in range(200)]
+    listed = benchmark(spark, items)
+    minima = [value for row in _sketched_items(listed, 5, 0.8).collect() for value in row.sketch]
+    assert len(minima) == len(set(minima))
+    found = records(find_leaks(documents(spark, [f"{template} {prose(999)}", items[7][1]]), listed))
+    assert list(map(leaks_of, found)) == [[], [(7, 1.0)]]
+
+
 def test_odd_rows(spark):
     items = [
         (1, ITEM),
