@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import pyarrow as pa
@@ -35,6 +35,7 @@ from factlake.runtime.sizing import broadcast_if_small
 
 _BATCH_BYTES = 4 << 20
 _MAX_RECORDS_PER_FILE = 100_000
+_REMEMBERED_ORIGINALS = 16
 
 _PLACE = "struct<file string, offset bigint, length bigint>"
 _WRITTEN = f"url string, record_id string, refers_to string, revisited boolean, place {_PLACE}"
@@ -195,10 +196,15 @@ def _read_records(
 ) -> Iterator[pa.RecordBatch]:
     pages, size = [], 0
     with RangeReader(folder) as records, RangeReader(folder) as originals:
+        # One record may be the original of millions of revisits, which would all ask for its bytes.
+        @lru_cache(_REMEMBERED_ORIGINALS)
+        def original_at(file: str, offset: int, length: int) -> Record:
+            return Record.parse(originals.read(file, offset, length))
+
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             record = source = Record.parse(records.read(**entry["place"]))
             if entry["original"]:
-                source = Record.parse(originals.read(**entry["original"]))
+                source = original_at(**entry["original"])
             payload = source.payload
             if digest(payload) != record.fields["WARC-Payload-Digest"]:
                 raise InvalidInputError(f"the payload at {entry['place']} has the wrong digest")
