@@ -51,8 +51,8 @@ def fit_toxicity(
     *,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     counterfactual_weight: float = 5.0,
-    min_association: float = 20.0,
-    l2: float = 0.1,
+    min_association: float = 10.83,
+    l2: float = 1.0,
     max_examples: int = 20_000,
     max_entries: int = 4_000_000,
 ) -> ToxicityModel:
@@ -60,9 +60,10 @@ def fit_toxicity(
 
     The sample holds at most ``max_examples`` whole documents, with equal texts counted once. Spark
     counts its features and keeps all whose chi-squared association with the label reaches
-    ``min_association``. The weights are then fitted on as many of the examples as have
-    ``max_entries`` such features in all. Without examples of both kinds, every text gets the same
-    score, the smoothed share of toxic examples; without any example it is one third.
+    ``min_association``, which by default happens by chance once in a thousand times. The weights
+    are then fitted on as many of the examples as have ``max_entries`` such features in all. Without
+    examples of both kinds, every text gets the same score, the smoothed share of toxic examples;
+    without any example it is one third.
     """
     sample = labelled_sample(documents, labels, "toxic", max_examples)
     toxic = (F.col("label") > 0).cast("int").alias("label")
