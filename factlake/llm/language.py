@@ -62,9 +62,9 @@ def fit_languages(documents: DataFrame, *, examples_per_language: int = 5_000) -
     Spark counts their n-grams; what is collected is bounded by ``MAX_LANGUAGES`` and ``HASH_BITS``.
     """
     labelled = documents.select(
-        F.col("lang").cast(
-            "string"
-        ).alias("lang"), text_or_empty().alias("text"), lot().alias("lot")
+        F.col("lang").cast("string").alias("lang"),
+        F.make_valid_utf8(text_or_empty()).alias("text"),
+        lot().alias("lot"),
     ).dropna(subset="lang")
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
@@ -98,7 +98,8 @@ def identify_languages(
     ``language_score``  its share of the letters times its probability on them, from 0 to 1
 
     A text that is null or has no letter is ``und`` with score 0 and no span, as is every text if
-    the model knows no language. A script that no known language uses rules nothing out.
+    the model knows no language. A script that no known language uses rules nothing out. Repeated
+    rows get the same result.
     """
     return annotate(documents, partial(_identify, model, switch_penalty), _RESULT)
 

@@ -46,7 +46,8 @@ def scan_licenses(
     and its ``start`` and ``end`` (code points, exclusive). Case, punctuation and line breaks do not
     count, and up to ``band`` words in a row may be inserted or missing. Of overlapping matches the
     best aligned one stays, then the most complete, then the first template. Null and empty texts
-    have no match. The index is broadcast, and ``MAX_TEMPLATE_WORDS`` bounds it.
+    have no match, and repeated rows have the same ones. The index is broadcast, and
+    ``MAX_TEMPLATE_WORDS`` bounds it.
     """
     return annotate(documents, LicenseScanner(templates, min_coverage, band), _RESULT)
 

@@ -95,3 +95,12 @@ def test_odd_rows(spark, model):
 def test_a_model_of_no_rows_determines_nothing(spark):
     empty = fit_languages(rows_of(spark, [], SCHEMA))
     assert records(identify_languages(documents(spark, ["kalo"]), empty))[0]["language"] == "und"
+
+
+def test_bytes_that_are_not_utf8_stop_neither_learning_nor_labelling(spark):
+    # The texts are corrupted on purpose for this test.
+    rows = [(number, prose(number, 200, lang), lang) for number, lang in enumerate(["aa", "bb"])]
+    table = rows_of(spark, rows, "doc_id long, text string, lang string")
+    broken = table.selectExpr("doc_id", "string(binary(text) || X'FFC3') AS text", "lang")
+    found = identify_languages(broken, fit_languages(broken)).drop("text")
+    assert [row["language"] for row in records(found)] == ["aa", "bb"]
