@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A batch job cares for throughput, not for short pauses, and loads many generated classes.
-LOCAL_JVM_OPTIONS = ("-XX:+UseParallelGC", "-XX:+UseTransparentHugePages", "-XX:MetaspaceSize=512m")
+LOCAL_JVM_OPTIONS = (
+    # A batch job cares for throughput, not for short pauses, and loads many generated classes.
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    # Without its native library, Hadoop starts a process for every local file and folder.
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
 
 
 def local_settings(cores: int) -> dict[str, str]:

@@ -58,6 +58,16 @@ class Table:
     def view_name(self) -> str:
         return f"{self.namespace}_{self.name}"
 
+    @property
+    def write_options(self) -> dict[str, bool]:
+        """The release marks a write as complete, and a dictionary cannot shorten a unique key."""
+        unique = self.key if len(self.key) == 1 else ()
+        return {
+            "ignoreNullFields": False,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+            **{f"parquet.enable.dictionary#{name}": False for name in unique},
+        }
+
 
 class Release:
     """The tables and job cursors of a warehouse at one moment."""
@@ -174,7 +184,7 @@ class Draft(Release):
             f"{self.warehouse.folder(table)}/{write}",
             format=table.file_format,
             partitionBy=layout.columns or None,
-            ignoreNullFields=False,
+            **table.write_options,
         )
         written = seen.get
         self.entries[str(table)] = {
