@@ -29,8 +29,8 @@ from factlake.llm.columns import (
     with_fields,
 )
 from factlake.llm.identifiers import DIRECT_IDENTIFIERS, Detector, mentions_in
-from factlake.llm.spans import fixed_width, matches_of, replace_spans, stretch
-from factlake.operators.joins import lookup_join
+from factlake.llm.spans import matches_of, replace_spans
+from factlake.operators.joins import lookup_join, tiled_join
 from factlake.runtime.scratch import materialize
 from factlake.runtime.sizing import broadcast_if_small
 
@@ -45,9 +45,9 @@ _SPANS = "array<struct<kind string, start int, end int, replacement string>>"
 class Policy:
     """What is protected, and how much of it other words may give away.
 
-    A term occurs with an entity if it stands within ``context_characters`` of a mention. That is
-    evidence only if it happens in ``min_support`` different texts, since copies prove nothing and
-    every rare word is tied to whatever it once stood beside. A term that discloses
+    A term occurs with an entity if both stand in one text, however far apart. That is evidence
+    only if it happens in ``min_support`` different texts, since copies prove nothing and every
+    rare word is tied to whatever it once stood beside. A term that discloses
     ``max_disclosure`` or more is generalised to its first ``stem_characters`` and a star, which
     stands for all terms that begin so. If the stem discloses as much, the term is removed.
     """
@@ -55,7 +55,6 @@ class Policy:
     detectors: Sequence[Detector] = DIRECT_IDENTIFIERS
     max_disclosure: float = 0.9
     min_support: int = 3
-    context_characters: int = 200
     stem_characters: int = 3
 
     def __post_init__(self) -> None:
@@ -126,75 +125,76 @@ def _revealing_terms(documents: DataFrame, holders: DataFrame, policy: Policy) -
 
 
 def _disclosures(documents: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """The ``disclosure`` of each ``term`` or stem about each entity that it occurs with."""
-    counted = materialize(_cooccurrences(holders, policy))
-    pairs = counted.where("term IS NOT NULL")
-    entities = counted.where("term IS NULL").selectExpr("entity", "together AS with_entity")
-    terms = (
-        documents.select(F.explode(_with_stems(terms_of(text_or_empty()), policy)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
-    joined = lookup_join(lookup_join(pairs, entities, ["entity"]), terms, ["term"])
+    """The ``disclosure`` of each ``term`` or stem about each entity that it could reveal.
+
+    At best a term is in all of an entity's documents. One that would disclose too little even then
+    is never paired, and that bound is highest for the commonest entity of a text.
+    """
     # One more document, without any entity, leaves information in an entity that all others have.
     prior = F.col("with_entity") / (documents.count() + 1)
-    posterior = F.col("together") / F.col("with_term")
-    return joined.select("term", (1 - F.log(posterior) / F.log(prior)).alias("disclosure"))
 
+    def disclosure(together: str) -> Column:
+        return 1 - F.log(F.col(together) / F.col("with_term")) / F.log(prior)
 
-def _cooccurrences(holders: DataFrame, policy: Policy) -> DataFrame:
-    """In how many documents an ``entity`` and a ``term`` are ``together``, given enough support.
-
-    A null term counts the documents of the entity itself.
-    """
-    texts = holders.groupBy("text", "mentions").agg(F.count("*").alias("copies"))
-
-    def pairs_of(wide: Column, mention: Column) -> Column:
-        spelling = F.regexp_replace(F.lower(mention["value"]), r"[\s()-]+", "")
-        terms = _with_stems(terms_of(_context(wide, mention, policy.context_characters)), policy)
-        return let(
-            F.xxhash64(mention["kind"], spelling),
-            lambda entity: F.transform(
-                F.array_append(terms, F.lit(None).cast("string")),
-                lambda term: F.struct(entity.alias("entity"), term.alias("term")),
-            ),
-        )
-
-    pairs = let(
-        fixed_width(F.col("text")),
-        lambda wide: F.flatten(F.transform("mentions", lambda mention: pairs_of(wide, mention))),
+    could_reveal = disclosure("with_entity") >= policy.max_disclosure
+    each_term = F.explode(_with_stems(terms_of(text_or_empty()), policy)).alias("term")
+    texts = materialize(
+        holders.groupBy("text", "mentions")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("text_id", F.monotonically_increasing_id())
+    )
+    entities = materialize(_supported_entities(texts, policy))
+    frequencies = materialize(
+        documents.select(each_term)
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+        .where(F.col("with_term") >= policy.min_support)
     )
+    commonest = entities.groupBy("text_id").agg(F.max("with_entity").alias("with_entity"))
+    used = texts.join(commonest, "text_id").select("text_id", "with_entity", each_term)
+    terms = lookup_join(used, broadcast_if_small(frequencies), ["term"]).where(could_reveal)
     return (
-        texts.select("copies", F.inline(_distinct_structs(pairs)))
-        .groupBy("entity", "term")
+        tiled_join(entities, terms.drop("with_entity"), "text_id")
+        .where(could_reveal)
+        .groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
         .where(F.col("support") >= policy.min_support)
+        .select("term", disclosure("together").alias("disclosure"))
     )
 
 
-def _context(wide: Column, mention: Column, reach: int) -> Column:
-    """The text within ``reach`` of a mention, without the words that this limit cuts through."""
-    start, end = mention["start"], mention["end"]
-
-    def without_cut_word(outside_first: Column) -> Column:
-        trimmed = F.regexp_replace(outside_first, f"^{_TERM}", "")
-        return F.when(F.length(outside_first) > reach, trimmed).otherwise(outside_first)
-
-    before = let(stretch(wide, F.greatest(start - reach - 1, F.lit(0)), start), without_cut_word)
-    after = F.reverse(let(F.reverse(stretch(wide, end, end + reach + 1)), without_cut_word))
-    return F.concat_ws(" ", before, after)
+def _supported_entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per text, each ``entity`` with enough support, and the documents ``with_entity``."""
+    spelling = F.regexp_replace(F.lower("value"), r"[\s()-]+", "")
+    mentioned = (
+        texts.select("text_id", "copies", F.inline("mentions"))
+        .select("text_id", "copies", F.xxhash64("kind", spelling).alias("entity"))
+        .distinct()
+    )
+    supported = (
+        mentioned.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("support"))
+        .where(F.col("support") >= policy.min_support)
+    )
+    return lookup_join(mentioned, supported.drop("support"), ["entity"])
 
 
 def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:
-    """``key`` and ``term_spans`` of the holders that have a revealing term."""
+    """``key`` and ``term_spans`` of the holders that have a revealing term outside a mention."""
     replacements = broadcast_if_small(revealing).select("term", "replacement")
     terms = holders.select("key", F.explode(terms_of(F.col("text"))).alias("term"))
-    affected = materialize(terms.join(replacements, "term").select("key").distinct())
+    keys = materialize(terms.join(replacements, "term").select("key").distinct())
+    affected = holders.join(broadcast_if_small(keys), "key", "left_semi")
+    within_mentions = (
+        affected.select("key", F.explode("mentions").alias("mention"))
+        .select("key", "mention", F.inline(matches_of(F.col("mention.value"), _TERM)))
+        .selectExpr("key", "mention.start + start AS start", "mention.start + end AS end")
+    )
     span = F.struct(F.lit(TERM_KIND).alias("kind"), "start", "end", "replacement")
     return materialize(
-        holders.join(broadcast_if_small(affected), "key", "left_semi")
-        .select("key", F.inline(matches_of(F.col("text"), _TERM)))
+        affected.select("key", F.inline(matches_of(F.col("text"), _TERM)))
         .join(replacements, F.lower("value") == F.col("term"))
+        .join(within_mentions, ["key", "start", "end"], "left_anti")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(span)).alias("term_spans"))
     )
@@ -212,11 +212,3 @@ def _with_stems(terms: Column, policy: Policy) -> Column:
         return F.concat(distinct, F.array_distinct(stems))
 
     return let(F.array_distinct(terms), extended)
-
-
-def _distinct_structs(structs: Column) -> Column:
-    """``array_distinct`` compares every struct with every other; sorting is far quicker."""
-    return let(
-        F.sort_array(structs),
-        lambda ordered: F.filter(ordered, lambda it, i: ~it.eqNullSafe(F.get(ordered, i - 1))),
-    )

@@ -82,11 +82,45 @@ def test_a_revealing_term_is_generalised_if_that_hides_it_and_else_removed(corpu
     assert all(row["sanitised_text"] == row["text"] for row in found[9:])
 
 
-def test_given_names_are_protected_from_the_words_near_them(spark):
+def test_given_names_are_protected_from_words_near_and_far(spark):
     filler = prose(1, 20)
     texts = [f"Faraway {filler} case {n} of Blue Fever, on curol" for n in range(3)]
     others = [f"{filler} case {n} of blue feverfew, on it" for n in range(20)]
-    policy = Policy(detectors=[named("illness", ["blue fever"])], context_characters=30)
+    policy = Policy(detectors=[named("illness", ["blue fever"])])
     found = records(sanitise(documents(spark, texts + others), policy))
-    assert found[0]["sanitised_text"] == f"Faraway {filler} case 0 of [ILLNESS], on [REDACTED]"
+    assert found[0]["sanitised_text"] == f"[REDACTED] {filler} case 0 of [ILLNESS], on [REDACTED]"
     assert not any(row["spans"] for row in found[3:])
+
+
+def test_a_name_at_the_top_reveals_the_address_in_the_signature(spark):
+    body = prose(1, 400)
+    letters = [f"Zyxa writes {n}. {body} zyxa@example.com" for n in range(3)]
+    others = [f"Someone writes {n}. {body}" for n in range(20)]
+    found = records(sanitise(documents(spark, letters + others), Policy(max_disclosure=1)))
+    assert found[0]["sanitised_text"] == f"[REDACTED] writes 0. {body} [EMAIL]"
+    assert [span["kind"] for span in found[0]["spans"]] == ["email", "term"]
+
+
+def test_pruning_loses_no_pair_that_a_plain_count_finds(spark):
+    random, names = Random(1), {"ann": 0.05, "bob": 0.15, "cyd": 0.4}
+    texts = []
+    for _ in range(150):
+        present = [name for name, share in names.items() if random.random() < share]
+        hints = [f"{name[0]}{random.randrange(4)}" for name in [*present, random.choice("abcxyz")]]
+        texts.append(" ".join([*hints, f"w{random.randrange(30)}", "." * 300, *present]))
+    texts += texts[:20]
+    having = {w: [t for t in texts if w in t.split()] for w in " ".join(texts).split()}
+    expected = {}
+    for name in names:
+        for term, with_term in having.items():
+            both = [text for text in with_term if text in having[name]]
+            if len(set(both)) >= 3:
+                prior = len(having[name]) / (len(texts) + 1)
+                disclosure = 1 - log(len(both) / len(with_term)) / log(prior)
+                expected[term] = max(disclosure, expected.get(term, 0))
+    policy = Policy(detectors=[named("person", names)], max_disclosure=0.5)
+    found = revealing_terms(documents(spark, texts), policy).collect()
+    assert len(found) > len(names)
+    assert {row.term: row.disclosure for row in found} == pytest.approx(
+        {term: disclosure for term, disclosure in expected.items() if disclosure >= 0.5}
+    )
