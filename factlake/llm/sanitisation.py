@@ -50,6 +50,9 @@ class Policy:
     rare word is tied to whatever it once stood beside. A term that discloses
     ``max_disclosure`` or more is generalised to its first ``stem_characters`` and a star, which
     stands for all terms that begin so. If the stem discloses as much, the term is removed.
+
+    Entities in fewer texts than ``min_support`` are protected together, as one entity of their
+    kind. A term that keeps to the texts of one-off addresses is so judged on all of them.
     """
 
     detectors: Sequence[Detector] = DIRECT_IDENTIFIERS
@@ -143,7 +146,7 @@ def _disclosures(documents: DataFrame, holders: DataFrame, policy: Policy) -> Da
         .agg(F.count("*").alias("copies"))
         .withColumn("text_id", F.monotonically_increasing_id())
     )
-    entities = materialize(_supported_entities(texts, policy))
+    entities = materialize(_entities(texts, policy))
     frequencies = materialize(
         documents.select(each_term)
         .groupBy("term")
@@ -163,20 +166,22 @@ def _disclosures(documents: DataFrame, holders: DataFrame, policy: Policy) -> Da
     )
 
 
-def _supported_entities(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per text, each ``entity`` with enough support, and the documents ``with_entity``."""
+def _entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per text, each ``entity`` or pool of rare ones, and the documents ``with_entity``."""
     spelling = F.regexp_replace(F.lower("value"), r"[\s()-]+", "")
     mentioned = (
         texts.select("text_id", "copies", F.inline("mentions"))
-        .select("text_id", "copies", F.xxhash64("kind", spelling).alias("entity"))
+        .select("text_id", "copies", "kind", F.xxhash64("kind", spelling).alias("entity"))
         .distinct()
     )
-    supported = (
-        mentioned.groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("support"))
-        .where(F.col("support") >= policy.min_support)
+    supports = mentioned.groupBy("entity").agg(F.count("*").alias("support"))
+    is_rare = F.col("support") < policy.min_support
+    entity = F.when(is_rare, F.xxhash64("kind")).otherwise(F.col("entity")).alias("entity")
+    pooled = materialize(
+        lookup_join(mentioned, supports, ["entity"]).select("text_id", "copies", entity).distinct()
     )
-    return lookup_join(mentioned, supported.drop("support"), ["entity"])
+    counts = pooled.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    return lookup_join(pooled, counts, ["entity"])
 
 
 def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:

@@ -124,3 +124,14 @@ def test_pruning_loses_no_pair_that_a_plain_count_finds(spark):
     assert {row.term: row.disclosure for row in found} == pytest.approx(
         {term: disclosure for term, disclosure in expected.items() if disclosure >= 0.5}
     )
+
+
+def test_rare_entities_are_judged_together_with_their_kind(spark):
+    letters = [f"Note {n} from Zyxa: user{n}@example.com" for n in range(3)]
+    others = [f"Note {n} from the town" for n in range(20)]
+    found = records(sanitise(documents(spark, [*letters, "Note 4 from 192.0.2.77", *others])))
+    assert [row["sanitised_text"] for row in found] == [
+        *(f"Note {n} from [REDACTED]: [EMAIL]" for n in range(3)),
+        "Note 4 from [IP]",
+        *others,
+    ]
