@@ -2,13 +2,15 @@
 
 The templates' word triples are winnowed (Schleimer, Wilkerson and Aiken, 2003) into an inverted
 index. Hits that follow one diagonal make a candidate, and an alignment in a band around that
-diagonal measures how much of the template is there, and where.
+diagonal measures how much of the template is there, and where. Pieces on different diagonals, as
+long insertions and omissions leave them, are joined before their coverage is judged.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from factlake.errors import InvalidArgumentError
-from factlake.llm.alignment import align_in_band
+from factlake.llm.alignment import GAP, MATCH, align_in_band
 from factlake.llm.batches import annotate
 from factlake.llm.license_templates import TEMPLATES, Template
 from factlake.llm.words import Words, buckets_of
@@ -30,7 +32,13 @@ MAX_TEMPLATE_WORDS = 2_000_000
 _MIN_HIT_SHARE = 0.2
 _FILTER_BITS = 20
 
-_RESULT = "licenses array<struct<license string, form string, coverage double, start int, end int>>"
+_RESULT = (
+    "licenses array<struct<license string, form string, coverage double, start int, end int>>, "
+    "best_coverage double"
+)
+
+# The positions of matched words in a template and in a text.
+_Pairs = tuple[tuple[int, int], ...]
 
 
 def scan_licenses(
@@ -44,10 +52,16 @@ def scan_licenses(
 
     A match has its template's ``license`` and ``form``, the ``coverage`` of the template's words,
     and its ``start`` and ``end`` (code points, exclusive). Case, punctuation and line breaks do not
-    count, and up to ``band`` words in a row may be inserted or missing. Of overlapping matches the
-    best aligned one stays, then the most complete, then the first template. Null and empty texts
-    have no match, and repeated rows have the same ones. The index is broadcast, and
-    ``MAX_TEMPLATE_WORDS`` bounds it.
+    count. Any number of words in a row may be inserted or missing: a gap costs an alignment at most
+    as much as one of ``band`` words, and is bridged if the words beyond it outweigh that. Of
+    overlapping matches the best aligned one stays, then the most complete, then the first template.
+
+    ``best_coverage`` is that of the most complete match. Without a match it is the best measured
+    below ``min_coverage``, among the templates whose keywords and a fifth of whose fingerprints
+    occur, or else 0.
+
+    Null and empty texts have no match, and repeated rows have the same ones. The index is
+    broadcast, and ``MAX_TEMPLATE_WORDS`` bounds it.
     """
     return annotate(documents, LicenseScanner(templates, min_coverage, band), _RESULT)
 
@@ -67,12 +81,27 @@ class _Hit(NamedTuple):
         return self.in_text - self.in_template
 
 
+class _Run(NamedTuple):
+    """Aligned pieces that follow one another in template and text, and their places in the text."""
+
+    score: int = 0
+    pairs: _Pairs = ()
+    stretches: tuple[range, ...] = ()
+
+
 class _Match(NamedTuple):
     score: int
     coverage: float
     template: int
-    first: int
-    last: int
+    stretches: tuple[range, ...]
+
+    @property
+    def first(self) -> int:
+        return self.stretches[0][0]
+
+    @property
+    def last(self) -> int:
+        return self.stretches[-1][-1]
 
 
 class _Pattern:
@@ -99,6 +128,7 @@ class LicenseScanner:
         if sum(len(pattern.words) for pattern in self._patterns) > MAX_TEMPLATE_WORDS:
             raise InvalidArgumentError(f"the templates have over {MAX_TEMPLATE_WORDS} words")
         self._min_coverage = min_coverage
+        self._band = band
         self._postings: dict[int, list[tuple[int, int]]] = {}
         for number, pattern in enumerate(self._patterns):
             for fingerprint, position in pattern.fingerprints:
@@ -111,10 +141,14 @@ class LicenseScanner:
         words = Words(texts)
         text_starts = np.cumsum(words.counts) - words.counts
         found: list[list[dict]] = [[] for _ in texts]
+        best = [0.0] * len(texts)
         for row, hits in self._hits(words, text_starts).items():
             own = slice(text_starts[row], text_starts[row] + words.counts[row])
             starts, ends = (at[own] - words.origins[row] for at in (words.starts, words.ends))
-            for match in _without_overlaps(self._matches(words.hashes[own], hits)):
+            measured = list(self._matches(words.hashes[own], hits))
+            kept = _without_overlaps(it for it in measured if it.coverage >= self._min_coverage)
+            best[row] = max((match.coverage for match in kept or measured), default=0.0)
+            for match in kept:
                 template = self._patterns[match.template].template
                 found[row].append(
                     {
@@ -125,7 +159,7 @@ class LicenseScanner:
                         "end": int(ends[match.last]),
                     }
                 )
-        return {"licenses": found}
+        return {"licenses": found, "best_coverage": best}
 
     def _hits(self, words: Words, text_starts: np.ndarray) -> dict[int, dict[int, list[_Hit]]]:
         """By text and template, the indexed triples from left to right."""
@@ -142,23 +176,81 @@ class LicenseScanner:
     def _matches(self, text: np.ndarray, hits: dict[int, list[_Hit]]) -> Iterator[_Match]:
         for template, its_hits in hits.items():
             pattern = self._patterns[template]
-            for chain in _chains(its_hits, pattern):
-                if len(chain) < _MIN_HIT_SHARE * len(pattern.fingerprints):
-                    continue
-                diagonals = [hit.diagonal for hit in chain]
-                lowest, highest = min(diagonals) - pattern.band, max(diagonals) + pattern.band
-                skipped = max(lowest, 0)
-                near = text[skipped : highest + len(pattern.words)].tolist()
-                if not pattern.keywords.issubset(near):
-                    continue
-                score, pairs = align_in_band(
-                    pattern.words, near, lowest - skipped, highest - skipped
-                )
-                coverage = len(pairs) / len(pattern.words)
-                complete = pattern.keywords.issubset(near[column] for _, column in pairs)
-                if complete and coverage >= self._min_coverage:
-                    first, last = skipped + pairs[0][1], skipped + pairs[-1][1]
-                    yield _Match(score, coverage, template, first, last)
+            seen = {hit.in_template for hit in its_hits}
+            if len(seen) < _MIN_HIT_SHARE * len(pattern.fingerprints):
+                continue
+            if not all(keyword in text for keyword in pattern.keywords):
+                continue
+            for run in self._runs(self._pieces(text, its_hits, pattern), pattern):
+                if pattern.keywords.issubset(pattern.words[row] for row, _ in run.pairs):
+                    coverage = len(run.pairs) / len(pattern.words)
+                    yield _Match(run.score, coverage, template, run.stretches)
+
+    def _pieces(self, text: np.ndarray, hits: list[_Hit], pattern: _Pattern) -> list[_Pairs]:
+        """From left to right, each chain's alignment, and its parts where another fits between."""
+        pieces: set[_Pairs] = set()
+        for chain in _chains(hits, pattern):
+            for part in {tuple(chain), *_split_at_gaps(chain, self._band)}:
+                if pairs := _aligned(text, part, pattern):
+                    pieces.update([pairs, *_split_at_gaps(pairs, self._band)])
+        return sorted(pieces, key=lambda pairs: (pairs[0][1], pairs))
+
+    def _runs(self, pieces: list[_Pairs], pattern: _Pattern) -> Iterator[_Run]:
+        """The best run that ends in each piece, and of equal ones the one that begins last.
+
+        A run that is a match closes all others, so that two copies do not trade their pieces.
+        """
+        by_end: dict[int, _Run] = {}
+
+        def is_match(run: _Run) -> bool:
+            return len(run.pairs) / len(pattern.words) >= self._min_coverage
+
+        def merit(run: _Run) -> tuple[bool, int, int]:
+            return is_match(run), run.score, run.stretches[0].start
+
+        for piece in pieces:
+            best = alone = _extended(_Run(), piece, self._band)
+            for run in by_end.values():
+                joined = _extended(run, piece, self._band)
+                if joined and joined.score > max(run.score, alone.score):
+                    best = max(best, joined, key=merit)
+            yield best
+            if is_match(best):
+                by_end = {at: it for at, it in by_end.items() if it.pairs[-1][1] >= piece[0][1]}
+            end = best.pairs[-1][0]
+            by_end[end] = max(by_end.get(end, best), best, key=merit)
+
+
+def _aligned(text: np.ndarray, chain: Sequence[_Hit], pattern: _Pattern) -> _Pairs:
+    diagonals = [hit.diagonal for hit in chain]
+    lowest, highest = min(diagonals) - pattern.band, max(diagonals) + pattern.band
+    skipped = max(lowest, 0)
+    near = text[skipped : highest + len(pattern.words)].tolist()
+    _, pairs = align_in_band(pattern.words, near, lowest - skipped, highest - skipped)
+    return tuple((row, skipped + column) for row, column in pairs)
+
+
+def _gaps(pairs: Sequence[tuple[int, int]]) -> list[int]:
+    """The words between neighbouring pairs, in the template or the text, whichever has more."""
+    return [max(b[0] - a[0], b[1] - a[1]) - 1 for a, b in pairwise(pairs)]
+
+
+def _split_at_gaps(pairs: Sequence[tuple[int, int]], band: int) -> list[tuple]:
+    cuts = [place for place, gap in enumerate(_gaps(pairs), 1) if gap > band]
+    return [tuple(pairs[start:end]) for start, end in pairwise([0, *cuts, len(pairs)])]
+
+
+def _extended(run: _Run, piece: _Pairs, band: int) -> _Run | None:
+    """The run with what the piece has beyond it, unless the piece starts well before its end."""
+    row, column = run.pairs[-1] if run.pairs else (-1, -1)
+    if piece[0][0] <= row - band:
+        return None
+    new = tuple(pair for pair in piece if pair[0] > row and pair[1] > column)
+    if not new:
+        return None
+    gaps = sum(min(gap, band) for gap in _gaps(run.pairs[-1:] + new))
+    stretches = (*run.stretches, range(new[0][1], new[-1][1] + 1))
+    return _Run(run.score + MATCH * len(new) + GAP * gaps, run.pairs + new, stretches)
 
 
 def _chains(hits: list[_Hit], pattern: _Pattern) -> list[list[_Hit]]:
@@ -185,7 +277,7 @@ def _without_overlaps(matches: Iterable[_Match]) -> list[_Match]:
     taken: set[int] = set()
     kept = []
     for match in sorted(matches, key=lambda it: (-it.score, -it.coverage, it.template, it.first)):
-        if taken.isdisjoint(span := range(match.first, match.last + 1)):
+        if taken.isdisjoint(span := [place for stretch in match.stretches for place in stretch]):
             taken.update(span)
             kept.append(match)
     return sorted(kept, key=lambda match: match.first)

@@ -31,7 +31,7 @@ def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id",
         F.size("licenses").cast("bigint").alias("n_matches"),
         F.array_join(F.array_distinct("licenses.license"), ",").alias("license_ids"),
-        F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("best_coverage"),
+        "best_coverage",
         _listed(F.col("licenses"), "license").alias("spans"),
     )
 

@@ -9,9 +9,11 @@ from factlake.errors import InvalidArgumentError
 from factlake.llm.alignment import GAP, MATCH, MISMATCH, align_in_band
 from factlake.llm.license_templates import TEMPLATES, Template
 from factlake.llm.licenses import LicenseScanner, scan_licenses, winnow
+from factlake.llm.queries import license_matches
 from tests.llm.corpora import cluttered, documents, has_clutter, prose, records, rows_of
 
 (MIT_TEXT,) = (t.text for t in TEMPLATES if (t.license, t.form) == ("MIT", "text"))
+MIT_WORDS = MIT_TEXT.replace("and/or", "and or").split()
 STATEMENT = "Released under the MIT License"
 SCANNER = LicenseScanner(TEMPLATES, min_coverage=0.8, band=16)
 
@@ -39,6 +41,35 @@ def test_coverage_counts_the_words_that_survive_edits():
     assert scan(" ".join(words[:100])) == []
 
 
+def interrupted(places, insertion):
+    return " ".join(f"{insertion} {w}" if n in places else w for n, w in enumerate(MIT_WORDS))
+
+
+@pytest.mark.parametrize("inserted", [17, 40, 3000])
+@pytest.mark.parametrize("places", [[80], [20], range(20, 150, 20)])
+def test_pieces_are_joined_across_long_insertions(places, inserted):
+    text = interrupted(places, prose(3, inserted))
+    (match,) = scan(text)
+    assert (match["license"], match["coverage"]) == ("MIT", 1)
+    assert (match["start"], match["end"]) == (0, len(text) - 1)
+
+
+def test_joining_keeps_copies_apart_and_hides_nothing_in_a_gap():
+    copies = [interrupted([place], prose(place, 60)) for place in (80, 60, 100)]
+    assert [match["coverage"] for match in scan(" ".join(copies))] == [1, 1, 1]
+    found = scan(interrupted([80], f"{prose(3)} All rights reserved. {prose(4)}"))
+    assert [match["form"] for match in found] == ["text", "statement"]
+    assert scan(f"Released under the {prose(3)} the MIT License") == []
+
+
+def test_coverage_below_the_threshold_is_reported(spark, tmp_path):
+    texts = [" ".join(MIT_WORDS[:100]), MIT_TEXT, prose(1)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = records(license_matches(spark, str(tmp_path)))
+    measured = [(row["n_matches"], row["best_coverage"]) for row in found]
+    assert measured == [(0, 100 / len(MIT_WORDS)), (1, 1), (0, 0)]
+
+
 def test_a_statement_needs_the_name_of_its_license():
     assert scan("Released under the Zlib License. Licensed under the Apache License, 1.1") == []
     (match,) = scan("Published under the MIT License")
