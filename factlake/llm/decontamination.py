@@ -37,9 +37,9 @@ def find_leaks(
     ``leaks``         ``item_id`` and exact ``containment`` of each item at ``threshold`` or above
     ``contaminated``  whether there is one
 
-    Words are runs of letters and digits, in any case. A text with fewer words than a shingle is one
-    shingle, so such an item matches only a document of just its words. Null and empty texts match
-    nothing. Repeated documents get the same result, and a repeated item is listed once.
+    Words are runs of letters and digits, in any case. An item with fewer words than a shingle is
+    contained wherever all its words stand in a row. Null and empty texts match nothing. Repeated
+    documents get the same result, and a repeated item is listed once.
     """
     found = spare_name(documents, "found")
     leaks = _leaks(documents, benchmark, shingle_words, threshold)
@@ -72,9 +72,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, width: int, threshold: fl
         fewest_shingles=F.min("shingle_count"),
         largest_minimum=F.max(F.array_max("sketch")),
     )
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [width]
     texts = documents.select(row_key().alias("key"), text_or_empty().alias("text"))
-    candidates = materialize(_candidates(texts, items, width, threshold, **limits))
-    pairs = _verified(texts, items, candidates, width).where(F.col("containment") >= threshold)
+    candidates = materialize(_candidates(texts, items, widths, threshold, **limits))
+    pairs = _verified(texts, items, candidates, widths).where(F.col("containment") >= threshold)
 
     ids = benchmark.select("item_id", _wording(terms_of(text_or_empty())).alias("item")).distinct()
     leak = F.struct("item_id", "containment")
@@ -83,14 +84,15 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, width: int, threshold: fl
 
 
 def _sketched_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each distinct wording once, with its shingles and the sketch of its size partition."""
-    words, start = F.col("words"), F.col("start")
+    """Each distinct wording once, with its shingles, their ``width`` and its size's sketch."""
+    words, parts = F.col("words"), _shingle_words(width)
     worded = benchmark.select(once(terms_of(text_or_empty())).alias("words"))
+    wordings = worded.where(F.size(words) > 0).withColumns(
+        {"item": _wording(words), "width": F.least(F.size(words), F.lit(width))}
+    )
     shingles = (
-        worded.where(F.size(words) > 0)
-        .withColumn("item", _wording(words))
-        .select("item", "words", F.explode(_shingle_starts(words, width)).alias("start"))
-        .select("item", _shingle(words, start, width), _hash(words, start, width))
+        _at_starts(wordings)
+        .select("item", F.concat_ws(" ", *parts), F.xxhash64(*parts))
         .toDF("item", "shingle", "hash")
         .distinct()
     )
@@ -108,6 +110,7 @@ def _sketched_items(benchmark: DataFrame, width: int, threshold: float) -> DataF
         "item",
         F.col("draws.shingle").alias("shingles"),
         size.alias("shingle_count"),
+        F.size(F.split(F.col("draws")[0]["shingle"], " ")).alias("width"),
         F.slice("draws.hash", 1, minima).alias("sketch"),
     )
 
@@ -115,20 +118,18 @@ def _sketched_items(benchmark: DataFrame, width: int, threshold: float) -> DataF
 def _candidates(
     texts: DataFrame,
     items: DataFrame,
-    width: int,
+    widths: list[int],
     threshold: float,
     fewest_shingles: int | None,
     largest_minimum: int | None,
 ) -> DataFrame:
     """``key`` and ``item`` where a document is long enough for the item and has a minimum of it."""
-    words = F.col("words")
     index = materialize(items.select("item", "shingle_count", F.explode("sketch").alias("hash")))
-    room = F.greatest(F.size(words) - width + 1, F.lit(1))
+    room = F.greatest(F.size("words") - F.col("width") + 1, F.lit(1))
+    long_enough = _at_widths(texts, widths).where(room / F.lit(fewest_shingles) >= threshold)
     probes = (
-        texts.select("key", once(terms_of(F.col("text"))).alias("words"))
-        .where(room / F.lit(fewest_shingles) >= threshold)
-        .select("key", "words", F.explode(_shingle_starts(words, width)).alias("start"))
-        .select("key", room.alias("room"), _hash(words, F.col("start"), width).alias("hash"))
+        _at_starts(long_enough)
+        .select("key", room.alias("room"), F.xxhash64(*_shingle_words(max(widths))).alias("hash"))
         .where(F.col("hash") <= F.lit(largest_minimum))
     )
     hits = probes.join(broadcast_if_small(index, INDEX_ALLOWANCE), "hash")
@@ -136,18 +137,16 @@ def _candidates(
     return hits.where(fits).select("key", "item").distinct()
 
 
-def _verified(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+def _verified(
+    texts: DataFrame, items: DataFrame, candidates: DataFrame, widths: list[int]
+) -> DataFrame:
     """The ``containment`` of each candidate, counted on the shingles' words and not on hashes.
 
     A document's shingle meets only that document's candidates, however many items have it.
     """
-    words = F.col("words")
     suspects = texts.join(broadcast_if_small(candidates).select("key"), "key", "left_semi")
-    shingles = (
-        suspects.select("key", once(terms_of(F.col("text"))).alias("words"))
-        .select("key", "words", F.explode(_shingle_starts(words, width)).alias("start"))
-        .select("key", _shingle(words, F.col("start"), width).alias("shingle"))
-    )
+    shingle = F.concat_ws(" ", *_shingle_words(max(widths))).alias("shingle")
+    shingles = _at_starts(_at_widths(suspects, widths)).select("key", shingle)
     known = materialize(items.select(F.explode("shingles").alias("shingle")).distinct())
     present = shingles.join(broadcast_if_small(known), "shingle", "left_semi").distinct()
     wanted = lookup_join(candidates, items.drop("sketch"), ["item"]).select(
@@ -162,13 +161,21 @@ def _wording(words: Column) -> Column:
     return F.unhex(F.md5(F.concat_ws(" ", words)))
 
 
-def _shingle_starts(words: Column, width: int) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+def _at_widths(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """``key`` and ``words`` of each text, once for every shingle ``width``."""
+    worded = texts.select("key", once(terms_of(F.col("text"))).alias("words"))
+    return worded.withColumn("width", F.explode(F.lit(widths)))
 
 
-def _shingle(words: Column, start: Column, width: int) -> Column:
-    return F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+def _at_starts(worded: DataFrame) -> DataFrame:
+    """Each row once for every ``start`` of a shingle of its ``width`` in its ``words``."""
+    last = F.greatest(F.size("words") - F.col("width"), F.lit(0))
+    return worded.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
 
 
-def _hash(words: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(*(F.get(words, start + step) for step in range(width)))
+def _shingle_words(widest: int) -> list[Column]:
+    """The words from ``start``; null beyond ``width``, which hashing and joining both skip."""
+    return [
+        F.when(F.col("width") > step, F.get("words", F.col("start") + step))
+        for step in range(widest)
+    ]

@@ -52,11 +52,13 @@ def components(values: dict[int, int], radius: int) -> dict[int, int]:
 
 
 def containment(item: str | None, document: str | None, width: int = 5) -> float:
-    wanted, present = (
-        set(shingles(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), width))
-        for text in (item, document)
+    asked, given = (
+        regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()) for text in (item, document)
     )
-    return len(wanted & present) / len(wanted) if wanted else 0.0
+    if not asked:
+        return 0.0
+    wanted, present = (set(shingles(words, min(width, len(asked)))) for words in (asked, given))
+    return len(wanted & present) / len(wanted)
 
 
 def base_counts(text: str | None) -> dict[str, int]:

@@ -4,11 +4,14 @@ from random import Random
 
 import pytest
 
+from factlake.definitions import definition
 from factlake.errors import InvalidArgumentError
 from factlake.llm.decontamination import _sketched_items, drop_contaminated, find_leaks
+from factlake.llm.queries import benchmark_leaks
 from factlake.runtime import sizing
 from tests.llm import plain
 from tests.llm.corpora import cluttered, documents, has_clutter, prose, records, rows_of
+from tests.support import assert_same_rows, run_sql
 
 ITEM = prose(1, 24)
 
@@ -56,6 +59,17 @@ def test_a_template_that_all_items_share_is_in_no_sketch(spark):
     assert list(map(leaks_of, found)) == [[], [(7, 1.0)]]
 
 
+def test_short_items_are_found_inside_longer_documents(spark, tmp_path):
+    # The questions are made up for the test.
+    items = ["Zyxa", "Name it", "Who wrote that?", "What is two squared?", "天很蓝，为什么？", ITEM]
+    texts = [f"{prose(2)} {item} {prose(3)}" for item in [*items, "What is two cubed? It name"]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, list(enumerate(items))).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = benchmark_leaks(spark, str(tmp_path))
+    assert [row["item_ids"] for row in records(found)] == [*"012345", ""]
+    assert_same_rows(found, run_sql(str(tmp_path), definition("benchmark_leaks")))
+
+
 def test_odd_rows(spark):
     items = [
         (1, ITEM),
@@ -85,12 +99,13 @@ def test_odd_rows(spark):
         rows[2][1]: [(1, 1.0), (2, 1.0)],
         at_threshold: [(1, 0.8), (2, 0.8)],
         "yes.": [(5, 1.0)],
+        "Yes or no": [(None, 1.0), (5, 1.0)],
         "no": [(None, 1.0)],
     }
     assert all(map(has_clutter, found))
     clean = drop_contaminated(table, listed)
     assert clean.columns == table.columns
-    assert [row["text"] for row in records(clean)] == [None, "", just_below, "Yes or no"]
+    assert [row["text"] for row in records(clean)] == [None, "", just_below]
 
 
 def test_empty_tables(spark):
