@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,16 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return annotate(documents, partial(_token_ids, tokenizer), "token_ids array<int>")
 
 
+def encode_verified(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode``, and add ``round_trips``: whether decoding the ids gives what was encoded.
+
+    That is the empty text for null, and has replacement characters for bytes that are not UTF-8.
+    One worker does both steps, so the ids need no second trip to Python.
+    """
+    schema = "token_ids array<int>, round_trips boolean"
+    return annotate(documents, partial(_verified_ids, tokenizer), schema)
+
+
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``decoded``, the bytes that the column ``token_ids`` stands for.
 
@@ -58,3 +69,9 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> dict:
     return {"token_ids": to_lists(*tokenizer.encode(texts))}
+
+
+def _verified_ids(tokenizer: Tokenizer, texts: list[str]) -> dict:
+    found = _token_ids(tokenizer, texts)
+    decoded = tokenizer.decode(found["token_ids"])
+    return found | {"round_trips": pc.equal(decoded, pa.array(texts, pa.binary()))}
