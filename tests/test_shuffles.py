@@ -71,6 +71,7 @@ def folder(tmp_path_factory):
     "name",
     [
         "warehouse_refresh_cycle",
+        "fiscal_year_backfill",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
