@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factlake.functions.keys import fact_id
-from factlake.operators.changes import side_by_side
+from factlake.functions.keys import FACT_IDENTITY, FILING_HASH, SAME_FACT, fact_id
 from factlake.operators.joins import lookup_join, union_all
+from factlake.operators.sieves import sieve_of, with_may_match
 from factlake.plans.ingest.facts import run_cursors, with_admission
 from factlake.plans.ingest.versions import (
     FACT_CONTENT,
     PROFILE_CONTENT,
+    by_filing,
     latest_copy,
     numbered_profiles,
 )
@@ -43,22 +44,38 @@ def changes_per_load(facts: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The facts of ``new`` that an ``old`` snapshot of the bronze table lacks or has otherwise."""
-    columns = ("fact_id", "cik", "raw_tag", "accn", *FACT_CONTENT)
-    corrected = " OR ".join(f"NOT old.{name} <=> new.{name}" for name in FACT_CONTENT)
+    """The facts of ``new`` that an ``old`` snapshot of the bronze table lacks or has otherwise.
+
+    A fact that both have alike cancels out of a 128-bit checksum of its filing. Only filings with
+    a remainder are shuffled and compared, and only the facts that differ get their id back.
+    """
+    columns = ("fact_id", *FACT_IDENTITY, *FACT_CONTENT)
+    both = old.selectExpr(*columns, "false AS is_new").unionByName(
+        new.selectExpr(*columns, "true AS is_new")
+    )
+    fields = ", ".join(f"{name} IS NULL, {name}" for name in FACT_CONTENT)
+    checksums = both.groupBy(F.expr(FILING_HASH).alias("filing")).agg(
+        *(F.expr(f"bit_xor(xxhash64({salt}, fact_id, {fields})) AS half_{salt}") for salt in (1, 2))
+    )
+    differing = sieve_of(checksums.where("half_1 != 0 OR half_2 != 0"), "filing")
+    sifted = with_may_match(both, differing, FILING_HASH).where("may_match").drop("may_match")
+    content = f"struct({', '.join(FACT_CONTENT)})"
+    versions = f"PARTITION BY {', '.join(SAME_FACT)} ORDER BY is_new"
     return (
-        side_by_side(old.select(*columns), new.select(*columns), ["fact_id"])
-        .where(f"new IS NOT NULL AND (old IS NULL OR {corrected})")
+        by_filing(sifted)
+        .selectExpr("*", f"lag({content}) OVER ({versions}) AS old")
+        .where(f"is_new AND NOT old <=> {content}")
+        .withColumn("fact_id", fact_id())
         .selectExpr(
             "fact_id",
             "if(old IS NULL, 'added', 'changed') AS change",
-            "new.cik",
-            "new.raw_tag",
-            "new.accn",
+            "cik",
+            "raw_tag",
+            "accn",
             "old.value AS old_value",
-            "new.value AS new_value",
+            "value AS new_value",
             "old.fy AS old_fy",
-            "new.fy AS new_fy",
+            "fy AS new_fy",
         )
     )
 

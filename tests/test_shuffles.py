@@ -8,7 +8,9 @@ from pyspark.sql import DataFrameWriter
 from factlake import InputTables
 from factlake.cli import named_queries
 from factlake.operators import sieves
+from factlake.plans.audit.loads import snapshot_changes
 from factlake.plans.ingest import facts
+from factlake.plans.ingest.versions import latest_facts
 from factlake.runtime import sizing
 from factlake.sources.warehouse import MAX_SMALL_FILES
 from tests.support import fact, facts_body, frame, payload, profile, tuples, write_tables
@@ -72,6 +74,7 @@ def folder(tmp_path_factory):
     [
         "warehouse_refresh_cycle",
         "fiscal_year_backfill",
+        "bronze_snapshot_diff",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
@@ -110,3 +113,16 @@ def test_many_merges_keep_all_facts_in_few_files(spark, warehouse):
         facts.compact_landed_facts(warehouse, frame(spark, "company_facts", [fact(accn=filing)]))
         assert len(warehouse.read(facts.FACTS).inputFiles()) <= MAX_SMALL_FILES
     assert tuples(warehouse.read(facts.FACTS), "accn") == [(filing,) for filing in filings]
+
+
+def test_snapshots_are_compared_only_in_filings_that_differ(spark):
+    landed = [fact(accn=str(number)) for number in range(200)]
+    later = [fact(accn="7", value=5.0, loaded_at=LATE), fact(accn="new", loaded_at=LATE)]
+    old, new = (
+        latest_facts(frame(spark, "company_facts", rows)).localCheckpoint()
+        for rows in (landed, landed + later + [fact(accn="8", loaded_at=LATE)])
+    )
+    changes = snapshot_changes(old, new)
+    found = sorted((row.accn, row.change) for row in changes.collect())
+    assert found == [("7", "changed"), ("new", "added")]
+    assert [rows for columns, rows in shuffles(changes) if "raw_tag" in columns] == [3]
