@@ -21,7 +21,7 @@ CONCEPT_MAP = [
 ]
 
 # Ids, and the name under which Spark carries the second half of a 128-bit window key.
-DIGESTS = {"fact_id", "_w1"}
+DIGESTS = {"fact_id", "financial_key", "_w1"}
 
 
 def exchanges(plan):
@@ -75,6 +75,7 @@ def folder(tmp_path_factory):
         "warehouse_refresh_cycle",
         "fiscal_year_backfill",
         "bronze_snapshot_diff",
+        "incremental_mart_refresh",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
