@@ -77,6 +77,7 @@ def folder(tmp_path_factory):
         "bronze_snapshot_diff",
         "incremental_mart_refresh",
         "ingest_company_facts",
+        "upsert_facts",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
@@ -128,3 +129,13 @@ def test_snapshots_are_compared_only_in_filings_that_differ(spark):
     found = sorted((row.accn, row.change) for row in changes.collect())
     assert found == [("7", "changed"), ("new", "added")]
     assert [rows for columns, rows in shuffles(changes) if "raw_tag" in columns] == [3]
+
+
+def test_all_spellings_of_an_id_meet_although_their_filings_differ(spark, warehouse):
+    first = [fact(unit="USD|a", accn="b"), fact(fp=None, frame="")]
+    respelled = [fact(unit="USD", accn="a|b"), fact(fp="", frame=None)]
+    for rows in (first, [row | {"loaded_at": LATE} for row in respelled]):
+        assert facts.compact_landed_facts(warehouse, frame(spark, "company_facts", rows)) == 2
+    ids = tuples(latest_facts(frame(spark, "company_facts", first)), "fact_id")
+    stored = tuples(warehouse.read(facts.FACTS), "fact_id", "loaded_at")
+    assert stored == [(fact_id, LATE) for (fact_id,) in ids]
