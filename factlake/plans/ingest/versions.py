@@ -90,12 +90,15 @@ def current_facts(facts: DataFrame, wanted: str = "true") -> DataFrame:
 
     ``wanted`` is SQL on identity fields, such as the tag, the unit or the period. It is applied
     before the shuffle to all rows but the rare ones whose versions may differ in those fields. Rows
-    that carry a ``fact_id`` come from a keyed table and have one version already.
+    that carry a ``fact_id`` come from a keyed table and have one version already. Without a
+    condition the filings are whole, and are shuffled as such.
     """
-    if "fact_id" not in facts.columns:
-        rivals = facts.where(f"({wanted}) OR {AMBIGUOUS_IDENTITY}")
-        facts = first_per_group(rivals, identity_hashes(), FACT_PRECEDENCE)
-    return facts.where(wanted)
+    if "fact_id" in facts.columns:
+        return facts.where(wanted)
+    if wanted == "true":
+        return winning_versions(facts)
+    rivals = facts.where(f"({wanted}) OR {AMBIGUOUS_IDENTITY}")
+    return first_per_group(rivals, identity_hashes(), FACT_PRECEDENCE).where(wanted)
 
 
 def current_facts_among(facts: DataFrame, keys: DataFrame) -> DataFrame:

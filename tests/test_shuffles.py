@@ -78,6 +78,7 @@ def folder(tmp_path_factory):
         "incremental_mart_refresh",
         "ingest_company_facts",
         "upsert_facts",
+        "build_marts",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
