@@ -79,6 +79,7 @@ def folder(tmp_path_factory):
         "ingest_company_facts",
         "upsert_facts",
         "build_marts",
+        "model_tests_report",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
