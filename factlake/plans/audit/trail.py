@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from factlake.functions.keys import fact_id
 from factlake.operators.ranking import first_per_group, top_per_group
 from factlake.plans.marts.financials import AUTHORITY, GRAIN, in_a_period
-from factlake.runtime.scratch import materialize
 
 # The steps of the order of authority by name, and what each compares.
 STEPS = {"usd": "unit = 'USD'"} | {name: name for name, *_ in map(str.split, AUTHORITY[1:])}
@@ -17,31 +16,47 @@ STEPS = {"usd": "unit = 'USD'"} | {name: name for name, *_ in map(str.split, AUT
 def audit_trail(normalized: DataFrame, landed: DataFrame) -> DataFrame:
     """For each authoritative value: its fact, its loads, and the best different value that it beat.
 
-    ``decided_by`` is the first step of the order that parts the two. Candidates are reduced to the
-    best of each value and then to the best two, both on the map side, so no period is collected.
+    ``decided_by`` is the first step of the order that parts the two. Counting the candidates and
+    reducing them to the best of each value and then to the best two share one shuffle, by issuer,
+    period and concept. Ids travel as bytes, which sort like their hex and take half the room.
     """
-    candidates = materialize(in_a_period(normalized))
+    grain = f"PARTITION BY {', '.join(GRAIN)}"
+    identified = in_a_period(normalized).withColumn("fact_id", F.unhex("fact_id"))
+    candidates = identified.selectExpr("*", f"count(*) OVER ({grain}) AS candidates")
     order = [*AUTHORITY, "fact_id"]
     best_of_each_value = first_per_group(candidates, [*GRAIN, "unit", "value"], order)
     finalists = top_per_group(best_of_each_value, GRAIN, order, 2)
-    winners = finalists.where("position = 1").selectExpr(*GRAIN, "fact_id", "struct(*) AS winner")
-    rivals = finalists.where("position = 2").selectExpr(*GRAIN, "struct(*) AS rival")
-    counts = candidates.groupBy(*GRAIN).agg(F.count("*").alias("candidates"))
-    loads = landed.groupBy(fact_id().alias("fact_id")).agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")
-    )
+    details = ", ".join(name for name in identified.columns if name not in GRAIN)
+    runner_up = f"lead(struct({details})) OVER ({grain} ORDER BY {', '.join(order)})"
     steps = " ".join(
-        f"WHEN NOT ((winner.{compared}) <=> (rival.{compared})) THEN '{name}'"
+        f"WHEN NOT (({compared}) <=> (rival.{compared})) THEN '{name}'"
         for name, compared in STEPS.items()
     )
-    contests = winners.join(rivals, list(GRAIN), "left").join(counts, list(GRAIN))
+    winner = ("raw_tag", "accession_number", "unit", "value")
+    contests = (
+        finalists.selectExpr("*", f"{runner_up} AS rival")
+        .where("position = 1")
+        .selectExpr(
+            *GRAIN,
+            "fact_id",
+            *winner,
+            "candidates",
+            *(f"rival.{name} AS rival_{name}" for name in ("fact_id", "unit", "value")),
+            f"CASE WHEN rival IS NULL THEN NULL {steps} END AS decided_by",
+        )
+    )
+    loads = landed.groupBy(F.unhex(fact_id()).alias("fact_id")).agg(
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")
+    )
     return contests.join(loads, "fact_id").selectExpr(
         *GRAIN,
-        "fact_id",
-        *(f"winner.{name}" for name in ("raw_tag", "accession_number", "unit", "value")),
+        "lower(hex(fact_id)) AS fact_id",
+        *winner,
         "first_loaded_at",
         "last_loaded_at",
         "candidates",
-        *(f"rival.{name} AS rival_{name}" for name in ("fact_id", "unit", "value")),
-        f"CASE WHEN rival IS NULL THEN NULL {steps} END AS decided_by",
+        "lower(hex(rival_fact_id)) AS rival_fact_id",
+        "rival_unit",
+        "rival_value",
+        "decided_by",
     )

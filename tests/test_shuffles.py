@@ -141,3 +141,9 @@ def test_all_spellings_of_an_id_meet_although_their_filings_differ(spark, wareho
     ids = tuples(latest_facts(frame(spark, "company_facts", first)), "fact_id")
     stored = tuples(warehouse.read(facts.FACTS), "fact_id", "loaded_at")
     assert stored == [(fact_id, LATE) for (fact_id,) in ids]
+
+
+def test_the_audit_trail_shuffles_its_candidates_once(spark, folder, shuffled):
+    trail = named_queries()["financials_audit_trail"](spark, folder)
+    shuffled.extend(columns for columns, _ in shuffles(trail))
+    assert sum("period_start" in columns for columns in shuffled) == 1
