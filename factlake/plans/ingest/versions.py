@@ -19,6 +19,7 @@ from factlake.functions.keys import (
 )
 from factlake.operators.joins import join_null_safe
 from factlake.operators.ranking import first_per_group
+from factlake.operators.sieves import sieve_of, with_may_match
 
 FACT_COLUMNS = (
     "cik",
@@ -102,8 +103,15 @@ def current_facts(facts: DataFrame, wanted: str = "true") -> DataFrame:
 
 
 def current_facts_among(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``current_facts`` that agree with one of some distinct rows of identity fields, nulls too."""
-    marked = join_null_safe(facts, keys.withColumn("is_listed", F.lit(True)), keys.columns, "left")
+    """``current_facts`` that agree with one of some distinct rows of identity fields, nulls too.
+
+    Facts are sifted first, so that keys too many to broadcast do not cost a shuffle of all facts.
+    """
+    typed = (f"cast({key} AS {dict(facts.dtypes)[key]})" for key in keys.columns)
+    key_hash = f"xxhash64({', '.join(typed)})"
+    sifted = with_may_match(facts, sieve_of(keys, key_hash), key_hash)
+    near = sifted.where(f"may_match OR {AMBIGUOUS_IDENTITY}").drop("may_match")
+    marked = join_null_safe(near, keys.withColumn("is_listed", F.lit(True)), keys.columns, "left")
     return current_facts(marked, "is_listed").drop("is_listed")
 
 

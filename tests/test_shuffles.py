@@ -10,7 +10,7 @@ from factlake.cli import named_queries
 from factlake.operators import sieves
 from factlake.plans.audit.loads import snapshot_changes
 from factlake.plans.ingest import facts
-from factlake.plans.ingest.versions import latest_facts
+from factlake.plans.ingest.versions import current_facts_among, latest_facts
 from factlake.runtime import sizing
 from factlake.sources.warehouse import MAX_SMALL_FILES
 from tests.support import fact, facts_body, frame, payload, profile, tuples, write_tables
@@ -147,3 +147,12 @@ def test_the_audit_trail_shuffles_its_candidates_once(spark, folder, shuffled):
     trail = named_queries()["financials_audit_trail"](spark, folder)
     shuffled.extend(columns for columns, _ in shuffles(trail))
     assert sum("period_start" in columns for columns in shuffled) == 1
+
+
+def test_facts_that_no_key_lists_stay_out_of_the_join(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    landed = frame(spark, "company_facts", [fact(cik=cik, start_date=None) for cik in range(200)])
+    keys = spark.createDataFrame([(7, None)], "cik int, start_date date")
+    listed = current_facts_among(landed, keys)
+    assert [row.cik for row in listed.collect()] == [7]
+    assert max(rows for _, rows in shuffles(listed)) == 1
