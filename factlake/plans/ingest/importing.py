@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factlake.errors import MissingInputError
-from factlake.functions.keys import cik_number, fact_id, padded_cik
+from factlake.functions.keys import FILING_HASH, cik_number, padded_cik
 from factlake.functions.moments import moment
 from factlake.operators.joins import lookup_join, union_all
 from factlake.plans.documents.flatten import directory_rows, fact_rows, profile_rows
@@ -20,6 +20,7 @@ from factlake.plans.ingest.bronze import BRONZE_FEEDS, BRONZE_SOURCES, WITHOUT_C
 from factlake.plans.ingest.directory import DIRECTORY
 from factlake.plans.ingest.facts import FACTS
 from factlake.plans.ingest.profiles import PROFILES
+from factlake.plans.ingest.versions import FACT_COLUMNS, by_filing
 from factlake.runtime.together import run_together
 from factlake.sources.archive import Archive, read_archive
 from factlake.sources.feeds import parsed_once, valid_only
@@ -115,7 +116,8 @@ def _load(draft: Draft, files: DataFrame) -> dict[str, int]:
 
         every_reason = F.concat_ws("; ", F.sort_array(F.collect_list("reason"))).alias("reasons")
         reasons = union_all(objections).groupBy("payload_id").agg(every_reason)
-        rejected = files.join(left.select("payload_id"), "payload_id").join(reasons, "payload_id")
+        names = files.drop("fetched_at", "body")
+        rejected = left.join(names, "payload_id").join(reasons, "payload_id")
         *counts, _ = run_together(
             files.sparkSession,
             *(partial(WITHOUT_CURSOR[table], draft, rows) for table, rows in documents.items()),
@@ -136,12 +138,32 @@ def _reject(draft: Draft, files: DataFrame, reason: Column) -> None:
     insert_unseen(draft, REJECTED_FILES, rows)
 
 
+def _fact_counts(read: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per document: its facts, and the stored facts that equal one of them.
+
+    Equal rows are sorted next to each other within their filing, the stored one first.
+    """
+    loaded = read.withColumnRenamed("fetched_at", "loaded_at").select("payload_id", *FACT_COLUMNS)
+    both = by_filing(loaded.unionByName(stored.select(*FACT_COLUMNS), allowMissingColumns=True))
+    equal = f"OVER (PARTITION BY {FILING_HASH}, {', '.join(FACT_COLUMNS)} ORDER BY payload_id)"
+    compared = both.selectExpr(
+        "payload_id",
+        f"first(payload_id) {equal} IS NULL AS is_stored",
+        f"lag(payload_id) {equal} <=> payload_id AS is_repeat",
+    )
+    return (
+        compared.where("payload_id IS NOT NULL")
+        .groupBy("payload_id")
+        .agg(
+            F.expr("count(*) AS read_rows"),
+            F.expr("count_if(is_stored AND NOT is_repeat) AS stored_rows"),
+        )
+    )
+
+
 def _account(draft: Draft, files: DataFrame, documents: Mapping[Table, DataFrame]) -> DataFrame:
     profiles = profile_rows(documents[PROFILES], "payload_id")
     as_loaded = {
-        FACTS: fact_rows(documents[FACTS]).withColumns(
-            {"fact_id": fact_id(), "loaded_at": F.col("fetched_at")}
-        ),
         PROFILES: profiles.withColumn("cik", padded_cik(cik_number("cik"))),
         DIRECTORY: directory_rows(documents[DIRECTORY], "payload_id"),
     }
@@ -161,6 +183,7 @@ def _account(draft: Draft, files: DataFrame, documents: Mapping[Table, DataFrame
             .agg(F.sum("count").alias("read_rows"), F.count("is_stored").alias("stored_rows"))
         )
 
+    facts = _fact_counts(fact_rows(documents[FACTS]), draft.read(FACTS))
     kinds = union_all(
         documents[table].select("payload_id", F.lit(kind).alias("kind"), issuer[table].alias("cik"))
         for kind, table in KINDS.items()
@@ -168,7 +191,7 @@ def _account(draft: Draft, files: DataFrame, documents: Mapping[Table, DataFrame
     return (
         files.selectExpr("payload_id", "fetched_at AS imported_at", "file_name", "size_bytes")
         .join(kinds, "payload_id", "left")
-        .join(union_all(map(row_counts, as_loaded)), "payload_id", "left")
+        .join(union_all([facts, *map(row_counts, as_loaded)]), "payload_id", "left")
         .fillna({"kind": REJECTED, "read_rows": 0, "stored_rows": 0})
         .drop("payload_id")
     )

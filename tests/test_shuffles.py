@@ -10,6 +10,7 @@ from factlake.cli import named_queries
 from factlake.operators import sieves
 from factlake.plans.audit.loads import snapshot_changes
 from factlake.plans.ingest import facts
+from factlake.plans.ingest.importing import import_folder
 from factlake.plans.ingest.versions import current_facts_among, latest_facts
 from factlake.runtime import sizing
 from factlake.sources.warehouse import MAX_SMALL_FILES
@@ -157,3 +158,14 @@ def test_facts_that_no_key_lists_stay_out_of_the_join(spark, configure):
     listed = current_facts_among(landed, keys)
     assert [row.cik for row in listed.collect()] == [7]
     assert max(rows for _, rows in shuffles(listed)) == 1
+
+
+def test_an_import_accounts_for_its_facts_by_filing(warehouse, tmp_path, shuffled):
+    files = tmp_path / "files"
+    files.mkdir()
+    (files / "high.json").write_text(facts_body(1, {"val": 2}, {"val": 2}, {"accn": "b"}))
+    (files / "low.json").write_text(facts_body(1, {"val": 1}, {"accn": "b"}))
+    account = import_folder(warehouse, str(files)).files
+    counts = tuples(account, "file_name", "read_rows", "stored_rows")
+    assert counts == [("high.json", 3, 2), ("low.json", 2, 1)]
+    assert sum({"payload_id", "raw_tag"} <= columns for columns in shuffled) == 1
