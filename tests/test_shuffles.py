@@ -82,6 +82,7 @@ def folder(tmp_path_factory):
         "build_marts",
         "model_tests_report",
         "stream_annual_mart",
+        "stg_companyfacts",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
