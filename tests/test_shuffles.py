@@ -83,6 +83,7 @@ def folder(tmp_path_factory):
         "model_tests_report",
         "stream_annual_mart",
         "stg_companyfacts",
+        "fundamental_anomaly_scores",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
