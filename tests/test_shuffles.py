@@ -84,6 +84,7 @@ def folder(tmp_path_factory):
         "stream_annual_mart",
         "stg_companyfacts",
         "fundamental_anomaly_scores",
+        "currency_translation",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
