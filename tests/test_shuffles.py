@@ -9,9 +9,11 @@ from factlake import InputTables
 from factlake.cli import named_queries
 from factlake.operators import sieves
 from factlake.plans.audit.loads import snapshot_changes
+from factlake.plans.history import versions as history
 from factlake.plans.ingest import facts
 from factlake.plans.ingest.importing import import_folder
 from factlake.plans.ingest.versions import current_facts_among, latest_facts
+from factlake.plans.marts.models import Models
 from factlake.runtime import sizing
 from factlake.sources.warehouse import MAX_SMALL_FILES
 from tests.support import fact, facts_body, frame, payload, profile, tuples, write_tables
@@ -172,3 +174,19 @@ def test_an_import_accounts_for_its_facts_by_filing(warehouse, tmp_path, shuffle
     counts = tuples(account, "file_name", "read_rows", "stored_rows")
     assert counts == [("high.json", 3, 2), ("low.json", 2, 1)]
     assert sum({"payload_id", "raw_tag"} <= columns for columns in shuffled) == 1
+
+
+def test_only_items_with_several_values_are_put_in_order(spark, tmp_path, monkeypatch):
+    landed = [fact(cik=cik, accn=accn, value=1.0) for cik in range(100) for accn in "ab"]
+    landed.append(fact(cik=7, accn="c", value=5.0))
+    folder = write_tables(tmp_path, company_facts=landed, concept_map=CONCEPT_MAP)
+    ordered, with_previous = [], history.with_previous
+
+    def counting(reports, *arguments):
+        ordered.append(reports.count())
+        return with_previous(reports, *arguments)
+
+    monkeypatch.setattr(history, "with_previous", counting)
+    found = history.restatements(Models.from_folder(spark, folder).normalized())
+    assert tuples(found, "cik", "previous_accession", "difference") == [(7, "b", 4.0)]
+    assert ordered == [3]
