@@ -87,6 +87,7 @@ def folder(tmp_path_factory):
         "stg_companyfacts",
         "fundamental_anomaly_scores",
         "currency_translation",
+        "price_enrichment",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
