@@ -88,6 +88,7 @@ def folder(tmp_path_factory):
         "fundamental_anomaly_scores",
         "currency_translation",
         "price_enrichment",
+        "concept_for_tag",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
