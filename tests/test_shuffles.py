@@ -89,6 +89,7 @@ def folder(tmp_path_factory):
         "currency_translation",
         "price_enrichment",
         "concept_for_tag",
+        "fct_financials",
     ],
 )
 def test_facts_are_shuffled_without_digests(spark, folder, shuffled, name):
