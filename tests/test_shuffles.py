@@ -195,3 +195,28 @@ def test_only_items_with_several_values_are_put_in_order(spark, tmp_path, monkey
     found = history.restatements(Models.from_folder(spark, folder).normalized())
     assert tuples(found, "cik", "previous_accession", "difference") == [(7, "b", 4.0)]
     assert ordered == [3]
+
+
+@pytest.fixture
+def moved(monkeypatch):
+    """Counts the rows with some columns that were shuffled ahead of all writes so far."""
+    seen = []
+    for method in ("save", "parquet"):
+
+        def record(writer, *arguments, write=getattr(DataFrameWriter, method), **options):
+            write(writer, *arguments, **options)
+            writer._df.collect()
+            seen.extend(shuffles(writer._df))
+
+        monkeypatch.setattr(DataFrameWriter, method, record)
+    return lambda *names: sum(rows for columns, rows in seen if set(names) <= columns)
+
+
+def test_an_ingest_shuffles_landed_facts_once(spark, tmp_path, moved):
+    folder = write_tables(
+        tmp_path,
+        company_facts=[fact(accn=str(number)) for number in range(200)],
+        facts_payloads=[payload(1, facts_body(1, {"fy": 2020, "fp": "FY"}))],
+    )
+    assert named_queries()["ingest_company_facts"](spark, folder).count() == 201
+    assert moved("taxonomy", "raw_tag") == 200 + 2
