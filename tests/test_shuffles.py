@@ -220,3 +220,16 @@ def test_an_ingest_shuffles_landed_facts_once(spark, tmp_path, moved):
     )
     assert named_queries()["ingest_company_facts"](spark, folder).count() == 201
     assert moved("taxonomy", "raw_tag") == 200 + 2
+
+
+def test_only_filings_in_several_folders_are_shuffled_twice(spark, warehouse, moved, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    moves = {"year": {"fy": 2021}, "no year": {"fy": None}, "no issuer": {"cik": None}}
+    first = [fact(cik=0, accn=accn) for accn in [*moves, *map(str, range(100))]]
+    later = [row | {"loaded_at": LATE} | moves.get(row["accn"], {}) for row in first]
+    landed = frame(spark, "company_facts", first + later)
+    assert facts.compact_landed_facts(warehouse, landed) == len(later)
+    columns = ("accn", "cik", "fy", "loaded_at")
+    stored = tuples(warehouse.read(facts.FACTS), *columns)
+    assert set(stored) == {tuple(row[name] for name in columns) for row in later}
+    assert moved("taxonomy", "raw_tag") == len(first + later) + len(moves)
