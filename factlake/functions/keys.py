@@ -37,8 +37,13 @@ FACT_ID = f"sha1({_IDENTITY_TEXT})"
 FILING_HASH = f"""xxhash64(coalesce(bigint(cik), 0L),
     if({AMBIGUOUS_IDENTITY}, {_IDENTITY_TEXT}, coalesce(accn, '')))"""
 
-# Groups rows exactly as their id does. Rows partitioned by filing need no shuffle for it.
-SAME_FACT = (FILING_HASH, _IDENTITY_TEXT)
+# A number that some whole filings of one issuer share. An issuer has a bounded number of bundles,
+# so rows that are reduced bundle by bundle are few enough to be brought together by issuer.
+BUNDLES_PER_ISSUER = 1024
+FILING_BUNDLE = f"xxhash64(coalesce(bigint(cik), 0L), pmod({FILING_HASH}, {BUNDLES_PER_ISSUER}))"
+
+# Groups rows exactly as their id does. Rows partitioned by bundle need no shuffle for it.
+SAME_FACT = (FILING_BUNDLE, _IDENTITY_TEXT)
 
 
 def fact_id() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factlake.errors import MissingInputError
-from factlake.functions.keys import FILING_HASH, cik_number, padded_cik
+from factlake.functions.keys import FILING_BUNDLE, cik_number, padded_cik
 from factlake.functions.moments import moment
 from factlake.operators.joins import lookup_join, union_all
 from factlake.plans.documents.flatten import directory_rows, fact_rows, profile_rows
@@ -145,7 +145,7 @@ def _fact_counts(read: DataFrame, stored: DataFrame) -> DataFrame:
     """
     loaded = read.withColumnRenamed("fetched_at", "loaded_at").select("payload_id", *FACT_COLUMNS)
     both = by_filing(loaded.unionByName(stored.select(*FACT_COLUMNS), allowMissingColumns=True))
-    equal = f"OVER (PARTITION BY {FILING_HASH}, {', '.join(FACT_COLUMNS)} ORDER BY payload_id)"
+    equal = f"OVER (PARTITION BY {FILING_BUNDLE}, {', '.join(FACT_COLUMNS)} ORDER BY payload_id)"
     compared = both.selectExpr(
         "payload_id",
         f"first(payload_id) {equal} IS NULL AS is_stored",

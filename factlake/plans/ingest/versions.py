@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factlake.functions.keys import (
     AMBIGUOUS_IDENTITY,
-    FILING_HASH,
+    FILING_BUNDLE,
     SAME_FACT,
     cik_number,
     fact_id,
@@ -72,7 +72,7 @@ def by_filing(facts: DataFrame) -> DataFrame:
     """
     shared = [name for name in FILING_COLUMNS if name in facts.columns]
     own = [name for name in facts.columns if name not in (*shared, "fact_id")]
-    return facts.select(*shared, *own).repartition(F.expr(FILING_HASH))
+    return facts.select(*shared, *own).repartition(F.expr(FILING_BUNDLE))
 
 
 def winning_versions(facts: DataFrame) -> DataFrame:

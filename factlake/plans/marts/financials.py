@@ -1,8 +1,9 @@
 """From landed facts to one authoritative value per period and concept, and on to the annual mart.
 
 One issuer may hold a large part of all facts, so nothing is partitioned by issuer alone until its
-facts are down to one value per period and concept. From there on the calendar bounds its rows, and
-the pivot, the growth window and the company join share a single shuffle.
+facts are down to one value per period and concept, in all or in each bundle of filings. From there
+on the calendar bounds its rows, and the pivot, the growth window and the company join share a
+single shuffle.
 """
 
 from __future__ import annotations
@@ -76,6 +77,15 @@ def authoritative(normalized: DataFrame) -> DataFrame:
     return first_per_group(in_a_period(normalized), GRAIN, AUTHORITY)
 
 
+def authoritative_by_issuer(bundled: DataFrame) -> DataFrame:
+    """``authoritative`` for facts partitioned by their ``bundle``; joins on ``cik`` move no row.
+
+    Each bundle forwards only its own winners, which bounds the rows of the largest issuer.
+    """
+    candidates = first_per_group(in_a_period(bundled), ["bundle", *GRAIN], AUTHORITY)
+    return authoritative(candidates.drop("bundle").repartition("cik"))
+
+
 def fact_table(chosen: DataFrame, dimension: DataFrame) -> DataFrame:
     """Authoritative facts under their surrogate keys."""
     return with_company(chosen, dimension, "company_key").select(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from factlake.functions.keys import FILING_BUNDLE
 from factlake.operators.joins import lookup_join
 from factlake.plans.ingest.versions import current_facts, latest_profiles
 from factlake.plans.marts import financials
@@ -48,12 +50,14 @@ class Models:
 
     def normalized(self, *only: str) -> DataFrame:
         """Mapped facts with aligned signs; ``only`` takes conditions such as ``ANNUAL``."""
-        mapped = financials.mapped_facts(self.facts(), self.tables["concept_map"])
-        return financials.normalize(current_facts(mapped, " AND ".join(only) or "true"))
+        return financials.normalize(current_facts(self._mapped(), " AND ".join(only) or "true"))
 
     def authoritative(self, *only: str) -> DataFrame:
         """The winning facts. Dollars always win, so ``IN_DOLLARS`` changes no dollar winner."""
-        return financials.authoritative(self.normalized(*only))
+        if only or "fact_id" in self.facts().columns:
+            return financials.authoritative(self.normalized(*only))
+        bundled = current_facts(self._mapped()).withColumn("bundle", F.expr(FILING_BUNDLE))
+        return financials.authoritative_by_issuer(financials.normalize(bundled, "bundle"))
 
     def fact_table(self) -> DataFrame:
         return financials.fact_table(self.authoritative(), self.dimension())
@@ -64,3 +68,6 @@ class Models:
 
     def annual_mart(self) -> DataFrame:
         return financials.annual_mart(self.annual_metrics(), self.dimension())
+
+    def _mapped(self) -> DataFrame:
+        return financials.mapped_facts(self.facts(), self.tables["concept_map"])

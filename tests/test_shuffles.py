@@ -233,3 +233,29 @@ def test_only_filings_in_several_folders_are_shuffled_twice(spark, warehouse, mo
     stored = tuples(warehouse.read(facts.FACTS), *columns)
     assert set(stored) == {tuple(row[name] for name in columns) for row in later}
     assert moved("taxonomy", "raw_tag") == len(first + later) + len(moves)
+
+
+@pytest.fixture
+def candidate_shuffles(spark, folder, shuffled, configure):
+    """How often a query shuffles normalized facts if no table is small enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def count(name):
+        result = named_queries()[name](spark, folder)
+        shuffled.extend(columns for columns, _ in shuffles(result))
+        return sum({"standard_concept", "filed_date"} <= columns for columns in shuffled)
+
+    return count
+
+
+def test_a_tested_build_joins_companies_without_another_shuffle(candidate_shuffles):
+    assert candidate_shuffles("model_tests_report") == 2
+
+
+def test_the_filings_of_a_large_issuer_are_reduced_before_they_meet(spark, tmp_path):
+    landed = [fact(accn=f"{number:04d}", value=float(number)) for number in range(5000)]
+    folder = write_tables(tmp_path, company_facts=landed, concept_map=CONCEPT_MAP)
+    chosen = Models.from_folder(spark, folder).authoritative()
+    assert [row.value for row in chosen.collect()] == [4999.0]
+    (by_issuer,) = [rows for columns, rows in shuffles(chosen) if "filed_date" in columns]
+    assert by_issuer <= 1024
