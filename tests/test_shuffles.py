@@ -259,3 +259,13 @@ def test_the_filings_of_a_large_issuer_are_reduced_before_they_meet(spark, tmp_p
     assert [row.value for row in chosen.collect()] == [4999.0]
     (by_issuer,) = [rows for columns, rows in shuffles(chosen) if "filed_date" in columns]
     assert by_issuer <= 1024
+
+
+def test_the_first_batch_of_the_marts_shuffles_landed_facts_once(spark, tmp_path, moved):
+    landed = [fact(accn=f"{number:03d}", value=float(number)) for number in range(200)]
+    folder = write_tables(
+        tmp_path, company_facts=landed, submissions=[profile()], concept_map=CONCEPT_MAP
+    )
+    mart = named_queries()["stream_annual_mart"](spark, folder)
+    assert tuples(mart, "fiscal_year", "revenue") == [(2020, 199.0)]
+    assert moved("taxonomy", "raw_tag") == 200
