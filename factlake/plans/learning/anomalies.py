@@ -7,7 +7,7 @@ towards those of its industry, or of all companies, while it has few filings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factlake.functions.numbers import log_ratio
@@ -47,25 +47,28 @@ def rank_suspect_filings(normalized: DataFrame, dimension: DataFrame) -> DataFra
     """
     companies = measured(dimension.select("cik", "ticker", "industry"))
     filings = materialize(lookup_join(filing_signals(normalized), companies, ["cik"], "left"))
-    long_form = filings.unpivot([*_FILING, "industry"], list(SIGNALS), "signal", "value")
-    signals = long_form.dropna(subset="value")
     # Sketches depend on the order of merging, so a retried task must not compute the norms anew.
-    norms = broadcast_if_small(materialize(_company_norms(signals)))
-    scores = (
-        lookup_join(signals, norms, ["cik", "signal"])
-        .selectExpr(*_FILING, "signal", "(value - norm) / spread AS z")
-        .groupBy(_FILING)
-        .agg(
-            F.expr("round(sqrt(sum(z * z)), 6) AS score"),
-            F.expr("max(struct(abs(z), signal, z)) AS main"),
-        )
+    norms = broadcast_if_small(materialize(_side_by_side(_company_norms(filings))))
+    z_scores = [
+        f"if(accession_number IS NULL OR isnan({s}), NULL, ({s} - {s}_norm) / {s}_spread) AS {s}_z"
+        for s in SIGNALS
+    ]
+    squares = " + ".join(f"coalesce({s}_z * {s}_z, 0)" for s in SIGNALS)
+    distances = ", ".join(
+        f"if({s}_z IS NULL, NULL, struct(abs({s}_z) AS distance, '{s}' AS signal, {s}_z AS z))"
+        for s in SIGNALS
+    )
+    judged = (
+        lookup_join(filings, norms, ["cik"], "left")
+        .selectExpr("*", *z_scores)
+        .selectExpr("*", f"round(sqrt({squares}), 6) AS score", f"greatest({distances}) AS main")
     )
-    scored = filings.join(scores, _FILING, "left").selectExpr(
+    scored = judged.selectExpr(
         *_FILING,
         "ticker",
         "industry",
         *_DETAILS,
-        "coalesce(score, 0) AS score",
+        "score",
         "main.signal AS main_signal",
         "main.z AS main_z",
     )
@@ -94,19 +97,39 @@ def filing_signals(normalized: DataFrame) -> DataFrame:
     return figures.selectExpr(*_FILING, *_DETAILS, *signals)
 
 
-def _company_norms(signals: DataFrame) -> DataFrame:
+def _own_norms(filings: DataFrame) -> DataFrame:
+    """Per company and signal that it has: its ``filings``, their median and their spread."""
+
+    def summary(signal: str) -> Column:
+        value = f"nanvl({signal}, NULL)"
+        return F.expr(
+            f"""struct(count({value}) AS filings, {_median(value)} AS own_norm,
+                if(count({value}) >= {MIN_SAMPLE}, {_sigma(value)}, NULL) AS own_spread)"""
+        ).alias(signal)
+
+    companies = filings.groupBy("cik", "industry").agg(*map(summary, SIGNALS))
+    long_form = companies.unpivot(["cik", "industry"], list(SIGNALS), "signal", "own")
+    return long_form.select("cik", "industry", "signal", "own.*").where("filings > 0")
+
+
+def _side_by_side(norms: DataFrame) -> DataFrame:
+    """One row per company, so that a filing meets all its norms without being split by signal."""
+    return norms.groupBy("cik").agg(
+        *[
+            F.expr(f"max(if(signal = '{signal}', {name}, NULL)) AS {signal}_{name}")
+            for signal in SIGNALS
+            for name in ("norm", "spread")
+        ]
+    )
+
+
+def _company_norms(filings: DataFrame) -> DataFrame:
     """The ``norm`` of each company's signal, and the ``spread`` that its filings show around it.
 
     The industry's norm counts in proportion to how noisy the company's own filings are compared
     with the differences between companies. A lone filing can only be held against the industry.
     """
-    own = materialize(
-        signals.groupBy("cik", "industry", "signal").agg(
-            F.expr("count(*) AS filings"),
-            F.expr(f"{_median('value')} AS own_norm"),
-            F.expr(f"if(count(*) >= {MIN_SAMPLE}, {_sigma('value')}, NULL) AS own_spread"),
-        )
-    )
+    own = materialize(_own_norms(filings))
     measures = F.expr(
         f"""struct(count(*) AS companies, {_median("own_norm")} AS norm,
             {_sigma("own_norm")} AS between, {_median("own_spread")} AS within)"""

@@ -269,3 +269,10 @@ def test_the_first_batch_of_the_marts_shuffles_landed_facts_once(spark, tmp_path
     mart = named_queries()["stream_annual_mart"](spark, folder)
     assert tuples(mart, "fiscal_year", "revenue") == [(2020, 199.0)]
     assert moved("taxonomy", "raw_tag") == 200
+
+
+def test_filings_are_scored_without_a_row_for_each_signal(spark, folder, shuffled, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ranked = named_queries()["fundamental_anomaly_scores"](spark, folder)
+    assert [(row.score, row.main_signal) for row in ranked.collect()] == [(0.0, None)]
+    assert sum("accession_number" in columns for columns in shuffled) == 2
