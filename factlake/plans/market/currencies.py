@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factlake.operators.ordering import with_position
+from factlake.operators.sieves import sieve_of, with_may_match
 from factlake.plans.marts.financials import GRAIN
 from factlake.runtime.sizing import measured
 
 _FIGURE = ("cik", "raw_tag", "accession_number", "period_start", "period_end")
+_FILING = "xxhash64(cik, accession_number)"
 
 
 def implied_rates(normalized: DataFrame) -> DataFrame:
     """Per ``unit`` and ``rate_year``: the exact lower median ``usd_rate`` of its ``quotes``.
 
     A quote is one figure's greatest positive value in dollars over that in the other unit. The
-    median shrugs off figures filed in the wrong scale.
+    median shrugs off figures filed in the wrong scale. Filings in dollars alone give no quote, and
+    are sifted out before any shuffle.
     """
+    positive = normalized.where("period_end IS NOT NULL AND value > 0")
+    foreign = sieve_of(positive.where("unit != 'USD'"), _FILING)
     figures = (
-        normalized.where("period_end IS NOT NULL AND value > 0")
+        with_may_match(positive, foreign, _FILING)
+        .where("may_match")
         .groupBy(F.struct(*_FIGURE).alias("figure"), "unit")
         .agg(F.max("value").alias("value"))
     )

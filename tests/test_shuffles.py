@@ -276,3 +276,12 @@ def test_filings_are_scored_without_a_row_for_each_signal(spark, folder, shuffle
     ranked = named_queries()["fundamental_anomaly_scores"](spark, folder)
     assert [(row.score, row.main_signal) for row in ranked.collect()] == [(0.0, None)]
     assert sum("accession_number" in columns for columns in shuffled) == 2
+
+
+def test_filings_in_dollars_alone_stay_out_of_the_search_for_rates(spark, tmp_path, moved):
+    landed = [fact(cik=cik) for cik in range(200)]
+    landed += [fact(cik=7, unit="EUR", value=50.0), fact(cik=500, unit="EUR", value=4.0)]
+    folder = write_tables(tmp_path, company_facts=landed, concept_map=CONCEPT_MAP)
+    translated = named_queries()["currency_translation"](spark, folder)
+    assert tuples(translated.where("unit = 'EUR'"), "cik", "usd_value") == [(500, 8.0)]
+    assert moved() - len(landed) < 20
