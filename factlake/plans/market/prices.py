@@ -41,11 +41,20 @@ def listings(dimension: DataFrame) -> DataFrame:
 def with_period_end_price(
     chosen: DataFrame, dimension: DataFrame, closing_prices: DataFrame
 ) -> DataFrame:
-    """Authoritative facts with the close on their period's last day; null without a price."""
-    listed = chosen.join(listings(dimension), "cik", "left")
-    closes = clean_prices(closing_prices).withColumnRenamed("price_date", "period_end")
-    priced = lookup_join(listed, closes, ["ticker", "period_end"], "left")
-    return priced.select(*GRAIN, "value", "period_end", "ticker", "close_price")
+    """Authoritative facts with the close on their period's last day; null without a price.
+
+    The calendar bounds a ticker's clean prices. They go to its issuer as one map, so that facts
+    which are partitioned by issuer stay where they are.
+    """
+    closes = (
+        clean_prices(closing_prices)
+        .where("price_date IS NOT NULL")
+        .groupBy("ticker")
+        .agg(F.expr("map_from_entries(collect_list(struct(price_date, close_price))) AS closes"))
+    )
+    priced = chosen.join(listings(dimension).join(closes, "ticker", "left"), "cik", "left")
+    close_price = F.try_element_at("closes", F.col("period_end")).alias("close_price")
+    return priced.select(*GRAIN, "value", "period_end", "ticker", close_price)
 
 
 def annual_share_counts(facts: DataFrame) -> DataFrame:

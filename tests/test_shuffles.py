@@ -285,3 +285,19 @@ def test_filings_in_dollars_alone_stay_out_of_the_search_for_rates(spark, tmp_pa
     translated = named_queries()["currency_translation"](spark, folder)
     assert tuples(translated.where("unit = 'EUR'"), "cik", "usd_value") == [(500, 8.0)]
     assert moved() - len(landed) < 20
+
+
+def test_prices_come_to_the_facts_of_their_issuer(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    closes = [(fact()["end_date"], 3.0), (fact()["end_date"], 2.0), (None, 9.0)]
+    folder = write_tables(
+        tmp_path,
+        company_facts=[fact(), fact(cik=2), fact(cik=3), fact(fy=2021, end_date=None)],
+        submissions=[profile(), profile(cik="2")],
+        concept_map=CONCEPT_MAP,
+        closing_prices=[{"ticker": "acme", "price_date": d, "close_price": c} for d, c in closes],
+    )
+    priced = named_queries()["price_enrichment"](spark, folder)
+    found = sorted((row.cik, row.fiscal_year, row.close_price) for row in priced.collect())
+    assert found == [(1, 2020, 3.0), (1, 2021, None), (2, 2020, 3.0), (3, 2020, None)]
+    assert sum("period_end" in columns for columns, _ in shuffles(priced)) == 1
