@@ -301,3 +301,7 @@ def test_prices_come_to_the_facts_of_their_issuer(spark, tmp_path, configure):
     found = sorted((row.cik, row.fiscal_year, row.close_price) for row in priced.collect())
     assert found == [(1, 2020, 3.0), (1, 2021, None), (2, 2020, 3.0), (3, 2020, None)]
     assert sum("period_end" in columns for columns, _ in shuffles(priced)) == 1
+
+
+def test_the_fact_table_joins_companies_without_another_shuffle(candidate_shuffles):
+    assert candidate_shuffles("fct_financials") == 2
