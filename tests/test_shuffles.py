@@ -305,3 +305,7 @@ def test_prices_come_to_the_facts_of_their_issuer(spark, tmp_path, configure):
 
 def test_the_fact_table_joins_companies_without_another_shuffle(candidate_shuffles):
     assert candidate_shuffles("fct_financials") == 2
+
+
+def test_a_scheduled_rebuild_joins_companies_without_another_shuffle(candidate_shuffles):
+    assert candidate_shuffles("weekly_mart_refresh") == 2
