@@ -309,3 +309,7 @@ def test_the_fact_table_joins_companies_without_another_shuffle(candidate_shuffl
 
 def test_a_scheduled_rebuild_joins_companies_without_another_shuffle(candidate_shuffles):
     assert candidate_shuffles("weekly_mart_refresh") == 2
+
+
+def test_company_versions_are_joined_without_another_shuffle(candidate_shuffles):
+    assert candidate_shuffles("financials_company_version") == 1
